@@ -31,22 +31,22 @@ def to_money(value: str) -> Column:
     return to_type(value, MONEY)
 
 
-def overflows(value: str, data_type: str) -> Column:
-    """Whether ``to_type`` would lose the value; null for null. Far cheaper than converting."""
+def overflows(value: str, data_type: str) -> str:
+    """SQL for whether ``to_type`` would lose the value; null for null. Far cheaper than converting."""
     if data_type == "int":
-        return F.expr(f"{value} NOT BETWEEN {-(2**31)} AND {2**31 - 1}")
+        return f"({value} NOT BETWEEN {-(2**31)} AND {2**31 - 1})"
     precision, scale = _precision_and_scale(data_type)
-    rounds_out_of_range = Decimal(10) ** (precision - scale) - Decimal("0.5").scaleb(-scale)
+    least_too_large = Decimal(10) ** (precision - scale) - Decimal("0.5").scaleb(-scale)
     # Spark orders NaN above every number, so this catches it too.
-    return F.expr(f"abs({value}) >= {rounds_out_of_range}D")
+    return f"(abs({value}) >= {least_too_large}D)"
 
 
-def has_excess_places(value: str, data_type: str) -> Column:
-    """Whether a value within the type's range has more decimal places than the type keeps."""
+def has_excess_places(value: str, data_type: str) -> str:
+    """SQL for whether a value within the type's range has more decimal places than the type keeps."""
     if data_type == "int":
-        return F.lit(False)
+        return "false"
     _, scale = _precision_and_scale(data_type)
-    return F.expr(f"rint({value} * 1e{scale}) / 1e{scale} != {value}")
+    return f"(rint({value} * 1e{scale}) / 1e{scale} != {value})"
 
 
 def plain_number(value: str) -> Column:
@@ -86,6 +86,11 @@ def mean_percent(value: str) -> Column:
     return percent(f"sum({value})", f"count({value})")
 
 
+def total(value: str) -> Column:
+    """Aggregate: the sum of the non-null amounts, in the marts' type for money."""
+    return F.expr(f"CAST(sum({value}) AS {TOTAL})")
+
+
 def total_or_zero(value: str, data_type: str = TOTAL) -> Column:
     """Aggregate: the sum of the non-null values, and 0 if there is none."""
     return F.expr(f"CAST(coalesce(sum({value}), 0) AS {data_type})")

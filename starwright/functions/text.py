@@ -1,10 +1,19 @@
 """Names, comparison forms of text, and labels made from conditions."""
 
+import re
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each small Latin letter with a mark, such as ø or ü, and the letter that Unicode names it after.
+_ACCENTS = {
+    letter: found[1].lower()
+    for letter in map(chr, range(0xC0, 0x180))
+    if (found := re.match(r"LATIN SMALL LETTER (.) WITH", unicodedata.name(letter)))
+}
+
 
 def customer_name() -> Column:
     """A staged line's first name, a space and last name; null if either is."""
@@ -21,6 +30,18 @@ def folded_words(text: str) -> Column:
     return folded(f"regexp_replace({text}, ' +', ' ')")
 
 
+def redecoded(text: str) -> str:
+    """SQL for the text as it was meant, if it is UTF-8 that was read as Latin-1; otherwise the text itself."""
+    as_utf8 = f"try_validate_utf8(string(encode({text}, 'ISO-8859-1')))"
+    return f"coalesce(CASE WHEN {text} NOT RLIKE r'[^\\x00-\\xFF]' THEN {as_utf8} END, {text})"
+
+
+def bare_letters(text: str) -> Column:
+    """The text's letters and digits in lower case and without accents; null if there are none."""
+    unaccented = f"translate(lower({text}), '{''.join(_ACCENTS)}', '{''.join(_ACCENTS.values())}')"
+    return F.expr(rf"nullif(regexp_replace({unaccented}, r'[^\p{{L}}\p{{N}}]', ''), '')")
+
+
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> Column:
     """The label of the first SQL condition that holds."""
     branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in conditions.items())

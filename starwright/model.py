@@ -14,9 +14,15 @@ from starwright.functions.text import customer_name
 # First versions of customers and products are valid from this day.
 HISTORY_START = date(2015, 1, 1)
 
+# Daily and monthly snapshots run up to this day unless told otherwise.
+REPORTING_END = date(2018, 12, 31)
+
 # Jobs never read the clock, so that a rerun gives the same rows; pass the real load date instead.
 DEFAULT_LOAD_DATE = date(2018, 7, 1)
 
+# Whether a staged line or fact row is flagged as suspected fraud, as SQL that is never null.
+IS_SUSPECTED = "(order_status <=> 'SUSPECTED_FRAUD')"
+
 
 @dataclass(frozen=True)
 class Dimension:

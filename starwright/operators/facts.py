@@ -51,11 +51,16 @@ def with_dimension_keys(
     for dimension, history in histories.items():
         keys = [dimension.staged_key, *per]
         versions = history.withColumnRenamed(dimension.natural_key, dimension.staged_key)
-        periods = timeline(versions, keys, [dimension.surrogate_key]).drop("versions")
+        periods = timeline(versions, keys, dimension.surrogate_key)
         keyed = as_of_join(keyed, periods, keys, "order_day", profile=lines)
     return keyed
 
 
+def reject_reason() -> Column:
+    """Why a line ``with_dimension_keys`` cannot become a fact row, or null if it can."""
+    return first_label(_REJECTIONS)
+
+
 def screened_facts(keyed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One fact row per order line (and ``per``), with a ``reject_reason`` if it cannot be loaded.
 
@@ -64,7 +69,7 @@ def screened_facts(keyed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     keys = [key for key in schemas.FACT_KEYS if key in keyed.columns]
     content = ["order_id", "order_day", "customer_id", "product_card_id", *keys, *schemas.FACT_SOURCES.values()]
-    judged = keyed.withColumn("reject_reason", first_label(_REJECTIONS)).selectExpr(
+    judged = keyed.withColumn("reject_reason", reject_reason()).selectExpr(
         "order_item_id",
         *per,
         # Lines without an id are told apart by their content, so that each is set aside.
@@ -90,9 +95,9 @@ def unfit_numbers(lines: DataFrame) -> DataFrame:
     targets = {name: target for name, target in schemas.NUMBER_TARGETS.items() if name in schemas.FACT_SOURCES.values()}
     is_unfit = {name: overflows(name, target) for name, target in targets.items()}
     return (
-        lines.where(F.greatest(*is_unfit.values()))
-        .withColumns({name: F.when(unfit, F.expr(f"string({name})")) for name, unfit in is_unfit.items()})
-        .unpivot("order_item_id", list(targets), "column_name", "staged_value")
+        lines.where(" OR ".join(is_unfit.values()))
+        .selectExpr("order_item_id", *(f"if({unfit}, string({name}), NULL) AS {name}" for name, unfit in is_unfit.items()))
+        .unpivot("order_item_id", None, "column_name", "staged_value")
         .where("staged_value IS NOT NULL")
         .distinct()
     )

@@ -2,9 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Hot keys are looked for in a sample. It only decides how rows are spread; every row is joined.
@@ -68,6 +67,12 @@ def star_join(facts: DataFrame, *dimensions: DataFrame, how: str = "inner") -> D
     return joined
 
 
+def hash_of_keys(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL that hashes the keys as the rows' types, so that it gives the same on the other side of a join."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hash of each key that would overload a shuffle partition, the slices to cut it into.
 
@@ -84,16 +89,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], slices: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:
-    # Equal values of different types hash differently, so both sides hash as the rows' types.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    slice_count = _slice_count(key_hash, slices)
+    key_hash = hash_of_keys(rows, keys)
+    hashes = ", ".join(f"{hot_hash}L" for hot_hash in slices)
+    counts = ", ".join(map(str, slices.values()))
+    slice_count = f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
     # The input partition also separates exact copies, and unlike a random number it is the same in a retried task.
     return (
-        rows.withColumn("_salt", F.spark_partition_id() % slice_count),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slice_count - 1))),
+        rows.selectExpr("*", f"spark_partition_id() % {slice_count} AS _salt"),
+        table.selectExpr("*", f"explode(sequence(0, {slice_count} - 1)) AS _salt"),
     )
-
-
-def _slice_count(key_hash: Column, slices: dict[int, int]) -> Column:
-    by_hash = F.create_map(*map(F.lit, chain.from_iterable(slices.items()))).cast("map<bigint,int>")
-    return F.when(key_hash.isin(list(slices)), by_hash[key_hash]).otherwise(1)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import day_of_key, delay_days, month_name
-from starwright.functions.numbers import mean, mean_percent
+from starwright.functions.numbers import mean, mean_percent, percent, ratio, total
 from starwright.operators.joins import star_join
 
 
@@ -41,17 +41,32 @@ def delivery_performance(facts: DataFrame, geography: DataFrame, shipping: DataF
     )
 
 
+def totals_per_member(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The members that have facts, each with its ``fact_rows`` and the sum and count of three measures.
+
+    The dimension's first column must be its key. Facts are summed before they are joined, so a hot
+    member shrinks to one row per task, and the join needs no further shuffle of them.
+    """
+    key, measures = dimension.columns[0], ("sales", "profit", "profit_ratio")
+    totals = facts.groupBy(key).agg(
+        F.expr("count(*) AS fact_rows"),
+        *(F.expr(f"sum({name}) AS {name}") for name in measures),
+        *(F.expr(f"count({name}) AS {name}_rows") for name in measures),
+    )
+    return totals.join(dimension, key)
+
+
 def product_profitability(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, profit, revenue and unweighted margin per category and department, for current versions."""
     return (
-        star_join(facts, products.where("is_current").select("product_sk", "category_name", "department_name"))
+        totals_per_member(facts, products.where("is_current"))
         .groupBy("category_name", "department_name")
         .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("profit").alias("total_profit"),
-            mean("profit").alias("avg_profit_per_order"),
-            F.sum("sales").alias("total_revenue"),
-            mean_percent("profit_ratio").alias("avg_margin_pct"),
+            F.sum("fact_rows").alias("total_orders"),
+            total("profit").alias("total_profit"),
+            ratio("sum(profit)", "sum(profit_rows)").alias("avg_profit_per_order"),
+            total("sales").alias("total_revenue"),
+            percent("sum(profit_ratio)", "sum(profit_ratio_rows)").alias("avg_margin_pct"),
         )
     )
 

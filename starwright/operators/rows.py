@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Versions of one key and day are ordered in blocks of this many consecutive surrogate keys.
@@ -15,6 +15,18 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def distinct_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
+    """The ``order_item_id`` and these columns of each staged line, once however many copies it has."""
+    return lines.select("order_item_id", *columns).distinct()
+
+
+def one_row_per_line(lines: DataFrame) -> DataFrame:
+    """One whole row of each order line, with its number of ``copies``. Lines without an id go by their content."""
+    anonymous_line = F.expr("CASE WHEN order_item_id IS NULL THEN to_json(_line) END")
+    grouped = lines.withColumn("_line", F.struct("*")).groupBy("order_item_id", anonymous_line)
+    return grouped.agg(F.max("_line").alias("_line"), F.count("*").alias("copies")).select("_line.*", "copies")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Each key's last row by the ``order`` columns, nulls first; the other columns break ties.
 

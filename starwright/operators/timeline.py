@@ -1,53 +1,118 @@
-"""Which version of a Type 2 history holds on which day, even where the history overlaps itself."""
+"""Which version of a Type 2 history holds on which day, even where the history overlaps itself.
+
+Histories are cut into *periods* that never overlap. A period runs from ``valid_from`` up to but
+excluding ``valid_until``, and a null leaves that end open.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import lookup
+from starwright.operators.joins import hash_of_keys, is_small, lookup
+from starwright.sources.scratch import materialize
 
 NOT_INVERTED = "(effective_to IS NULL OR effective_to >= effective_from)"
 
+# The keys with the most periods are also joined on eras of this many days, if they have more periods than that.
+_ERA_DAYS = 32
+_LONGEST_HISTORIES = 4_096
 
-def timeline(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Cut each key's history into periods that never overlap, each with the version that wins it.
 
-    A period runs from ``valid_from`` up to but excluding ``valid_until`` (null: for ever), and
-    ``versions`` counts the versions that cover it. Of those the one that started last wins, then the
-    one highest in ``columns``, which should begin with the surrogate key. Uncovered days have no period.
+def timeline(history: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The periods that some version covers, each with the ``version`` column of the one that wins it.
 
-    Versions with the same dates are reduced to one span first, so the calendar bounds a key's list
-    of spans no matter how many versions it has.
+    The version that started last wins, then the highest. Versions that can never win are dropped before
+    a key's spans are gathered, so the calendar bounds that list no matter how many versions the key has.
     """
+    longest_first = Window.partitionBy(*keys, "effective_from").orderBy(F.desc_nulls_first("ends_before"))
     spans = (
         history.where(NOT_INVERTED)
         .groupBy(*keys, "effective_from", F.expr("date_add(effective_to, 1) AS ends_before"))
-        .agg(F.expr(f"max(struct({', '.join(columns)})) AS version"), F.expr("count(*) AS versions"))
+        .agg(F.expr(f"max({version}) AS version"))
+        .repartition(*keys)
+        .withColumn("highest_so_far", F.max("version").over(longest_first))
+        .where("version = highest_so_far")
         .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(effective_from, version, ends_before, versions)), false) AS spans"))
+        .agg(F.expr("sort_array(collect_list(struct(effective_from, version, ends_before)), false) AS spans"))
     )
     cuts = "sort_array(array_compact(array_union(spans.effective_from, spans.ends_before)))"
     covering = "filter(spans, span -> span.effective_from <= cut AND coalesce(cut < span.ends_before, true))"
-    period = f"""struct(
-        cut AS valid_from,
-        get(cuts, position + 1) AS valid_until,
-        get({covering}, 0).version AS version,
-        aggregate({covering}, 0L, (total, span) -> total + span.versions) AS versions)"""
+    period = f"struct(cut AS valid_from, get(cuts, position + 1) AS valid_until, get({covering}, 0).version AS winner)"
     return (
         spans.selectExpr(*keys, "spans", f"{cuts} AS cuts")
         .selectExpr(*keys, f"inline(transform(cuts, (cut, position) -> {period}))")
-        .where("versions > 0")
-        .select(*keys, "valid_from", "valid_until", "version.*", "versions")
+        .where("winner IS NOT NULL")
+        .withColumnRenamed("winner", version)
+    )
+
+
+def coverage(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Periods that span all time for each key, with the number of ``versions`` that cover them."""
+    changes = f"""inline(array(
+        struct(date(NULL) AS valid_from, 0 AS change),
+        struct(effective_from AS valid_from, int({NOT_INVERTED}) AS change),
+        struct(date_add(effective_to, 1) AS valid_from, if(effective_to >= effective_from, -1, 0) AS change)))"""
+    by_day = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("valid_from"))
+    return (
+        history.selectExpr(*keys, changes)
+        .groupBy(*keys, "valid_from")
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"valid_until": F.lead("valid_from").over(by_day), "versions": F.sum("change").over(by_day)})
+        .drop("change")
     )
 
 
 def as_of_join(
     rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: str, profile: DataFrame | None = None
 ) -> DataFrame:
-    """Add to each row the columns of the ``timeline`` period that holds on its ``day``, or nulls.
+    """Add to each row the columns of the period that holds on its ``day``, or nulls.
 
     At most one period matches, so no row is lost or multiplied and nothing is regrouped afterwards.
+    See ``lookup`` for ``profile``.
+    """
+    profile = rows if profile is None else profile
+    holds = f"{day} IS NOT NULL AND coalesce({day} >= valid_from, true) AND coalesce({day} < valid_until, true)"
+    if not is_small(profile):
+        periods = materialize(periods)
+        key_hash = hash_of_keys(rows, keys)
+        if eras := _Eras.of_long_histories(periods, key_hash):
+            periods = periods.selectExpr("*", f"explode({eras.of_period()}) AS _era")
+            holds += f" AND {eras.of_day(day)} = _era"
+    return lookup(rows, periods, keys, "left", where=holds, profile=profile).drop("valid_from", "valid_until", "_era")
+
+
+@dataclass(frozen=True)
+class _Eras:
+    """A further join key, as SQL, that spares a row from trying every period of a long history.
+
+    Days outside the eras ``first`` to ``last`` count to the nearer one. Other keys have a single era.
     """
-    holds = f"{day} >= valid_from AND (valid_until IS NULL OR {day} < valid_until)"
-    return lookup(rows, periods, keys, "left", where=holds, profile=profile).drop("valid_from", "valid_until")
+
+    is_long: str
+    first: int
+    last: int
+
+    @classmethod
+    def of_long_histories(cls, periods: DataFrame, key_hash: str) -> _Eras | None:
+        era = f"unix_date(valid_from) div {_ERA_DAYS}"
+        hashes, first, last = (
+            periods.groupBy(F.expr(f"{key_hash} AS key_hash"))
+            .agg(F.expr("count(*) AS periods"), F.expr(f"min({era}) AS first"), F.expr(f"max({era}) AS last"))
+            .where(f"periods > {_ERA_DAYS}")
+            .orderBy(F.desc("periods"), "key_hash")
+            .limit(_LONGEST_HISTORIES)
+            .selectExpr("array_join(collect_list(key_hash || 'L'), ', ')", "min(first)", "max(last)")
+            .first()
+        )
+        return cls(f"{key_hash} IN ({hashes})", first, last) if hashes else None
+
+    def of_day(self, day: str, if_null: int = 0) -> str:
+        era = f"coalesce(unix_date({day}) div {_ERA_DAYS}, {if_null})"
+        return f"if({self.is_long}, least(greatest({era}, {self.first}), {self.last}), 0)"
+
+    def of_period(self) -> str:
+        return f"sequence({self.of_day('valid_from', self.first)}, {self.of_day('valid_until', self.last)})"

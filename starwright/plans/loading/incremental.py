@@ -44,8 +44,7 @@ def incremental_warehouse_run(spark: SparkSession, location: Location, loads_per
     so a restart applies no load twice.
     """
     warehouse = Warehouse.open(spark, location)
-    if not warehouse.has("load_audit"):
-        warehouse.publish(Snapshot("load_audit", dict(LOAD_AUDIT), [], rows=0))
+    warehouse.declare("load_audit", LOAD_AUDIT)
     updates = warehouse.read("stg_order_updates")
     pending = _pending_load_dates(updates, warehouse.read("load_audit"))
     for first in range(0, len(pending), loads_per_pass):

@@ -5,16 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright import schemas
 from starwright.errors import IntegrityError
 from starwright.sources import scratch
-from starwright.sources.extract import REJECTED_RECORD_COLUMNS, Extract, find_extract
+from starwright.sources.extract import REJECTED_RECORD_COLUMNS, find_extract
 from starwright.sources.landing import land_extract
 from starwright.sources.warehouse import Location, Warehouse
 
 
-def land_delivered_extract(warehouse: Warehouse, folder: str) -> Extract:
-    """Land the tables ``extract_files`` and ``extract_records`` as CSV files."""
-    return land_extract(warehouse.read("extract_files"), warehouse.read("extract_records"), folder)
-
-
 def load_staging(spark: SparkSession, location: Location, source: str | None = None) -> DataFrame:
     """Replace ``stg_orders`` with the typed records of a Latin-1 CSV extract.
 
@@ -27,7 +22,8 @@ def load_staging(spark: SparkSession, location: Location, source: str | None = N
     if source:
         extract = find_extract(spark, source)
     else:
-        extract = land_delivered_extract(warehouse, f"{scratch.new_folder(spark)}/landing")
+        folder = f"{scratch.new_folder(spark)}/landing"
+        extract = land_extract(warehouse.read("extract_files"), warehouse.read("extract_records"), folder)
 
     staged, rejected = warehouse.write_screened("stg_orders", "rejected_records", extract.read(spark))
     staged = staged.only(schemas.STG_ORDERS)

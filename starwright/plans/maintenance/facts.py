@@ -23,7 +23,7 @@ def rekey_facts(spark: SparkSession, location: Location) -> DataFrame:
     for dimension in (CUSTOMER, PRODUCT):
         key, natural_key, history = dimension.surrogate_key, dimension.natural_key, warehouse.read(dimension.table)
         owners = history.select(key, natural_key)
-        periods = timeline(history, [natural_key], [key]).drop("versions").withColumnRenamed(key, "valid_key")
+        periods = timeline(history, [natural_key], key).withColumnRenamed(key, "valid_key")
         owned = lookup(facts, owners, key, "left", profile=stored)
         facts = (
             as_of_join(owned, periods, [natural_key], "order_day", profile=lookup(stored.select(key), owners, key, "left"))

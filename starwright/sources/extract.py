@@ -5,7 +5,7 @@ Files with the same cleaned header share a *layout* and are read together under
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
@@ -94,7 +94,12 @@ def no_staged_rows(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.ddl(columns))
 
 
-def find_extract(spark: SparkSession, path: str) -> Extract:
+def plain_path(file_uri: str) -> Column:
+    """A file's URI from ``_metadata`` without its escapes, as readers take it."""
+    return F.expr(f"url_decode(replace({file_uri}, '+', '%2B'))")
+
+
+def find_extract(spark: SparkSession, path: str | list[str]) -> Extract:
     """Group the CSV files at a path or glob by layout, in one distributed pass over their lines.
 
     A file in which every line has an even number of quotes has no quoted line breaks, so can be split.
@@ -115,6 +120,6 @@ def find_extract(spark: SparkSession, path: str) -> Extract:
         F.expr("""max((length(line) - length(replace(line, '"'))) % 2 = 1) AS quoted_line_breaks"""),
     )
     layouts = per_file.groupBy(csv.header_names(F.col("header")).alias("names"), "quoted_line_breaks").agg(
-        F.expr("sort_array(collect_list(url_decode(replace(path, '+', '%2B')))) AS paths")
+        F.sort_array(F.collect_list(plain_path("path")))
     )
     return Extract(tuple(Layout(tuple(names), tuple(paths), breaks) for names, breaks, paths in sorted(layouts.collect())))

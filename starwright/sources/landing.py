@@ -17,6 +17,11 @@ def with_header_names(files: DataFrame) -> DataFrame:
     return files.withColumn("names", csv.header_names(csv.decoded("header")))
 
 
+def with_layout(files: DataFrame) -> DataFrame:
+    """As ``with_header_names``, and add ``layout``, which names the subfolder that the file is landed in."""
+    return with_header_names(files).withColumn("layout", F.expr("md5(to_json(names))"))
+
+
 def landed_file_id(path: str) -> Column:
     """The ``file_id`` that a landed file's path names."""
     return F.regexp_extract(path, r"file_id=(-?[0-9]+)-[0-9]+/[^/]+\z", 1).try_cast("bigint")
@@ -30,7 +35,7 @@ def land_extract(
     Empty records and those of unknown files are skipped. A badly quoted record would swallow its
     neighbours once in a file, so it is held back and returned as unreadable.
     """
-    files = with_header_names(files).withColumn("layout", F.expr("md5(to_json(names))"))
+    files = with_layout(files)
     records = records.where("length(record) > 0")
     is_readable = csv.is_well_quoted(csv.decoded("record"))
     observation = Observation()

@@ -202,6 +202,10 @@ class Warehouse:
         """An unused path for the next write of a table."""
         return f"{self.root}/{layer_of(table)}/{table}/{uuid4().hex}"
 
+    def new_side_folder(self, kind: str) -> str:
+        """An unused path for files that are not a table, such as landed extracts or trained models."""
+        return f"{self.root}/_{kind}/{uuid4().hex}"
+
     def write(self, table: str, rows: DataFrame) -> Snapshot:
         """Write rows for a table without publishing them."""
         folder = self.new_folder(table)
@@ -250,6 +254,10 @@ class Warehouse:
         self.publish(self.write(table, rows))
         return self.read(table)
 
+    def declare(self, table: str, columns: schemas.Columns) -> None:
+        """Let a table that has not been written yet read as empty."""
+        self._inherited.setdefault(table, Snapshot(table, dict(columns), [], rows=0))
+
     def register_views(self) -> None:
         """Let Spark SQL in this session query the published tables by name."""
         for snapshot in self.published:
