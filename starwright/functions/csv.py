@@ -1,5 +1,7 @@
 """The extract's CSV dialect: quoting rules, header names, missing values, numbers and times."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan",
 # Extract columns that are expected but not worth staging: one is always empty, the other a URL.
 IGNORED_COLUMNS = ("product_description", "product_image")
 
-INTEGER = r"\A-?[0-9]++\z"
-DECIMAL = r"\A-?[0-9]++\.[0-9]++\z"
-
+NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 _WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
 _FINITE_NUMBER = r"\A-?0*[0-9]{1,308}(?:\.[0-9]++)?\z"
 _MONTH_DAY_YEAR_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
@@ -37,7 +37,8 @@ def is_well_quoted(record: Column) -> Column:
 
 def field_count(record: Column) -> Column:
     """The number of fields in a well-quoted record."""
-    return F.size(F.split(F.regexp_replace(record, '"[^"]*+"', ""), ","))
+    bare = F.when(record.contains('"'), F.regexp_replace(record, '"[^"]*+"', "")).otherwise(record)
+    return F.array_size(F.split(bare, ","))
 
 
 def raw_fields(record: Column) -> Column:
@@ -61,15 +62,19 @@ def header_names(header: Column) -> Column:
     return F.transform(raw_fields(header), clean)
 
 
-def parsed(field: str, data_type: str) -> Column:
-    """A field's content as one of the staging types; null if missing, unreadable or impossible."""
+def parsed(fields: Sequence[str], data_type: str) -> Column:
+    """An array of the fields' contents as one of the staging types; null if missing, unreadable or impossible.
+
+    With one expression per field, the generated method would grow too long for the JVM to compile.
+    """
     readable, value = {
-        "string": (f"NOT IN {MISSING_TOKENS}", field),
-        "double": (f"RLIKE r'{_FINITE_NUMBER}'", field),
-        "bigint": (f"RLIKE r'{_WHOLE_NUMBER}'", f"substring_index({field}, '.', 1)"),
+        "string": (f"NOT IN {MISSING_TOKENS}", "field"),
+        "double": (f"RLIKE r'{_FINITE_NUMBER}'", "field"),
+        "bigint": (f"RLIKE r'{_WHOLE_NUMBER}'", "substring_index(field, '.', 1)"),
         "timestamp_ntz": (
             f"RLIKE r'{_MONTH_DAY_YEAR_TIME}'",
-            f"regexp_replace({field}, r'{_MONTH_DAY_YEAR_TIME}', '$3-$1-$2 $4')",
+            f"regexp_replace(field, r'{_MONTH_DAY_YEAR_TIME}', '$3-$1-$2 $4')",
         ),
     }[data_type]
-    return F.expr(f"CASE WHEN {field} {readable} THEN try_cast({value} AS {data_type}) END")
+    parse = f"CASE WHEN field {readable} THEN try_cast({value} AS {data_type}) END"
+    return F.expr(f"transform(array({', '.join(fields)}), field -> {parse})")

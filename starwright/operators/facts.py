@@ -61,24 +61,25 @@ def reject_reason() -> Column:
     return first_label(_REJECTIONS)
 
 
-def screened_facts(keyed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def screened_facts(keyed: DataFrame, per: Sequence[str] = (), latest_by: Sequence[str] = ()) -> DataFrame:
     """One fact row per order line (and ``per``), with a ``reject_reason`` if it cannot be loaded.
 
     Rejected rows keep ``customer_id`` and ``product_card_id``, to tell what was looked for.
-    Of differing rows with one line id, a loadable one is preferred.
+    Of differing rows with one line id the last by ``latest_by`` is taken, and then a loadable one.
     """
     keys = [key for key in schemas.FACT_KEYS if key in keyed.columns]
     content = ["order_id", "order_day", "customer_id", "product_card_id", *keys, *schemas.FACT_SOURCES.values()]
     judged = keyed.withColumn("reject_reason", reject_reason()).selectExpr(
         "order_item_id",
         *per,
+        *latest_by,
         # Lines without an id are told apart by their content, so that each is set aside.
         f"CASE WHEN order_item_id IS NULL THEN to_json(struct({', '.join(content)})) END AS anonymous_line",
         "reject_reason IS NULL AS is_loadable",
         "reject_reason",
         *content,
     )
-    facts = last_per_key(judged, ["order_item_id", *per, "anonymous_line"], ["is_loadable"]).withColumns(
+    facts = last_per_key(judged, ["order_item_id", *per, "anonymous_line"], [*latest_by, "is_loadable"]).withColumns(
         {"date_id": date_key("order_day"), **measures()}
     )
     return facts.selectExpr(

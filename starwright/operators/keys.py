@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LANES = 16_384
+_LANES = 2**14
 
 
 def _in_lanes(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(_LANES))).withColumn(
-        "_place", F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("bigint")
-    )
+    # Spark knows that a mask is never null, so joining on it adds no filter that would stop it reusing the scan.
+    laned = rows.withColumn("_lane", F.xxhash64(*identity).bitwiseAND(_LANES - 1))
+    return laned.withColumn("_place", F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("long"))
 
 
 def with_new_keys(rows: DataFrame, key: str, identity: Sequence[str], last_key: int = 0) -> DataFrame:

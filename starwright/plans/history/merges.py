@@ -37,9 +37,9 @@ def merge_load(warehouse: Warehouse, dimension: VersionedDimension, lines: DataF
     It thus replaces the day's versions, where closing them would leave intervals that end before they start.
     """
     present, last_key = warehouse.snapshot(dimension.table), last_issued_key(warehouse, dimension)
-    last_load = date.fromisoformat(present.notes.get("load_date", str(date.min)))
-    if load_date < last_load:
-        raise ConflictError(f"{dimension.table} already holds the later load of {last_load}")
+    last_load = _last_load(present)
+    if load_date < last_load or (load_date == last_load and "folders_before_load" not in present.notes):
+        raise ConflictError(f"{dimension.table} already holds the loads up to {last_load}")
 
     runs = scd2.runs_of_load(lines, dimension, load_date)
     if load_date == last_load:
@@ -54,6 +54,10 @@ def merge_load(warehouse: Warehouse, dimension: VersionedDimension, lines: DataF
     return warehouse.read(history)
 
 
+def _last_load(history: Snapshot) -> date:
+    return date.fromisoformat(history.notes.get("load_date", str(date.min)))
+
+
 def upsert_dim_customer(spark: SparkSession, location: Location, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
     """Merge each customer's latest staged state into ``dim_customer``.
 
@@ -82,11 +86,19 @@ def rerun_same_day_load(spark: SparkSession, location: Location, load_date: date
 
 
 def replay_customer_loads(spark: SparkSession, location: Location) -> DataFrame:
-    """Catch ``dim_customer`` up over the loads in ``stg_order_updates``, keeping every intermediate version."""
+    """Catch ``dim_customer`` up over the loads in ``stg_order_updates``, keeping every intermediate version.
+
+    Loads up to the last one that was merged into this history are skipped.
+    """
     warehouse = Warehouse.open(spark, location)
-    lines, last_key = warehouse.read("stg_order_updates"), last_issued_key(warehouse, CUSTOMER)
-    merged = scd2.merge(warehouse.read("dim_customer"), scd2.runs_of_loads(lines, CUSTOMER), CUSTOMER, last_key)
-    warehouse.publish(*write_merge(warehouse, CUSTOMER, lines, merged, last_key))
+    present, last_key = warehouse.snapshot("dim_customer"), last_issued_key(warehouse, CUSTOMER)
+    lines = warehouse.read("stg_order_updates").where(f"load_date > DATE'{_last_load(present)}'")
+    merged = scd2.merge(warehouse.read(present), scd2.runs_of_loads(lines, CUSTOMER), CUSTOMER, last_key)
+    (history, keyless), (newest,) = concurrently(
+        spark, lambda: write_merge(warehouse, CUSTOMER, lines, merged, last_key), lines.agg(F.max("load_date")).first
+    )
+    if newest:
+        warehouse.publish(history.noting(load_date=str(newest)), keyless)
     return warehouse.read("dim_customer")
 
 

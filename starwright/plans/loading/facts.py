@@ -1,6 +1,6 @@
 """Building the fact table from staging, and upserting later loads into it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.model import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING, Dimension
 from starwright.operators.constraints import require_foreign_keys
-from starwright.operators.facts import latest_lines, screened_facts, unfit_numbers, with_dimension_keys
+from starwright.operators.facts import screened_facts, unfit_numbers, with_dimension_keys
 from starwright.operators.joins import lookup
 from starwright.session import concurrently
 from starwright.sources.warehouse import Location, Snapshot, Warehouse
@@ -46,7 +46,7 @@ def merge_fact_updates(spark: SparkSession, location: Location) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     stored = warehouse.read("fact_orders")
-    accepted, rejected = _write_facts(warehouse, latest_lines(warehouse.read("stg_order_updates")))
+    accepted, rejected = _write_facts(warehouse, warehouse.read("stg_order_updates"), latest_by=["load_date"])
     updates = warehouse.read(accepted)
     updated_ids = updates.select("order_item_id")
     kept = warehouse.write("fact_orders", lookup(stored, updated_ids, "order_item_id", "left_anti"))
@@ -59,11 +59,12 @@ def merge_fact_updates(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
-def _write_facts(warehouse: Warehouse, lines: DataFrame) -> tuple[Snapshot, Snapshot]:
+def _write_facts(warehouse: Warehouse, lines: DataFrame, latest_by: Sequence[str] = ()) -> tuple[Snapshot, Snapshot]:
     keyed = with_dimension_keys(
         lines,
         histories={dimension: warehouse.read(dimension.table) for dimension in (CUSTOMER, PRODUCT)},
         members={dimension: warehouse.read(dimension.table) for dimension in (SHIPPING, GEOGRAPHY)},
     )
-    accepted, rejected = warehouse.write_screened("fact_orders", "rejected_lines", screened_facts(keyed))
+    screened = screened_facts(keyed, latest_by=latest_by)
+    accepted, rejected = warehouse.write_screened("fact_orders", "rejected_lines", screened)
     return accepted.only(schemas.FACT_ORDERS), rejected

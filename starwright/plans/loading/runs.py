@@ -21,6 +21,7 @@ from starwright.plans.loading import dimensions, marts
 from starwright.plans.loading.facts import build_fact_orders, verify_fact_keys
 from starwright.plans.loading.staging import load_staging
 from starwright.session import concurrently
+from starwright.sources import scratch
 from starwright.sources.warehouse import Location, Warehouse, full_name
 
 log = logging.getLogger(__name__)
@@ -81,17 +82,17 @@ def run_stages(warehouse: Warehouse, stages: Stages, run_id: str | None = None,
 
 def warehouse_full_run(
     spark: SparkSession,
-    location: Location,
-    source: str | None = None,
+    source: str,
+    target: Location | None = None,
     load_date: date = DEFAULT_LOAD_DATE,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Build the whole warehouse at ``location`` from the CSV extract at ``source``.
+    """Build the whole warehouse at ``target`` from the extract at ``source``; without a target, as a trial run.
 
     Loads staging, builds the dimensions, merges the histories as of ``load_date``, and writes facts and
     marts. Returns each written table's row count and revenue. See ``load_staging`` for ``source``.
     """
-    warehouse = Warehouse.open(spark, location)
+    warehouse = Warehouse.open(spark, target or scratch.new_folder(spark))
     stages = {
         "staging": (partial(load_staging, source=source),),
         "dimensions": STAR_STAGES["dimensions"],

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright import schemas
 from starwright.errors import IntegrityError
-from starwright.sources import scratch
+from starwright.sources import files, scratch
 from starwright.sources.extract import REJECTED_RECORD_COLUMNS, find_extract
 from starwright.sources.landing import land_extract
 from starwright.sources.warehouse import Location, Warehouse
@@ -13,17 +13,17 @@ from starwright.sources.warehouse import Location, Warehouse
 def load_staging(spark: SparkSession, location: Location, source: str | None = None) -> DataFrame:
     """Replace ``stg_orders`` with the typed records of a Latin-1 CSV extract.
 
-    ``source`` is a CSV file, folder or glob. Without it, the extract that was delivered as the tables
-    ``extract_files`` and ``extract_records`` is landed as files first. Columns are matched by cleaned
-    name, unreadable values become null, and malformed records go to ``rejected_records``.
+    ``source`` is a CSV file, folder or glob. It may also be a plain folder, by default the location itself,
+    whose tables ``extract_files`` and ``extract_records`` are then landed as files first. Columns are
+    matched by cleaned name, unreadable values become null, and malformed records go to ``rejected_records``.
     """
     warehouse = Warehouse.open(spark, location)
     warehouse.create_layers()
-    if source:
+    if source and not files.exists(spark, f"{source}/extract_files.parquet"):
         extract = find_extract(spark, source)
     else:
-        folder = f"{scratch.new_folder(spark)}/landing"
-        extract = land_extract(warehouse.read("extract_files"), warehouse.read("extract_records"), folder)
+        delivery, folder = Warehouse.open(spark, source or warehouse), f"{scratch.new_folder(spark)}/landing"
+        extract = land_extract(delivery.read("extract_files"), delivery.read("extract_records"), folder)
 
     staged, rejected = warehouse.write_screened("stg_orders", "rejected_records", extract.read(spark))
     staged = staged.only(schemas.STG_ORDERS)

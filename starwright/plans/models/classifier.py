@@ -21,15 +21,19 @@ _HASHED_FEATURES = 2**13
 _PRIOR_STRENGTH = 3.0
 
 
+def counted(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of ``label`` and these columns with its ``count``, so that training never rereads the lines."""
+    return materialize(examples.groupBy("label", *columns).count())
+
+
 def train(warehouse: Warehouse, name: str, examples: DataFrame, features: Sequence[str]) -> None:
-    """Learn the probability that ``label`` is 1, and save the model in place of any earlier one of that name.
+    """Learn from ``counted`` examples the probability that ``label`` is 1, and save the model under a name.
 
-    Text features are categories, and numbers count as they are. Equal examples are counted first, so the
-    optimiser passes over their combinations and not over the lines. Half an example of each class is
-    added, so that there is a model even without any.
+    Text features are categories, and numbers count as they are. Half an example of each class is added,
+    so that there is a model even without any.
     """
     prior = warehouse.spark.range(2, numPartitions=1).selectExpr("id AS label", "0.5D AS count")
-    cells = materialize(examples.groupBy("label", *features).count().unionByName(prior, allowMissingColumns=True))
+    cells = examples.unionByName(prior, allowMissingColumns=True)
     regression = LogisticRegression(
         weightCol="count",
         family="binomial",

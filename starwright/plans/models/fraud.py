@@ -30,7 +30,7 @@ def score_suspected_fraud(
     orders = materialize(_described(warehouse.read("stg_orders")))
     if train:
         past = orders.where(F.col("order_day") < cutoff).selectExpr("*", "int(is_suspected) AS label")
-        classifier.train(warehouse, _MODEL, past, _FEATURES)
+        classifier.train(warehouse, _MODEL, classifier.counted(past, _FEATURES), _FEATURES)
 
     scored = classifier.with_probability(warehouse, _MODEL, orders.where(F.col("order_day") >= cutoff), _FEATURES)
     scores = scored.selectExpr("order_id", "is_suspected", "probability AS fraud_score")

@@ -28,9 +28,10 @@ def predict_late_delivery(
     """
     warehouse = Warehouse.open(spark, location)
     lines = _described(warehouse.read("stg_orders"))
-    past = lines.where(F.col("order_day") < cutoff).where(_IS_LABELLED)
+    labelled = lines.where(_IS_LABELLED).withColumnRenamed("late_delivery_risk", "label")
+    past = classifier.counted(labelled.where(F.col("order_day") < cutoff), [*_FEATURES, "shipping_mode"])
     if train:
-        classifier.train(warehouse, _MODEL, past.withColumnRenamed("late_delivery_risk", "label"), _FEATURES)
+        classifier.train(warehouse, _MODEL, past, _FEATURES)
 
     scored = classifier.with_probability(warehouse, _MODEL, lines.where(F.col("order_day") >= cutoff), _FEATURES)
     predictions = scored.withColumnRenamed("probability", "late_probability").select(*_SHOWN, "shipping_mode")
@@ -56,12 +57,10 @@ def _described(lines: DataFrame) -> DataFrame:
 
 def _errors(past: DataFrame, scored: DataFrame) -> DataFrame:
     """The mean squared error on the scored lines that have a label, of the model and of the baseline."""
-    outcomes = past.selectExpr("shipping_mode", "late_delivery_risk AS past_late").unionByName(
-        scored.where(_IS_LABELLED), allowMissingColumns=True
-    )
+    outcomes = past.unionByName(scored.where(_IS_LABELLED), allowMissingColumns=True)
     modes = outcomes.groupBy("shipping_mode").agg(
-        F.expr("count(past_late) AS past_lines"),
-        F.expr("sum(past_late) AS past_late"),
+        F.expr("sum(count) AS past_lines"),
+        F.expr("sum(count * label) AS past_late"),
         F.expr("count(late_delivery_risk) AS lines"),
         F.expr("sum(late_delivery_risk) AS late"),
         F.expr("sum(pow(late_probability - late_delivery_risk, 2)) AS model_error"),

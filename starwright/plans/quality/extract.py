@@ -18,13 +18,14 @@ def audit_extract_files(spark: SparkSession, location: Location) -> DataFrame:
     # An empty record has no fields, and those of a badly quoted one cannot be counted.
     fields = F.when(F.length("record") == 0, 0).when(csv.is_well_quoted(record), csv.field_count(record))
     widths = warehouse.read("extract_records").groupBy("file_id", fields.alias("fields")).count()
+    repeats = F.expr("filter(names, (name, before) -> array_position(names, name) <= before)")
     headers = with_header_names(warehouse.read("extract_files")).select(
         "file_id",
         "file_name",
         F.size(names).alias("header_fields"),
         _listed(F.array_except(F.lit([*schemas.STG_ORDERS]), names)).alias("missing_columns"),
         _listed(F.array_except(names, F.lit([*schemas.STG_ORDERS, *csv.IGNORED_COLUMNS]))).alias("extra_columns"),
-        _listed(F.expr("filter(names, (name, before) -> array_position(names, name) <= before)")).alias("repeated_columns"),
+        _listed(repeats).alias("repeated_columns"),
     )
     kinds = {
         "records": "true",
@@ -74,18 +75,17 @@ def _value_counts(files: DataFrame, records: DataFrame) -> DataFrame:
     )
     # A short record is filled up with empty fields, and one that is too long gives none.
     padded = "if(size(fields) <= width, concat(fields, array_repeat('', width - size(fields))), NULL)"
-    kind = (
-        F.when(value.rlike(csv.INTEGER), "integers")
-        .when(value.rlike(csv.DECIMAL), "decimals")
-        .when(~value.isin(*csv.MISSING_TOKENS), "texts")
-    )
+    # Only what sorts between a minus and the digits can be a number, which spares most texts the pattern.
+    is_number = value.between("-", ":") & value.rlike(csv.NUMBER)
     return (
         split.selectExpr("file_id", f"posexplode({padded}) AS (position, field)")
         .withColumn("value", csv.unquoted(F.col("field")))
-        .withColumn("kind", kind)
+        .withColumn("is_number", is_number)
         .groupBy("file_id", "position")
         .agg(
             F.count("*").alias("records"),
-            *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in ("integers", "decimals", "texts")),
+            F.expr("count_if(is_number AND NOT contains(value, '.')) AS integers"),
+            F.expr("count_if(is_number AND contains(value, '.')) AS decimals"),
+            F.expr(f"count_if(NOT is_number AND value NOT IN {csv.MISSING_TOKENS}) AS texts"),
         )
     )

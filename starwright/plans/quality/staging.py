@@ -11,7 +11,7 @@ from starwright.functions.dates import order_day
 from starwright.functions.numbers import has_excess_places, overflows, percent
 from starwright.functions.text import all_labels, customer_name, first_label
 from starwright.model import HISTORY_START
-from starwright.operators.rows import distinct_lines, one_row_per_line
+from starwright.operators.rows import distinct_lines, one_row_per_line, union_all
 from starwright.operators.summaries import summarize
 from starwright.session import concurrently
 from starwright.sources.warehouse import Location, Warehouse
@@ -19,17 +19,24 @@ from starwright.sources.warehouse import Location, Warehouse
 
 def staging_null_profile(spark: SparkSession, location: Location) -> DataFrame:
     """Count the nulls and blank texts of each staging column, and advise to drop it if it is always null."""
-    counts = summarize(
-        Warehouse.open(spark, location).read("stg_orders"),
-        (
-            {
-                "column_name": f"'{name}'",
-                "total_rows": "count(*)",
-                "null_rows": f"count(*) - count({name})",
-                "blank_rows": f"count_if(ltrim({name}) = '')" if data_type == "string" else "0L",
-            }
-            for name, data_type in schemas.STG_ORDERS.items()
-        ),
+    lines = Warehouse.open(spark, location).read("stg_orders")
+    texts = {name: f"count_if(ltrim({name}) <=> '')" for name, kind in lines.dtypes if kind == "string"}
+    others = {name: "0L" for name in lines.columns if name not in texts}
+    # Each half reads only its own columns. Together their generated code would be too long for the JVM to compile.
+    counts = union_all(
+        summarize(
+            lines,
+            (
+                {
+                    "column_name": f"'{name}'",
+                    "total_rows": "count(*)",
+                    "null_rows": f"count(*) - count({name})",
+                    "blank_rows": blank_rows,
+                }
+                for name, blank_rows in half.items()
+            ),
+        )
+        for half in (texts, others)
     )
     verdict = first_label({"complete": "null_rows = 0", "drop": "null_rows = total_rows"}, otherwise="nullable")
     return counts.withColumns({"null_pct": percent("null_rows", "total_rows"), "verdict": verdict})

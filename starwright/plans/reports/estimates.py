@@ -69,20 +69,24 @@ def approx_profit_quantiles(spark: SparkSession, location: Location) -> DataFram
 
 def approx_staging_cardinality(spark: SparkSession, location: Location) -> DataFrame:
     """Estimate the distinct values of each staging column, and the members that geography and shipping will have."""
-    values = {name: (f"count({name})", f"nvl2({name}, xxhash64({name}), NULL)") for name in schemas.STG_ORDERS}
-    members = {
-        "geography_key": ("count(*)", fingerprint(schemas.GEOGRAPHY_COLUMNS)),
-        "shipping_key": ("count(*)", fingerprint(schemas.SHIPPING_COLUMNS)),
-    }
+    hashes = (
+        Warehouse.open(spark, location)
+        .read("stg_orders")
+        .selectExpr(
+            *(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in schemas.STG_ORDERS),
+            f"{fingerprint(schemas.GEOGRAPHY_COLUMNS)} AS geography_key",
+            f"{fingerprint(schemas.SHIPPING_COLUMNS)} AS shipping_key",
+        )
+    )
     return summarize(
-        Warehouse.open(spark, location).read("stg_orders"),
+        hashes,
         (
             {
                 "column_name": f"'{name}'",
-                "filled_rows": filled_rows,
-                "distinct_values": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_REGISTER_BITS}))",
+                "filled_rows": f"count({name})",
+                "distinct_values": f"hll_sketch_estimate(hll_sketch_agg({name}, {_REGISTER_BITS}))",
             }
-            for name, (filled_rows, hashed) in (values | members).items()
+            for name in hashes.columns
         ),
     )
 

@@ -44,7 +44,7 @@ class Layout:
             "multiLine": self.quoted_line_breaks,
             "escape": '"',
             # Latin-1 cannot hold this character; left unset, the reader drops NUL bytes from quoted fields.
-            "charToEscapeQuoteEscaping": "￿",
+            "charToEscapeQuoteEscaping": "\uffff",
             "columnNameOfCorruptRecord": "_record",
             "columnPruning": False,
             "recursiveFileLookup": True,
@@ -60,14 +60,20 @@ class Layout:
         A record with more fields than its header is rejected, as its values may have slipped into
         the wrong columns. A shorter one is only cut off, and is kept.
         """
-        typed = (
-            csv.parsed(name if name in self.columns else "string(NULL)", data_type)
-            for name, data_type in schemas.STG_ORDERS.items()
+        names_by_type: dict[str, list[str]] = {}
+        for name, data_type in schemas.STG_ORDERS.items():
+            names_by_type.setdefault(data_type, []).append(name)
+        arrays = (
+            csv.parsed([name if name in self.columns else "string(NULL)" for name in names], kind).alias(f"{kind}s")
+            for kind, names in names_by_type.items()
+        )
+        too_long = F.when(csv.field_count(F.col("_record")) > len(self.columns), F.col("_record"))
+        return fields.select(*arrays, "_metadata.file_path", too_long.alias("record")).selectExpr(
+            *(f"{kind}s[{names_by_type[kind].index(name)}] AS {name}" for name, kind in schemas.STG_ORDERS.items()),
+            "file_path AS source_file",
+            "record",
+            "nvl2(record, 'too_many_fields', NULL) AS reject_reason",
         )
-        is_too_long = csv.field_count(F.col("_record")) > len(self.columns)
-        return fields.select(
-            *typed, "_metadata.file_path", F.when(is_too_long, F.col("_record")), F.when(is_too_long, "too_many_fields")
-        ).toDF(*schemas.STG_ORDERS, *REJECTED_RECORD_COLUMNS)
 
 
 @dataclass(frozen=True)

@@ -134,14 +134,14 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, location: Location) -> Warehouse:
-        """Open a warehouse, or a plain folder of ``<table>.parquet`` tables for a trial run.
+        """Open a warehouse, whether it exists yet or not, or a plain folder of ``<table>.parquet`` tables.
 
-        A plain folder is never changed: what jobs publish on top of it goes to scratch space.
+        A plain folder makes a trial run and is never changed: what jobs publish goes to scratch space.
         """
         if isinstance(location, Warehouse):
             return location
         location = files.qualified(spark, str(location))
-        if files.exists(spark, f"{location}/{_MANIFESTS}"):
+        if files.exists(spark, f"{location}/{_MANIFESTS}") or not files.last_match(spark, f"{location}/*.parquet"):
             return cls(spark, location)
         return cls(spark, None, _folder_tables(location))
 
@@ -187,7 +187,7 @@ class Warehouse:
     def snapshot(self, table: str) -> Snapshot:
         """The table's present state."""
         if not self.has(table):
-            raise LookupError(f"{full_name(table)} has not been built yet")
+            raise LookupError(f"{full_name(table)} is not in the warehouse at {self.root}")
         return self._tables[table]
 
     def read(self, table: str | Snapshot) -> DataFrame:

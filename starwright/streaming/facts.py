@@ -35,8 +35,9 @@ def stream_append_fact_orders(
     def write(batch: DataFrame) -> list[Snapshot]:
         # Reading a micro-batch twice would update the stream's state twice, and the lookups may read ahead.
         keyed = with_dimension_keys(materialize(batch), histories, members={})
-        facts = keyed.withColumns({"date_id": date_key("order_day"), **measures(_MEASURES), REJECT_REASON: reject_reason()})
-        accepted, rejected = warehouse.write_screened("fact_live_orders", "rejected_live_lines", facts.drop("order_day"))
+        facts = keyed.withColumns({"date_id": date_key("order_day"), **measures(_MEASURES)})
+        screened = facts.select(*_LIVE_FACTS, reject_reason().alias(REJECT_REASON))
+        accepted, rejected = warehouse.write_screened("fact_live_orders", "rejected_live_lines", screened)
         return [accepted.only(_LIVE_FACTS).appended(), rejected.appended()]
 
     drain(warehouse, Stream("fact_orders", first_arrivals(lines, ["order_item_id"]), write))

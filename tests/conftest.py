@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,12 @@ def sample(data_dir: Path) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample(data_dir: Path) -> str:
+    """Ten times the ``sample``, for what only shows in numbers."""
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A plain folder of small tables full of edge cases."""
@@ -65,8 +72,18 @@ def warehouse_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 
 
 @pytest.fixture
-def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session for one test."""
+    with ExitStack() as restore:
+
+        def change(name: str, value: str) -> None:
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+        yield change
+
+
+@pytest.fixture
+def nothing_is_small(configure: Callable[[str, str], None]) -> None:
     """Makes every table count as large, so that joins take the shuffled and salted way."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

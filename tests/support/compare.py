@@ -2,6 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +24,13 @@ def values(result: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) if len(row) > 1 else row[0] for row in result.select(*columns).collect())
 
 
+def plan_of(result: DataFrame) -> str:
+    """A result's physical plan as text."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
 def query(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a plain folder."""
     with duckdb.connect() as connection:
