@@ -2,12 +2,13 @@
 
 from starwright.plans.history.merges import (
     backfill_product_history,
-    customer_change_set,
+    overwrite_customer_names,
     replay_customer_loads,
     rerun_same_day_load,
     upsert_dim_customer,
     upsert_dim_product,
 )
+from starwright.plans.history.previews import customer_change_set, product_change_set
 from starwright.plans.history.repairs import (
     add_inferred_customers,
     repair_customer_history,
@@ -39,7 +40,7 @@ from starwright.plans.loading.orders import build_fact_order_totals
 from starwright.plans.loading.runs import rebuild_from_staging, resume_warehouse_run, warehouse_full_run
 from starwright.plans.loading.staging import load_staging
 from starwright.plans.maintenance.accounts import link_customer_accounts
-from starwright.plans.maintenance.facts import rekey_facts, restore_fact_grain
+from starwright.plans.maintenance.facts import compact_fact_orders, rekey_facts, restore_fact_grain
 from starwright.plans.maintenance.geography import (
     extend_dim_geography,
     merge_geography_spellings,
@@ -136,6 +137,7 @@ __all__ = [
     "check_text_lengths",
     "check_unique_keys",
     "cluster_customers",
+    "compact_fact_orders",
     "current_customers",
     "customer_change_set",
     "customers_by_month_end",
@@ -155,9 +157,11 @@ __all__ = [
     "match_misspelt_places",
     "merge_fact_updates",
     "merge_geography_spellings",
+    "overwrite_customer_names",
     "overwrite_geography_names",
     "predict_late_delivery",
     "price_change_impact",
+    "product_change_set",
     "profitability_at_order_time",
     "quarantine_staged_lines",
     "rebuild_from_staging",

@@ -115,4 +115,7 @@ PRODUCT = VersionedDimension(
     attributes=_product_attributes,
 )
 
-DIMENSIONS = (CUSTOMER, PRODUCT, CALENDAR, GEOGRAPHY, SHIPPING)
+# The dimensions whose keys are looked up. The calendar's key is computed from the day.
+KEYED_DIMENSIONS = (CUSTOMER, PRODUCT, GEOGRAPHY, SHIPPING)
+
+DIMENSIONS = (CALENDAR, *KEYED_DIMENSIONS)

@@ -33,7 +33,7 @@ def key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame | None]) -> D
         f"stack({len(dimensions)}, {columns}) AS (key_column, key_value)", "1L AS fact_rows", "false AS is_stored"
     )
     stored = (
-        table.selectExpr(f"'{key}' AS key_column", f"bigint({key}) AS key_value", "0L AS fact_rows", "true AS is_stored")
+        table.selectExpr(f"'{key}'", f"bigint({key})", "0L", "true").toDF(*used.columns)
         for key, table in dimensions.items()
         if table is not None
     )
@@ -48,6 +48,6 @@ def key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame | None]) -> D
 def require_foreign_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
     """Fail if a fact row lacks its customer or product key, or has a key that its dimension lacks."""
     is_fault = "if(key_value IS NULL, key_column IN ('customer_sk', 'product_sk'), NOT is_stored)"
-    fault = key_usage(facts, dimensions).where(is_fault).first()
+    fault = key_usage(facts, dimensions).where(is_fault).orderBy(F.desc("fact_rows")).first()
     if fault:
         raise IntegrityError(f"{fault.fact_rows} fact rows have {fault.key_column} {fault.key_value}, which is unknown")

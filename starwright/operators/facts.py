@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.functions.dates import date_key, order_day
@@ -95,9 +94,10 @@ def unfit_numbers(lines: DataFrame) -> DataFrame:
     """The staged measures that the fact table stores as null because they do not fit their type."""
     targets = {name: target for name, target in schemas.NUMBER_TARGETS.items() if name in schemas.FACT_SOURCES.values()}
     is_unfit = {name: overflows(name, target) for name, target in targets.items()}
+    texts = (f"if({unfit}, string({name}), NULL) AS {name}" for name, unfit in is_unfit.items())
     return (
         lines.where(" OR ".join(is_unfit.values()))
-        .selectExpr("order_item_id", *(f"if({unfit}, string({name}), NULL) AS {name}" for name, unfit in is_unfit.items()))
+        .selectExpr("order_item_id", *texts)
         .unpivot("order_item_id", None, "column_name", "staged_value")
         .where("staged_value IS NOT NULL")
         .distinct()

@@ -43,7 +43,8 @@ def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
     moved = edges
     for end in ("a", "b"):
         moved = lookup(moved, moves.toDF(end, f"new_{end}"), end, profile=edges)
-    return moved.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    remaining = moved.where("new_a != new_b")
+    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def follow_chains(links: DataFrame, scope: Sequence[str]) -> DataFrame:

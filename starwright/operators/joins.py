@@ -48,7 +48,10 @@ def lookup(
     if is_small(table):
         table = F.broadcast(table)
     elif not is_small(profile) and (slices := hot_keys(profile, keys)):
-        rows, table = _salted(rows, table, keys, slices)
+        # Neither is random, so a retried task salts as before. The input partition separates even exact
+        # copies, and the first column spreads again what an earlier shuffle has brought together.
+        scatter = "spark_partition_id()" if rows is profile else f"hash(spark_partition_id(), {rows.columns[0]})"
+        rows, table = _salted(rows, table, keys, slices, scatter)
         keys.append("_salt")
 
     theirs = {key: f"_their_{key}" for key in keys}
@@ -82,19 +85,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     counts = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
     sampled = dict(counts.limit(_HOTTEST_KEYS + 1).collect())
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_slice = max(sampled.pop(None, 0) / partitions * _SLICE_OF_PARTITION, 1)
-    return {key_hash: math.ceil(count / rows_per_slice) for key_hash, count in sampled.items() if count > rows_per_slice}
+    per_slice = max(sampled.pop(None, 0) / partitions * _SLICE_OF_PARTITION, 1)
+    return {key_hash: math.ceil(count / per_slice) for key_hash, count in sampled.items() if count > per_slice}
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], slices: dict[int, int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], slices: dict[int, int], scatter: str
 ) -> tuple[DataFrame, DataFrame]:
     key_hash = hash_of_keys(rows, keys)
     hashes = ", ".join(f"{hot_hash}L" for hot_hash in slices)
     counts = ", ".join(map(str, slices.values()))
     slice_count = f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
-    # The input partition also separates exact copies, and unlike a random number it is the same in a retried task.
     return (
-        rows.selectExpr("*", f"spark_partition_id() % {slice_count} AS _salt"),
+        rows.selectExpr("*", f"pmod({scatter}, {slice_count}) AS _salt"),
         table.selectExpr("*", f"explode(sequence(0, {slice_count} - 1)) AS _salt"),
     )

@@ -34,12 +34,18 @@ def first_members(lines: DataFrame, dimension: LookupDimension) -> DataFrame:
     return with_dense_keys(members, dimension.surrogate_key, dimension.member_columns).withColumns(dimension.derived())
 
 
-def unseen_members(lines: DataFrame, stored: DataFrame, dimension: LookupDimension, last_key: int) -> DataFrame:
-    """The members that the lines name and ``stored`` lacks, with keys above ``last_key``."""
+def unseen_combinations(lines: DataFrame, stored: DataFrame, dimension: LookupDimension) -> DataFrame:
+    """The combinations of member columns that the lines name and ``stored`` lacks, with their ``staged_rows``."""
     columns = dimension.member_columns
     sightings = lines.selectExpr(*columns, "false AS is_stored").union(stored.selectExpr(*columns, "true"))
-    unseen = sightings.groupBy(*columns).agg(F.expr("max(is_stored) AS is_stored")).where("NOT is_stored")
-    return with_new_keys(unseen.select(*columns), dimension.surrogate_key, columns, last_key)
+    counted = sightings.groupBy(*columns).agg(F.expr("max(is_stored) AS is_stored"), F.expr("count(*) AS staged_rows"))
+    return counted.where("NOT is_stored").drop("is_stored")
+
+
+def unseen_members(lines: DataFrame, stored: DataFrame, dimension: LookupDimension, last_key: int) -> DataFrame:
+    """The ``unseen_combinations`` as new members, with keys above ``last_key``."""
+    unseen = unseen_combinations(lines, stored, dimension).drop("staged_rows")
+    return with_new_keys(unseen, dimension.surrogate_key, dimension.member_columns, last_key)
 
 
 def with_member_key(rows: DataFrame, stored: DataFrame, dimension: LookupDimension, profile: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from starwright.errors import ConflictError
 from starwright.functions.dates import order_day
-from starwright.functions.text import all_labels, first_label
 from starwright.model import CUSTOMER, DEFAULT_LOAD_DATE, HISTORY_START, PRODUCT, VersionedDimension
 from starwright.operators import scd2
+from starwright.operators.joins import lookup
 from starwright.operators.keys import with_new_keys
-from starwright.operators.rows import last_per_key, run_starts
+from starwright.operators.rows import run_starts
 from starwright.plans.loading.dimensions import last_issued_key, replace_dimension, write_dimension
 from starwright.session import concurrently
 from starwright.sources.warehouse import Location, Snapshot, Warehouse
@@ -102,36 +102,23 @@ def replay_customer_loads(spark: SparkSession, location: Location) -> DataFrame:
     return warehouse.read("dim_customer")
 
 
-def customer_change_set(spark: SparkSession, location: Location) -> DataFrame:
-    """Preview the customer merge without applying it: who is new, changed, renamed, unchanged or absent."""
+def overwrite_customer_names(spark: SparkSession, location: Location) -> DataFrame:
+    """Give current versions in ``dim_customer`` the name on their customer's latest staged line, if it has one.
+
+    Names are not tracked, so merges leave a changed one behind. This corrects it in place, without a new
+    version, and leaves closed versions as they were. Returns the renamed versions with both names.
+    """
     warehouse = Warehouse.open(spark, location)
-    attributes = F.struct(*CUSTOMER.attribute_names)
-    staged = scd2.latest_states(warehouse.read("stg_orders"), CUSTOMER).select("customer_id", attributes.alias("staged"))
-    stored = last_per_key(
-        warehouse.read("dim_customer")
-        .where("is_current")
-        .select("customer_id", "effective_from", "customer_sk", attributes.alias("stored")),
-        keys=["customer_id"],
-        order=["effective_from", "customer_sk"],
-    )
-    differences = all_labels({name: F.expr(f"NOT staged.{name} <=> stored.{name}") for name in CUSTOMER.tracked})
-    change_type = first_label(
-        {
-            "absent": "staged IS NULL",
-            "new": "stored IS NULL",
-            "changed": "differences IS NOT NULL",
-            "name_only": "NOT staged.customer_name <=> stored.customer_name",
-        },
-        otherwise="unchanged",
-    )
-    return (
-        staged.join(stored, "customer_id", "full")
-        .withColumn("differences", differences)
-        .withColumn("change_type", change_type)
-        .selectExpr(
-            "customer_id", "customer_sk", "change_type", "if(change_type = 'changed', differences, NULL) AS changed_columns"
-        )
+    states = scd2.latest_states(warehouse.read("stg_orders"), CUSTOMER)
+    names = states.selectExpr("customer_id", "customer_name AS new_name")
+    is_outdated = "is_current AND NOT new_name <=> customer_name"
+    renamed = lookup(warehouse.read("dim_customer"), names, "customer_id", "left", where=is_outdated).withColumns(
+        {"old_name": F.col("customer_name"), "customer_name": F.coalesce("new_name", "customer_name")}
     )
+    history = write_dimension(warehouse, CUSTOMER, renamed, last_issued_key(warehouse, CUSTOMER))
+    warehouse.publish(history.only(CUSTOMER.columns))
+    changed = warehouse.read(history).where("new_name IS NOT NULL")
+    return changed.select("customer_sk", "customer_id", "old_name", "new_name")
 
 
 def backfill_product_history(spark: SparkSession, location: Location, start: date = HISTORY_START) -> DataFrame:
@@ -150,4 +137,5 @@ def backfill_product_history(spark: SparkSession, location: Location, start: dat
         "date_sub(next_run_on, 1) AS effective_to",
         "next_run_on IS NULL AS is_current",
     )
-    return replace_dimension(warehouse, PRODUCT, with_new_keys(versions, "product_sk", ["product_id", "effective_from"]))
+    history = with_new_keys(versions, "product_sk", ["product_id", "effective_from"])
+    return replace_dimension(warehouse, PRODUCT, history)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import order_day
@@ -77,13 +77,13 @@ def repair_customer_history(spark: SparkSession, location: Location) -> DataFram
         {"inverted": f"NOT {NOT_INVERTED}", "superseded_same_day": "customer_sk < day_winner"}, otherwise="unchanged"
     )
     day_winners = sound.groupBy(*day).agg(F.max("customer_sk").alias("day_winner"))
-    explained = lookup(dropped, day_winners, day, "left", profile=stored).select(*stored.columns, reason.alias("reason"))
+    explained = lookup(dropped, day_winners, day, "left", profile=stored).withColumn("reason", reason)
     stranded = lookup(warehouse.read("fact_orders"), dropped.select("customer_sk"), "customer_sk", "left_semi")
     warehouse.publish(
         history,
         *concurrently(
             spark,
-            lambda: warehouse.write("dropped_customer_versions", explained),
+            lambda: warehouse.write("dropped_customer_versions", explained.drop("day_winner")),
             lambda: warehouse.write("stranded_facts", stranded),
         ),
     )
@@ -99,18 +99,16 @@ def splice_late_segment_changes(spark: SparkSession, location: Location) -> Data
     warehouse = Warehouse.open(spark, location)
     last_key = last_issued_key(warehouse, CUSTOMER)
     versions = warehouse.read("dim_customer").withColumnRenamed("customer_sk", "source_sk")
-    pieces = (
-        with_new_keys(_segment_runs(versions, warehouse.read("stg_orders")), "new_key", ["source_sk", "day"], last_key)
-        .join(versions.drop("segment"), "source_sk")
-        .selectExpr(
-            "if(is_first_run, source_sk, new_key) AS customer_sk",
-            "customer_id",
-            *CUSTOMER.attribute_names,
-            "day AS effective_from",
-            "coalesce(date_sub(next_run_on, 1), effective_to) AS effective_to",
-            "is_current AND next_run_on IS NULL AS is_current",
-            "source_sk",
-        )
+    cut = _cut_at_observations(versions, _segment_observations(warehouse.read("stg_orders")))
+    is_last = "coalesce(next_start > effective_to, next_start IS NULL)"
+    pieces = with_new_keys(cut, "new_key", ["source_sk", "start"], last_key).selectExpr(
+        "if(start = effective_from, source_sk, new_key) AS customer_sk",
+        "customer_id",
+        *CUSTOMER.attribute_names,
+        "start AS effective_from",
+        f"if({is_last}, effective_to, date_sub(next_start, 1)) AS effective_to",
+        f"is_current AND {is_last} AS is_current",
+        "source_sk",
     )
     spliced = write_dimension(warehouse, CUSTOMER, pieces, last_key)
     warehouse.publish(spliced.only(CUSTOMER.columns))
@@ -119,22 +117,44 @@ def splice_late_segment_changes(spark: SparkSession, location: Location) -> Data
     )
 
 
-def _segment_runs(versions: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each version, the days on which its segment starts or changes."""
-    observations = last_per_key(
+def _segment_observations(lines: DataFrame) -> DataFrame:
+    """Per customer and order ``day``: the ``observed`` segment, the observation ``before``, and its ``next_change``."""
+    daily = last_per_key(
         lines.dropna(subset=["customer_id", "customer_segment", "order_date_dateorders"]).select(
-            "customer_id", order_day().alias("day"), *LINE_ORDER, "customer_segment"
+            "customer_id", order_day().alias("day"), *LINE_ORDER, F.col("customer_segment").alias("observed")
         ),
         keys=["customer_id", "day"],
         order=LINE_ORDER,
     )
-    within = "day >= effective_from AND (effective_to IS NULL OR day <= effective_to)"
-    observed = lookup(versions, observations, "customer_id", where=within).selectExpr(
-        "source_sk", "day", "true AS is_observed", "customer_segment AS segment"
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("day"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        daily.drop(*LINE_ORDER)
+        .withColumn("before", F.lead(F.struct("day", "observed")).over(newest_first))
+        .withColumn("next_change", F.min(F.expr("if(observed != before.observed, day, NULL)")).over(later))
     )
-    stored = versions.selectExpr("source_sk", "effective_from", "false", "segment")
-    daily = last_per_key(observed.union(stored), ["source_sk", "day"], ["is_observed"])
-    return run_starts(daily, ["source_sk"], "day", ["segment"])
+
+
+def _cut_at_observations(versions: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each version once per piece, with that piece's ``start`` and ``segment`` and the ``next_start``.
+
+    Only the changes within a version and its first observation matter. Up to that one the stored segment holds.
+    """
+    is_within = "day >= effective_from AND (effective_to IS NULL OR day <= effective_to)"
+    is_first = "(before IS NULL OR before.day < effective_from)"
+    matters = f"{is_within} AND ({is_first} OR observed != before.observed)"
+
+    def piece(start: str, segment: str, next_start: str) -> str:
+        return f"named_struct('start', {start}, 'segment', {segment}, 'next_start', {next_start})"
+
+    stored, observed = piece("effective_from", "segment", "day"), piece("day", "observed", "next_change")
+    pieces = f"""CASE
+        WHEN day IS NULL THEN array({stored})
+        WHEN day = effective_from OR NOT {is_first} THEN array({observed})
+        WHEN observed = segment THEN array({piece("effective_from", "segment", "next_change")})
+        ELSE array({stored}, {observed}) END"""
+    seen = lookup(versions, observations, "customer_id", "left", where=matters)
+    return seen.selectExpr(*(name for name in versions.columns if name != "segment"), f"inline({pieces})")
 
 
 def add_inferred_customers(spark: SparkSession, location: Location, start: date = HISTORY_START) -> DataFrame:
@@ -145,10 +165,11 @@ def add_inferred_customers(spark: SparkSession, location: Location, start: date
     """
     warehouse = Warehouse.open(spark, location)
     last_key = last_issued_key(warehouse, CUSTOMER)
-    first_days = warehouse.read("dim_customer").groupBy("customer_id").agg(F.min("effective_from").alias("first_stored"))
-    lines = warehouse.read("stg_orders").withColumn("order_day", order_day())
+    history = warehouse.read("dim_customer")
+    first_days = history.groupBy("customer_id").agg(F.min("effective_from").alias("first_stored"))
+    lines = warehouse.read("stg_orders").where("customer_id IS NOT NULL").withColumn("order_day", order_day())
     early = (
-        lookup(lines.where(f"customer_id IS NOT NULL AND order_day >= DATE'{start}'"), first_days, "customer_id", "left")
+        lookup(lines.where(f"order_day >= DATE'{start}'"), first_days, "customer_id", "left")
         .where("first_stored IS NULL OR order_day < first_stored")
         .groupBy("customer_id", "first_stored")
         .agg(

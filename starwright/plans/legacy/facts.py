@@ -26,9 +26,8 @@ def build_fact_orders_as_written(spark: SparkSession, location: Location) -> Dat
     shipping = warehouse.read("dim_shipping").select("shipping_id", *schemas.SHIPPING_COLUMNS)
     rows = lookup(rows, shipping, schemas.SHIPPING_COLUMNS, "left", profile=lines)
     for dimension in (CUSTOMER, PRODUCT):
-        versions = warehouse.read(dimension.table).selectExpr(
-            f"{dimension.natural_key} AS {dimension.staged_key}", dimension.surrogate_key, "effective_from", "effective_to"
-        )
+        history = warehouse.read(dimension.table).withColumnRenamed(dimension.natural_key, dimension.staged_key)
+        versions = history.select(dimension.staged_key, dimension.surrogate_key, "effective_from", "effective_to")
         covers = "order_day >= effective_from AND (effective_to IS NULL OR order_day <= effective_to)"
         rows = lookup(rows, versions, dimension.staged_key, where=covers, profile=lines)
         rows = rows.drop("effective_from", "effective_to")

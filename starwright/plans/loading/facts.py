@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
-from starwright.model import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING, Dimension
+from starwright.model import CUSTOMER, GEOGRAPHY, KEYED_DIMENSIONS, PRODUCT, SHIPPING, Dimension
 from starwright.operators.constraints import require_foreign_keys
 from starwright.operators.facts import screened_facts, unfit_numbers, with_dimension_keys
 from starwright.operators.joins import lookup
@@ -33,7 +33,7 @@ def build_fact_orders(spark: SparkSession, location: Location) -> DataFrame:
         spark, lambda: _write_facts(warehouse, lines), lambda: warehouse.write("unfit_numbers", unfit_numbers(lines))
     )
     facts = warehouse.read(accepted)
-    verify_fact_keys(warehouse, facts, (CUSTOMER, PRODUCT, GEOGRAPHY, SHIPPING))
+    verify_fact_keys(warehouse, facts, KEYED_DIMENSIONS)
     warehouse.publish(accepted, rejected, unfit)
     return facts
 

@@ -79,8 +79,9 @@ def refresh_marts(spark: SparkSession, location: Location) -> DataFrame:
     facts = flagged.only(schemas.FACT_ORDERS)
     warehouse.publish(facts, *write_marts(warehouse, facts))
     after = warehouse.read("mart_monthly_revenue").select(*_MONTH_AND_MARKET, "total_revenue", "total_profit")
+    markets = warehouse.read("dim_geography").select("geography_id", "market")
     counts = (
-        star_join(marts.dated(warehouse.read(flagged)), warehouse.read("dim_geography").select("geography_id", "market"))
+        star_join(marts.dated(warehouse.read(flagged)), markets)
         .groupBy(*_MONTH_AND_MARKET)
         .agg(F.count_if("is_restated").alias("restated_rows"))
     )

@@ -28,18 +28,18 @@ def link_customer_accounts(spark: SparkSession, location: Location) -> DataFrame
         accounts.select("customer_id")
         .distinct()
         .join(lookup(linked, groups, "component"), "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(master_id, customer_id) AS master_id", "coalesce(group_size, 1) AS group_size")
+        .selectExpr("customer_id", "nvl(master_id, customer_id) AS master_id", "nvl(group_size, 1) AS group_size")
     )
     return warehouse.replace("dim_customer_master", masters)
 
 
 def _links(accounts: DataFrame) -> DataFrame:
     """An edge from each account to the lowest one with the same address: one per account, not one per pair."""
-    emails = accounts.select("customer_id", folded("customer_email").alias("address"), F.expr("double(NULL) AS zipcode"))
-    streets = accounts.where("customer_zipcode IS NOT NULL AND NOT isnan(customer_zipcode)").select(
+    emails = accounts.select("customer_id", folded("customer_email"), F.expr("double(NULL)"))
+    streets = accounts.dropna(subset=["customer_zipcode"]).select(
         "customer_id", folded("customer_street"), "customer_zipcode"
     )
-    addresses = emails.union(streets).where("address IS NOT NULL")
+    addresses = emails.union(streets).toDF("customer_id", "address", "zipcode").where("address IS NOT NULL")
     hubs = (
         addresses.groupBy("address", "zipcode")
         .agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))

@@ -25,8 +25,9 @@ def rekey_facts(spark: SparkSession, location: Location) -> DataFrame:
         owners = history.select(key, natural_key)
         periods = timeline(history, [natural_key], key).withColumnRenamed(key, "valid_key")
         owned = lookup(facts, owners, key, "left", profile=stored)
+        profile = lookup(stored.select(key), owners, key, "left")
         facts = (
-            as_of_join(owned, periods, [natural_key], "order_day", profile=lookup(stored.select(key), owners, key, "left"))
+            as_of_join(owned, periods, [natural_key], "order_day", profile)
             .withColumns({f"old_{key}": F.col(key), key: F.coalesce("valid_key", key)})
             .drop(natural_key, "valid_key")
         )
@@ -74,3 +75,16 @@ def restore_fact_grain(spark: SparkSession, location: Location) -> DataFrame:
     )
     warehouse.publish(restored.only(stored.columns), warehouse.write("surplus_fact_rows", surplus))
     return kept
+
+
+def compact_fact_orders(spark: SparkSession, location: Location) -> DataFrame:
+    """Rewrite ``fact_orders`` as evenly sized files in the order of day and customer, and return it.
+
+    This takes the place of an index: Parquet keeps each block's lowest and highest values, so a filter on
+    ``date_id`` then skips all other blocks. It also gathers the folders that upserts have left.
+    """
+    warehouse = Warehouse.open(spark, location)
+    # The input partition comes last, so that even the copies of one line can be spread over several files.
+    order = ("date_id", "customer_sk", "order_item_id", "_origin")
+    facts = warehouse.read("fact_orders").withColumn("_origin", F.spark_partition_id())
+    return warehouse.replace("fact_orders", facts.orderBy(*order).drop("_origin"))

@@ -12,6 +12,7 @@ from starwright.operators.members import unseen_members
 from starwright.operators.rows import last_per_key
 from starwright.plans.loading.dimensions import last_issued_key, verified_dimension, write_dimension
 from starwright.session import concurrently
+from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Location, Warehouse
 
 
@@ -36,22 +37,19 @@ def merge_geography_spellings(spark: SparkSession, location: Location) -> DataFr
     """
     warehouse = Warehouse.open(spark, location)
     members, facts = warehouse.read("dim_geography"), warehouse.read("fact_orders")
-    places = (
+    places = materialize(
         members.join(facts.groupBy("geography_id").count(), "geography_id", "left")
         .withColumns({name: folded_words(name) for name in schemas.PLACE_NAMES})
         .withColumn("fact_rows", F.expr("coalesce(count, 0)"))
     )
+    most_used = F.expr("min_by(geography_id, struct(-fact_rows, geography_id))")
     survivors = (
         places.groupBy(*schemas.GEOGRAPHY_COLUMNS)
-        .agg(F.expr("min_by(geography_id, struct(-fact_rows, geography_id)) AS survivor_id"), F.count("*").alias("twins"))
+        .agg(most_used.alias("survivor_id"), F.count("*").alias("twins"))
         .where("twins > 1")
     )
-    merges = warehouse.write(
-        "merged_geography_members",
-        lookup(places, survivors, schemas.GEOGRAPHY_COLUMNS, null_safe=True, where="geography_id != survivor_id").select(
-            "geography_id", "survivor_id", "fact_rows"
-        ),
-    )
+    losers = lookup(places, survivors, schemas.GEOGRAPHY_COLUMNS, null_safe=True, where="geography_id != survivor_id")
+    merges = warehouse.write("merged_geography_members", losers.select("geography_id", "survivor_id", "fact_rows"))
 
     merged = warehouse.read(merges)
     remaining = members.join(merged, "geography_id", "left_anti")

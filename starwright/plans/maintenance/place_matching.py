@@ -4,16 +4,17 @@ Both sides are reduced to *clues*: keys that two forms of one place have in comm
 clue before the join, so a clue meets one row at most, however many points a city has.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.functions.hashes import fingerprint
-from starwright.functions.text import all_labels, bare_letters, folded_words, redecoded
+from starwright.functions.text import bare_letters, folded_words, redecoded
 from starwright.model import GEOGRAPHY
 from starwright.operators.joins import lookup
+from starwright.operators.keys import with_new_keys
+from starwright.operators.members import unseen_combinations
+from starwright.session import concurrently
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Location, Warehouse
 
@@ -25,6 +26,7 @@ _SHORTEST_MISSPELT_NAME = 5
 
 _EARTH_RADIUS_KM = 6371
 _HAS_POINT = "coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180, false)"
+_CLUE = ("step", "name", "north", "east")
 
 
 def match_misspelt_places(spark: SparkSession, location: Location) -> DataFrame:
@@ -32,19 +34,19 @@ def match_misspelt_places(spark: SparkSession, location: Location) -> DataFrame:
 
     A member qualifies if it lies at the very same point, or if its city has the same name and lies near.
     Names are the same if only case, spacing, accents, a wrong decoding or one slip of a letter sets them
-    apart. Without a point, the state and country must agree instead. The nearest grid step wins, then the
+    apart. Without a point, the state and country must agree instead. The finest grid wins, then the
     closer name, then the lowest id; ``alternatives`` counts the members that are just as good.
     The proposals are written to ``proposed_place_matches`` for a person to confirm; nothing is merged.
     """
     warehouse = Warehouse.open(spark, location)
-    stored = warehouse.read("dim_geography")
-    places = materialize(_with_name(_unseen_places(warehouse.read("stg_orders"), stored)))
-    members = materialize(_with_name(stored))
-
-    best = _best_members(places, members)
-    proposed = stored.selectExpr("geography_id", *(f"{name} AS matched_{name}" for name in GEOGRAPHY.member_columns))
-    proposals = lookup(places.join(materialize(best), "place"), proposed, "geography_id").select(
-        *GEOGRAPHY.member_columns,
+    stored, columns = warehouse.read("dim_geography"), GEOGRAPHY.member_columns
+    unseen = with_new_keys(unseen_combinations(warehouse.read("stg_orders"), stored, GEOGRAPHY), "place", columns)
+    places, members = concurrently(spark, lambda: _prepared(unseen), lambda: _prepared(stored))
+
+    proposed = stored.withColumnsRenamed({name: f"matched_{name}" for name in columns})
+    matches = lookup(materialize(_best_members(places, members)), proposed, "geography_id")
+    proposals = places.join(matches, "place").select(
+        *columns,
         "staged_rows",
         *proposed.columns,
         _differences().alias("differences"),
@@ -54,26 +56,42 @@ def match_misspelt_places(spark: SparkSession, location: Location) -> DataFrame:
     return warehouse.replace("proposed_place_matches", proposals)
 
 
-def _unseen_places(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    columns = GEOGRAPHY.member_columns
-    sightings = lines.selectExpr(*columns, "false AS is_stored").union(stored.selectExpr(*columns, "true"))
-    return (
-        sightings.groupBy(*columns)
-        .agg(F.max("is_stored").alias("is_stored"), F.count("*").alias("staged_rows"))
-        .where("NOT is_stored")
-        .selectExpr(f"unhex(md5(to_json(struct({', '.join(columns)})))) AS place", *columns, "staged_rows")
-    )
+def _prepared(places: DataFrame) -> DataFrame:
+    """Add the city's bare ``name``, and a hash of the bare state and country as ``area``."""
+    area = [bare_letters(redecoded(column)).alias(f"bare_{column}") for column in ("order_state", "order_country")]
+    named = places.select("*", bare_letters(redecoded("order_city")).alias("name"), *area)
+    area_hash = fingerprint(["bare_order_state", "bare_order_country"])
+    return materialize(named.selectExpr(*places.columns, "name", f"{area_hash} AS area"))
 
 
-def _with_name(places: DataFrame) -> DataFrame:
-    names = {f"bare_{column}": bare_letters(redecoded(column)) for column in ("order_city", "order_state", "order_country")}
-    return places.withColumns(names).selectExpr(
-        *places.columns, "bare_order_city AS name", f"{fingerprint(['bare_order_state', 'bare_order_country'])} AS area"
+def _best_members(places: DataFrame, members: DataFrame) -> DataFrame:
+    """For each ``place`` with a clue in common with any member, the best member and its ``alternatives``."""
+    # Each side also takes part without a name, which leaves it the exact point as its only clue.
+    spellings = lookup(places, _similar_names(places, members), "name").withColumn("name", F.col("stored_name"))
+    sought = spellings.unionByName(places.drop("name"), allowMissingColumns=True)
+    offered = members.where("name IS NOT NULL").unionByName(members.drop("name"), allowMissingColumns=True)
+
+    probes = materialize(sought.select("place", "name", "edits", "area", "latitude", "longitude"))
+    holders = (
+        _clues(offered, reach=0, by_area="true")
+        .groupBy(*_CLUE)
+        .agg(F.min("geography_id").alias("geography_id"), F.count("*").alias("members"))
+    )
+    return (
+        lookup(_clues(probes, reach=1, by_area=f"NOT {_HAS_POINT}"), holders, _CLUE, null_safe=True)
+        .groupBy("place", "step", "edits")
+        .agg(F.min("geography_id").alias("geography_id"), F.expr("sum(members) - 1 AS alternatives"))
+        .groupBy("place")
+        .agg(F.expr("min(struct(step, edits IS NULL, edits, geography_id, alternatives)) AS best"))
+        .select("place", "best.geography_id", "best.alternatives")
     )
 
 
 def _similar_names(places: DataFrame, members: DataFrame) -> DataFrame:
-    """Each staged ``name`` with the stored names that equal it once either or both lose one letter."""
+    """Each staged ``name`` with the stored names that equal it once either or both lose one letter.
+
+    The alphabet and a name's length bound how many names can share such a variant.
+    """
     shortened = "transform(sequence(1, length(name) + 1), position -> xxhash64(overlay(name, '', position, 1)))"
     variants = f"if(length(name) >= {_SHORTEST_MISSPELT_NAME}, array_distinct({shortened}), array(xxhash64(name)))"
     staged, stored = (
@@ -88,66 +106,41 @@ def _similar_names(places: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _clues(rows: DataFrame, reach: int, by_area: str) -> DataFrame:
-    """The rows once per clue, which is a ``step``, a ``name`` and two numbers. Lower steps are closer.
+    """The rows once per clue, of which those with a lower ``step`` are closer.
 
-    These are the exact point with and without the name, the grid cells within ``reach`` of the point,
-    and the state and country for the rows that meet ``by_area``.
+    Step 0 is the exact point. Then come the cells within ``reach`` of the point on each grid, and last
+    the state and country, for the rows that meet ``by_area``.
     """
-    located = rows.where(_HAS_POINT)
+    located, grids = rows.where(_HAS_POINT), len(_CELL_DEGREES)
     points = located.selectExpr("*", "0 AS step", "xxhash64(latitude) AS north", "xxhash64(longitude) AS east")
-    cells = located.select("*", F.posexplode(F.lit([*_CELL_DEGREES])).alias("step", "size")).withColumn("step", F.col("step") + 1)
+    cells = located.selectExpr("*", f"explode(sequence(1, {grids})) AS step")
     for axis, degrees in (("north", "latitude"), ("east", "longitude")):
-        cell = f"floor({degrees} / size)"
-        cells = cells.withColumn(axis, F.expr(f"explode(sequence({cell} - {reach}, {cell} + {reach}))"))
-    areas = rows.where(by_area).selectExpr("*", f"{len(_CELL_DEGREES) + 1} AS step", "area AS north", "0L AS east")
-    return points.unionByName(cells.drop("size").unionByName(areas).where("name IS NOT NULL"))
+        cell = f"floor({degrees} / element_at(array{_CELL_DEGREES}, step))"
+        cells = cells.selectExpr("*", f"explode(sequence({cell} - {reach}, {cell} + {reach})) AS {axis}")
+    areas = rows.where(by_area).selectExpr("*", f"{grids + 1} AS step", "area AS north", "0L AS east")
+    return points.union(cells.union(areas).where("name IS NOT NULL"))
 
 
-def _best_members(places: DataFrame, members: DataFrame) -> DataFrame:
-    """For each ``place`` with a clue in common with any member, the best member and its ``alternatives``."""
-    clue = ["step", "name", "north", "east"]
-    # A null name stands for any name, and only the exact point is a clue for it.
-    spellings = lookup(places, _similar_names(places, members), "name").withColumn("name", F.col("stored_name"))
-    sought = spellings.unionByName(places.drop("name"), allowMissingColumns=True)
-    offered = members.where("name IS NOT NULL").unionByName(members.drop("name"), allowMissingColumns=True)
-    holders = (
-        _clues(offered, reach=0, by_area="true")
-        .groupBy(clue)
-        .agg(F.min("geography_id").alias("geography_id"), F.count("*").alias("members"))
-    )
-    probes = _clues(materialize(sought.select("place", "name", "edits", "area", "latitude", "longitude")), 1, f"NOT {_HAS_POINT}")
-    return (
-        lookup(probes, holders, clue, null_safe=True)
-        .groupBy("place", "step", "edits")
-        .agg(F.min("geography_id").alias("geography_id"), F.expr("sum(members) - 1 AS alternatives"))
-        .groupBy("place")
-        .agg(F.expr("min(struct(step, edits IS NULL, edits, geography_id, alternatives)) AS best"))
-        .select("place", "best.geography_id", "best.alternatives")
-    )
+def _differences() -> Column:
+    """The kinds of difference between a destination and its match, separated by commas."""
+    is_shifted = F.expr("NOT (latitude <=> matched_latitude AND longitude <=> matched_longitude)")
+    kinds = F.array(*map(_name_difference, schemas.PLACE_NAMES), F.when(is_shifted, "point"))
+    return F.array_join(F.array_distinct(F.array_compact(kinds)), ",")
 
 
-def _differences() -> Column:
-    """What sets a destination apart from its match."""
-
-    def any_name(condition: Callable[[str, str], Column]) -> Column:
-        return F.greatest(*(condition(name, f"matched_{name}") for name in schemas.PLACE_NAMES))
-
-    def repaired(text: str) -> Column:
-        return folded_words(redecoded(text))
-
-    return all_labels(
-        {
-            "case_or_spacing": any_name(lambda a, b: (F.col(a) != F.col(b)) & folded_words(a).eqNullSafe(folded_words(b))),
-            "decoding": any_name(lambda a, b: (folded_words(a) != folded_words(b)) & (repaired(a) == repaired(b))),
-            "spelling": any_name(lambda a, b: repaired(a) != repaired(b)),
-            "missing_name": any_name(lambda a, b: folded_words(a).isNull() != folded_words(b).isNull()),
-            "point": F.expr("NOT (latitude <=> matched_latitude AND longitude <=> matched_longitude)"),
-        }
+def _name_difference(column: str) -> Column:
+    staged, stored = column, f"matched_{column}"
+    return (
+        F.when(F.col(staged).eqNullSafe(F.col(stored)), None)
+        .when(folded_words(staged).eqNullSafe(folded_words(stored)), "case_or_spacing")
+        .when(folded_words(staged).isNull() | folded_words(stored).isNull(), "missing_name")
+        .when(folded_words(redecoded(staged)) == folded_words(redecoded(stored)), "decoding")
+        .otherwise("spelling")
     )
 
 
 def _distance_km() -> Column:
     """The great-circle distance to the match, by the haversine formula; null without two points."""
-    north, east = "radians(matched_latitude - latitude)", "radians(matched_longitude - longitude)"
-    chord = f"pow(sin({north} / 2), 2) + cos(radians(latitude)) * cos(radians(matched_latitude)) * pow(sin({east} / 2), 2)"
-    return F.expr(f"nanvl(round({2 * _EARTH_RADIUS_KM} * asin(sqrt({chord})), 3), NULL)")
+    north, east = (f"pow(sin(radians(matched_{axis} - {axis}) / 2), 2)" for axis in ("latitude", "longitude"))
+    chord = f"sqrt({north} + cos(radians(latitude)) * cos(radians(matched_latitude)) * {east})"
+    return F.expr(f"nanvl(round({2 * _EARTH_RADIUS_KM} * asin({chord}), 3), NULL)")

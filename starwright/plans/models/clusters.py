@@ -72,6 +72,6 @@ def _clustered(customers: DataFrame, point: Column, clusters: int) -> DataFrame:
     if customers.isEmpty():
         return customers.withColumn("cluster", F.lit(0))
     points = customers.withColumn("point", array_to_vector(point))
-    starts = (KMeans(featuresCol="point", predictionCol="cluster", k=clusters, seed=seed, tol=0.01) for seed in range(_STARTS))
-    models = concurrently(customers.sparkSession, *(partial(start.fit, points) for start in starts))
+    k_means = partial(KMeans, featuresCol="point", predictionCol="cluster", k=clusters, tol=0.01)
+    models = concurrently(points.sparkSession, *(partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("point")

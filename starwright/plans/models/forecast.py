@@ -73,11 +73,12 @@ def _forecast(series: DataFrame, known_months: int) -> DataFrame:
     later, earlier = f"sum(known) FILTER (WHERE step >= {12 - known_months})", "sum(known) FILTER (WHERE step < -12)"
     growth = series.selectExpr(f"coalesce(nullif(try_divide({later}, {earlier}), 0), 1)").scalar()
     market, calendar_month = Window.partitionBy("market"), Window.partitionBy(F.expr("pmod(step, 12)"))
+    season = F.try_divide(F.avg("detrended").over(calendar_month), F.avg("level").over(calendar_month))
     return (
         series.withColumn("trend", F.pow(growth, F.col("step") / 12))
         .withColumn("detrended", F.expr("known / trend"))
         .withColumns({"level": F.avg("detrended").over(market), "baseline_revenue": F.avg("known").over(market)})
-        .withColumn("season", F.try_divide(F.avg("detrended").over(calendar_month), F.avg("level").over(calendar_month)))
+        .withColumn("season", season)
         .withColumn("forecast_revenue", F.expr("level * trend * coalesce(season, 1)"))
         .where("step >= 0")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.functions.dates import day_of_key
-from starwright.model import CALENDAR, CUSTOMER, DIMENSIONS, GEOGRAPHY, PRODUCT, SHIPPING
+from starwright.model import KEYED_DIMENSIONS
 from starwright.operators.constraints import key_usage
 from starwright.operators.members import order_days
 from starwright.operators.rows import union_all
@@ -50,12 +50,9 @@ def validate_warehouse(spark: SparkSession, location: Location) -> DataFrame:
     Where no calendar is stored, its size is the one that building it would give.
     """
     warehouse = Warehouse.open(spark, location)
-    counted = {
-        table: warehouse.read(table) if table != CALENDAR.table or warehouse.has(table) else None
-        for table in ("stg_orders", *(dimension.table for dimension in DIMENSIONS), "fact_orders")
-    }
-    if counted[CALENDAR.table] is None:
-        counted[CALENDAR.table] = order_days(counted["stg_orders"])
+    tables = ("stg_orders", *(dimension.table for dimension in KEYED_DIMENSIONS), "fact_orders")
+    counted = {table: warehouse.read(table) for table in tables}
+    counted["dim_date"] = warehouse.read("dim_date") if warehouse.has("dim_date") else order_days(counted["stg_orders"])
     sizes = (
         rows.selectExpr(f"'{full_name(table)}' AS check_name", "count(*) AS row_count", "boolean(NULL) AS passed")
         for table, rows in counted.items()
@@ -136,7 +133,7 @@ def check_foreign_keys(spark: SparkSession, location: Location) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     facts = warehouse.read("fact_orders")
-    stored = {dimension.surrogate_key: warehouse.read(dimension.table) for dimension in (CUSTOMER, PRODUCT, GEOGRAPHY, SHIPPING)}
+    stored = {dimension.surrogate_key: warehouse.read(dimension.table) for dimension in KEYED_DIMENSIONS}
     is_real_date = (F.col("key_column") == "date_id") & day_of_key("key_value").isNotNull()
     unknown = key_usage(facts, {**stored, "date_id": None}).where("key_value IS NOT NULL AND NOT is_stored")
     dangling = (

@@ -35,7 +35,8 @@ def check_fact_coverage(spark: SparkSession, location: Location) -> DataFrame:
         periods = coverage(history, [dimension.staged_key]).withColumnRenamed("versions", count)
         covered = as_of_join(covered, periods, [dimension.staged_key], "order_day", profile=lines)
     return (
-        covered.select("order_item_id", "customer_versions", "product_versions", first_label(_COVERAGE_FAULTS).alias("reason"))
+        covered.withColumn("reason", first_label(_COVERAGE_FAULTS))
+        .select("order_item_id", "customer_versions", "product_versions", "reason")
         .where("reason IS NOT NULL")
         .fillna(0, ["customer_versions", "product_versions"])
         .distinct()
@@ -67,7 +68,8 @@ def check_scd2_integrity(spark: SparkSession, location: Location) -> DataFrame:
         F.count("last_day").alias("upright_rows"),
         F.max("last_day").alias("last_day"),
     )
-    earlier = Window.partitionBy("dimension", "natural_id").orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_start = Window.partitionBy("dimension", "natural_id").orderBy("first_day")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     return (
         starts.withColumn("covered_until", F.max("last_day").over(earlier))
         .groupBy("dimension", "natural_id")

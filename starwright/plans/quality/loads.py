@@ -27,10 +27,14 @@ def summarize_load_changes(spark: SparkSession, location: Location, days_per_loa
         .agg(*state, F.max(order_day()).alias("order_day"), F.count("*").alias("copies"))
     )
     by_load = Window.partitionBy("order_item_id").orderBy("load_date")
-    before = {f"{name}_before": F.coalesce(F.lag(name).over(by_load), f"staged_{name}") for name in ("content", "status")}
     return (
         sent.join(staged.toDF("order_item_id", "staged_content", "staged_status"), "order_item_id", "left")
-        .withColumns(before)
+        .withColumns(
+            {
+                "content_before": F.coalesce(F.lag("content").over(by_load), "staged_content"),
+                "status_before": F.coalesce(F.lag("status").over(by_load), "staged_status"),
+            }
+        )
         .groupBy("load_date")
         .agg(
             F.expr("count(*) AS lines"),

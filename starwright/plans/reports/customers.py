@@ -64,9 +64,9 @@ def segment_migration(spark: SparkSession, location: Location) -> DataFrame:
         .groupBy("customer_id", "effective_from", "previous", "segment")
         .agg(F.count("*").alias("moves"), F.min("customer_sk").alias("customer_sk"))
     )
-    stay_before = F.lag("effective_from").over(Window.partitionBy("customer_id").orderBy("effective_from", "customer_sk"))
+    by_start = Window.partitionBy("customer_id").orderBy("effective_from", "customer_sk")
     return (
-        stays.withColumn("days_before", F.datediff("effective_from", stay_before))
+        stays.withColumn("days_before", F.datediff("effective_from", F.lag("effective_from").over(by_start)))
         .where("previous IS NOT NULL")
         .groupBy(
             F.year("effective_from").alias("year"),

@@ -85,7 +85,8 @@ def rolling_late_rate(spark: SparkSession, location: Location) -> DataFrame:
         .groupBy("order_region", "shipping_mode", "order_day")
         .agg(F.count("*").alias("day_rows"), F.sum("late_delivery_risk").alias("day_late"))
     )
-    four_weeks = Window.partitionBy("order_region", "shipping_mode").orderBy(F.unix_date("order_day")).rangeBetween(-27, 0)
+    by_day = Window.partitionBy("order_region", "shipping_mode").orderBy(F.unix_date("order_day"))
+    four_weeks = by_day.rangeBetween(-27, 0)
     return (
         daily.withColumn("rows_28d", F.sum("day_rows").over(four_weeks))
         .withColumn("late_28d", F.sum("day_late").over(four_weeks))

@@ -128,4 +128,5 @@ def find_extract(spark: SparkSession, path: str | list[str]) -> Extract:
     layouts = per_file.groupBy(csv.header_names(F.col("header")).alias("names"), "quoted_line_breaks").agg(
         F.sort_array(F.collect_list(plain_path("path")))
     )
-    return Extract(tuple(Layout(tuple(names), tuple(paths), breaks) for names, breaks, paths in sorted(layouts.collect())))
+    found = sorted(layouts.collect())
+    return Extract(tuple(Layout(tuple(names), tuple(paths), breaks) for names, breaks, paths in found))

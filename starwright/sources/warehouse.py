@@ -241,13 +241,13 @@ class Warehouse:
                 table = snapshot.table
                 if latest.tables.get(table) != self._manifest.tables.get(table):
                     raise ConflictError(f"{full_name(table)} was changed by another job; run this one again")
-                before = {**self._tables, **changed}.get(table)
-                changed[table] = before.plus(snapshot) if snapshot.append and before else replace(snapshot, append=False)
+                before = {**self._tables, **changed}.get(table) if snapshot.append else None
+                changed[table] = before.plus(snapshot) if before else replace(snapshot, append=False)
             recorded = {**latest.progress, **(progress or {})}
             _Manifest(latest.number + 1, {**latest.tables, **changed}, recorded).save(self.spark, folder)
             self._manifest = _Manifest(latest.number + 1, {**self._manifest.tables, **changed}, recorded)
-        for snapshot in snapshots:
-            log.info("%s: %s rows %s", full_name(snapshot.table), snapshot.rows, "added" if snapshot.append else "in all")
+        for table, snapshot in changed.items():
+            log.info("%s has %s rows", full_name(table), "uncounted" if snapshot.rows is None else snapshot.rows)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write and publish one table, and return it as written."""

@@ -34,13 +34,19 @@ def stream_load_staging(
     per_path = (
         warehouse.read("staged_line_sources")
         .groupBy("source_file")
-        .agg(*(F.expr(f"{name}(order_date_dateorders) AS {name}") for name in ("count", "min", "max")), F.expr("count(*) AS rows"))
+        .agg(
+            F.expr("count(*) AS staged_rows"),
+            F.expr("count_if(order_date_dateorders IS NULL) AS undated_rows"),
+            F.expr("min(order_date_dateorders) AS first_order_at"),
+            F.expr("max(order_date_dateorders) AS last_order_at"),
+        )
     )
+    # A large file is landed in several parts.
     return per_path.groupBy(F.coalesce(landed_file_id("source_file"), F.xxhash64("source_file")).alias("file_id")).agg(
-        F.expr("sum(rows) AS staged_rows"),
-        F.expr("sum(rows - count) AS undated_rows"),
-        F.expr("min(min) AS first_order_at"),
-        F.expr("max(max) AS last_order_at"),
+        F.sum("staged_rows").alias("staged_rows"),
+        F.sum("undated_rows").alias("undated_rows"),
+        F.min("first_order_at").alias("first_order_at"),
+        F.max("last_order_at").alias("last_order_at"),
     )
 
 

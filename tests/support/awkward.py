@@ -38,8 +38,10 @@ _HEADERS = [
 ]
 _FIELDS = [
     *[b"1", b"2", b"3", b"1/31/2018 9:05", b"12/1/2016 23:59", b"19.99"] * 4,
-    *b'|NA|N/A|null|None|""|"NA"| NA|-7|007|1.0|1.5|1e3|$19.99| 4|99999999999999999999|-0.0|#x|\\|\xa0|a\x85b'.split(b"|"),
-    *b'2/30/2018 9:05|1/1/2018 24:00|2018-01-31|Bogot\xe1|"a,b"|"say ""hi"""|"x\ny"|"x\r\ny"|"\\"|"12"|""""| '.split(b"|"),
+    *(b"", b"NA", b"N/A", b"null", b"None", b'""', b'"NA"', b" NA"),
+    *(b"-7", b"007", b"1.0", b"1.5", b"1e3", b"$19.99", b" 4", b"99999999999999999999", b"-0.0"),
+    *(b"#x", b"\\", b"\xa0", b"a\x85b", b"2/30/2018 9:05", b"1/1/2018 24:00", b"2018-01-31", b"Bogot\xe1"),
+    *(b'"a,b"', b'"say ""hi"""', b'"x\ny"', b'"x\r\ny"', b'"\\"', b'"12"', b'""""', b" "),
 ]
 _BADLY_QUOTED = [b'"open', b'in"side', b'"closed"early', b"bare\nbreak", b' "padded"']
 

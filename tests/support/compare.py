@@ -40,12 +40,13 @@ def query(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _comparable(row: Row) -> tuple:
+    return tuple((name, "NaN" if value != value else value) for name, value in sorted(row.items()))
+
+
 def assert_same_rows(actual: Iterable[Row], expected: Iterable[Row]) -> None:
     """Fail with a few of the differing rows unless both hold the same rows equally often."""
-    got, wanted = (
-        Counter(tuple((name, "NaN" if value != value else value) for name, value in sorted(row.items())) for row in rows)
-        for rows in (actual, expected)
-    )
+    got, wanted = (Counter(map(_comparable, rows)) for rows in (actual, expected))
     surplus, missing = (sorted(bag, key=repr) for bag in (got - wanted, wanted - got))
     if surplus or missing:
         raise AssertionError(f"{len(surplus)} unexpected: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}")

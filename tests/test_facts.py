@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from starwright import jobs
 from starwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, rows_of, values
@@ -71,3 +73,10 @@ def test_key_checks_list_the_offending_values(spark, warehouse_of):
     jobs.check_foreign_keys(spark, warehouse)
     assert warehouse.read("repeated_keys").collect() == [("fact_orders.order_item_id", "7", 2)]
     assert sorted(warehouse.read("dangling_keys").collect()) == [("date_id", 20150229, 2), ("shipping_id", 5, 2)]
+
+
+def test_compacted_files_hold_separate_ranges_of_days(spark, sample, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files = jobs.compact_fact_orders(spark, sample).selectExpr("_metadata.file_name", "date_id").groupBy("file_name")
+    bounds = [day for row in sorted(files.agg(F.min("date_id"), F.max("date_id")).collect()) for day in row[1:]]
+    assert len(bounds) == 16 and bounds == sorted(bounds)

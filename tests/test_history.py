@@ -32,6 +32,8 @@ def test_a_new_name_or_float_noise_makes_no_version(spark, warehouse_of):
     assert rows_of(jobs.upsert_dim_customer(spark, warehouse)) == [customer(1)]
     assert rows_of(jobs.upsert_dim_product(spark, warehouse)) == [product(1)]
     assert jobs.upsert_dim_product_as_written(spark, warehouse).count() == 2
+    jobs.overwrite_customer_names(spark, warehouse)
+    assert rows_of(warehouse.read("dim_customer")) == [customer(1, customer_name="Ada Oak")]
 
 
 @pytest.mark.parametrize(

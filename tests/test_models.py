@@ -46,7 +46,8 @@ def test_late_predictions_beat_the_rate_of_the_shipping_mode(spark, sample):
 def test_suspected_orders_outscore_the_others(spark, large_sample):
     warehouse = Warehouse.open(spark, large_sample)
     scored = jobs.score_suspected_fraud(spark, warehouse).collect()
-    suspected, others = (np.array([row.fraud_score for row in scored if row.is_suspected is side]) for side in (True, False))
+    suspected = np.array([row.fraud_score for row in scored if row.is_suspected])
+    others = np.array([row.fraud_score for row in scored if not row.is_suspected])
     area = np.mean(np.sign(suspected[:, None] - others) + 1) / 2
     assert area >= 0.75
     assert warehouse.read("fraud_score_quality").first().area_under_roc == pytest.approx(area, abs=0.001)
@@ -97,10 +98,8 @@ def test_the_forecast_continues_growth_and_season_whatever_came_later(spark, war
     def revenue(step):
         return 1_000 * 1.01**step * (2 if step % 12 == 11 else 1)
 
-    past = [
-        fact(step, date_id=(2015 + step // 12) * 10_000 + (step % 12 + 1) * 100 + 1, sales=Decimal(f"{revenue(step):.2f}"))
-        for step in range(18)
-    ]
+    days = [20150101 + step // 12 * 10_000 + step % 12 * 100 for step in range(18)]
+    past = [fact(step, date_id=day, sales=Decimal(f"{revenue(step):.2f}")) for step, day in enumerate(days)]
     later = fact(99, date_id=20160801, sales=Decimal(10**9))
     warehouse = warehouse_of(fact_orders=[*past, later], dim_geography=[{"geography_id": 1, **PLACE}])
     forecasts = {row.month: row.forecast_revenue for row in jobs.forecast_monthly_revenue(spark, warehouse).collect()}

@@ -68,7 +68,8 @@ def product_state(row):
     price = row["product_price"]
     fits = price is not None and abs(price) < 99_999_999.995
     cents = Decimal(repr(price)).quantize(Decimal("0.01"), ROUND_HALF_UP) if fits else None
-    return {**{name: row[name] for name in ("product_name", "category_name", "department_name")}, "product_price": cents}
+    names = {name: row[name] for name in ("product_name", "category_name", "department_name")}
+    return {**names, "product_price": cents}
 
 
 class History:
