@@ -23,7 +23,7 @@ def adopt(spark: SparkSession, location: str, folder: str) -> DataFrame:
 
 def tables(spark: SparkSession, location: Location) -> DataFrame:
     """List a warehouse's tables, with their rows where these were counted."""
-    listed = sorted((full_name(table.table), table.rows) for table in Warehouse.open(spark, location).published)
+    listed = sorted((full_name(name), table.rows) for name, table in Warehouse.open(spark, location).tables.items())
     return spark.createDataFrame(listed, "table_name string, row_count bigint")
 
 

@@ -11,14 +11,10 @@ from starwright.operators.rows import union_all
 
 def require_primary_key(rows: DataFrame, key: str) -> int:
     """Fail if the key is ever null or repeated; otherwise return its highest value, 0 without rows."""
-    faults, highest = (
-        rows.groupBy(key)
-        .count()
-        .selectExpr(f"count_if(count > 1 OR {key} IS NULL)", f"coalesce(max({key}), 0)")
-        .first()
-    )
-    if faults:
-        raise IntegrityError(f"{key} is null or repeated in {faults} cases")
+    keys = rows.groupBy(key).agg(F.expr(f"count(*) > 1 OR {key} IS NULL AS is_fault"))
+    highest, is_fault = keys.orderBy(F.desc("is_fault"), F.desc(key)).first() or (0, False)
+    if is_fault:
+        raise IntegrityError(f"{key} must be unique and never null, which {highest} is not")
     return highest
 
 
@@ -28,20 +24,19 @@ def key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame | None]) -> D
     ``dimensions`` gives the table for each key column. One scan of the facts and one aggregation
     serve all of them; nothing is joined, so hot keys and large dimensions cost nothing extra.
     """
-    columns = ", ".join(f"'{key}', bigint({key})" for key in dimensions)
-    used = facts.selectExpr(
-        f"stack({len(dimensions)}, {columns}) AS (key_column, key_value)", "1L AS fact_rows", "false AS is_stored"
-    )
+    keys = ", ".join(f"bigint({key})" for key in dimensions)
+    used = facts.selectExpr(f"posexplode(array({keys})) AS (position, key_value)", "true AS is_fact")
     stored = (
-        table.selectExpr(f"'{key}'", f"bigint({key})", "0L", "true").toDF(*used.columns)
-        for key, table in dimensions.items()
+        table.selectExpr(f"{position} AS position", f"bigint({key}) AS key_value", "false AS is_fact")
+        for position, (key, table) in enumerate(dimensions.items())
         if table is not None
     )
     return (
         union_all([used, *stored])
-        .groupBy("key_column", "key_value")
-        .agg(F.sum("fact_rows").alias("fact_rows"), F.max("is_stored").alias("is_stored"))
+        .groupBy("position", "key_value")
+        .agg(F.expr("count_if(is_fact) AS fact_rows"), F.expr("NOT every(is_fact) AS is_stored"))
         .where("fact_rows > 0")
+        .select(F.get(F.lit([*dimensions]), "position").alias("key_column"), "key_value", "fact_rows", "is_stored")
     )
 
 

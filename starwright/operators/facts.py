@@ -47,12 +47,12 @@ def with_dimension_keys(
     # Members go first: their keys replace wide text columns ahead of any later shuffle.
     for dimension, stored in members.items():
         keyed = with_member_key(keyed, stored, dimension, profile=lines)
+    periods = {}
     for dimension, history in histories.items():
-        keys = [dimension.staged_key, *per]
+        keys = (dimension.staged_key, *per)
         versions = history.withColumnRenamed(dimension.natural_key, dimension.staged_key)
-        periods = timeline(versions, keys, dimension.surrogate_key)
-        keyed = as_of_join(keyed, periods, keys, "order_day", profile=lines)
-    return keyed
+        periods[keys] = timeline(versions, keys, dimension.surrogate_key)
+    return as_of_join(keyed, "order_day", periods, profile=lines)
 
 
 def reject_reason() -> Column:

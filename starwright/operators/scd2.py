@@ -37,6 +37,12 @@ def latest_states(
     return latest.withColumns(dimension.attributes()).select(dimension.natural_key, *per, *dimension.attribute_names)
 
 
+def keyless_lines(lines: DataFrame, dimension: VersionedDimension) -> DataFrame:
+    """The lines that lack the natural key, with the columns that identify them and that a merge would have read."""
+    wanted = {"load_date", "order_id", *LINE_ORDER, *dimension.staged_columns}
+    return lines.where(f"{dimension.staged_key} IS NULL").select(*(name for name in lines.columns if name in wanted))
+
+
 def runs_of_load(lines: DataFrame, dimension: VersionedDimension, load_date: date) -> DataFrame:
     """The runs of lines that all arrive on one load date: one per key."""
     return latest_states(lines, dimension).selectExpr(

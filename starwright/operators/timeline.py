@@ -1,19 +1,23 @@
 """Which version of a Type 2 history holds on which day, even where the history overlaps itself.
 
 Histories are cut into *periods* that never overlap. A period runs from ``valid_from`` up to but
-excluding ``valid_until``, and a null leaves that end open.
+excluding ``valid_until``, and a null leaves that end open. ``is_long`` marks the keys with many periods.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.joins import hash_of_keys, is_small, lookup
-from starwright.sources.scratch import materialize
+from starwright.session import concurrently
+from starwright.sources.scratch import materialize_counting
+
+Keys = tuple[str, ...]
 
 NOT_INVERTED = "(effective_to IS NULL OR effective_to >= effective_from)"
 
@@ -44,7 +48,8 @@ def timeline(history: DataFrame, keys: Sequence[str], version: str) -> DataFrame
     period = f"struct(cut AS valid_from, get(cuts, position + 1) AS valid_until, get({covering}, 0).version AS winner)"
     return (
         spans.selectExpr(*keys, "spans", f"{cuts} AS cuts")
-        .selectExpr(*keys, f"inline(transform(cuts, (cut, position) -> {period}))")
+        .withColumn("is_long", F.size("cuts") > _ERA_DAYS)
+        .selectExpr(*keys, "is_long", f"inline(transform(cuts, (cut, position) -> {period}))")
         .where("winner IS NOT NULL")
         .withColumnRenamed("winner", version)
     )
@@ -57,32 +62,43 @@ def coverage(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         struct(effective_from AS valid_from, int({NOT_INVERTED}) AS change),
         struct(date_add(effective_to, 1) AS valid_from, if(effective_to >= effective_from, -1, 0) AS change)))"""
     by_day = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("valid_from"))
+    whole_key = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         history.selectExpr(*keys, changes)
         .groupBy(*keys, "valid_from")
         .agg(F.sum("change").alias("change"))
         .withColumns({"valid_until": F.lead("valid_from").over(by_day), "versions": F.sum("change").over(by_day)})
+        .withColumn("is_long", F.count("*").over(whole_key) > _ERA_DAYS)
         .drop("change")
     )
 
 
-def as_of_join(
-    rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: str, profile: DataFrame | None = None
-) -> DataFrame:
-    """Add to each row the columns of the period that holds on its ``day``, or nulls.
+def as_of_join(rows: DataFrame, day: str, periods: Mapping[Keys, DataFrame], profile: DataFrame) -> DataFrame:
+    """Add to each row, from each table of ``periods``, the columns of the one that holds on its ``day``, or nulls.
 
     At most one period matches, so no row is lost or multiplied and nothing is regrouped afterwards.
     See ``lookup`` for ``profile``.
     """
-    profile = rows if profile is None else profile
+    if is_small(profile):
+        sides = [(table, "true") for table in periods.values()]
+    else:
+        steps = (partial(_in_eras, table, hash_of_keys(rows, keys), day) for keys, table in periods.items())
+        sides = concurrently(rows.sparkSession, *steps)
+
     holds = f"{day} IS NOT NULL AND coalesce({day} >= valid_from, true) AND coalesce({day} < valid_until, true)"
-    if not is_small(profile):
-        periods = materialize(periods)
-        key_hash = hash_of_keys(rows, keys)
-        if eras := _Eras.of_long_histories(periods, key_hash):
-            periods = periods.selectExpr("*", f"explode({eras.of_period()}) AS _era")
-            holds += f" AND {eras.of_day(day)} = _era"
-    return lookup(rows, periods, keys, "left", where=holds, profile=profile).drop("valid_from", "valid_until", "_era")
+    for keys, (table, same_era) in zip(periods, sides, strict=True):
+        rows = lookup(rows, table, keys, "left", where=f"{holds} AND {same_era}", profile=profile)
+        rows = rows.drop("valid_from", "valid_until", "is_long", "_era")
+    return rows
+
+
+def _in_eras(periods: DataFrame, key_hash: str, day: str) -> tuple[DataFrame, str]:
+    """The periods, written so that their size is known and once per era, and the SQL that matches an era."""
+    periods, long_periods = materialize_counting(periods, "is_long")
+    if not long_periods:
+        return periods, "true"
+    eras = _Eras.of_longest(periods.where("is_long"), key_hash)
+    return periods.selectExpr("*", f"explode({eras.of_period()}) AS _era"), f"{eras.of_day(day)} = _era"
 
 
 @dataclass(frozen=True)
@@ -92,27 +108,26 @@ class _Eras:
     Days outside the eras ``first`` to ``last`` count to the nearer one. Other keys have a single era.
     """
 
-    is_long: str
+    has_eras: str
     first: int
     last: int
 
     @classmethod
-    def of_long_histories(cls, periods: DataFrame, key_hash: str) -> _Eras | None:
+    def of_longest(cls, periods: DataFrame, key_hash: str) -> _Eras:
         era = f"unix_date(valid_from) div {_ERA_DAYS}"
         hashes, first, last = (
             periods.groupBy(F.expr(f"{key_hash} AS key_hash"))
             .agg(F.expr("count(*) AS periods"), F.expr(f"min({era}) AS first"), F.expr(f"max({era}) AS last"))
-            .where(f"periods > {_ERA_DAYS}")
             .orderBy(F.desc("periods"), "key_hash")
             .limit(_LONGEST_HISTORIES)
             .selectExpr("array_join(collect_list(key_hash || 'L'), ', ')", "min(first)", "max(last)")
             .first()
         )
-        return cls(f"{key_hash} IN ({hashes})", first, last) if hashes else None
+        return cls(f"{key_hash} IN ({hashes})", first, last)
 
     def of_day(self, day: str, if_null: int = 0) -> str:
         era = f"coalesce(unix_date({day}) div {_ERA_DAYS}, {if_null})"
-        return f"if({self.is_long}, least(greatest({era}, {self.first}), {self.last}), 0)"
+        return f"if({self.has_eras}, least(greatest({era}, {self.first}), {self.last}), 0)"
 
     def of_period(self) -> str:
         return f"sequence({self.of_day('valid_from', self.first)}, {self.of_day('valid_until', self.last)})"

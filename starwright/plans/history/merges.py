@@ -1,6 +1,5 @@
 """Merging staged lines into the customer and product histories."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +21,10 @@ def write_merge(
     warehouse: Warehouse, dimension: VersionedDimension, lines: DataFrame, merged: DataFrame, last_key: int
 ) -> list[Snapshot]:
     """Write the merged history, and set aside and count the lines that lack the natural key."""
-    keyless = lines.where(f"{dimension.staged_key} IS NULL")
     return concurrently(
         warehouse.spark,
         lambda: write_dimension(warehouse, dimension, merged, last_key),
-        lambda: warehouse.write(f"lines_without_{dimension.natural_key}", keyless),
+        lambda: warehouse.write(f"lines_without_{dimension.natural_key}", scd2.keyless_lines(lines, dimension)),
     )
 
 
@@ -38,19 +36,19 @@ def merge_load(warehouse: Warehouse, dimension: VersionedDimension, lines: DataF
     """
     present, last_key = warehouse.snapshot(dimension.table), last_issued_key(warehouse, dimension)
     last_load = _last_load(present)
-    if load_date < last_load or (load_date == last_load and "folders_before_load" not in present.notes):
+    if load_date < last_load or (load_date == last_load and present.base is None):
         raise ConflictError(f"{dimension.table} already holds the loads up to {last_load}")
 
     runs = scd2.runs_of_load(lines, dimension, load_date)
     if load_date == last_load:
-        original = replace(present, folders=present.notes["folders_before_load"])
+        original = present.base
         merged = scd2.merge_again(warehouse.read(original), warehouse.read(present), runs, dimension, last_key)
     else:
         original = present
         merged = scd2.merge(warehouse.read(present), runs, dimension, last_key)
 
     history, keyless = write_merge(warehouse, dimension, lines, merged, last_key)
-    warehouse.publish(history.noting(load_date=str(load_date), folders_before_load=original.folders), keyless)
+    warehouse.publish(history.based_on(original).noting(load_date=str(load_date)), keyless)
     return warehouse.read(history)
 
 

@@ -1,4 +1,7 @@
-"""First loads of the five dimensions from staging."""
+"""First loads of the five dimensions from staging.
+
+A first load issues its keys afresh. Where facts already point to the old ones, use ``rebuild_from_staging``.
+"""
 
 from datetime import date
 
@@ -16,7 +19,9 @@ def last_issued_key(warehouse: Warehouse, dimension: Dimension) -> int:
     noted = warehouse.snapshot(dimension.table).notes.get("last_key")
     if noted is not None:
         return noted
-    return warehouse.read(dimension.table).agg(F.max(dimension.surrogate_key)).first()[0] or 0
+    keys = warehouse.read(dimension.table).select(dimension.surrogate_key)
+    highest = keys.orderBy(F.desc(dimension.surrogate_key)).first()
+    return highest[0] if highest else 0
 
 
 def verified_dimension(warehouse: Warehouse, dimension: Dimension, snapshot: Snapshot, last_key: int) -> Snapshot:

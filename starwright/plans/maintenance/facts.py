@@ -1,13 +1,17 @@
 """Repairs to the stored fact table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.functions.dates import day_of_key
-from starwright.model import CUSTOMER, PRODUCT
-from starwright.operators.joins import lookup
+from starwright.model import CUSTOMER, PRODUCT, VersionedDimension
+from starwright.operators.joins import lookup, star_join
 from starwright.operators.timeline import as_of_join, timeline
+from starwright.session import concurrently
+from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Location, Warehouse
 
 
@@ -19,19 +23,16 @@ def rekey_facts(spark: SparkSession, location: Location) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     stored = warehouse.read("fact_orders")
-    facts = stored.withColumn("order_day", day_of_key())
-    for dimension in (CUSTOMER, PRODUCT):
-        key, natural_key, history = dimension.surrogate_key, dimension.natural_key, warehouse.read(dimension.table)
-        owners = history.select(key, natural_key)
-        periods = timeline(history, [natural_key], key).withColumnRenamed(key, "valid_key")
-        owned = lookup(facts, owners, key, "left", profile=stored)
-        profile = lookup(stored.select(key), owners, key, "left")
+    corrections = concurrently(spark, *(partial(_wrong_keys, warehouse, stored, each) for each in (CUSTOMER, PRODUCT)))
+    facts = stored
+    for wrong_keys in corrections:
+        key = wrong_keys.columns[0]
         facts = (
-            as_of_join(owned, periods, [natural_key], "order_day", profile)
+            lookup(facts, wrong_keys, [key, "date_id"], "left", profile=stored)
             .withColumns({f"old_{key}": F.col(key), key: F.coalesce("valid_key", key)})
-            .drop(natural_key, "valid_key")
+            .drop("valid_key")
         )
-    rekeyed = warehouse.write("fact_orders", facts.drop("order_day"))
+    rekeyed = warehouse.write("fact_orders", facts)
     warehouse.publish(rekeyed.only(schemas.FACT_ORDERS))
     return (
         warehouse.read(rekeyed)
@@ -47,6 +48,15 @@ def rekey_facts(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
+def _wrong_keys(warehouse: Warehouse, facts: DataFrame, dimension: VersionedDimension) -> DataFrame:
+    """Each key and ``date_id`` of the facts that should be ``valid_key``. Only those two columns are moved for it."""
+    key, natural_key, history = dimension.surrogate_key, dimension.natural_key, warehouse.read(dimension.table)
+    owned = star_join(facts.select(key, "date_id", day_of_key().alias("order_day")), history.select(key, natural_key))
+    periods = timeline(history, [natural_key], key).withColumnRenamed(key, "valid_key")
+    judged = as_of_join(owned, "order_day", {(natural_key,): periods}, profile=owned)
+    return materialize(judged.where(f"valid_key != {key}").select(key, "date_id", "valid_key").distinct())
+
+
 def restore_fact_grain(spark: SparkSession, location: Location) -> DataFrame:
     """Bring ``fact_orders`` back to one row per order line, and return it with each line's former ``copies``.
 

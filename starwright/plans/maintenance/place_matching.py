@@ -18,8 +18,9 @@ from starwright.session import concurrently
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Location, Warehouse
 
-# The sides of the grid cells in degrees, from about 10 m to about 25 km. Neighbouring cells count as near.
-_CELL_DEGREES = (0.0001, 0.001, 0.01, 0.05, 0.25)
+# The sides of the grid cells in degrees, from about 10 m to about 300 m. Neighbouring cells count as near.
+# A point further off is more likely another address in the same city than a shifted copy.
+_CELL_DEGREES = (0.0001, 0.001, 0.003)
 
 # Shorter names are too often another place once a letter changes.
 _SHORTEST_MISSPELT_NAME = 5

@@ -17,21 +17,24 @@ from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Location, Warehouse
 
 # The spread assumed before anything is known of a product or customer: of logarithms, but for the discount rate.
-_USUAL_SPREAD = {"price": 0.15, "quantity": 0.5, "discount": 0.1, "amount": 1.0}
+_USUAL_SPREAD = {"price": 0.3, "quantity": 0.5, "discount": 0.1, "amount": 1.0}
 
 # That assumption weighs as much as this many observations.
 _PRIOR_WEIGHT = 5
 
+# Surprises up to this are everyday noise, and add nothing to an order's score.
+_ORDINARY = 2.0
+
 _LINE_SIGNALS = ("price", "quantity", "discount")
 _SIGNALS = (*_LINE_SIGNALS, "amount", "place", "timing")
 
 
 def flag_unusual_orders(spark: SparkSession, location: Location, threshold: float = 3.5) -> DataFrame:
-    """List the staged orders with a surprise of ``threshold`` or more, as ``mart_unusual_orders``.
+    """List the staged orders whose ``unusual_score`` reaches ``threshold``, as ``mart_unusual_orders``.
 
     Price, quantity and discount are judged against the product, and the order's amount, destination country
-    and time of day against the customer. ``reasons`` names the signals that reach the threshold, and
-    ``unusual_score`` combines all six, for working through the list from the top.
+    and time of day against the customer. ``reasons`` names the signals that are out of the ordinary.
+    With one reason the score is its surprise, and each further one raises it.
     """
     warehouse = Warehouse.open(spark, location)
     lines = materialize(_described(warehouse.read("stg_orders")))
@@ -53,16 +56,18 @@ def flag_unusual_orders(spark: SparkSession, location: Location, threshold: floa
         judged = lookup(judged, _rarities(orders, habit), ["customer_id", habit], "left", profile=orders)
 
     surprises = {signal: F.expr(f"round(coalesce({signal}_surprise, 0), 2)") for signal in _SIGNALS}
-    unusual = judged.select(
+    excess = sum(F.greatest(surprise**2 - _ORDINARY**2, F.lit(0)) for surprise in surprises.values())
+    score = F.round(F.sqrt(_ORDINARY**2 + excess), 2)
+    unusual = judged.where(score >= threshold).select(
         "order_id",
         "customer_id",
         "ordered_at",
         "lines",
-        F.round(F.sqrt(sum(surprise**2 for surprise in surprises.values())), 2).alias("unusual_score"),
-        all_labels({signal: surprise >= threshold for signal, surprise in surprises.items()}).alias("reasons"),
+        score.alias("unusual_score"),
+        all_labels({signal: surprise > _ORDINARY for signal, surprise in surprises.items()}).alias("reasons"),
         *(surprise.alias(f"{signal}_surprise") for signal, surprise in surprises.items()),
     )
-    return warehouse.replace("mart_unusual_orders", unusual.where("reasons IS NOT NULL"))
+    return warehouse.replace("mart_unusual_orders", unusual)
 
 
 def _finite(value: str) -> str:

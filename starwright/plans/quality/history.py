@@ -29,13 +29,14 @@ def check_fact_coverage(spark: SparkSession, location: Location) -> DataFrame:
     """List the staged lines that not exactly one customer version and one product version cover, and why."""
     warehouse = Warehouse.open(spark, location)
     lines = warehouse.read("stg_orders")
-    covered = lines.withColumn("order_day", order_day())
+    periods = {}
     for dimension, count in ((CUSTOMER, "customer_versions"), (PRODUCT, "product_versions")):
+        keys = (dimension.staged_key,)
         history = warehouse.read(dimension.table).withColumnRenamed(dimension.natural_key, dimension.staged_key)
-        periods = coverage(history, [dimension.staged_key]).withColumnRenamed("versions", count)
-        covered = as_of_join(covered, periods, [dimension.staged_key], "order_day", profile=lines)
+        periods[keys] = coverage(history, keys).withColumnRenamed("versions", count)
     return (
-        covered.withColumn("reason", first_label(_COVERAGE_FAULTS))
+        as_of_join(lines.withColumn("order_day", order_day()), "order_day", periods, profile=lines)
+        .withColumn("reason", first_label(_COVERAGE_FAULTS))
         .select("order_item_id", "customer_versions", "product_versions", "reason")
         .where("reason IS NOT NULL")
         .fillna(0, ["customer_versions", "product_versions"])

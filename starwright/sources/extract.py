@@ -121,9 +121,11 @@ def find_extract(spark: SparkSession, path: str | list[str]) -> Extract:
         .withColumn("line", csv.decoded("raw"))
         .where("line != ''")
     )
+    # With ``collect_set`` among the aggregates Spark keeps a task's few files in a map; with ``max`` it would sort.
+    has_odd_quotes = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
     per_file = lines.groupBy("path").agg(
         F.min_by("line", "position").alias("header"),
-        F.expr("""max((length(line) - length(replace(line, '"'))) % 2 = 1) AS quoted_line_breaks"""),
+        F.array_contains(F.collect_set(has_odd_quotes), True).alias("quoted_line_breaks"),
     )
     layouts = per_file.groupBy(csv.header_names(F.col("header")).alias("names"), "quoted_line_breaks").agg(
         F.sort_array(F.collect_list(plain_path("path")))

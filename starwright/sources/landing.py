@@ -1,6 +1,6 @@
 """Landing an extract that was delivered as tables of raw headers and records as CSV files."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions import csv
@@ -8,8 +8,11 @@ from starwright.operators.joins import lookup
 from starwright.session import concurrently
 from starwright.sources.extract import Extract, Layout
 
-# Quoted line breaks tie a CSV file to one task, so a file is landed in parts of about this size.
-RECORDS_PER_PART = 100_000
+# Quoted line breaks tie a CSV file to one task, so files are landed in parts: enough for all cores, within these sizes.
+_FEWEST_RECORDS_PER_PART = 2_500
+_MOST_RECORDS_PER_PART = 250_000
+
+_UNREADABLE = "unreadable"
 
 
 def with_header_names(files: DataFrame) -> DataFrame:
@@ -27,29 +30,24 @@ def landed_file_id(path: str) -> Column:
     return F.regexp_extract(path, r"file_id=(-?[0-9]+)-[0-9]+/[^/]+\z", 1).try_cast("bigint")
 
 
-def land_extract(
-    files: DataFrame, records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART
-) -> Extract:
+def land_extract(files: DataFrame, records: DataFrame, folder: str, records_per_part: int | None = None) -> Extract:
     """Write the files byte for byte under ``folder``, in one subfolder per layout.
 
     Empty records and those of unknown files are skipped. A badly quoted record would swallow its
-    neighbours once in a file, so it is held back and returned as unreadable.
+    neighbours once in a file, so it goes to a subfolder of its own, in hexadecimal, and is returned as unreadable.
     """
-    files = with_layout(files)
-    records = records.where("length(record) > 0")
-    is_readable = csv.is_well_quoted(csv.decoded("record"))
-    observation = Observation()
+    spark, files, observation = files.sparkSession, with_layout(files), Observation()
     lines = (
-        _in_parts(files, records, records_per_part)
+        _in_parts(files, records, records_per_part or _part_size(records))
         .repartition("layout", "file_id")
-        .withColumn("is_readable", F.isnull("record_id") | is_readable)
+        .withColumn("is_readable", F.isnull("record_id") | csv.is_well_quoted(csv.decoded("record")))
         .observe(observation, F.expr("count(record_id) AS records"), F.expr("count_if(NOT is_readable) AS unreadable"))
-        .where("is_readable")
+        .withColumn("layout", F.expr(f"if(is_readable, layout, '{_UNREADABLE}')"))
         .sortWithinPartitions("layout", "file_id", "record_id")
-        .selectExpr("layout", "file_id", "string(record) AS value")
+        .selectExpr("layout", "file_id", "if(is_readable, string(record), hex(record)) AS value")
     )
     _, layouts = concurrently(
-        files.sparkSession,
+        spark,
         lambda: lines.write.partitionBy("layout", "file_id").text(folder),
         files.select("layout", "names").distinct().collect,
     )
@@ -57,10 +55,15 @@ def land_extract(
     return Extract(
         tuple(Layout(tuple(names), (f"{folder}/layout={layout}",)) for layout, names in sorted(layouts)),
         counts["records"],
-        _rejected(files, records.where(~is_readable)) if counts["unreadable"] else None,
+        _unreadable(spark, f"{folder}/layout={_UNREADABLE}") if counts["unreadable"] else None,
     )
 
 
+def _part_size(records: DataFrame) -> int:
+    two_parts_per_core = records.count() // (2 * records.sparkSession.sparkContext.defaultParallelism)
+    return min(max(two_parts_per_core, _FEWEST_RECORDS_PER_PART), _MOST_RECORDS_PER_PART)
+
+
 def _in_parts(files: DataFrame, records: DataFrame, records_per_part: int) -> DataFrame:
     """All lines of all parts. ``file_id`` gains the part's number, and a header has no ``record_id``."""
     sizes = records.groupBy("file_id").count()
@@ -75,15 +78,15 @@ def _in_parts(files: DataFrame, records: DataFrame, records_per_part: int) -> Da
         # Readers skip an empty line, and would take the first record for the header.
         """if(length(header) = 0, binary('""'), header) AS record""",
     )
-    bodies = lookup(records, parted.drop("header"), "file_id").selectExpr(
+    bodies = lookup(records.where("length(record) > 0"), parted.drop("header"), "file_id", profile=records).selectExpr(
         "layout", "file_id", "pmod(xxhash64(record_id), parts) AS part", "record_id", "record"
     )
     return headers.union(bodies).selectExpr("layout", "concat(file_id, '-', part) AS file_id", "record_id", "record")
 
 
-def _rejected(files: DataFrame, records: DataFrame) -> DataFrame:
-    return lookup(records, files.select("file_id", "file_name"), "file_id").select(
-        F.col("file_name").alias("source_file"),
-        csv.decoded("record").alias("record"),
+def _unreadable(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.decode(F.unhex("value"), csv.ENCODING).alias("record"),
         F.lit("badly_quoted").alias("reject_reason"),
     )

@@ -13,6 +13,7 @@ import logging
 import threading
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
 
@@ -59,6 +60,16 @@ class Snapshot:
     rows: int | None = None
     append: bool = False
     notes: dict[str, Any] = field(default_factory=dict)
+    base_folders: list[str] | None = None
+
+    @property
+    def base(self) -> Snapshot | None:
+        """The state of the table that these rows were ``based_on``, if any."""
+        return None if self.base_folders is None else Snapshot(self.table, self.columns, self.base_folders)
+
+    def based_on(self, earlier: Snapshot) -> Snapshot:
+        """The same rows, keeping hold of the state that they were merged into so that the merge can be redone."""
+        return replace(self, base_folders=earlier.folders)
 
     def only(self, columns: Iterable[str]) -> Snapshot:
         """The same rows without working columns that the table's readers should not see."""
@@ -101,11 +112,10 @@ class _Manifest:
         files.create_text(spark, f"{folder}/{self.number:010d}.json", json.dumps(asdict(self), indent=1))
 
 
-def _folder_tables(folder: str) -> dict[str, Snapshot]:
-    return {
-        table: Snapshot(table, dict(columns), [f"{folder}/{table}.parquet"])
-        for table, columns in schemas.FOLDER_TABLES.items()
-    }
+def _folder_tables(spark: SparkSession, folder: str) -> dict[str, Snapshot]:
+    paths = files.matches(spark, f"{folder}/{{{','.join(schemas.FOLDER_TABLES)}}}.parquet")
+    found = {PurePosixPath(path).stem: path for path in paths}
+    return {table: Snapshot(table, dict(schemas.FOLDER_TABLES[table]), [path]) for table, path in found.items()}
 
 
 class Warehouse:
@@ -141,9 +151,9 @@ class Warehouse:
         if isinstance(location, Warehouse):
             return location
         location = files.qualified(spark, str(location))
-        if files.exists(spark, f"{location}/{_MANIFESTS}") or not files.last_match(spark, f"{location}/*.parquet"):
-            return cls(spark, location)
-        return cls(spark, None, _folder_tables(location))
+        if not files.exists(spark, f"{location}/{_MANIFESTS}") and (tables := _folder_tables(spark, location)):
+            return cls(spark, None, tables)
+        return cls(spark, location)
 
     def create_layers(self) -> None:
         """Create the folders of the layers and of the manifests, if absent."""
@@ -152,12 +162,11 @@ class Warehouse:
 
     def adopt(self, folder: str) -> None:
         """Publish the ``<table>.parquet`` tables of a plain folder where they lie."""
-        offered = _folder_tables(files.qualified(self.spark, str(folder))).values()
-        self.publish(*(snapshot for snapshot in offered if files.exists(self.spark, snapshot.folders[0])))
+        self.publish(*_folder_tables(self.spark, str(folder)).values())
 
     def draft(self, run_id: str) -> Warehouse:
         """A durable working copy whose changes stay unseen here until its ``published`` tables are."""
-        return Warehouse(self.spark, self.root, self._tables, f"_runs/{run_id}")
+        return Warehouse(self.spark, self.root, self.tables, f"_runs/{run_id}")
 
     @property
     def root(self) -> str:
@@ -177,18 +186,19 @@ class Warehouse:
         return self._manifest.progress
 
     @property
-    def _tables(self) -> dict[str, Snapshot]:
+    def tables(self) -> dict[str, Snapshot]:
+        """All tables that can be read, by name."""
         return {**self._inherited, **self._manifest.tables}
 
     def has(self, table: str) -> bool:
         """Whether the table can be read."""
-        return table in self._tables
+        return table in self.tables
 
     def snapshot(self, table: str) -> Snapshot:
         """The table's present state."""
         if not self.has(table):
-            raise LookupError(f"{full_name(table)} is not in the warehouse at {self.root}")
-        return self._tables[table]
+            raise LookupError(f"{full_name(table)} has not been loaded or built at this location")
+        return self.tables[table]
 
     def read(self, table: str | Snapshot) -> DataFrame:
         """The rows of a table, or of a snapshot whether published or not."""
@@ -241,7 +251,7 @@ class Warehouse:
                 table = snapshot.table
                 if latest.tables.get(table) != self._manifest.tables.get(table):
                     raise ConflictError(f"{full_name(table)} was changed by another job; run this one again")
-                before = {**self._tables, **changed}.get(table) if snapshot.append else None
+                before = {**self.tables, **changed}.get(table) if snapshot.append else None
                 changed[table] = before.plus(snapshot) if before else replace(snapshot, append=False)
             recorded = {**latest.progress, **(progress or {})}
             _Manifest(latest.number + 1, {**latest.tables, **changed}, recorded).save(self.spark, folder)
@@ -259,13 +269,14 @@ class Warehouse:
         self._inherited.setdefault(table, Snapshot(table, dict(columns), [], rows=0))
 
     def register_views(self) -> None:
-        """Let Spark SQL in this session query the published tables by name."""
-        for snapshot in self.published:
-            self.read(snapshot).createOrReplaceTempView(snapshot.table)
+        """Let Spark SQL in this session query the tables by name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which may go once no running job or draft needs them."""
-        used = {folder.partition("/outcome=")[0] for snapshot in self.published for folder in snapshot.folders}
+        held = (folder for table in self.published for folder in table.folders + (table.base_folders or []))
+        used = {folder.partition("/outcome=")[0] for folder in held}
         written = files.matches(self.spark, f"{self.root}/{{{','.join(LAYERS)}}}/*/*")
         return [folder for folder in written if folder not in used]
 

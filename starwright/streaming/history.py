@@ -1,6 +1,5 @@
 """The product history from a stream of loads."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,15 +35,14 @@ def _write_batch(warehouse: Warehouse, batch: DataFrame) -> list[Snapshot]:
     arrived, keyless, last_key = concurrently(
         warehouse.spark,
         lambda: warehouse.write("product_load_lines", latest),
-        lambda: warehouse.write("live_lines_without_product_id", batch.where("product_card_id IS NULL")),
+        lambda: warehouse.write("live_lines_without_product_id", scd2.keyless_lines(batch, PRODUCT)),
         lambda: last_issued_key(warehouse, PRODUCT),
     )
 
     # The note lapses if another job changes the history, and the stream then starts anew from that job's result.
     present = warehouse.snapshot("dim_product")
-    if "folders_before_stream" in present.notes:
-        original = replace(present, folders=present.notes["folders_before_stream"])
-        known = warehouse.snapshot("product_load_lines").plus(arrived)
+    if present.notes.get("is_streamed"):
+        original, known = present.base, warehouse.snapshot("product_load_lines").plus(arrived)
         touched = warehouse.read(known).join(warehouse.read(arrived), "product_card_id", "left_semi")
         runs = scd2.runs_of_loads(touched, PRODUCT)
         merged = scd2.merge_again(warehouse.read(original), warehouse.read(present), runs, PRODUCT, last_key)
@@ -54,4 +52,4 @@ def _write_batch(warehouse: Warehouse, batch: DataFrame) -> list[Snapshot]:
         merged = scd2.merge(warehouse.read(present), runs, PRODUCT, last_key)
 
     history = write_dimension(warehouse, PRODUCT, merged, last_key)
-    return [history.noting(folders_before_stream=original.folders), known, keyless.appended()]
+    return [history.based_on(original).noting(is_streamed=True), known, keyless.appended()]

@@ -86,9 +86,10 @@ def test_as_of_joins_match_brute_force(spark, tangled_history, nothing_is_small)
         covering = [(start, key) for key, _, start, end in own if start <= day <= (end or day)]
         expected[natural_id, day, max(covering)[1] if covering else None, len(covering) if own else None] += 1
 
-    joined = spark.createDataFrame(probes, "id long, day date")
+    rows = spark.createDataFrame(probes, "id long, day date")
+    joined = rows
     for periods in (timeline(history, ["id"], "sk"), coverage(history, ["id"])):
-        joined = as_of_join(joined, periods, ["id"], "day")
+        joined = as_of_join(joined, "day", {("id",): periods}, profile=rows)
     assert "_era" in plan_of(joined)
     assert values(joined, "id", "day", "sk", "versions") == expected
 

@@ -18,14 +18,14 @@ def test_each_kind_of_slip_finds_its_member_and_new_places_find_none(spark, ware
     slips = [
         ({"order_city": " ELMSTEAD"}, (1, "case_or_spacing", 0)),
         ({"order_city": "BrÃ¸nnÃ¸y", "latitude": 40.0}, (3, "decoding", 0)),
-        ({"order_city": "Bronnoy", "latitude": 40.01}, (3, "spelling,point", 0)),
+        ({"order_city": "Bronnoy", "latitude": 40.002}, (3, "spelling,point", 0)),
         ({"order_city": "Elmsetad", "latitude": 10.5999}, (2, "spelling,point", 0)),
         ({"order_city": "Elmsted", "latitude": 10.5001}, (1, "spelling,point", 0)),
         ({"order_city": None, "latitude": 10.6}, (2, "missing_name", 0)),
         ({"latitude": None}, (1, "point", 1)),
         ({"latitude": math.nan, "order_state": "Eastmark"}, (4, "point", 0)),
     ]
-    others = [{}, {"order_city": "Oakhurst", "latitude": 10.51}, {"latitude": 15.0}]
+    others = [{}, {"order_city": "Oakhurst", "latitude": 10.5001}, {"latitude": 10.55}, {"latitude": 15.0}]
     staged = [line(item, **changes) for item, changes in enumerate([*(slip for slip, _ in slips), *others])]
 
     proposals = jobs.match_misspelt_places(spark, warehouse_of(dim_geography=members, stg_orders=staged))
