@@ -18,9 +18,11 @@ _WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0++)?\z"
 _FINITE_NUMBER = r"\A-?0*[0-9]{1,308}(?:\.[0-9]++)?\z"
 _MONTH_DAY_YEAR_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})\z"
 
-# RFC 4180. The quantifiers are possessive, so that long records cannot exhaust the matcher's stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# RFC 4180. No pattern ever backtracks, so that long records cannot exhaust the matcher's stack.
+_QUOTED = r'(?:"(?>[^"]*)")++'
+_FIELD = rf'(?:{_QUOTED}|(?>[^",\r\n]*))'
+_UNQUOTED_FIELDS = r'(?>[^"\r\n]*)'
+_RECORD = rf"\A{_UNQUOTED_FIELDS}(?:(?<![^,]){_QUOTED}(?![^,]){_UNQUOTED_FIELDS})*+\z"
 
 _CAPITALS = "".join(letter for letter in map(chr, range(256)) if letter.isupper())
 

@@ -58,7 +58,8 @@ def validate_warehouse(spark: SparkSession, location: Location) -> DataFrame:
         for table, rows in counted.items()
     )
     orphans = counted["fact_orders"].where("customer_sk IS NULL OR product_sk IS NULL")
-    return union_all(sizes).union(orphans.selectExpr("'orphaned_rows'", "count(*)", "count(*) = 0"))
+    checks = union_all(sizes).union(orphans.selectExpr("'orphaned_rows'", "count(*)", "count(*) = 0"))
+    return checks.orderBy("check_name")
 
 
 def check_unique_keys(spark: SparkSession, location: Location) -> DataFrame:

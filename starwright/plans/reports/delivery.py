@@ -18,7 +18,8 @@ from starwright.sources.warehouse import Location, Warehouse
 def report_late_rate(spark: SparkSession, location: Location) -> DataFrame:
     """Rank markets, regions and shipping modes by their late rate, the worst first."""
     mart = read_mart(Warehouse.open(spark, location), "mart_delivery_performance")
-    return mart.drop("total_orders", "late_orders").withColumn("late_rank", rank_by("late_rate_pct", across_summary()))
+    ranked = mart.withColumn("late_rank", rank_by("late_rate_pct", across_summary()))
+    return ranked.drop("total_orders", "late_orders").orderBy(F.desc("late_rate_pct"))
 
 
 def late_risk_share(spark: SparkSession, location: Location) -> DataFrame:

@@ -26,7 +26,7 @@ def report_category_profit(spark: SparkSession, location: Location) -> DataFrame
     """Rank the categories of each department against all others by total profit, with their margins."""
     mart = read_mart(Warehouse.open(spark, location), "mart_product_profitability")
     ranked = mart.withColumn("profit_rank", rank_by("total_profit", across_summary()))
-    return ranked.drop("total_orders", "total_revenue")
+    return ranked.drop("total_orders", "total_revenue").orderBy(F.desc("total_profit"))
 
 
 def top_categories(spark: SparkSession, location: Location) -> DataFrame:

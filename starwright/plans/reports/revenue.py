@@ -34,7 +34,7 @@ def report_monthly_trend(spark: SparkSession, location: Location) -> DataFrame:
         to_type("total_profit - before.total_profit", TOTAL).alias("profit_change"),
         percent("total_revenue - before.total_revenue", "abs(before.total_revenue)").alias("revenue_change_pct"),
         rank_by("total_revenue", Window.partitionBy("year", "month")).alias("revenue_rank"),
-    )
+    ).orderBy("year", "month", F.desc("total_revenue"))
 
 
 def top_markets_by_revenue(spark: SparkSession, location: Location, places: int = 2) -> DataFrame:
