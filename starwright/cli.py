@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright import jobs
+from starwright.errors import WarehouseError
 from starwright.session import build_session
 from starwright.sources.warehouse import Location, Warehouse, full_name
 
@@ -67,9 +68,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its result."""
+    """Run one command and print the first rows of its result. The exit status is 1 if it, or any check, fails."""
     options = vars(_parser().parse_args(arguments))
     command, master, rows = (options.pop(name) for name in ("command", "master", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starwright").setLevel(logging.INFO)
-    command(build_session(master), **options).show(rows, truncate=False)
+    try:
+        result = command(build_session(master), **options)
+    except WarehouseError as error:
+        raise SystemExit(f"starwright: {error}") from error
+    result.show(rows, truncate=False)
+    if "passed" in result.columns and (failed := result.where("NOT passed").count()):
+        raise SystemExit(f"starwright: {failed} of the checks failed")

@@ -1,9 +1,17 @@
 """Errors that stop a job before it publishes anything."""
 
 
-class IntegrityError(RuntimeError):
+class WarehouseError(RuntimeError):
+    """A job cannot go on, for a reason that lies in the warehouse and not in the code."""
+
+
+class NotBuiltError(WarehouseError):
+    """A table or model that the job needs does not exist."""
+
+
+class IntegrityError(WarehouseError):
     """Written data failed a check of its keys or row counts."""
 
 
-class ConflictError(RuntimeError):
+class ConflictError(WarehouseError):
     """The warehouse has moved on since the state that the job started from."""

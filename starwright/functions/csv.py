@@ -29,7 +29,7 @@ _CAPITALS = "".join(letter for letter in map(chr, range(256)) if letter.isupper(
 
 def decoded(raw: str) -> Column:
     """The text of a raw header or record."""
-    return F.decode(raw, ENCODING)
+    return F.decode(F.expr(raw), ENCODING)
 
 
 def is_well_quoted(record: Column) -> Column:

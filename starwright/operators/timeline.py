@@ -22,8 +22,10 @@ Keys = tuple[str, ...]
 NOT_INVERTED = "(effective_to IS NULL OR effective_to >= effective_from)"
 
 # The keys with the most periods are also joined on eras of this many days, if they have more periods than that.
+# All others are joined on the key alone, with the same result. The two limits bound the rows that eras add.
 _ERA_DAYS = 32
-_LONGEST_HISTORIES = 4_096
+_LONGEST_HISTORIES = 1_024
+_ERAS_EITHER_SIDE = 64
 
 
 def timeline(history: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -114,16 +116,18 @@ class _Eras:
 
     @classmethod
     def of_longest(cls, periods: DataFrame, key_hash: str) -> _Eras:
-        era = f"unix_date(valid_from) div {_ERA_DAYS}"
-        hashes, first, last = (
-            periods.groupBy(F.expr(f"{key_hash} AS key_hash"))
-            .agg(F.expr("count(*) AS periods"), F.expr(f"min({era}) AS first"), F.expr(f"max({era}) AS last"))
+        """Eras for the keys with the most periods, around their typical date so that an absurd one adds none."""
+        hashes, first, middle, last = (
+            periods.selectExpr(f"{key_hash} AS key_hash", f"unix_date(valid_from) div {_ERA_DAYS} AS era")
+            .groupBy("key_hash")
+            .agg(F.expr("count(*) AS periods"), F.expr("percentile_approx(era, array(0, 0.5, 1), 100) AS eras"))
             .orderBy(F.desc("periods"), "key_hash")
             .limit(_LONGEST_HISTORIES)
-            .selectExpr("array_join(collect_list(key_hash || 'L'), ', ')", "min(first)", "max(last)")
+            .selectExpr("collect_list(key_hash)", "min(eras[0])", "percentile_approx(eras[1], 0.5)", "max(eras[2])")
             .first()
         )
-        return cls(f"{key_hash} IN ({hashes})", first, last)
+        has_eras = f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"
+        return cls(has_eras, max(first, middle - _ERAS_EITHER_SIDE), min(last, middle + _ERAS_EITHER_SIDE))
 
     def of_day(self, day: str, if_null: int = 0) -> str:
         era = f"coalesce(unix_date({day}) div {_ERA_DAYS}, {if_null})"

@@ -8,6 +8,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from starwright.errors import NotBuiltError
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Warehouse
 
@@ -49,7 +50,7 @@ def train(warehouse: Warehouse, name: str, examples: DataFrame, features: Sequen
 def with_probability(warehouse: Warehouse, name: str, rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``probability`` that the model last saved under that name gives each row."""
     if f"model:{name}" not in warehouse.progress:
-        raise LookupError(f"no {name} model has been trained yet")
+        raise NotBuiltError(f"no {name} model has been trained yet")
     scored = LogisticRegressionModel.load(warehouse.progress[f"model:{name}"]).transform(_hashed(rows, features))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 

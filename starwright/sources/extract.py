@@ -14,6 +14,9 @@ from starwright.operators.rows import union_all
 
 REJECTED_RECORD_COLUMNS = ("source_file", "record", "reject_reason")
 
+# The CSV reader fails on a record with more fields than this.
+MOST_FIELDS = 20_480
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -36,7 +39,7 @@ class Layout:
         return schemas.ddl(dict.fromkeys([*names, "_record"], "string"))
 
     @property
-    def options(self) -> dict[str, str | bool]:
+    def options(self) -> dict[str, str | int]:
         """Reader options for RFC 4180 in Latin-1."""
         return {
             "header": True,
@@ -46,6 +49,7 @@ class Layout:
             # Latin-1 cannot hold this character; left unset, the reader drops NUL bytes from quoted fields.
             "charToEscapeQuoteEscaping": "\uffff",
             "columnNameOfCorruptRecord": "_record",
+            "maxColumns": MOST_FIELDS,
             "columnPruning": False,
             "recursiveFileLookup": True,
         }
@@ -58,7 +62,7 @@ class Layout:
         """Type the fields read from such files as staging columns, and add the ``REJECTED_RECORD_COLUMNS``.
 
         A record with more fields than its header is rejected, as its values may have slipped into
-        the wrong columns. A shorter one is only cut off, and is kept.
+        the wrong columns. A shorter one is only cut off and is kept, unless its quoting is to blame.
         """
         names_by_type: dict[str, list[str]] = {}
         for name, data_type in schemas.STG_ORDERS.items():
@@ -67,12 +71,15 @@ class Layout:
             csv.parsed([name if name in self.columns else "string(NULL)" for name in names], kind).alias(f"{kind}s")
             for kind, names in names_by_type.items()
         )
-        too_long = F.when(csv.field_count(F.col("_record")) > len(self.columns), F.col("_record"))
-        return fields.select(*arrays, "_metadata.file_path", too_long.alias("record")).selectExpr(
+        record = F.btrim("_record", F.lit("\r\n"))
+        reason = F.when(~csv.is_well_quoted(record), "badly_quoted").when(
+            csv.field_count(record) > len(self.columns), "too_many_fields"
+        )
+        return fields.select(*arrays, "_metadata.file_path", "_record", reason.alias("reject_reason")).selectExpr(
             *(f"{kind}s[{names_by_type[kind].index(name)}] AS {name}" for name, kind in schemas.STG_ORDERS.items()),
             "file_path AS source_file",
-            "record",
-            "nvl2(record, 'too_many_fields', NULL) AS reject_reason",
+            "nvl2(reject_reason, _record, NULL) AS record",
+            "reject_reason",
         )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwright.functions import csv
 from starwright.operators.joins import lookup
 from starwright.session import concurrently
-from starwright.sources.extract import Extract, Layout
+from starwright.sources.extract import MOST_FIELDS, Extract, Layout
 
 # Quoted line breaks tie a CSV file to one task, so files are landed in parts: enough for all cores, within these sizes.
 _FEWEST_RECORDS_PER_PART = 2_500
@@ -34,13 +34,14 @@ def land_extract(files: DataFrame, records: DataFrame, folder: str, records_per_
     """Write the files byte for byte under ``folder``, in one subfolder per layout.
 
     Empty records and those of unknown files are skipped. A badly quoted record would swallow its
-    neighbours once in a file, so it goes to a subfolder of its own, in hexadecimal, and is returned as unreadable.
+    neighbours once in a file, and one with absurdly many fields would stop the reader. Those go to a
+    subfolder of their own, in hexadecimal, and are returned as unreadable.
     """
     spark, files, observation = files.sparkSession, with_layout(files), Observation()
     lines = (
         _in_parts(files, records, records_per_part or _part_size(records))
         .repartition("layout", "file_id")
-        .withColumn("is_readable", F.isnull("record_id") | csv.is_well_quoted(csv.decoded("record")))
+        .withColumn("is_readable", F.isnull("record_id") | _is_readable("record"))
         .observe(observation, F.expr("count(record_id) AS records"), F.expr("count_if(NOT is_readable) AS unreadable"))
         .withColumn("layout", F.expr(f"if(is_readable, layout, '{_UNREADABLE}')"))
         .sortWithinPartitions("layout", "file_id", "record_id")
@@ -84,9 +85,15 @@ def _in_parts(files: DataFrame, records: DataFrame, records_per_part: int) -> Da
     return headers.union(bodies).selectExpr("layout", "concat(file_id, '-', part) AS file_id", "record_id", "record")
 
 
+def _is_readable(raw: str) -> Column:
+    record = csv.decoded(raw)
+    return csv.is_well_quoted(record) & ((F.length(raw) < MOST_FIELDS) | (csv.field_count(record) <= MOST_FIELDS))
+
+
 def _unreadable(spark: SparkSession, folder: str) -> DataFrame:
+    record = csv.decoded("unhex(value)")
     return spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.decode(F.unhex("value"), csv.ENCODING).alias("record"),
-        F.lit("badly_quoted").alias("reject_reason"),
+        record.alias("record"),
+        F.when(csv.is_well_quoted(record), "too_many_fields").otherwise("badly_quoted").alias("reject_reason"),
     )

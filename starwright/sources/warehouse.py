@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
-from starwright.errors import ConflictError
+from starwright.errors import ConflictError, NotBuiltError
 from starwright.sources import files, scratch
 
 log = logging.getLogger(__name__)
@@ -197,7 +197,7 @@ class Warehouse:
     def snapshot(self, table: str) -> Snapshot:
         """The table's present state."""
         if not self.has(table):
-            raise LookupError(f"{full_name(table)} has not been loaded or built at this location")
+            raise NotBuiltError(f"{full_name(table)} has not been loaded or built at this location")
         return self.tables[table]
 
     def read(self, table: str | Snapshot) -> DataFrame:
@@ -256,8 +256,9 @@ class Warehouse:
             recorded = {**latest.progress, **(progress or {})}
             _Manifest(latest.number + 1, {**latest.tables, **changed}, recorded).save(self.spark, folder)
             self._manifest = _Manifest(latest.number + 1, {**self._manifest.tables, **changed}, recorded)
+        event = "published" if self._manifests == _MANIFESTS else "drafted"
         for table, snapshot in changed.items():
-            log.info("%s has %s rows", full_name(table), "uncounted" if snapshot.rows is None else snapshot.rows)
+            log.info("%s %s: %s rows", event, full_name(table), "uncounted" if snapshot.rows is None else snapshot.rows)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Write and publish one table, and return it as written."""

@@ -23,3 +23,10 @@ def test_tables_are_adopted_merged_and_queried(spark, tmp_path, capsys):
     main(["sql", root, "SELECT segment || ' until ' || effective_to FROM dim_customer WHERE NOT is_current"])
 
     assert "Consumer until 2024-03-27" in capsys.readouterr().out
+
+
+def test_a_missing_table_or_a_failed_check_ends_with_a_message(spark, tmp_path, awkward):
+    with pytest.raises(SystemExit, match="fact_orders has not been loaded"):
+        main(["late_risk_share", str(tmp_path / "nowhere")])
+    with pytest.raises(SystemExit, match="1 of the checks failed"):
+        main(["validate_warehouse", awkward])

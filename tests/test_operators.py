@@ -70,7 +70,7 @@ def tangled_history():
         start = date(2015, 1, 1) + timedelta(5 * generator.randrange(200))
         end = None if generator.random() < 0.01 else start + timedelta(generator.randint(-2, 12))
         versions.append((key, generator.choice([0, generator.randint(1, 30)]), start, end))
-    return versions
+    return [*versions, (2 * 10**6, 0, date(1, 1, 1), date(1999, 1, 1)), (3 * 10**6, 0, date(9999, 1, 1), None)]
 
 
 HISTORY_SCHEMA = "sk long, id long, effective_from date, effective_to date"
@@ -78,7 +78,8 @@ HISTORY_SCHEMA = "sk long, id long, effective_from date, effective_to date"
 
 def test_as_of_joins_match_brute_force(spark, tangled_history, nothing_is_small):
     history = spark.createDataFrame(tangled_history, HISTORY_SCHEMA)
-    days = [None, date(1970, 1, 1), date(2100, 1, 1), *(date(2014, 12, 1) + timedelta(n) for n in range(1_100))]
+    days = [date(2014, 12, 1) + timedelta(n) for n in range(1_100)]
+    days += [None, date(1970, 1, 1), date(2100, 1, 1), date.max]
     probes = [(natural_id, day) for natural_id in (0, 1, 2, 99, None) for day in days]
     expected = Counter()
     for natural_id, day in probes:

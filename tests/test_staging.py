@@ -61,3 +61,24 @@ def test_quarantine_keeps_each_line_whole_on_one_side(spark, warehouse_of):
     assert values(warehouse.read("quarantined_lines"), "sales", "reject_reason", "copies") == {
         (1e12, "no_customer_id,number_out_of_range", 2): 1
     }
+
+
+def test_lines_that_an_unclosed_quote_swallows_are_kept_among_the_rejects(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text('Order Item Id,Market,Sales\n\n1,Coast\n2,"Hills,5\n3,Coast,7\n')
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    assert values(jobs.load_staging(spark, warehouse, str(tmp_path / "orders.csv")), "order_item_id") == {1: 1}
+    rejected = values(warehouse.read("rejected_records"), "record", "reject_reason")
+    assert rejected == {('2,"Hills,5\n3,Coast,7', "badly_quoted"): 1}
+
+
+def test_records_of_several_megabytes_are_staged_whole(spark, warehouse_of):
+    text = 'a,"b"\n' * 500_000
+    quoted = '"' + text.replace('"', '""') + '"'
+    records = [f"1,{quoted},5", f"2,{quoted}", f"3,{quoted},5,surplus", "4" + "," * 30_000]
+    warehouse = warehouse_of(
+        extract_files=[{"file_id": 1, "file_name": "orders.csv", "header": b"Order Item Id,Market,Sales"}],
+        extract_records=[{"record_id": n, "file_id": 1, "record": raw.encode()} for n, raw in enumerate(records)],
+    )
+    staged = jobs.load_staging(spark, warehouse).collect()
+    assert sorted((row.order_item_id, row.market == text) for row in staged) == [(1, True), (2, True)]
+    assert values(warehouse.read("rejected_records"), "reject_reason") == {"too_many_fields": 2}
