@@ -12,7 +12,7 @@ from starwright.operators import scd2
 from starwright.operators.joins import lookup
 from starwright.operators.keys import with_new_keys
 from starwright.operators.rows import run_starts
-from starwright.plans.loading.dimensions import last_issued_key, replace_dimension, write_dimension
+from starwright.plans.loading.dimensions import last_issued_key, last_merged_load, replace_dimension, write_dimension
 from starwright.session import concurrently
 from starwright.sources.warehouse import Location, Snapshot, Warehouse
 
@@ -35,7 +35,7 @@ def merge_load(warehouse: Warehouse, dimension: VersionedDimension, lines: DataF
     It thus replaces the day's versions, where closing them would leave intervals that end before they start.
     """
     present, last_key = warehouse.snapshot(dimension.table), last_issued_key(warehouse, dimension)
-    last_load = _last_load(present)
+    last_load = last_merged_load(present)
     if load_date < last_load or (load_date == last_load and present.base is None):
         raise ConflictError(f"{dimension.table} already holds the loads up to {last_load}")
 
@@ -52,10 +52,6 @@ def merge_load(warehouse: Warehouse, dimension: VersionedDimension, lines: DataF
     return warehouse.read(history)
 
 
-def _last_load(history: Snapshot) -> date:
-    return date.fromisoformat(history.notes.get("load_date", str(date.min)))
-
-
 def upsert_dim_customer(spark: SparkSession, location: Location, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
     """Merge each customer's latest staged state into ``dim_customer``.
 
@@ -90,7 +86,7 @@ def replay_customer_loads(spark: SparkSession, location: Location) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     present, last_key = warehouse.snapshot("dim_customer"), last_issued_key(warehouse, CUSTOMER)
-    lines = warehouse.read("stg_order_updates").where(f"load_date > DATE'{_last_load(present)}'")
+    lines = warehouse.read("stg_order_updates").where(f"load_date > DATE'{last_merged_load(present)}'")
     merged = scd2.merge(warehouse.read(present), scd2.runs_of_loads(lines, CUSTOMER), CUSTOMER, last_key)
     (history, keyless), (newest,) = concurrently(
         spark, lambda: write_merge(warehouse, CUSTOMER, lines, merged, last_key), lines.agg(F.max("load_date")).first

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.model import CALENDAR, CUSTOMER, GEOGRAPHY, HISTORY_START, PRODUCT, SHIPPING, Dimension
+from starwright.model import CALENDAR, CUSTOMER, GEOGRAPHY, HISTORY_START, PRODUCT, SHIPPING, Dimension, LookupDimension
 from starwright.operators import members, scd2
 from starwright.operators.constraints import require_primary_key
 from starwright.sources.warehouse import Location, Snapshot, Warehouse
@@ -24,6 +24,11 @@ def last_issued_key(warehouse: Warehouse, dimension: Dimension) -> int:
     return highest[0] if highest else 0
 
 
+def last_merged_load(history: Snapshot) -> date:
+    """The date of the load that left a history in this state, or the earliest date if no load did."""
+    return date.fromisoformat(history.notes.get("load_date", str(date.min)))
+
+
 def verified_dimension(warehouse: Warehouse, dimension: Dimension, snapshot: Snapshot, last_key: int) -> Snapshot:
     """Check the primary key of a written dimension, and note the highest key issued so far."""
     highest = require_primary_key(warehouse.read(snapshot), dimension.surrogate_key)
@@ -35,6 +40,14 @@ def write_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame,
     return verified_dimension(warehouse, dimension, warehouse.write(dimension.table, rows), last_key)
 
 
+def extend_dimension(warehouse: Warehouse, dimension: LookupDimension, lines: DataFrame, last_key: int) -> Snapshot:
+    """Write only the members that the lines name and the dimension lacks, and verify it with them added."""
+    stored = warehouse.snapshot(dimension.table)
+    unseen = members.unseen_members(lines, warehouse.read(stored), dimension, last_key)
+    added = warehouse.write(dimension.table, unseen.withColumns(dimension.derived()).select(*stored.columns))
+    return verified_dimension(warehouse, dimension, stored.plus(added), last_key)
+
+
 def replace_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """Write, verify and publish a dimension whose keys start afresh, and return it as written."""
     warehouse.publish(write_dimension(warehouse, dimension, rows))

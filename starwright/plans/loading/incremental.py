@@ -18,7 +18,7 @@ from starwright.operators import members, scd2
 from starwright.operators.facts import latest_lines, screened_facts, with_dimension_keys
 from starwright.operators.joins import lookup
 from starwright.operators.rows import union_all
-from starwright.plans.loading.dimensions import last_issued_key, write_dimension
+from starwright.plans.loading.dimensions import extend_dimension, last_issued_key, last_merged_load, write_dimension
 from starwright.plans.loading.marts import write_marts
 from starwright.session import concurrently
 from starwright.sources.scratch import materialize
@@ -49,10 +49,17 @@ def incremental_warehouse_run(spark: SparkSession, location: Location, loads_per
     pending = _pending_load_dates(updates, warehouse.read("load_audit"))
     for first in range(0, len(pending), loads_per_pass):
         days = pending[first : first + loads_per_pass]
-        _apply(warehouse, updates.where(f"load_date BETWEEN DATE'{days[0]}' AND DATE'{days[-1]}'"))
+        _apply(warehouse, updates.where(f"load_date BETWEEN DATE'{days[0]}' AND DATE'{days[-1]}'"), days)
     return warehouse.read("load_audit")
 
 
+def forget_applied_loads(warehouse: Warehouse) -> None:
+    """Empty the record of later loads, for a star that was built afresh and so holds none of them."""
+    recorded = (table for table in ("load_audit", "rejected_load_lines") if warehouse.has(table))
+    if emptied := [Snapshot(table, warehouse.snapshot(table).columns, [], rows=0) for table in recorded]:
+        warehouse.publish(*emptied)
+
+
 def _pending_load_dates(updates: DataFrame, audit: DataFrame) -> list[date]:
     days = updates.selectExpr("load_date", "false AS is_applied").union(audit.selectExpr("load_date", "true"))
     is_applied = dict(days.groupBy("load_date").agg(F.max("is_applied")).collect())
@@ -62,14 +69,14 @@ def _pending_load_dates(updates: DataFrame, audit: DataFrame) -> list[date]:
     return pending
 
 
-def _apply(warehouse: Warehouse, lines: DataFrame) -> None:
+def _apply(warehouse: Warehouse, lines: DataFrame, days: Sequence[date]) -> None:
     spark = warehouse.spark
     geography, shipping, (customers, customer_log), (products, product_log) = concurrently(
         spark,
         partial(_extended, warehouse, GEOGRAPHY, lines),
         partial(_extended, warehouse, SHIPPING, lines),
-        partial(_merged, warehouse, CUSTOMER, lines),
-        partial(_merged, warehouse, PRODUCT, lines),
+        partial(_merged, warehouse, CUSTOMER, lines, days),
+        partial(_merged, warehouse, PRODUCT, lines, days),
     )
     logs = {CUSTOMER: customer_log, PRODUCT: product_log}
     keyed = with_dimension_keys(
@@ -94,9 +101,7 @@ def _apply(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def _extended(warehouse: Warehouse, dimension: LookupDimension, lines: DataFrame) -> Snapshot:
-    stored, last_key = warehouse.read(dimension.table), last_issued_key(warehouse, dimension)
-    unseen = members.unseen_members(lines, stored, dimension, last_key).withColumns(dimension.derived())
-    return write_dimension(warehouse, dimension, stored.union(unseen.select(*stored.columns)), last_key)
+    return extend_dimension(warehouse, dimension, lines, last_issued_key(warehouse, dimension))
 
 
 def _extended_calendar(warehouse: Warehouse, lines: DataFrame) -> list[Snapshot]:
@@ -106,11 +111,15 @@ def _extended_calendar(warehouse: Warehouse, lines: DataFrame) -> list[Snapshot]
     return [write_dimension(warehouse, CALENDAR, members.calendar(days))]
 
 
-def _merged(warehouse: Warehouse, dimension: VersionedDimension, lines: DataFrame) -> tuple[Snapshot, DataFrame]:
-    last_key = last_issued_key(warehouse, dimension)
-    runs = scd2.runs_of_loads(lines, dimension)
-    log = materialize(scd2.merge_log(warehouse.read(dimension.table), runs, dimension, last_key))
-    return write_dimension(warehouse, dimension, scd2.settled(log, dimension), last_key), log
+def _merged(
+    warehouse: Warehouse, dimension: VersionedDimension, lines: DataFrame, days: Sequence[date]
+) -> tuple[Snapshot, DataFrame]:
+    stored, last_key = warehouse.snapshot(dimension.table), last_issued_key(warehouse, dimension)
+    if days[0] <= last_merged_load(stored):
+        raise ConflictError(f"{dimension.table} already holds the loads up to {last_merged_load(stored)}")
+    log = materialize(scd2.merge_log(warehouse.read(stored), scd2.runs_of_loads(lines, dimension), dimension, last_key))
+    history = write_dimension(warehouse, dimension, scd2.settled(log, dimension), last_key)
+    return history.noting(load_date=str(days[-1])), log
 
 
 def _history_per_load(log: DataFrame, lines: DataFrame, dimension: VersionedDimension) -> DataFrame:

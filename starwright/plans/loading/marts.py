@@ -81,11 +81,12 @@ def refresh_marts(spark: SparkSession, location: Location) -> DataFrame:
     after = warehouse.read("mart_monthly_revenue").select(*_MONTH_AND_MARKET, "total_revenue", "total_profit")
     markets = warehouse.read("dim_geography").select("geography_id", "market")
     counts = (
-        star_join(marts.dated(warehouse.read(flagged)), markets)
+        star_join(marts.dated(warehouse.read(flagged).where("is_restated")), markets)
         .groupBy(*_MONTH_AND_MARKET)
-        .agg(F.count_if("is_restated").alias("restated_rows"))
+        .agg(F.count("*").alias("restated_rows"))
     )
-    return lookup(lookup(before, after, _MONTH_AND_MARKET, null_safe=True), counts, _MONTH_AND_MARKET, null_safe=True)
+    moved = lookup(before, after, _MONTH_AND_MARKET, null_safe=True)
+    return lookup(moved, counts, _MONTH_AND_MARKET, "left", null_safe=True, profile=before).fillna(0, "restated_rows")
 
 
 def _replace_mart(warehouse: Warehouse, mart: str) -> DataFrame:

@@ -19,6 +19,7 @@ from starwright.operators.rows import union_all
 from starwright.plans.history.merges import upsert_dim_customer, upsert_dim_product
 from starwright.plans.loading import dimensions, marts
 from starwright.plans.loading.facts import build_fact_orders, verify_fact_keys
+from starwright.plans.loading.incremental import forget_applied_loads
 from starwright.plans.loading.staging import load_staging
 from starwright.session import concurrently
 from starwright.sources import scratch
@@ -35,6 +36,11 @@ _REVENUE_COLUMNS = {
 }
 
 
+def _build_facts(spark: SparkSession, draft: Warehouse) -> None:
+    build_fact_orders(spark, draft)
+    forget_applied_loads(draft)
+
+
 def _verify_calendar_keys(_: SparkSession, draft: Warehouse) -> None:
     verify_fact_keys(draft, draft.read("fact_orders"), [CALENDAR])
 
@@ -47,7 +53,7 @@ STAR_STAGES: Stages = {
         dimensions.build_dim_customer,
         dimensions.build_dim_product,
     ),
-    "facts": (build_fact_orders,),
+    "facts": (_build_facts,),
     "marts": (
         marts.mart_delivery_performance,
         marts.mart_product_profitability,

@@ -8,9 +8,8 @@ from starwright.functions.text import folded_words
 from starwright.model import GEOGRAPHY
 from starwright.operators.graphs import follow_chains
 from starwright.operators.joins import lookup, star_join
-from starwright.operators.members import unseen_members
 from starwright.operators.rows import last_per_key
-from starwright.plans.loading.dimensions import last_issued_key, verified_dimension, write_dimension
+from starwright.plans.loading.dimensions import extend_dimension, last_issued_key, write_dimension
 from starwright.session import concurrently
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Location, Warehouse
@@ -23,9 +22,7 @@ def extend_dim_geography(spark: SparkSession, location: Location) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     last_key = last_issued_key(warehouse, GEOGRAPHY)
-    unseen = unseen_members(warehouse.read("stg_orders"), warehouse.read("dim_geography"), GEOGRAPHY, last_key)
-    extended = warehouse.snapshot("dim_geography").plus(warehouse.write("dim_geography", unseen))
-    warehouse.publish(verified_dimension(warehouse, GEOGRAPHY, extended, last_key))
+    warehouse.publish(extend_dimension(warehouse, GEOGRAPHY, warehouse.read("stg_orders"), last_key))
     return warehouse.read("dim_geography").withColumn("is_new", F.col("geography_id") > last_key)
 
 

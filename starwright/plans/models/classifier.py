@@ -40,7 +40,7 @@ def train(warehouse: Warehouse, name: str, examples: DataFrame, features: Sequen
         family="binomial",
         regParam=_PRIOR_STRENGTH / cells.groupBy().sum("count").first()[0],
         standardization=False,
-        tol=1e-5,
+        maxIter=20,
     )
     folder = warehouse.new_side_folder("models")
     regression.fit(_hashed(cells, features)).save(folder)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starwright.functions.numbers import MONEY, overflows
 from starwright.functions.text import folded
 from starwright.model import IS_SUSPECTED
-from starwright.operators.rows import distinct_lines
 from starwright.plans.models import classifier
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Location, Warehouse
@@ -40,22 +39,19 @@ def score_suspected_fraud(
 
 
 def _described(lines: DataFrame) -> DataFrame:
-    """One row per dated order. Its amount is the logarithm of its believable sales, in steps of a quarter."""
+    """One row per dated order. Its amount is the logarithm of its largest believable line, in steps of a quarter.
+
+    Copies of a line change none of these aggregates, so they need no shuffle of their own to be removed.
+    """
     categories = {"payment": "type", "mode": "shipping_mode", "region": "order_region"}
+    largest_line = f"max(abs(sales)) FILTER (WHERE NOT {overflows('sales', MONEY)})"
     orders = (
-        distinct_lines(
-            lines.where("order_id IS NOT NULL"),
-            "order_id",
-            "order_date_dateorders",
-            *categories.values(),
-            F.expr(f"if({overflows('sales', MONEY)}, NULL, abs(sales)) AS sales"),
-            F.expr(f"{IS_SUSPECTED} AS is_suspected"),
-        )
+        lines.where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
             F.min("order_date_dateorders").alias("ordered_at"),
-            F.max("is_suspected").alias("is_suspected"),
-            F.expr("rint(log1p(coalesce(sum(sales), 0)) * 4) / 4 AS log_sales"),
+            F.expr(f"max({IS_SUSPECTED}) AS is_suspected"),
+            F.expr(f"rint(log1p(coalesce({largest_line}, 0)) * 4) / 4 AS log_sales"),
             *(F.max(folded(staged)).alias(name) for name, staged in categories.items()),
         )
     )

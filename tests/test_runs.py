@@ -1,6 +1,6 @@
 """Whole builds and incremental runs, against doing the same step by step."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from math import isfinite
 
@@ -12,7 +12,7 @@ from starwright.plans.loading.runs import STAR_STAGES, run_stages
 from starwright.sources.warehouse import Warehouse, full_name
 from starwright.statements import ISSUED_KEYS, statements
 from tests.support.compare import assert_as_stated, assert_same_rows, query, rows_of, values
-from tests.support.tables import read_table, write_file, write_tables
+from tests.support.tables import line, read_table, write_file, write_tables
 
 FULL_RUN = {
     "load_staging": "stg_orders",
@@ -146,6 +146,20 @@ def test_later_loads_extend_a_built_star_and_refresh_its_marts(spark, awkward, w
         jobs.incremental_warehouse_run(spark, warehouse)
 
 
+def test_loads_are_applied_again_after_a_rebuild_but_not_after_a_replay(spark, warehouse_of):
+    warehouse = warehouse_of(stg_orders=[line(1)], stg_order_updates=[line(2, load_date=date(2018, 7, 15))])
+    jobs.incremental_warehouse_run(spark, warehouse)
+    jobs.rebuild_from_staging(spark, warehouse)
+
+    replayed = warehouse.draft("replayed")
+    jobs.replay_customer_loads(spark, replayed)
+    with pytest.raises(ConflictError):
+        jobs.incremental_warehouse_run(spark, replayed)
+
+    jobs.incremental_warehouse_run(spark, warehouse)
+    assert values(warehouse.read("fact_orders"), "order_item_id") == {1: 1, 2: 1}
+
+
 def test_refreshed_marts_equal_marts_built_afresh(spark, awkward):
     warehouse = Warehouse.open(spark, awkward)
     jobs.refresh_marts(spark, warehouse)
