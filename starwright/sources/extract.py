@@ -22,12 +22,14 @@ MOST_FIELDS = 20_480
 class Layout:
     """CSV files, or folders of them, whose headers clean to the same ``columns``.
 
-    Without ``quoted_line_breaks`` Spark can split a large file among many tasks.
+    Without ``quoted_line_breaks`` Spark can split a large file among many tasks, and skips lines of only spaces.
+    Without a ``line_end`` it is guessed from each file's first line break.
     """
 
     columns: tuple[str, ...]
     paths: tuple[str, ...]
     quoted_line_breaks: bool = True
+    line_end: str | None = None
 
     @property
     def schema(self) -> str:
@@ -39,7 +41,7 @@ class Layout:
         return schemas.ddl(dict.fromkeys([*names, "_record"], "string"))
 
     @property
-    def options(self) -> dict[str, str | int]:
+    def options(self) -> dict[str, str | int | None]:
         """Reader options for RFC 4180 in Latin-1."""
         return {
             "header": True,
@@ -52,6 +54,7 @@ class Layout:
             "maxColumns": MOST_FIELDS,
             "columnPruning": False,
             "recursiveFileLookup": True,
+            **({"lineSep": self.line_end} if self.line_end else {}),
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -118,15 +121,14 @@ def find_extract(spark: SparkSession, path: str | list[str]) -> Extract:
     A file in which every line has an even number of quotes has no quoted line breaks, so can be split.
     """
     lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
             F.col("value").cast("binary").alias("raw"),
         )
         .withColumn("line", csv.decoded("raw"))
-        .where("line != ''")
+        .where(~F.col("line").isin("", "\r"))
     )
     # With ``collect_set`` among the aggregates Spark keeps a task's few files in a map; with ``max`` it would sort.
     has_odd_quotes = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
@@ -134,8 +136,10 @@ def find_extract(spark: SparkSession, path: str | list[str]) -> Extract:
         F.min_by("line", "position").alias("header"),
         F.array_contains(F.collect_set(has_odd_quotes), True).alias("quoted_line_breaks"),
     )
-    layouts = per_file.groupBy(csv.header_names(F.col("header")).alias("names"), "quoted_line_breaks").agg(
-        F.sort_array(F.collect_list(plain_path("path")))
+    # Told the line end, the reader leaves the line breaks within quotes as they are.
+    line_end = F.when(F.col("quoted_line_breaks"), F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n"))
+    names = csv.header_names(F.substring_index("header", "\r", 1))
+    layouts = per_file.groupBy(names, "quoted_line_breaks", line_end).agg(F.collect_list(plain_path("path")))
+    return Extract(
+        tuple(Layout(tuple(columns), tuple(sorted(paths)), *breaks) for columns, *breaks, paths in layouts.collect())
     )
-    found = sorted(layouts.collect())
-    return Extract(tuple(Layout(tuple(names), tuple(paths), breaks) for names, breaks, paths in found))

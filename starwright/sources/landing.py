@@ -1,5 +1,7 @@
 """Landing an extract that was delivered as tables of raw headers and records as CSV files."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def with_layout(files: DataFrame) -> DataFrame:
     return with_header_names(files).withColumn("layout", F.expr("md5(to_json(names))"))
 
 
+def landed_layout(names: Iterable[str], folders: Iterable[str]) -> Layout:
+    """The layout of the files that were landed in these folders under these header names."""
+    return Layout(tuple(names), tuple(folders), line_end="\n")
+
+
 def landed_file_id(path: str) -> Column:
     """The ``file_id`` that a landed file's path names."""
     return F.regexp_extract(path, r"file_id=(-?[0-9]+)-[0-9]+/[^/]+\z", 1).try_cast("bigint")
@@ -54,7 +61,7 @@ def land_extract(files: DataFrame, records: DataFrame, folder: str, records_per_
     )
     counts = observation.get
     return Extract(
-        tuple(Layout(tuple(names), (f"{folder}/layout={layout}",)) for layout, names in sorted(layouts)),
+        tuple(landed_layout(names, [f"{folder}/layout={layout}"]) for layout, names in sorted(layouts)),
         counts["records"],
         _unreadable(spark, f"{folder}/layout={_UNREADABLE}") if counts["unreadable"] else None,
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.session import concurrently
 from starwright.sources.extract import REJECTED_RECORD_COLUMNS, Layout, find_extract, plain_path
-from starwright.sources.landing import land_extract, landed_file_id, with_layout
+from starwright.sources.landing import land_extract, landed_file_id, landed_layout, with_layout
 from starwright.sources.warehouse import Location, Snapshot, Warehouse
 from starwright.streaming.runner import FILES_PER_BATCH, Stream, any_of, drain, file_reader
 
@@ -90,4 +90,4 @@ def _landed_layouts(warehouse: Warehouse) -> Sequence[Layout]:
     warehouse.publish(*(snapshot.appended() for snapshot in (landed, *held_back)))
 
     layouts = warehouse.read("landed_files").groupBy("names").agg(F.sort_array(F.collect_set("folder")))
-    return [Layout(tuple(names), tuple(folders)) for names, folders in layouts.collect()]
+    return [landed_layout(names, folders) for names, folders in layouts.collect()]

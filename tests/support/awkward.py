@@ -32,7 +32,7 @@ _STATUSES = ["COMPLETE", "COMPLETE", "SUSPECTED_FRAUD", "SUSPECTED_FRAUD", "susp
 
 _HEADERS = [
     b"Order Item Id,Order Date (DateOrders),Customer Id,Product Card Id,Sales,Market,Customer Segment",
-    b' MARKET ,"Sales",order item id,Sales,Product Image,Ext/ra \xc9,Order Date (DateOrders),Customer Id',
+    b' MARKET ,"Sales",order item id,Sales,Product Image,"Ext/\rra \xc9",Order Date (DateOrders),Customer Id',
     b"Market",
     b"Order Id,Never Used",
 ]

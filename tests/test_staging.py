@@ -16,7 +16,7 @@ def test_files_with_different_headers_load_together(spark, tmp_path):
     source.mkdir()
     (source / "a+b.csv").write_bytes(
         b"Order Item Id,Order City,Days for shipping (real),Order Date (DateOrders),Product Image\r\n"
-        b'1,"Bogot\xe1, ""Centro""",3,1/31/2018 9:05,x\r\n'
+        b'1,"Bogot\xe1,\r\n""Centro""",3,1/31/2018 9:05,x\r\n'
         b"2,NA,many,2/30/2018 9:05\r\n"
         b"3,Ash,1,1/31/2018 9:05,x,surplus\r\n"
     )
@@ -25,7 +25,7 @@ def test_files_with_different_headers_load_together(spark, tmp_path):
     staged = jobs.load_staging(spark, str(tmp_path / "warehouse"), str(source))
 
     assert values(staged, "order_item_id", "order_city", "days_for_shipping_real", "order_date_dateorders") == {
-        (1, 'Bogotá, "Centro"', 3, datetime(2018, 1, 31, 9, 5)): 1,
+        (1, 'Bogotá,\r\n"Centro"', 3, datetime(2018, 1, 31, 9, 5)): 1,
         (2, None, None, None): 1,
         (4, "two\nlines", None, None): 1,
     }
