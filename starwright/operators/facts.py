@@ -9,6 +9,7 @@ from starwright.functions.dates import date_key, order_day
 from starwright.functions.numbers import overflows, to_type
 from starwright.functions.text import first_label
 from starwright.model import LookupDimension, VersionedDimension
+from starwright.operators.joins import ORIGIN, with_origin
 from starwright.operators.members import with_member_key
 from starwright.operators.rows import last_per_key
 from starwright.operators.timeline import as_of_join, timeline
@@ -43,7 +44,7 @@ def with_dimension_keys(
 
     Histories that differ from line to line, say by load date, share the columns ``per`` with the lines.
     """
-    keyed = lines.withColumn("order_day", order_day())
+    keyed = with_origin(lines).withColumn("order_day", order_day())
     # Members go first: their keys replace wide text columns ahead of any later shuffle.
     for dimension, stored in members.items():
         keyed = with_member_key(keyed, stored, dimension, profile=lines)
@@ -52,7 +53,7 @@ def with_dimension_keys(
         keys = (dimension.staged_key, *per)
         versions = history.withColumnRenamed(dimension.natural_key, dimension.staged_key)
         periods[keys] = timeline(versions, keys, dimension.surrogate_key)
-    return as_of_join(keyed, "order_day", periods, profile=lines)
+    return as_of_join(keyed, "order_day", periods, profile=lines).drop(ORIGIN)
 
 
 def reject_reason() -> Column:

@@ -13,6 +13,8 @@ _HOTTEST_KEYS = 256
 # A hot key is cut into slices of about this share of an average shuffle partition.
 _SLICE_OF_PARTITION = 0.25
 
+ORIGIN = "_origin"
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of the rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -25,6 +27,14 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note each row's input partition as ``ORIGIN``, ahead of several lookups.
+
+    Each of them then salts by it, where otherwise every shuffle would merge some slices of a hot key for good.
+    """
+    return rows.selectExpr("*", f"spark_partition_id() AS {ORIGIN}")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -48,10 +58,7 @@ def lookup(
     if is_small(table):
         table = F.broadcast(table)
     elif not is_small(profile) and (slices := hot_keys(profile, keys)):
-        # Neither is random, so a retried task salts as before. The input partition separates even exact
-        # copies, and the first column spreads again what an earlier shuffle has brought together.
-        scatter = "spark_partition_id()" if rows is profile else f"hash(spark_partition_id(), {rows.columns[0]})"
-        rows, table = _salted(rows, table, keys, slices, scatter)
+        rows, table = _salted(rows, table, keys, slices)
         keys.append("_salt")
 
     theirs = {key: f"_their_{key}" for key in keys}
@@ -64,10 +71,10 @@ def lookup(
 
 def star_join(facts: DataFrame, *dimensions: DataFrame, how: str = "inner") -> DataFrame:
     """Look up each dimension by its first column, which must be its key."""
-    joined = facts
+    joined = with_origin(facts)
     for dimension in dimensions:
         joined = lookup(joined, dimension, dimension.columns[0], how, profile=facts)
-    return joined
+    return joined.drop(ORIGIN)
 
 
 def hash_of_keys(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -90,13 +97,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], slices: dict[int, int], scatter: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], slices: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     key_hash = hash_of_keys(rows, keys)
     hashes = ", ".join(f"{hot_hash}L" for hot_hash in slices)
     counts = ", ".join(map(str, slices.values()))
     slice_count = f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
+    # The input partition also separates exact copies, and unlike a random number it is the same in a retried task.
+    origin = ORIGIN if ORIGIN in rows.columns else "spark_partition_id()"
     return (
-        rows.selectExpr("*", f"pmod({scatter}, {slice_count}) AS _salt"),
+        rows.selectExpr("*", f"{origin} % {slice_count} AS _salt"),
         table.selectExpr("*", f"explode(sequence(0, {slice_count} - 1)) AS _salt"),
     )

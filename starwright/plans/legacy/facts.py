@@ -8,7 +8,7 @@ from starwright.functions.dates import date_key, order_day
 from starwright.functions.numbers import TOTAL, to_money
 from starwright.model import CUSTOMER, PRODUCT
 from starwright.operators.facts import measures
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, spread, with_origin
 from starwright.sources.warehouse import Location, Warehouse
 
 CITY_COLUMNS = ["order_city", "order_country", "order_region"]
@@ -22,7 +22,11 @@ def build_fact_orders_as_written(spark: SparkSession, location: Location) -> Dat
     """
     warehouse = Warehouse.open(spark, location)
     lines = warehouse.read("stg_orders")
-    rows = lines.withColumns({"order_day": order_day(), **measures()}).withColumn("date_id", date_key("order_day"))
+    rows = (
+        with_origin(spread(lines, "order_item_id"))
+        .withColumns({"order_day": order_day(), **measures()})
+        .withColumn("date_id", date_key("order_day"))
+    )
     shipping = warehouse.read("dim_shipping").select("shipping_id", *schemas.SHIPPING_COLUMNS)
     rows = lookup(rows, shipping, schemas.SHIPPING_COLUMNS, "left", profile=lines)
     for dimension in (CUSTOMER, PRODUCT):

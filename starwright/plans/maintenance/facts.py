@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.functions.dates import day_of_key
 from starwright.model import CUSTOMER, PRODUCT, VersionedDimension
-from starwright.operators.joins import lookup, star_join
+from starwright.operators.joins import ORIGIN, lookup, star_join, with_origin
 from starwright.operators.timeline import as_of_join, timeline
 from starwright.session import concurrently
 from starwright.sources.scratch import materialize
@@ -24,7 +24,7 @@ def rekey_facts(spark: SparkSession, location: Location) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
     stored = warehouse.read("fact_orders")
     corrections = concurrently(spark, *(partial(_wrong_keys, warehouse, stored, each) for each in (CUSTOMER, PRODUCT)))
-    facts = stored
+    facts = with_origin(stored)
     for wrong_keys in corrections:
         key = wrong_keys.columns[0]
         facts = (
@@ -32,7 +32,7 @@ def rekey_facts(spark: SparkSession, location: Location) -> DataFrame:
             .withColumns({f"old_{key}": F.col(key), key: F.coalesce("valid_key", key)})
             .drop("valid_key")
         )
-    rekeyed = warehouse.write("fact_orders", facts)
+    rekeyed = warehouse.write("fact_orders", facts.drop(ORIGIN))
     warehouse.publish(rekeyed.only(schemas.FACT_ORDERS))
     return (
         warehouse.read(rekeyed)
@@ -95,6 +95,5 @@ def compact_fact_orders(spark: SparkSession, location: Location) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, location)
     # The input partition comes last, so that even the copies of one line can be spread over several files.
-    order = ("date_id", "customer_sk", "order_item_id", "_origin")
-    facts = warehouse.read("fact_orders").withColumn("_origin", F.spark_partition_id())
-    return warehouse.replace("fact_orders", facts.orderBy(*order).drop("_origin"))
+    ordered = with_origin(warehouse.read("fact_orders")).orderBy("date_id", "customer_sk", "order_item_id", ORIGIN)
+    return warehouse.replace("fact_orders", ordered.drop(ORIGIN))

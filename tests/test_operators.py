@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starwright.errors import IntegrityError
 from starwright.operators.constraints import require_foreign_keys, require_primary_key
 from starwright.operators.graphs import connected_components, follow_chains
-from starwright.operators.joins import lookup
+from starwright.operators.joins import lookup, star_join
 from starwright.operators.keys import with_dense_keys, with_new_keys
 from starwright.operators.rows import with_previous_version
 from starwright.operators.timeline import as_of_join, coverage, timeline
@@ -46,6 +46,14 @@ def test_a_hot_key_is_joined_in_many_tasks(skewed, names, nothing_is_small, conf
     assert max(hot_rows) < sum(hot_rows) / 2
 
 
+def test_exact_copies_stay_spread_through_a_chain_of_lookups(spark, nothing_is_small, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    keys = [f"key_{n}" for n in range(8)]
+    copies = spark.range(30_000, numPartitions=24).selectExpr(*(f"sign(id + 1) AS {key}" for key in keys))
+    joined = star_join(copies, *(spark.range(3).toDF(key) for key in keys))
+    assert max(values(joined.selectExpr("spark_partition_id() AS task"), "task").values()) < 10_000
+
+
 def test_a_small_table_is_broadcast(skewed, names):
     plan = plan_of(lookup(skewed, names, "key"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
