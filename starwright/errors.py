@@ -2,7 +2,7 @@
 
 
 class WarehouseError(RuntimeError):
-    """A job cannot go on, for a reason that lies in the warehouse and not in the code."""
+    """A job cannot go on, for a reason that lies in its data and not in the code."""
 
 
 class NotBuiltError(WarehouseError):

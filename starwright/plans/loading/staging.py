@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright import schemas
-from starwright.errors import IntegrityError
+from starwright.errors import IntegrityError, WarehouseError
 from starwright.sources import files, scratch
 from starwright.sources.extract import REJECTED_RECORD_COLUMNS, find_extract
 from starwright.sources.landing import land_extract
@@ -21,6 +21,8 @@ def load_staging(spark: SparkSession, location: Location, source: str | None = N
     warehouse.create_layers()
     if source and not files.exists(spark, f"{source}/extract_files.parquet"):
         extract = find_extract(spark, source)
+        if not extract.layouts:
+            raise WarehouseError(f"there is no CSV file at {source}")
     else:
         delivery, folder = Warehouse.open(spark, source or warehouse), f"{scratch.new_folder(spark)}/landing"
         extract = land_extract(delivery.read("extract_files"), delivery.read("extract_records"), folder)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.functions import csv
 from starwright.operators.rows import union_all
+from starwright.sources import files
 
 REJECTED_RECORD_COLUMNS = ("source_file", "record", "reject_reason")
 
@@ -41,7 +42,7 @@ class Layout:
         return schemas.ddl(dict.fromkeys([*names, "_record"], "string"))
 
     @property
-    def options(self) -> dict[str, str | int | None]:
+    def options(self) -> dict[str, str | int]:
         """Reader options for RFC 4180 in Latin-1."""
         return {
             "header": True,
@@ -59,7 +60,8 @@ class Layout:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records as ``staged`` rows."""
-        return self.staged(spark.read.schema(self.schema).options(**self.options).csv(list(self.paths)))
+        reader = spark.read.schema(self.schema).options(**self.options)
+        return self.staged(reader.csv([files.literal(path) for path in self.paths]))
 
     def staged(self, fields: DataFrame) -> DataFrame:
         """Type the fields read from such files as staging columns, and add the ``REJECTED_RECORD_COLUMNS``.

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system holds a path."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +39,11 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path, since readers take every path for a pattern."""
+    return re.sub(r"([\\{},*?\[\]])", r"\\\1", path)
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, hadoop_path = _locate(spark, pattern)

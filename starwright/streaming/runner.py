@@ -1,7 +1,6 @@
 """Running streams so that every micro-batch changes the warehouse exactly once."""
 
 import os
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -44,7 +43,7 @@ def file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataS
 def any_of(paths: Sequence[str]) -> str:
     """One glob for several files or folders, as a stream takes a single path."""
     parent = os.path.commonprefix(list(paths)).rpartition("/")[0]
-    names = (re.sub(r"([\\{},*?\[\]])", r"\\\1", path[len(parent) + 1 :]) for path in paths)
+    names = (files.literal(path[len(parent) + 1 :]) for path in paths)
     return f"{parent}/{{{','.join(names)}}}"
 
 

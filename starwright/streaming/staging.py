@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.session import concurrently
+from starwright.sources import files
 from starwright.sources.extract import REJECTED_RECORD_COLUMNS, Layout, find_extract, plain_path
 from starwright.sources.landing import land_extract, landed_file_id, landed_layout, with_layout
 from starwright.sources.warehouse import Location, Snapshot, Warehouse
@@ -71,7 +72,7 @@ def _unstaged_layouts(warehouse: Warehouse, source: str) -> Sequence[Layout]:
     listed = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
     staged = warehouse.read("staged_line_sources").select("source_file").distinct()
     unstaged = listed.selectExpr("_metadata.file_path AS source_file").join(staged, "source_file", "left_anti")
-    paths = [path for (path,) in unstaged.select(plain_path("source_file")).collect()]
+    paths = [files.literal(path) for (path,) in unstaged.select(plain_path("source_file")).collect()]
     return find_extract(warehouse.spark, paths).layouts if paths else ()
 
 

@@ -2,7 +2,10 @@
 
 from datetime import datetime
 
+import pytest
+
 from starwright import jobs
+from starwright.errors import WarehouseError
 from starwright.sources.extract import find_extract
 from starwright.sources.landing import land_extract
 from starwright.sources.scratch import materialize
@@ -14,7 +17,7 @@ from tests.support.tables import line
 def test_files_with_different_headers_load_together(spark, tmp_path):
     source = tmp_path / "May extract"
     source.mkdir()
-    (source / "a+b.csv").write_bytes(
+    (source / "a+b [1].csv").write_bytes(
         b"Order Item Id,Order City,Days for shipping (real),Order Date (DateOrders),Product Image\r\n"
         b'1,"Bogot\xe1,\r\n""Centro""",3,1/31/2018 9:05,x\r\n'
         b"2,NA,many,2/30/2018 9:05\r\n"
@@ -34,6 +37,13 @@ def test_files_with_different_headers_load_together(spark, tmp_path):
     assert {"staging", "warehouse", "marts"} <= {path.name for path in (tmp_path / "warehouse").iterdir()}
 
 
+def test_a_source_without_files_leaves_staging_as_it_was(spark, warehouse_of, tmp_path):
+    warehouse = warehouse_of(stg_orders=[line(1)])
+    with pytest.raises(WarehouseError):
+        jobs.load_staging(spark, warehouse, str(tmp_path))
+    assert warehouse.read("stg_orders").count() == 1
+
+
 def test_a_large_file_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path, configure):
     (tmp_path / "large.csv").write_text("Order Item Id,Market\n" + "".join(f'{n},"a,b"\n' for n in range(5_000)))
     configure("spark.sql.files.maxPartitionBytes", "10000")

@@ -80,7 +80,7 @@ def test_csv_files_are_staged_as_they_land_even_with_a_new_header(spark, tmp_pat
     assert jobs.stream_load_staging(spark, root, str(landing)).isEmpty()
     (landing / "monday.csv").write_text("Order Item Id,Market\n1,Coast\n")
     jobs.stream_load_staging(spark, root, str(landing))
-    (landing / "tuesday, late.csv").write_text("Order Item Id,Market\n2,Hills\n3,Hills\n")
+    (landing / "tuesday, [late].csv").write_text("Order Item Id,Market\n2,Hills\n3,Hills\n")
     (landing / "wednesday.csv").write_text("Market,Order Item Id\nPlains,4\n")
 
     assert values(jobs.stream_load_staging(spark, root, str(landing)), "staged_rows") == {1: 2, 2: 1}
