@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starwright import schemas
 from starwright.errors import ConflictError
+from starwright.session import is_local
 from starwright.sources import files, scratch
 from starwright.sources.warehouse import Snapshot, Warehouse
 
@@ -92,9 +93,13 @@ def _apply_batch(warehouse: Warehouse, stream: Stream, batch: DataFrame, number:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition has a state store of its own, which adaptive execution cannot merge.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
