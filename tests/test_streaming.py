@@ -1,6 +1,7 @@
 """Streams end with the same tables however their files are ordered, batched or interrupted."""
 
 from contextlib import contextmanager
+from datetime import date
 from unittest import mock
 
 import pytest
@@ -10,7 +11,7 @@ from starwright import jobs
 from starwright.errors import ConflictError
 from starwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_stated, values
-from tests.support.tables import read_table, write_file
+from tests.support.tables import line, product, read_table, write_file
 
 STREAMED_TABLES = {
     "stream_append_fact_orders": "stg_orders",
@@ -57,6 +58,24 @@ def test_shuffled_files_and_crashes_change_nothing(spark, awkward, warehouse_of,
     assert_as_stated(name, run(), awkward)
 
 
+def test_the_product_stream_keeps_what_another_job_merged_meanwhile(spark, warehouse_of, tmp_path):
+    warehouse = warehouse_of(dim_product=[product(1)], stg_orders=[line(2, product_name="August")])
+
+    def stream(name, load_date):
+        write_file(tmp_path / f"{name}.parquet", "stg_order_updates", [line(1, product_name=name, load_date=load_date)])
+        return jobs.stream_upsert_dim_product(spark, warehouse, str(tmp_path))
+
+    stream("July", date(2018, 7, 1))
+    jobs.upsert_dim_product(spark, warehouse, date(2018, 8, 1))
+
+    assert values(stream("September", date(2018, 9, 1)), "product_name", "effective_to") == {
+        ("Lamp", date(2018, 6, 30)): 1,
+        ("July", date(2018, 7, 31)): 1,
+        ("August", date(2018, 8, 31)): 1,
+        ("September", None): 1,
+    }
+
+
 def test_delivered_files_are_staged_once_across_restarts(spark, awkward, warehouse_of):
     files, records = (read_table(awkward, table) for table in ("extract_files", "extract_records"))
     root = warehouse_of(extract_files=files[:2], extract_records=records).root

@@ -1,6 +1,7 @@
 """The warehouse folder: what readers see, and when."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -53,3 +54,18 @@ def test_a_trial_run_leaves_a_plain_folder_untouched(spark, tmp_path):
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch.new_folder(spark).startswith(shared)
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_scratch_space():
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.new_folder(cluster)
+
+
+def test_the_history_that_a_same_day_rerun_needs_is_not_listed_as_unused(spark, warehouse_of):
+    warehouse = warehouse_of(stg_orders=[line(1)])
+    jobs.build_dim_customer(spark, warehouse)
+    jobs.upsert_dim_customer(spark, warehouse)
+    assert Warehouse.open(spark, warehouse.root).unused_folders() == []
