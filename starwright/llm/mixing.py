@@ -106,7 +106,7 @@ def mix_sources(
 def share_out(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_epochs: float
 ) -> dict[Source, float]:
-    """Share ``total`` by weight. A target stops at ``max_epochs`` times its source's size, and the excess is reshared."""
+    """Share ``total`` by weight. A target stops at ``max_epochs`` times its source; the excess is shared anew."""
     weighed = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
     targets = dict.fromkeys(sizes, 0.0)
     left, weight_left = Fraction(total), sum(weighed.values())

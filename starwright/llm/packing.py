@@ -127,7 +127,8 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, stored_type: np.dt
             for portion in portions(as_bytes(batch["text"])[1], _PORTION_BYTES):
                 rows = batch[portion]
                 ids, offsets = encoder.encode(rows["text"])
-                ids, offsets = np.insert(ids.astype(stored_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
+                ids = np.insert(ids.astype(stored_type), offsets[1:], end_id)
+                offsets += np.arange(len(offsets))
                 labels = {name: rows[name] for name in ("doc_key", "source")}
                 yield pa.record_batch({**labels, "size": np.diff(offsets), "ids": as_binaries(ids, offsets)})
 

@@ -28,7 +28,7 @@ def source_sizes(rows: DataFrame) -> dict[Source, int]:
 
 def with_queue_numbers(rows: DataFrame, sources: list[Source]) -> DataFrame:
     """Add as ``queue`` the place of each row's ``source`` among the ``source_sizes``."""
-    numbers = rows.sparkSession.range(1).select(F.posexplode(constant_array(sources, "string")).alias("queue", "listed"))
+    numbers = rows.sparkSession.tvf.posexplode(constant_array(sources, "string")).toDF("queue", "listed")
     return rows.join(F.broadcast(numbers), F.expr("source <=> listed")).drop("listed")
 
 

@@ -83,7 +83,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     while name in {column.lower() for column in docs.columns}:
         name += "_"
     rows = rows_by_key(docs).join(assignment.select("doc_key", F.col("shard").alias(name), "slot"), "doc_key")
-    rows.repartition(name).sortWithinPartitions(name, "slot").select(name, "row.*").write.partitionBy(name).parquet(path)
+    ordered = rows.repartition(name).sortWithinPartitions(name, "slot")
+    ordered.select(name, "row.*").write.partitionBy(name).parquet(path)
 
 
 def _coordinate(axis: int, lowest: float | None, highest: float | None) -> Column:

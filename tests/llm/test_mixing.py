@@ -31,7 +31,8 @@ def test_the_excess_is_reshared_until_no_target_is_above_its_cap():
 
 @pytest.mark.parametrize("count", [1, 2, 3, 16, 17, 1000])
 def test_each_key_selects_a_permutation(count):
-    first, second = (permute(np.arange(count), np.full(count, count), np.full(count, key, np.uint64)) for key in (1, 99))
+    indexes, counts = np.arange(count), np.full(count, count)
+    first, second = (permute(indexes, counts, np.full(count, key, np.uint64)) for key in (1, 99))
     assert sorted(first) == sorted(second) == list(range(count))
     assert count < 16 or list(first) != list(second)
 
@@ -77,7 +78,8 @@ def test_odd_rows(spark, nothing_is_small):
     expected = Counter((key, size, 2 * size * weighted) for key, size, weighted in sizes)
     assert values(doubled.usage(), "doc_id", "size", "taken") == expected
     assert_rows_unchanged(doubled.documents(), docs)
-    assert values(doubled.documents(), "doc_id") == Counter([key for key, size, weighted in sizes if size * weighted] * 2)
+    drawn = [key for key, size, weighted in sizes if size and weighted]
+    assert values(doubled.documents(), "doc_id") == Counter(drawn * 2)
 
 
 def test_an_empty_table(spark):

@@ -17,7 +17,7 @@ from tests.llm.support import Doc, frame, odd_documents, prose
 from tests.support.compare import values
 
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "The", "'s", "'", "1", "é", "🙂", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u2003\x85\x1c", "  ", "a", "The", "'s", "'", "1", "é", "🙂", "<|endoftext|>"]
 DOCS = [Doc(number, prose(number, number % 50), "aaaaaabbbc"[number % 10]) for number in range(400)]
 
 

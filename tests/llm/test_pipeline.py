@@ -8,7 +8,12 @@ from tests.llm.support import Doc, assert_rows_unchanged, frame, odd_documents,
 from tests.support.compare import values
 
 CLEAN = [Doc(number, prose(number, 300), f"source{number % 4}") for number in range(40)]
-PLANTED = [Doc(50, "12345 ---"), Doc(51, "слово " * 9, lang=None), Doc(52, CLEAN[2].text), Doc(53, CLEAN[3].text + "\n")]
+PLANTED = [
+    Doc(50, "12345 ---"),
+    Doc(51, "слово " * 9, lang=None),
+    Doc(52, CLEAN[2].text),
+    Doc(53, CLEAN[3].text + "\n"),
+]
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):

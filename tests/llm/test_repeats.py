@@ -35,7 +35,7 @@ def brute_force(docs, length):
 
 
 def results_of(cleaned):
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in cleaned.collect())
+    return Counter((row.doc_id, row.n_bytes, tuple(row.spans), bytes(row.kept)) for row in cleaned.collect())
 
 
 @settings(database=None, deadline=None)

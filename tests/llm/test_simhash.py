@@ -16,7 +16,7 @@ from tests.support.compare import values
 DOCS = [
     *odd_documents(),
     *(Doc(number, f"{prose(number % 7, 600)} {prose(number, number % 9)}") for number in range(60)),
-    *(Doc(number, "Hot  text\nin MANY copies" if number % 2 else "hot text in many copies") for number in range(99, 400)),
+    *(Doc(key, "Hot  text\nin MANY copies" if key % 2 else "hot text in many copies") for key in range(99, 400)),
 ]
 
 
@@ -50,7 +50,7 @@ def test_components_equal_those_of_all_pairs(spark, nothing_is_small):
     groups = components(fingerprints, all_links(fingerprints, 3))
     assert max(map(len, groups.values())) > 2
     expected = Counter(
-        (doc_id, own, min((other for other, bits in printed if bits in groups[own] and other is not None), default=None))
+        (doc_id, own, min((key for key, bits in printed if bits in groups[own] and key is not None), default=None))
         for doc_id, own in printed
     )
     assert values(mark_near_copies(frame(spark, DOCS)), "doc_id", "fingerprint", "component_id") == expected
