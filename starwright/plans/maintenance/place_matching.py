@@ -18,25 +18,23 @@ from starwright.session import concurrently
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Location, Warehouse
 
-# The sides of the grid cells in degrees, from about 10 m to about 300 m. Neighbouring cells count as near.
-# A point further off is more likely another address in the same city than a shifted copy.
-_CELL_DEGREES = (0.0001, 0.001, 0.003)
-
-# Shorter names are too often another place once a letter changes.
-_SHORTEST_MISSPELT_NAME = 5
+# Each grid has so many cells within the reach, the finest first. Neighbouring cells count as near.
+_CELLS_PER_REACH = (30, 3, 1)
 
 _EARTH_RADIUS_KM = 6371
 _HAS_POINT = "coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180, false)"
 _CLUE = ("step", "name", "north", "east")
 
 
-def match_misspelt_places(spark: SparkSession, location: Location) -> DataFrame:
+def match_misspelt_places(spark: SparkSession, location: Location, reach_degrees: float = 0.003) -> DataFrame:
     """Propose a stored member for each staged destination that ``dim_geography`` lacks but nearly has.
 
     A member qualifies if it lies at the very same point, or if its city has the same name and lies near.
     Names are the same if only case, spacing, accents, a wrong decoding or one slip of a letter sets them
     apart. Without a point, the state and country must agree instead. The finest grid wins, then the
     closer name, then the lowest id; ``alternatives`` counts the members that are just as good.
+    Points within ``reach_degrees``, by default some 300 m, are always near, and those beyond twice that never:
+    they are more likely another address in the same city than a shifted copy.
     The proposals are written to ``proposed_place_matches`` for a person to confirm; nothing is merged.
     """
     warehouse = Warehouse.open(spark, location)
@@ -45,7 +43,7 @@ def match_misspelt_places(spark: SparkSession, location: Location) -> DataFrame:
     places, members = concurrently(spark, lambda: _prepared(unseen), lambda: _prepared(stored))
 
     proposed = stored.withColumnsRenamed({name: f"matched_{name}" for name in columns})
-    matches = lookup(materialize(_best_members(places, members)), proposed, "geography_id")
+    matches = lookup(materialize(_best_members(places, members, reach_degrees)), proposed, "geography_id")
     proposals = places.join(matches, "place").select(
         *columns,
         "staged_rows",
@@ -65,7 +63,7 @@ def _prepared(places: DataFrame) -> DataFrame:
     return materialize(named.selectExpr(*places.columns, "name", f"{area_hash} AS area"))
 
 
-def _best_members(places: DataFrame, members: DataFrame) -> DataFrame:
+def _best_members(places: DataFrame, members: DataFrame, reach_degrees: float) -> DataFrame:
     """For each ``place`` with a clue in common with any member, the best member and its ``alternatives``."""
     # Each side also takes part without a name, which leaves it the exact point as its only clue.
     spellings = lookup(places, _similar_names(places, members), "name").withColumn("name", F.col("stored_name"))
@@ -74,12 +72,12 @@ def _best_members(places: DataFrame, members: DataFrame) -> DataFrame:
 
     probes = materialize(sought.select("place", "name", "edits", "area", "latitude", "longitude"))
     holders = (
-        _clues(offered, reach=0, by_area="true")
+        _clues(offered, reach_degrees, around=0, by_area="true")
         .groupBy(*_CLUE)
         .agg(F.min("geography_id").alias("geography_id"), F.count("*").alias("members"))
     )
     return (
-        lookup(_clues(probes, reach=1, by_area=f"NOT {_HAS_POINT}"), holders, _CLUE, null_safe=True)
+        lookup(_clues(probes, reach_degrees, around=1, by_area=f"NOT {_HAS_POINT}"), holders, _CLUE, null_safe=True)
         .groupBy("place", "step", "edits")
         .agg(F.min("geography_id").alias("geography_id"), F.expr("sum(members) - 1 AS alternatives"))
         .groupBy("place")
@@ -94,9 +92,8 @@ def _similar_names(places: DataFrame, members: DataFrame) -> DataFrame:
     The alphabet and a name's length bound how many names can share such a variant.
     """
     shortened = "transform(sequence(1, length(name) + 1), position -> xxhash64(overlay(name, '', position, 1)))"
-    variants = f"if(length(name) >= {_SHORTEST_MISSPELT_NAME}, array_distinct({shortened}), array(xxhash64(name)))"
     staged, stored = (
-        side.select("name").dropna().distinct().selectExpr("name", f"explode({variants}) AS variant")
+        side.select("name").dropna().distinct().selectExpr("name", f"explode(array_distinct({shortened})) AS variant")
         for side in (places, members)
     )
     return (
@@ -106,18 +103,18 @@ def _similar_names(places: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _clues(rows: DataFrame, reach: int, by_area: str) -> DataFrame:
+def _clues(rows: DataFrame, reach_degrees: float, around: int, by_area: str) -> DataFrame:
     """The rows once per clue, of which those with a lower ``step`` are closer.
 
-    Step 0 is the exact point. Then come the cells within ``reach`` of the point on each grid, and last
+    Step 0 is the exact point. Then come the point's cell and so many ``around`` it on each grid, and last
     the state and country, for the rows that meet ``by_area``.
     """
-    located, grids = rows.where(_HAS_POINT), len(_CELL_DEGREES)
+    located, grids = rows.where(_HAS_POINT), len(_CELLS_PER_REACH)
     points = located.selectExpr("*", "0 AS step", "xxhash64(latitude) AS north", "xxhash64(longitude) AS east")
     cells = located.selectExpr("*", f"explode(sequence(1, {grids})) AS step")
     for axis, degrees in (("north", "latitude"), ("east", "longitude")):
-        cell = f"floor({degrees} / element_at(array{_CELL_DEGREES}, step))"
-        cells = cells.selectExpr("*", f"explode(sequence({cell} - {reach}, {cell} + {reach})) AS {axis}")
+        cell = f"floor({degrees} / {reach_degrees} * element_at(array{_CELLS_PER_REACH}, step))"
+        cells = cells.selectExpr("*", f"explode(sequence({cell} - {around}, {cell} + {around})) AS {axis}")
     areas = rows.where(by_area).selectExpr("*", f"{grids + 1} AS step", "area AS north", "0L AS east")
     return points.union(cells.union(areas).where("name IS NOT NULL"))
 

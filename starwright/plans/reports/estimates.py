@@ -17,8 +17,9 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
-# With this many counters, a frequent value's count is off by less than 0.03% of all rows.
-_COUNTERS = 10_000
+# With this many counters for each value that could hold the share, a count is off by less than 4% of the share.
+_COUNTERS_PER_PLACE = 75
+_MOST_COUNTERS = 1_000_000
 _HEAVY_KEY_COLUMNS = ("customer_id", "product_card_id", "order_city")
 
 
@@ -92,16 +93,21 @@ def approx_staging_cardinality(spark: SparkSession, location: Location) -> DataF
 
 
 def approx_heavy_keys(spark: SparkSession, location: Location, share: float = 0.0075) -> DataFrame:
-    """Find the customers, products and cities that hold at least about ``share`` of the staged rows."""
+    """Find the customers, products and cities that hold at least about ``share`` of the staged rows.
+
+    The sketch is sized by the share. One that would need more counters than Spark's sketch can have is refused.
+    """
+    if share < _COUNTERS_PER_PLACE / _MOST_COUNTERS:
+        raise ValueError(f"share must be at least {_COUNTERS_PER_PLACE / _MOST_COUNTERS:f}")
     # No more values than this can each hold the share. One further place is for null, which is sketched too.
-    places = min(int(1 / share) + 2, _COUNTERS)
+    places, counters = int(1 / share) + 2, round(_COUNTERS_PER_PLACE / share)
     sketches = summarize(
         Warehouse.open(spark, location).read("stg_orders"),
         (
             {
                 "key_column": f"'{name}'",
                 "filled_rows": f"count({name})",
-                "top": f"CAST(approx_top_k({name}, {places}, {_COUNTERS}) AS array<struct<item:string,count:bigint>>)",
+                "top": f"CAST(approx_top_k({name}, {places}, {counters}) AS array<struct<item:string,count:bigint>>)",
             }
             for name in _HEAVY_KEY_COLUMNS
         ),

@@ -84,3 +84,10 @@ def test_heavy_keys(spark, folder):
         for row in heavy:
             assert row.filled_rows == filled_rows and exact[row.key_value] >= 0.005 * filled_rows
             assert abs(row.approx_rows - exact[row.key_value]) <= max(0.0025 * filled_rows, 1)
+
+
+def test_a_tiny_share_is_honoured_or_refused(spark, warehouse_of):
+    warehouse = warehouse_of(stg_orders=[{"order_item_id": key, "customer_id": key} for key in range(11_000)])
+    assert jobs.approx_heavy_keys(spark, warehouse, share=0.00008).count() == 11_000
+    with pytest.raises(ValueError):
+        jobs.approx_heavy_keys(spark, warehouse, share=1e-6)

@@ -33,6 +33,13 @@ def test_each_kind_of_slip_finds_its_member_and_new_places_find_none(spark, ware
     assert values(proposals, "geography_id", "differences", "alternatives") == {match: 1 for _, match in slips}
 
 
+def test_short_names_are_matched_too_within_the_given_reach(spark, warehouse_of):
+    staged = [line(1, order_city="Lina", latitude=10.5001), line(2, order_city="Lim", latitude=10.51)]
+    warehouse = warehouse_of(dim_geography=[{"geography_id": 1, **PLACE, "order_city": "Lima"}], stg_orders=staged)
+    assert values(jobs.match_misspelt_places(spark, warehouse), "order_city") == {"Lina": 1}
+    assert jobs.match_misspelt_places(spark, warehouse, reach_degrees=0.02).count() == 2
+
+
 def test_shifted_points_of_a_crowded_city_return_to_their_own_member(spark, warehouse_of, nothing_is_small):
     generator = random.Random(0)
     members = [
