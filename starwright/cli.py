@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright import jobs
 from starwright.errors import WarehouseError
 from starwright.session import build_session
+from starwright.sources.catalog import register_tables
 from starwright.sources.warehouse import Location, Warehouse, full_name
 
 
@@ -29,8 +30,8 @@ def tables(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def sql(spark: SparkSession, location: Location, statement: str) -> DataFrame:
-    """Run a Spark SQL query over a warehouse's tables."""
-    Warehouse.open(spark, location).register_views()
+    """Run a Spark SQL query over a warehouse's tables, named with their layer or without."""
+    register_tables(Warehouse.open(spark, location))
     return spark.sql(statement)
 
 
@@ -43,6 +44,9 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataF
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         if parameter.default is parameter.empty:
             parser.add_argument(name)
+        elif name == "load_date":
+            # With a default, a second load would pass for a correction of the first and replace its versions.
+            parser.add_argument("--load-date", required=True, **_kind(parameter))
         else:
             option = f"--{name.replace('_', '-')}"
             parser.add_argument(option, default=parameter.default, help="default: %(default)s", **_kind(parameter))

@@ -1,7 +1,5 @@
 """The extract's CSV dialect: quoting rules, header names, missing values, numbers and times."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +52,13 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def fields(record: Column) -> Column:
+    """The contents of a record's fields, or null if it is badly quoted."""
+    is_plain = ~record.contains('"') & ~record.contains("\r") & ~record.contains("\n")
+    contents = F.transform(raw_fields(record), unquoted)
+    return F.when(is_plain, F.split(record, ",")).when(is_well_quoted(record), contents)
+
+
 def header_names(header: Column) -> Column:
     """A header's column names: trimmed, in lower case, spaces as underscores, and without ( ) /."""
 
@@ -64,8 +69,8 @@ def header_names(header: Column) -> Column:
     return F.transform(raw_fields(header), clean)
 
 
-def parsed(fields: Sequence[str], data_type: str) -> Column:
-    """An array of the fields' contents as one of the staging types; null if missing, unreadable or impossible.
+def parsed(contents: str, data_type: str) -> Column:
+    """A SQL array of field contents as one of the staging types; null if missing, unreadable or impossible.
 
     With one expression per field, the generated method would grow too long for the JVM to compile.
     """
@@ -79,4 +84,4 @@ def parsed(fields: Sequence[str], data_type: str) -> Column:
         ),
     }[data_type]
     parse = f"CASE WHEN field {readable} THEN try_cast({value} AS {data_type}) END"
-    return F.expr(f"transform(array({', '.join(fields)}), field -> {parse})")
+    return F.expr(f"transform({contents}, field -> {parse})")

@@ -76,11 +76,6 @@ def percent(part: str, whole: str) -> Column:
     return ratio(f"CAST({part} AS decimal(32,4)) * 100", whole, PERCENT)
 
 
-def mean(value: str, data_type: str = TOTAL) -> Column:
-    """Aggregate: the exact mean of the non-null values, rounded once."""
-    return ratio(f"sum({value})", f"count({value})", data_type)
-
-
 def mean_percent(value: str) -> Column:
     """Aggregate: 100 times the exact mean of the non-null values, to one decimal."""
     return percent(f"sum({value})", f"count({value})")

@@ -28,18 +28,21 @@ from starwright.plans.loading.dimensions import (
     build_dim_product,
     build_dim_shipping,
 )
-from starwright.plans.loading.facts import build_fact_orders, merge_fact_updates
+from starwright.plans.loading.facts import build_fact_orders, merge_fact_updates, retry_rejected_lines
 from starwright.plans.loading.incremental import incremental_warehouse_run
 from starwright.plans.loading.marts import (
+    mart_customer_retention,
     mart_delivery_performance,
     mart_monthly_revenue,
     mart_product_profitability,
     refresh_marts,
 )
 from starwright.plans.loading.orders import build_fact_order_totals
+from starwright.plans.loading.publishing import export_order_lines, publish_warehouse_layers
 from starwright.plans.loading.runs import rebuild_from_staging, resume_warehouse_run, warehouse_full_run
 from starwright.plans.loading.staging import load_staging
 from starwright.plans.maintenance.accounts import link_customer_accounts
+from starwright.plans.maintenance.dimensions import rebuild_dimensions_under_facts
 from starwright.plans.maintenance.facts import compact_fact_orders, rekey_facts, restore_fact_grain
 from starwright.plans.maintenance.geography import (
     extend_dim_geography,
@@ -54,6 +57,7 @@ from starwright.plans.models.fraud import score_suspected_fraud
 from starwright.plans.models.late_delivery import predict_late_delivery
 from starwright.plans.quality.constraints import (
     check_foreign_keys,
+    check_key_capacity,
     check_required_values,
     check_unique_keys,
     validate_warehouse,
@@ -130,6 +134,7 @@ __all__ = [
     "build_fact_orders_as_written",
     "check_fact_coverage",
     "check_foreign_keys",
+    "check_key_capacity",
     "check_measure_arithmetic",
     "check_numeric_ranges",
     "check_required_values",
@@ -142,6 +147,7 @@ __all__ = [
     "customer_change_set",
     "customers_by_month_end",
     "delay_by_shipping_mode",
+    "export_order_lines",
     "extend_dim_geography",
     "flag_unusual_orders",
     "forecast_monthly_revenue",
@@ -151,6 +157,7 @@ __all__ = [
     "link_customer_accounts",
     "load_staging",
     "margin_by_discount_band",
+    "mart_customer_retention",
     "mart_delivery_performance",
     "mart_monthly_revenue",
     "mart_product_profitability",
@@ -163,7 +170,9 @@ __all__ = [
     "price_change_impact",
     "product_change_set",
     "profitability_at_order_time",
+    "publish_warehouse_layers",
     "quarantine_staged_lines",
+    "rebuild_dimensions_under_facts",
     "rebuild_from_staging",
     "reconcile_marts_to_fact",
     "refresh_marts",
@@ -176,6 +185,7 @@ __all__ = [
     "rerun_same_day_load",
     "restore_fact_grain",
     "resume_warehouse_run",
+    "retry_rejected_lines",
     "revenue_by_geography_level",
     "revenue_by_segment_then_and_now",
     "rollback_customer_loads",

@@ -1,11 +1,12 @@
 """Primary and foreign keys, which Parquet cannot enforce, as checks on written rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.errors import IntegrityError
+from starwright.functions.dates import day_of_key
 from starwright.operators.rows import union_all
 
 
@@ -40,9 +41,18 @@ def key_usage(facts: DataFrame, dimensions: Mapping[str, DataFrame | None]) -> D
     )
 
 
-def require_foreign_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> None:
-    """Fail if a fact row lacks its customer or product key, or has a key that its dimension lacks."""
-    is_fault = "if(key_value IS NULL, key_column IN ('customer_sk', 'product_sk'), NOT is_stored)"
+def dangling_keys(usage: DataFrame, has_calendar: bool) -> DataFrame:
+    """The ``key_usage`` of the keys that lead nowhere. Without a calendar, any real date counts as known."""
+    unknown = usage.where("key_value IS NOT NULL AND NOT is_stored").drop("is_stored")
+    is_real_date = (F.col("key_column") == "date_id") & day_of_key("key_value").isNotNull()
+    return unknown if has_calendar else unknown.where(~is_real_date)
+
+
+def require_foreign_keys(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], required: Sequence[str] = ("customer_sk", "product_sk")
+) -> None:
+    """Fail if a fact row lacks one of the ``required`` keys, or has a key that its dimension lacks."""
+    is_fault = F.when(F.isnull("key_value"), F.col("key_column").isin(list(required))).otherwise(~F.col("is_stored"))
     fault = key_usage(facts, dimensions).where(is_fault).orderBy(F.desc("fact_rows")).first()
     if fault:
         raise IntegrityError(f"{fault.fact_rows} fact rows have {fault.key_column} {fault.key_value}, which is unknown")

@@ -3,16 +3,17 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.functions.dates import date_key, order_day
 from starwright.functions.numbers import overflows, to_type
 from starwright.functions.text import first_label
 from starwright.model import LookupDimension, VersionedDimension
-from starwright.operators.joins import ORIGIN, with_origin
+from starwright.operators.joins import ORIGIN, KeyProfile, with_origin
 from starwright.operators.members import with_member_key
 from starwright.operators.rows import last_per_key
-from starwright.operators.timeline import as_of_join, timeline
+from starwright.operators.timeline import JoinablePeriods, Keys, as_of_join, timeline
 
 _REJECTIONS = {
     "no_order_item_id": "order_item_id IS NULL",
@@ -34,26 +35,31 @@ def latest_lines(loads: DataFrame) -> DataFrame:
     return last_per_key(loads, ["order_item_id"], ["load_date"])
 
 
-def with_dimension_keys(
-    lines: DataFrame,
-    histories: Mapping[VersionedDimension, DataFrame],
-    members: Mapping[LookupDimension, DataFrame],
-    per: Sequence[str] = (),
-) -> DataFrame:
-    """Add ``order_day`` and each dimension's key, or null, to staged lines; none is lost or multiplied.
+def version_periods(
+    histories: Mapping[VersionedDimension, DataFrame], per: Sequence[str] = ()
+) -> dict[Keys, DataFrame]:
+    """Each history's timeline, by the staged columns that it is joined on.
 
     Histories that differ from line to line, say by load date, share the columns ``per`` with the lines.
     """
-    keyed = with_origin(lines).withColumn("order_day", order_day())
-    # Members go first: their keys replace wide text columns ahead of any later shuffle.
-    for dimension, stored in members.items():
-        keyed = with_member_key(keyed, stored, dimension, profile=lines)
     periods = {}
     for dimension, history in histories.items():
         keys = (dimension.staged_key, *per)
         versions = history.withColumnRenamed(dimension.natural_key, dimension.staged_key)
         periods[keys] = timeline(versions, keys, dimension.surrogate_key)
-    return as_of_join(keyed, "order_day", periods, profile=lines).drop(ORIGIN)
+    return periods
+
+
+def with_dimension_keys(
+    lines: DataFrame, periods: Mapping[Keys, DataFrame | JoinablePeriods], members: Mapping[LookupDimension, DataFrame]
+) -> DataFrame:
+    """Add ``order_day`` and each dimension's key, or null, to staged lines; none is lost or multiplied."""
+    profile = KeyProfile(lines, [*periods, *(dimension.member_columns for dimension in members)])
+    keyed = with_origin(lines).withColumn("order_day", order_day())
+    # Members go first: their keys replace wide text columns ahead of any later shuffle.
+    for dimension, stored in members.items():
+        keyed = with_member_key(keyed, stored, dimension, profile)
+    return as_of_join(keyed, "order_day", periods, profile).drop(ORIGIN)
 
 
 def reject_reason() -> Column:
@@ -80,26 +86,28 @@ def screened_facts(keyed: DataFrame, per: Sequence[str] = (), latest_by: Sequenc
         *content,
     )
     facts = last_per_key(judged, ["order_item_id", *per, "anonymous_line"], [*latest_by, "is_loadable"]).withColumns(
-        {"date_id": date_key("order_day"), **measures()}
+        {"date_id": date_key("order_day"), **measures(), "unfit": _unfit()}
     )
     return facts.selectExpr(
         *(name for name in schemas.FACT_ORDERS if name in facts.columns),
         *per,
         "if(is_loadable, NULL, customer_id) AS customer_id",
         "if(is_loadable, NULL, product_card_id) AS product_card_id",
+        "unfit",
         "reject_reason",
     )
 
 
-def unfit_numbers(lines: DataFrame) -> DataFrame:
-    """The staged measures that the fact table stores as null because they do not fit their type."""
+def unfit_numbers(screened: DataFrame) -> DataFrame:
+    """The staged measures that ``screened_facts`` turned into null because they do not fit their type."""
+    return screened.selectExpr("order_item_id", "inline(unfit)").where("staged_value IS NOT NULL")
+
+
+def _unfit() -> Column:
     targets = {name: target for name, target in schemas.NUMBER_TARGETS.items() if name in schemas.FACT_SOURCES.values()}
     is_unfit = {name: overflows(name, target) for name, target in targets.items()}
-    texts = (f"if({unfit}, string({name}), NULL) AS {name}" for name, unfit in is_unfit.items())
-    return (
-        lines.where(" OR ".join(is_unfit.values()))
-        .selectExpr("order_item_id", *texts)
-        .unpivot("order_item_id", None, "column_name", "staged_value")
-        .where("staged_value IS NOT NULL")
-        .distinct()
+    texts = (
+        f"struct('{name}' AS column_name, if({unfit}, string({name}), NULL) AS staged_value)"
+        for name, unfit in is_unfit.items()
     )
+    return F.expr(f"if({' OR '.join(is_unfit.values())}, array({', '.join(texts)}), NULL)")

@@ -1,9 +1,10 @@
 """Joins from many rows to a table of few rows per key, safe at any size and under any skew."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # Hot keys are looked for in a sample. It only decides how rows are spread; every row is joined.
@@ -22,6 +23,38 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+class KeyProfile:
+    """The hot keys of the same rows for several joins, found in one scan when the first join needs them."""
+
+    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> None:
+        self.rows = rows
+        self._key_sets = [tuple(keys) for keys in key_sets]
+
+    @classmethod
+    def of(cls, rows: "DataFrame | KeyProfile", key_sets: Iterable[Sequence[str]]) -> "KeyProfile":
+        """The profile of the rows, unless they are one already."""
+        return rows if isinstance(rows, cls) else cls(rows, key_sets)
+
+    def hot_keys(self, keys: Sequence[str]) -> dict[int, int]:
+        """For the hash of each key that would overload a shuffle partition, the slices to cut it into.
+
+        Only the hottest are returned. Any others are joined unsalted, where adaptive execution splits them.
+        """
+        wanted = self._key_sets.index(tuple(keys))
+        sampled = {key_hash: count for key_set, key_hash, count in self._sampled if key_set == wanted}
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        per_slice = max(sampled.pop(None, 0) / partitions * _SLICE_OF_PARTITION, 1)
+        return {key_hash: math.ceil(count / per_slice) for key_hash, count in sampled.items() if count > per_slice}
+
+    @cached_property
+    def _sampled(self) -> list[Row]:
+        hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in self._key_sets))).alias("key_set", "key_hash")
+        narrow = self.rows.select(*dict.fromkeys(key for keys in self._key_sets for key in keys))
+        counts = narrow.sample(_SAMPLE_FRACTION, seed=0).select(hashes).rollup("key_set", "key_hash").count()
+        hottest = counts.orderBy(F.desc("count"), "key_hash", "key_set")
+        return hottest.limit((_HOTTEST_KEYS + 1) * len(self._key_sets) + 1).collect()
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a small input, which one task would scan alone, among all cores before costly work."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
@@ -43,7 +76,7 @@ def lookup(
     *,
     null_safe: bool = False,
     where: str | None = None,
-    profile: DataFrame | None = None,
+    profile: DataFrame | KeyProfile | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on the columns that both call ``on``; no other name may be shared.
 
@@ -51,13 +84,13 @@ def lookup(
     hot keys are salted over many tasks, each with its own copy of the table's rows for that key.
 
     ``how`` is inner, left, left_semi or left_anti, and ``where`` a further SQL join condition.
-    ``profile`` is a cheaper DataFrame with the same keys as ``rows``, in which to find the hot ones.
+    ``profile`` is a cheaper DataFrame with the same keys as ``rows``, in which to find the hot ones, or its profile.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    profile = rows if profile is None else profile
+    profile = KeyProfile.of(rows if profile is None else profile, [keys])
     if is_small(table):
         table = F.broadcast(table)
-    elif not is_small(profile) and (slices := hot_keys(profile, keys)):
+    elif not is_small(profile.rows) and (slices := profile.hot_keys(keys)):
         rows, table = _salted(rows, table, keys, slices)
         keys.append("_salt")
 
@@ -71,9 +104,9 @@ def lookup(
 
 def star_join(facts: DataFrame, *dimensions: DataFrame, how: str = "inner") -> DataFrame:
     """Look up each dimension by its first column, which must be its key."""
-    joined = with_origin(facts)
+    joined, profile = with_origin(facts), KeyProfile(facts, (dimension.columns[:1] for dimension in dimensions))
     for dimension in dimensions:
-        joined = lookup(joined, dimension, dimension.columns[0], how, profile=facts)
+        joined = lookup(joined, dimension, dimension.columns[0], how, profile=profile)
     return joined.drop(ORIGIN)
 
 
@@ -83,19 +116,6 @@ def hash_of_keys(rows: DataFrame, keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key that would overload a shuffle partition, the slices to cut it into.
-
-    Only the hottest are returned. Any others are joined unsalted, where adaptive execution splits them.
-    """
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
-    sampled = dict(counts.limit(_HOTTEST_KEYS + 1).collect())
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_slice = max(sampled.pop(None, 0) / partitions * _SLICE_OF_PARTITION, 1)
-    return {key_hash: math.ceil(count / per_slice) for key_hash, count in sampled.items() if count > per_slice}
-
-
 def _salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], slices: dict[int, int]
 ) -> tuple[DataFrame, DataFrame]:

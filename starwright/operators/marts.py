@@ -1,12 +1,20 @@
-"""The three marts, computed from a star. Fact rows whose keys lead nowhere are left out."""
+"""The marts, computed from a star. Fact rows whose keys lead nowhere are left out.
 
-from pyspark.sql import DataFrame
+Most take two steps: sums that can be kept apart by further columns, ``per``, and the mart from any number of those.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import day_of_key, delay_days, month_name
-from starwright.functions.numbers import mean, mean_percent, percent, ratio, total
+from starwright.functions.numbers import mean_percent, percent, ratio, total
 from starwright.operators.joins import star_join
 
+_ROUTE = ("market", "order_region", "shipping_mode")
+_MEMBER_MEASURES = ("sales", "profit", "profit_ratio")
+
 
 def dated(facts: DataFrame) -> DataFrame:
     """The fact rows whose ``date_id`` is a real date, with its ``order_day``, ``year`` and ``month``.
@@ -27,17 +35,19 @@ def shipping_delays(shipping: DataFrame) -> DataFrame:
     return shipping.select("shipping_id", "shipping_mode", delay_days().alias("delay_days"))
 
 
-def delivery_performance(facts: DataFrame, geography: DataFrame, shipping: DataFrame) -> DataFrame:
+def delivery_sums(facts: DataFrame, geography: DataFrame, shipping: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Lines, and the sum and count of late flags and of delays, per market, region and shipping mode."""
+    routed = star_join(facts, geography.select("geography_id", "market", "order_region"), shipping_delays(shipping))
+    return _sums_and_counts(routed, [*per, *_ROUTE], ("late_delivery_risk", "delay_days"))
+
+
+def delivery_performance(sums: DataFrame) -> DataFrame:
     """Lines, late lines, late rate and mean delay per market, region and shipping mode."""
-    return (
-        star_join(facts, geography.select("geography_id", "market", "order_region"), shipping_delays(shipping))
-        .groupBy("market", "order_region", "shipping_mode")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("late_delivery_risk").alias("late_orders"),
-            mean_percent("late_delivery_risk").alias("late_rate_pct"),
-            mean("delay_days").alias("avg_delay_days"),
-        )
+    return sums.groupBy(*_ROUTE).agg(
+        F.sum("fact_rows").alias("total_orders"),
+        F.sum("late_delivery_risk").alias("late_orders"),
+        percent("sum(late_delivery_risk)", "sum(late_delivery_risk_rows)").alias("late_rate_pct"),
+        ratio("sum(delay_days)", "sum(delay_days_rows)").alias("avg_delay_days"),
     )
 
 
@@ -47,19 +57,19 @@ def totals_per_member(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     The dimension's first column must be its key. Facts are summed before they are joined, so a hot
     member shrinks to one row per task, and the join needs no further shuffle of them.
     """
-    key, measures = dimension.columns[0], ("sales", "profit", "profit_ratio")
-    totals = facts.groupBy(key).agg(
-        F.expr("count(*) AS fact_rows"),
-        *(F.expr(f"sum({name}) AS {name}") for name in measures),
-        *(F.expr(f"count({name}) AS {name}_rows") for name in measures),
-    )
-    return totals.join(dimension, key)
+    key = dimension.columns[0]
+    return _sums_and_counts(facts, [key], _MEMBER_MEASURES).join(dimension, key)
+
 
+def product_sums(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The totals of each product version, which hold whether or not it stays current."""
+    return _sums_and_counts(facts, [*per, "product_sk"], _MEMBER_MEASURES)
 
-def product_profitability(facts: DataFrame, products: DataFrame) -> DataFrame:
+
+def product_profitability(sums: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, profit, revenue and unweighted margin per category and department, for current versions."""
     return (
-        totals_per_member(facts, products.where("is_current"))
+        sums.join(products.where("is_current"), "product_sk")
         .groupBy("category_name", "department_name")
         .agg(
             F.sum("fact_rows").alias("total_orders"),
@@ -71,11 +81,11 @@ def product_profitability(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue(facts: DataFrame, geography: DataFrame) -> DataFrame:
-    """Distinct orders, revenue, profit and unweighted margin per month and market."""
-    totals = (
+def revenue_sums(facts: DataFrame, geography: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Distinct orders, revenue, profit and unweighted margin per month and market. ``per`` must not split a month."""
+    return (
         star_join(dated(facts), geography.select("geography_id", "market"))
-        .groupBy("year", "month", "market")
+        .groupBy(*per, "year", "month", "market")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.sum("sales").alias("total_revenue"),
@@ -83,4 +93,50 @@ def monthly_revenue(facts: DataFrame, geography: DataFrame) -> DataFrame:
             mean_percent("profit_ratio").alias("avg_margin_pct"),
         )
     )
-    return totals.select("year", "month", month_name().alias("month_name"), *totals.columns[2:])
+
+
+def monthly_revenue(sums: DataFrame) -> DataFrame:
+    """The ``revenue_sums`` with each month's name."""
+    measures = ("total_orders", "total_revenue", "total_profit", "avg_margin_pct")
+    return sums.select("year", "month", month_name().alias("month_name"), "market", *measures)
+
+
+def customer_retention(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Active customers, revenue and profit per cohort and month since its first.
+
+    The facts are first summed per customer and month, so the calendar bounds what a window holds of anyone.
+    """
+    months = (
+        star_join(dated(facts), customers.select("customer_sk", "customer_id", "segment"))
+        .groupBy("customer_id", F.trunc("order_day", "month").alias("active_month"))
+        .agg(
+            F.expr("min(struct(order_day, order_item_id, customer_sk, segment)) AS first_row"),
+            F.sum("sales").alias("sales"),
+            F.sum("profit").alias("profit"),
+        )
+        .withColumn("first_row", F.min("first_row").over(Window.partitionBy("customer_id")))
+        .withColumns({"cohort_month": F.trunc("first_row.order_day", "month"), "segment": F.col("first_row.segment")})
+    )
+    cohort = ("cohort_month", "segment")
+    return (
+        months.groupBy(*cohort, F.months_between("active_month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count("*").alias("active"), total("sales").alias("total_revenue"), total("profit").alias("total_profit"))
+        .withColumn("cohort_size", F.max("active").over(Window.partitionBy(*cohort)))
+        .select(
+            *cohort,
+            "months_since",
+            "cohort_size",
+            F.col("active").alias("active_customers"),
+            percent("active", "cohort_size").alias("retention_pct"),
+            "total_revenue",
+            "total_profit",
+        )
+    )
+
+
+def _sums_and_counts(facts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return facts.groupBy(*keys).agg(
+        F.expr("count(*) AS fact_rows"),
+        *(F.expr(f"sum({name}) AS {name}") for name in measures),
+        *(F.expr(f"count({name}) AS {name}_rows") for name in measures),
+    )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.dates import date_key, order_day
+from starwright.functions.dates import date_key, day_of_key, order_day
 from starwright.model import LookupDimension
-from starwright.operators.joins import lookup
+from starwright.operators.joins import KeyProfile, lookup
 from starwright.operators.keys import with_dense_keys, with_new_keys
 
 
@@ -14,6 +14,11 @@ def order_days(lines: DataFrame) -> DataFrame:
     return lines.where("order_date_dateorders IS NOT NULL").select(order_day().alias("full_date")).distinct()
 
 
+def fact_days(facts: DataFrame) -> DataFrame:
+    """The distinct real days that fact rows name, as ``full_date``."""
+    return facts.select("date_id").distinct().select(day_of_key().alias("full_date")).dropna()
+
+
 def calendar(days: DataFrame) -> DataFrame:
     """The calendar row of each ``full_date``. The week runs from 0 for Sunday to 6 for Saturday."""
     return days.select(
@@ -48,7 +53,9 @@ def unseen_members(lines: DataFrame, stored: DataFrame, dimension: LookupDimensi
     return with_new_keys(unseen, dimension.surrogate_key, dimension.member_columns, last_key)
 
 
-def with_member_key(rows: DataFrame, stored: DataFrame, dimension: LookupDimension, profile: DataFrame) -> DataFrame:
+def with_member_key(
+    rows: DataFrame, stored: DataFrame, dimension: LookupDimension, profile: DataFrame | KeyProfile
+) -> DataFrame:
     """Swap the rows' member columns for the key of the equal member, or null if there is none.
 
     Null equals null, and of a member stored twice the lowest key counts, so no row is multiplied.

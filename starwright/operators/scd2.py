@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.functions.dates import order_day
 from starwright.model import VersionedDimension
 from starwright.operators.joins import lookup
 from starwright.operators.keys import with_new_keys
@@ -43,6 +44,11 @@ def keyless_lines(lines: DataFrame, dimension: VersionedDimension) -> DataFrame:
     return lines.where(f"{dimension.staged_key} IS NULL").select(*(name for name in lines.columns if name in wanted))
 
 
+def load_dates(lines: DataFrame) -> list[date]:
+    """The distinct days on which the lines were loaded, in order."""
+    return sorted(day for (day,) in lines.select("load_date").dropna().distinct().collect())
+
+
 def runs_of_load(lines: DataFrame, dimension: VersionedDimension, load_date: date) -> DataFrame:
     """The runs of lines that all arrive on one load date: one per key."""
     return latest_states(lines, dimension).selectExpr(
@@ -69,6 +75,20 @@ def first_versions(states: DataFrame, dimension: VersionedDimension, start: date
     return open_versions(keyed, F.lit(start)).select(*dimension.columns)
 
 
+def history_from_lines(lines: DataFrame, dimension: VersionedDimension, start: date, last_key: int = 0) -> DataFrame:
+    """A version for each change in a key's state between its order days. The first reaches back to ``start``."""
+    dated = lines.withColumn("order_day", order_day()).where(f"order_day >= DATE'{start}'")
+    states = latest_states(dated, dimension, per=["order_day"])
+    versions = run_starts(states, [dimension.natural_key], "order_day", dimension.tracked).selectExpr(
+        dimension.natural_key,
+        *dimension.attribute_names,
+        f"if(is_first_run, DATE'{start}', order_day) AS effective_from",
+        "date_sub(next_run_on, 1) AS effective_to",
+        "next_run_on IS NULL AS is_current",
+    )
+    return _with_keys(versions, dimension, last_key)
+
+
 def settled(versions: DataFrame, dimension: VersionedDimension) -> DataFrame:
     """The dimension's rows once every version with a ``closed_on`` has ended the day before."""
     closing = {

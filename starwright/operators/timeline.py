@@ -10,10 +10,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starwright.operators.joins import hash_of_keys, is_small, lookup
+from starwright.operators.joins import KeyProfile, hash_of_keys, is_small, lookup
 from starwright.session import concurrently
 from starwright.sources.scratch import materialize_counting
 
@@ -27,34 +27,58 @@ _ERA_DAYS = 32
 _LONGEST_HISTORIES = 1_024
 _ERAS_EITHER_SIDE = 64
 
+# Days are numbered from this far before 1970, which keeps them positive and below 2^32.
+_DAY_ZERO = 2**31
+_OPEN_END_LEVEL = 32
+
+
+@dataclass(frozen=True)
+class JoinablePeriods:
+    """Periods that are ready for any number of as-of joins, and the SQL that matches a row to its era's copy."""
+
+    table: DataFrame
+    same_era: str = "true"
+
 
 def timeline(history: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The periods that some version covers, each with the ``version`` column of the one that wins it.
 
-    The version that started last wins, then the highest. Versions that can never win are dropped before
-    a key's spans are gathered, so the calendar bounds that list no matter how many versions the key has.
+    The version that started last wins, then the highest. The winner can only change at a *cut*, where a version
+    starts or has ended.
+
+    Halve time again and again. At one level a version's first and last day fall into neighbouring halves, so it covers
+    the end of the left half and the start of the right one. Sweeping each half towards that boundary, no version
+    ever ends, and the winner is a running maximum. Each cut visits the levels that its key uses, so the work is
+    linear in the versions, and the calendar bounds what a task holds of any key.
     """
-    longest_first = Window.partitionBy(*keys, "effective_from").orderBy(F.desc_nulls_first("ends_before"))
-    spans = (
-        history.where(NOT_INVERTED)
-        .groupBy(*keys, "effective_from", F.expr("date_add(effective_to, 1) AS ends_before"))
-        .agg(F.expr(f"max({version}) AS version"))
-        .repartition(*keys)
-        .withColumn("highest_so_far", F.max("version").over(longest_first))
-        .where("version = highest_so_far")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(effective_from, version, ends_before)), false) AS spans"))
+    first, last = (f"bigint(unix_date({day})) + {_DAY_ZERO}" for day in ("effective_from", "effective_to"))
+    spans = history.where(NOT_INVERTED).selectExpr(
+        *keys, f"{first} AS first", f"{last} AS last", f"struct(effective_from, {version} AS version) AS rank"
+    )
+    edges = (
+        spans.selectExpr(
+            *keys,
+            "rank",
+            f"coalesce(length(bin(first ^ last)) - 1, {_OPEN_END_LEVEL}) AS level",
+            "stack(2, first, first, last, last + 1) AS (day, cut)",
+        )
+        .where("day IS NOT NULL")
+        .groupBy(*keys, "level", "day", "cut")
+        .agg(F.max("rank").alias("rank"))
+        .withColumn("levels", F.collect_set("level").over(Window.partitionBy(*keys)))
     )
-    cuts = "sort_array(array_compact(array_union(spans.effective_from, spans.ends_before)))"
-    covering = "filter(spans, span -> span.effective_from <= cut AND coalesce(cut < span.ends_before, true))"
-    period = f"struct(cut AS valid_from, get(cuts, position + 1) AS valid_until, get({covering}, 0).version AS winner)"
-    return (
-        spans.selectExpr(*keys, "spans", f"{cuts} AS cuts")
-        .withColumn("is_long", F.size("cuts") > _ERA_DAYS)
-        .selectExpr(*keys, "is_long", f"inline(transform(cuts, (cut, position) -> {period}))")
-        .where("winner IS NOT NULL")
-        .withColumnRenamed("winner", version)
+    visits = "transform(levels, visited -> struct(visited AS level, cut AS day, true AS is_cut))"
+    swept = edges.selectExpr(*keys, "rank", f"inline(array_append({visits}, struct(level, day, false AS is_cut)))")
+    half = F.expr("shiftright(day, level)")
+    to_boundary = Window.partitionBy(*keys, "level", half).orderBy(F.col("day") * (1 - 2 * (half % 2)))
+    cuts = (
+        swept.withColumn("best", F.max(F.expr("if(is_cut, NULL, rank)")).over(to_boundary))
+        .where("is_cut")
+        .groupBy(*keys, F.expr(f"date_from_unix_date(int(day - {_DAY_ZERO})) AS valid_from"))
+        .agg(F.max("best").alias("best"))
     )
+    periods = _between_cuts(cuts, keys).where("best.version IS NOT NULL")
+    return periods.select(*keys, "is_long", "valid_from", "valid_until", F.col("best.version").alias(version))
 
 
 def coverage(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,44 +87,56 @@ def coverage(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         struct(date(NULL) AS valid_from, 0 AS change),
         struct(effective_from AS valid_from, int({NOT_INVERTED}) AS change),
         struct(date_add(effective_to, 1) AS valid_from, if(effective_to >= effective_from, -1, 0) AS change)))"""
-    by_day = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("valid_from"))
-    whole_key = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        history.selectExpr(*keys, changes)
-        .groupBy(*keys, "valid_from")
-        .agg(F.sum("change").alias("change"))
-        .withColumns({"valid_until": F.lead("valid_from").over(by_day), "versions": F.sum("change").over(by_day)})
-        .withColumn("is_long", F.count("*").over(whole_key) > _ERA_DAYS)
-        .drop("change")
-    )
+    cuts = history.selectExpr(*keys, changes).groupBy(*keys, "valid_from").agg(F.sum("change").alias("change"))
+    return _between_cuts(cuts, keys).withColumn("versions", F.sum("change").over(_by_day(keys))).drop("change")
 
 
-def as_of_join(rows: DataFrame, day: str, periods: Mapping[Keys, DataFrame], profile: DataFrame) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, day: str, periods: Mapping[Keys, DataFrame | JoinablePeriods], profile: DataFrame | KeyProfile
+) -> DataFrame:
     """Add to each row, from each table of ``periods``, the columns of the one that holds on its ``day``, or nulls.
 
     At most one period matches, so no row is lost or multiplied and nothing is regrouped afterwards.
     See ``lookup`` for ``profile``.
     """
-    if is_small(profile):
-        sides = [(table, "true") for table in periods.values()]
+    profile = KeyProfile.of(profile, periods)
+    raw = {keys: table for keys, table in periods.items() if isinstance(table, DataFrame)}
+    if is_small(profile.rows):
+        ready = {keys: JoinablePeriods(table) for keys, table in raw.items()}
     else:
-        steps = (partial(_in_eras, table, hash_of_keys(rows, keys), day) for keys, table in periods.items())
-        sides = concurrently(rows.sparkSession, *steps)
+        ready = joinable_periods(rows, day, raw)
 
     holds = f"{day} IS NOT NULL AND coalesce({day} >= valid_from, true) AND coalesce({day} < valid_until, true)"
-    for keys, (table, same_era) in zip(periods, sides, strict=True):
-        rows = lookup(rows, table, keys, "left", where=f"{holds} AND {same_era}", profile=profile)
+    for keys, side in {**periods, **ready}.items():
+        rows = lookup(rows, side.table, keys, "left", where=f"{holds} AND {side.same_era}", profile=profile)
         rows = rows.drop("valid_from", "valid_until", "is_long", "_era")
     return rows
 
 
-def _in_eras(periods: DataFrame, key_hash: str, day: str) -> tuple[DataFrame, str]:
-    """The periods, written so that their size is known and once per era, and the SQL that matches an era."""
+def joinable_periods(rows: DataFrame, day: str, periods: Mapping[Keys, DataFrame]) -> dict[Keys, JoinablePeriods]:
+    """Write the periods, so that their size is known, for joins to rows that have these columns."""
+    steps = (partial(_in_eras, table, hash_of_keys(rows, keys), day) for keys, table in periods.items())
+    return dict(zip(periods, concurrently(rows.sparkSession, *steps), strict=True))
+
+
+def _by_day(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.asc_nulls_first("valid_from"))
+
+
+def _between_cuts(cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    whole_key = _by_day(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return cuts.withColumns(
+        {"valid_until": F.lead("valid_from").over(_by_day(keys)), "is_long": F.count("*").over(whole_key) > _ERA_DAYS}
+    )
+
+
+def _in_eras(periods: DataFrame, key_hash: str, day: str) -> JoinablePeriods:
     periods, long_periods = materialize_counting(periods, "is_long")
     if not long_periods:
-        return periods, "true"
+        return JoinablePeriods(periods)
     eras = _Eras.of_longest(periods.where("is_long"), key_hash)
-    return periods.selectExpr("*", f"explode({eras.of_period()}) AS _era"), f"{eras.of_day(day)} = _era"
+    once_per_era = periods.selectExpr("*", f"explode({eras.of_period()}) AS _era")
+    return JoinablePeriods(once_per_era, f"{eras.of_day(day)} = _era")
 
 
 @dataclass(frozen=True)

@@ -5,16 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.errors import ConflictError
-from starwright.functions.dates import order_day
 from starwright.model import CUSTOMER, DEFAULT_LOAD_DATE, HISTORY_START, PRODUCT, VersionedDimension
 from starwright.operators import scd2
 from starwright.operators.joins import lookup
-from starwright.operators.keys import with_new_keys
-from starwright.operators.rows import run_starts
-from starwright.plans.loading.dimensions import last_issued_key, last_merged_load, replace_dimension, write_dimension
+from starwright.plans.loading.dimensions import last_issued_key, replace_dimension, write_dimension
 from starwright.session import concurrently
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import Location, Warehouse
 
 
 def write_merge(
@@ -33,22 +30,21 @@ def merge_load(warehouse: Warehouse, dimension: VersionedDimension, lines: DataF
 
     A further batch with the same load date is merged into the history as it was before that date.
     It thus replaces the day's versions, where closing them would leave intervals that end before they start.
+    Any other load that is not later than all that the history holds is refused.
     """
     present, last_key = warehouse.snapshot(dimension.table), last_issued_key(warehouse, dimension)
-    last_load = last_merged_load(present)
-    if load_date < last_load or (load_date == last_load and present.base is None):
-        raise ConflictError(f"{dimension.table} already holds the loads up to {last_load}")
-
     runs = scd2.runs_of_load(lines, dimension, load_date)
-    if load_date == last_load:
+    if present.notes.get("redoable_load") == str(load_date):
         original = present.base
         merged = scd2.merge_again(warehouse.read(original), warehouse.read(present), runs, dimension, last_key)
     else:
+        present.require_open_for(load_date)
         original = present
         merged = scd2.merge(warehouse.read(present), runs, dimension, last_key)
 
     history, keyless = write_merge(warehouse, dimension, lines, merged, last_key)
-    warehouse.publish(history.based_on(original).noting(load_date=str(load_date)), keyless)
+    redoable = history.based_on(original).noting(redoable_load=str(load_date))
+    warehouse.publish(redoable.holding(present.applied.plus([load_date])), keyless)
     return warehouse.read(history)
 
 
@@ -82,17 +78,17 @@ def rerun_same_day_load(spark: SparkSession, location: Location, load_date: date
 def replay_customer_loads(spark: SparkSession, location: Location) -> DataFrame:
     """Catch ``dim_customer`` up over the loads in ``stg_order_updates``, keeping every intermediate version.
 
-    Loads up to the last one that was merged into this history are skipped.
+    Loads that the history holds are skipped. One that it has passed without holding it is refused.
     """
     warehouse = Warehouse.open(spark, location)
     present, last_key = warehouse.snapshot("dim_customer"), last_issued_key(warehouse, CUSTOMER)
-    lines = warehouse.read("stg_order_updates").where(f"load_date > DATE'{last_merged_load(present)}'")
-    merged = scd2.merge(warehouse.read(present), scd2.runs_of_loads(lines, CUSTOMER), CUSTOMER, last_key)
-    (history, keyless), (newest,) = concurrently(
-        spark, lambda: write_merge(warehouse, CUSTOMER, lines, merged, last_key), lines.agg(F.max("load_date")).first
-    )
-    if newest:
-        warehouse.publish(history.noting(load_date=str(newest)), keyless)
+    updates = warehouse.read("stg_order_updates")
+    if pending := [day for day in scd2.load_dates(updates) if str(day) not in present.applied.days]:
+        present.require_open_for(pending[0])
+        lines = updates.where(f"load_date >= DATE'{pending[0]}'")
+        merged = scd2.merge(warehouse.read(present), scd2.runs_of_loads(lines, CUSTOMER), CUSTOMER, last_key)
+        history, keyless = write_merge(warehouse, CUSTOMER, lines, merged, last_key)
+        warehouse.publish(history.holding(present.applied.plus(pending)), keyless)
     return warehouse.read("dim_customer")
 
 
@@ -120,16 +116,7 @@ def backfill_product_history(spark: SparkSession, location: Location, start: dat
 
     A product's state on a day is that of its latest line of the day, and each change of state starts a
     version. The first version reaches back to ``start``, so the intervals neither gap nor overlap.
+    Where facts point to the old history, this is refused; ``rebuild_dimensions_under_facts`` moves them along.
     """
     warehouse = Warehouse.open(spark, location)
-    lines = warehouse.read("stg_orders").withColumn("order_day", order_day()).where(f"order_day >= DATE'{start}'")
-    states = scd2.latest_states(lines, PRODUCT, per=["order_day"])
-    versions = run_starts(states, ["product_id"], "order_day", PRODUCT.tracked).selectExpr(
-        "product_id",
-        *PRODUCT.attribute_names,
-        f"if(is_first_run, DATE'{start}', order_day) AS effective_from",
-        "date_sub(next_run_on, 1) AS effective_to",
-        "next_run_on IS NULL AS is_current",
-    )
-    history = with_new_keys(versions, "product_sk", ["product_id", "effective_from"])
-    return replace_dimension(warehouse, PRODUCT, history)
+    return replace_dimension(warehouse, PRODUCT, scd2.history_from_lines(warehouse.read("stg_orders"), PRODUCT, start))

@@ -37,13 +37,12 @@ def rollback_customer_loads(spark: SparkSession, location: Location, day: date =
     )
     remaining = versions.where("action != 'removed'").drop("action")
     stranded = lookup(facts, versions.where("action = 'removed'").select("customer_sk"), "customer_sk", "left_semi")
-    warehouse.publish(
-        *concurrently(
-            spark,
-            lambda: write_dimension(warehouse, CUSTOMER, remaining, last_issued_key(warehouse, CUSTOMER)),
-            lambda: warehouse.write("stranded_facts", stranded),
-        )
+    history, stranded_facts = concurrently(
+        spark,
+        lambda: write_dimension(warehouse, CUSTOMER, remaining, last_issued_key(warehouse, CUSTOMER)),
+        lambda: warehouse.write("stranded_facts", stranded),
     )
+    warehouse.publish(history.holding(warehouse.snapshot("dim_customer").applied.rolled_back(day)), stranded_facts)
     return versions.join(facts.groupBy("customer_sk").count(), "customer_sk", "left").selectExpr(
         "customer_sk",
         "customer_id",
@@ -111,7 +110,9 @@ def splice_late_segment_changes(spark: SparkSession, location: Location) -> Data
         "source_sk",
     )
     spliced = write_dimension(warehouse, CUSTOMER, pieces, last_key)
-    warehouse.publish(spliced.only(CUSTOMER.columns))
+    (last_cut,) = warehouse.read(spliced).where("customer_sk != source_sk").agg(F.max("effective_from")).first()
+    loads = warehouse.snapshot("dim_customer").applied.reaching(last_cut)
+    warehouse.publish(spliced.only(CUSTOMER.columns).holding(loads))
     return warehouse.read(spliced).select(
         "source_sk", "customer_id", "segment", "effective_from", "effective_to", "is_current"
     )

@@ -91,5 +91,6 @@ def _merge_variants(
     unmatched = lookup(variants.withColumns(match_keys), held, [key, *match_keys], "left_anti").drop(*match_keys)
 
     merged = stored.union(_versions_of(unmatched, dimension, load_date, last_key))
-    warehouse.publish(*write_merge(warehouse, dimension, lines, merged, last_key))
+    history, keyless = write_merge(warehouse, dimension, lines, merged, last_key)
+    warehouse.publish(history.holding(warehouse.snapshot(dimension.table).applied.plus([load_date])), keyless)
     return warehouse.read(dimension.table)

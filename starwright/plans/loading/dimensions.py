@@ -1,6 +1,7 @@
 """First loads of the five dimensions from staging.
 
-A first load issues its keys afresh. Where facts already point to the old ones, use ``rebuild_from_staging``.
+A first load issues its keys afresh, so it is refused in a warehouse whose facts point to the old ones. There, use
+``rebuild_from_staging`` or ``rebuild_dimensions_under_facts``.
 """
 
 from datetime import date
@@ -8,10 +9,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.model import CALENDAR, CUSTOMER, GEOGRAPHY, HISTORY_START, PRODUCT, SHIPPING, Dimension, LookupDimension
+from starwright.errors import ConflictError
+from starwright.model import (
+    CALENDAR,
+    CUSTOMER,
+    GEOGRAPHY,
+    HISTORY_START,
+    PRODUCT,
+    SHIPPING,
+    Dimension,
+    LookupDimension,
+    VersionedDimension,
+)
 from starwright.operators import members, scd2
 from starwright.operators.constraints import require_primary_key
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import Location, Warehouse
 
 
 def last_issued_key(warehouse: Warehouse, dimension: Dimension) -> int:
@@ -24,11 +37,6 @@ def last_issued_key(warehouse: Warehouse, dimension: Dimension) -> int:
     return highest[0] if highest else 0
 
 
-def last_merged_load(history: Snapshot) -> date:
-    """The date of the load that left a history in this state, or the earliest date if no load did."""
-    return date.fromisoformat(history.notes.get("load_date", str(date.min)))
-
-
 def verified_dimension(warehouse: Warehouse, dimension: Dimension, snapshot: Snapshot, last_key: int) -> Snapshot:
     """Check the primary key of a written dimension, and note the highest key issued so far."""
     highest = require_primary_key(warehouse.read(snapshot), dimension.surrogate_key)
@@ -48,16 +56,47 @@ def extend_dimension(warehouse: Warehouse, dimension: LookupDimension, lines: Da
     return verified_dimension(warehouse, dimension, stored.plus(added), last_key)
 
 
+def extended_calendar(warehouse: Warehouse, new_facts: Snapshot) -> list[Snapshot]:
+    """The calendar with the days of newly built fact rows added, if one is stored and lacks any."""
+    if not warehouse.has(CALENDAR.table):
+        return []
+    missing = warehouse.read(new_facts).select("date_id").distinct().join(warehouse.read("dim_date"), "date_id", "anti")
+    days = missing.selectExpr("make_date(date_id div 10000, date_id div 100 % 100, date_id % 100) AS full_date")
+    added = warehouse.write(CALENDAR.table, members.calendar(days))
+    return [added.appended()] if added.rows else []
+
+
+def whole_calendar(warehouse: Warehouse) -> DataFrame:
+    """A calendar row for every staged order day and every real day of the stored facts."""
+    days = members.order_days(warehouse.read("stg_orders")).union(members.fact_days(warehouse.read("fact_orders")))
+    return members.calendar(days.distinct())
+
+
 def replace_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """Write, verify and publish a dimension whose keys start afresh, and return it as written."""
-    warehouse.publish(write_dimension(warehouse, dimension, rows))
+    if _has_live_facts(warehouse):
+        raise ConflictError(f"new keys for {dimension.table} would change what the stored facts point to")
+    written = write_dimension(warehouse, dimension, rows)
+    warehouse.publish(warehouse.as_new_history(written) if isinstance(dimension, VersionedDimension) else written)
     return warehouse.read(dimension.table)
 
 
+def _has_live_facts(warehouse: Warehouse) -> bool:
+    return warehouse.is_live and warehouse.has("fact_orders") and not warehouse.read("fact_orders").isEmpty()
+
+
 def build_dim_date(spark: SparkSession, location: Location) -> DataFrame:
-    """Replace ``dim_date`` with one calendar row for each day on which a staged line was ordered."""
+    """Replace ``dim_date`` with one calendar row for each day on which a staged line was ordered.
+
+    In a warehouse that holds facts, their days are included, so that none of them is left without its row.
+    """
     warehouse = Warehouse.open(spark, location)
-    return replace_dimension(warehouse, CALENDAR, members.calendar(members.order_days(warehouse.read("stg_orders"))))
+    if _has_live_facts(warehouse):
+        days = whole_calendar(warehouse)
+    else:
+        days = members.calendar(members.order_days(warehouse.read("stg_orders")))
+    warehouse.publish(write_dimension(warehouse, CALENDAR, days))
+    return warehouse.read(CALENDAR.table)
 
 
 def build_dim_geography(spark: SparkSession, location: Location) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Building the fact table from staging, and upserting later loads into it."""
+"""Building the fact table from staging, upserting later loads into it, and loading lines that had to wait.
+
+The facts are stored by order month, so a change rewrites only the months that it touches.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,10 +11,13 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.model import CUSTOMER, GEOGRAPHY, KEYED_DIMENSIONS, PRODUCT, SHIPPING, Dimension
 from starwright.operators.constraints import require_foreign_keys
-from starwright.operators.facts import screened_facts, unfit_numbers, with_dimension_keys
+from starwright.operators.facts import screened_facts, unfit_numbers, version_periods, with_dimension_keys
 from starwright.operators.joins import lookup
+from starwright.plans.loading.dimensions import extended_calendar
 from starwright.session import concurrently
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
+from starwright.sources.scratch import materialize
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import Location, Warehouse
 
 _MERGE_REPORT_COLUMNS = ("order_item_id", "order_id", *schemas.FACT_KEYS, "sales", "profit", "order_status")
 
@@ -21,36 +27,52 @@ def verify_fact_keys(warehouse: Warehouse, facts: DataFrame, dimensions: Iterabl
     require_foreign_keys(facts, {dimension.surrogate_key: warehouse.read(dimension.table) for dimension in dimensions})
 
 
+def without_lines(warehouse: Warehouse, ids: DataFrame) -> Snapshot:
+    """The stored facts without those of each ``order_item_id``. Months that hold none keep their folders."""
+    touched, untouched = warehouse.split_by_keys("fact_orders", ids)
+    remaining = lookup(warehouse.read(touched), ids, "order_item_id", "left_anti")
+    return untouched.plus(warehouse.write("fact_orders", remaining))
+
+
 def build_fact_orders(spark: SparkSession, location: Location) -> DataFrame:
     """Replace ``fact_orders`` with one row per staged order line, keyed to the versions of its order day.
 
-    Lines that no customer or product version covers go to ``rejected_lines`` with the reason.
+    Lines that no customer or product version covers are added whole to ``rejected_lines`` with the reason.
     Numbers too large for their column become null and are listed in ``unfit_numbers``.
     """
     warehouse = Warehouse.open(spark, location)
     lines = warehouse.read("stg_orders")
-    (accepted, rejected), unfit = concurrently(
-        spark, lambda: _write_facts(warehouse, lines), lambda: warehouse.write("unfit_numbers", unfit_numbers(lines))
+    accepted, rejected = _write_facts(warehouse, lines)
+    facts = accepted.only(schemas.FACT_ORDERS)
+    _, calendar, waiting, unfit = concurrently(
+        spark,
+        lambda: verify_fact_keys(warehouse, warehouse.read(facts), KEYED_DIMENSIONS),
+        lambda: extended_calendar(warehouse, facts),
+        lambda: _set_aside(warehouse, lines.selectExpr("*", "date(NULL) AS load_date"), _reasons(warehouse, rejected)),
+        lambda: warehouse.write("unfit_numbers", unfit_numbers(warehouse.read(accepted.plus(rejected)))),
     )
-    facts = warehouse.read(accepted)
-    verify_fact_keys(warehouse, facts, KEYED_DIMENSIONS)
-    warehouse.publish(accepted, rejected, unfit)
-    return facts
+    warehouse.publish(facts, *calendar, waiting.appended(), unfit)
+    return warehouse.read(facts)
 
 
 def merge_fact_updates(spark: SparkSession, location: Location) -> DataFrame:
-    """Upsert the newest state of each line in ``stg_order_updates`` into ``fact_orders``.
+    """Upsert the newest state of each line in ``stg_order_updates`` into ``fact_orders``, and extend the calendar.
 
-    An accepted line replaces all stored rows of its id. A rejected one changes nothing and goes to
+    An accepted line replaces all stored rows of its id. A rejected one changes nothing and is added to
     ``rejected_lines``. Returns the resulting rows with their ``action``: kept, updated or inserted.
     """
     warehouse = Warehouse.open(spark, location)
-    stored = warehouse.read("fact_orders")
-    accepted, rejected = _write_facts(warehouse, warehouse.read("stg_order_updates"), latest_by=["load_date"])
+    stored, lines = warehouse.read("fact_orders"), warehouse.read("stg_order_updates")
+    accepted, rejected = _write_facts(warehouse, lines, latest_by=["load_date"])
     updates = warehouse.read(accepted)
     updated_ids = updates.select("order_item_id")
-    kept = warehouse.write("fact_orders", lookup(stored, updated_ids, "order_item_id", "left_anti"))
-    warehouse.publish(kept.plus(accepted), rejected)
+    kept, calendar, waiting = concurrently(
+        spark,
+        lambda: without_lines(warehouse, updated_ids),
+        lambda: extended_calendar(warehouse, accepted),
+        lambda: _set_aside(warehouse, lines, _reasons(warehouse, rejected)),
+    )
+    warehouse.publish(kept.plus(accepted.only(schemas.FACT_ORDERS)), *calendar, waiting.appended())
 
     replaced = lookup(stored.select("order_item_id"), updated_ids, "order_item_id", "left_semi").distinct()
     applied = updates.join(replaced.withColumn("was_stored", F.lit(True)), "order_item_id", "left")
@@ -59,12 +81,47 @@ def merge_fact_updates(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
+def retry_rejected_lines(spark: SparkSession, location: Location) -> DataFrame:
+    """Load the lines in ``rejected_lines`` that now have a customer and a product version, and keep the rest waiting.
+
+    A line is judged by its latest load. One whose id is in ``fact_orders`` already leaves the stored facts as they
+    are and stops waiting. Returns each line's ``outcome``, and the keys and amounts of those that were loaded.
+    """
+    warehouse = Warehouse.open(spark, location)
+    lines = warehouse.read("rejected_lines").drop("reason")
+    stored_ids, waiting_ids = (rows.select("order_item_id") for rows in (warehouse.read("fact_orders"), lines))
+    known = materialize(lookup(stored_ids, waiting_ids.distinct(), "order_item_id", "left_semi").distinct())
+    accepted, rejected = _write_facts(warehouse, lookup(lines, known, "order_item_id", "left_anti"), ["load_date"])
+
+    # A line without an id of a customer or product has no version either.
+    reasons = _reasons(warehouse, rejected).replace(
+        {"no_customer_id": "no_customer_version", "no_product_id": "no_product_version"}
+    )
+    calendar, waiting = concurrently(
+        spark, lambda: extended_calendar(warehouse, accepted), lambda: _set_aside(warehouse, lines, reasons)
+    )
+    warehouse.publish(accepted.only(schemas.FACT_ORDERS).appended(), *calendar, waiting)
+
+    loaded = warehouse.read(accepted).selectExpr(
+        "order_item_id", "'loaded' AS outcome", *schemas.FACT_KEYS, "sales", "profit"
+    )
+    others = known.selectExpr("order_item_id", "'already_loaded' AS outcome").union(reasons)
+    return loaded.unionByName(others, allowMissingColumns=True)
+
+
 def _write_facts(warehouse: Warehouse, lines: DataFrame, latest_by: Sequence[str] = ()) -> tuple[Snapshot, Snapshot]:
     keyed = with_dimension_keys(
         lines,
-        histories={dimension: warehouse.read(dimension.table) for dimension in (CUSTOMER, PRODUCT)},
+        periods=version_periods({dimension: warehouse.read(dimension.table) for dimension in (CUSTOMER, PRODUCT)}),
         members={dimension: warehouse.read(dimension.table) for dimension in (SHIPPING, GEOGRAPHY)},
     )
-    screened = screened_facts(keyed, latest_by=latest_by)
-    accepted, rejected = warehouse.write_screened("fact_orders", "rejected_lines", screened)
-    return accepted.only(schemas.FACT_ORDERS), rejected
+    return warehouse.write_screened("fact_orders", "rejected_facts", screened_facts(keyed, latest_by=latest_by))
+
+
+def _reasons(warehouse: Warehouse, rejected: Snapshot) -> DataFrame:
+    return warehouse.read(rejected).selectExpr("order_item_id", "reject_reason AS reason").distinct()
+
+
+def _set_aside(warehouse: Warehouse, lines: DataFrame, reasons: DataFrame) -> Snapshot:
+    whole = lookup(lines, reasons, "order_item_id", null_safe=True)
+    return warehouse.write("rejected_lines", whole.select(*schemas.REJECTED_LINES))

@@ -1,7 +1,7 @@
 """Applying later loads to a stored warehouse.
 
-The result is that of applying the loads one by one, but a whole backlog takes one pass, so the fact
-table is rewritten once rather than once per load.
+The result is that of applying the loads one by one, but a whole backlog takes one pass, so each month
+of facts that it touches is rewritten and summed once rather than once per load. The other months are left alone.
 """
 
 from collections.abc import Sequence
@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.errors import ConflictError
-from starwright.model import CALENDAR, CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING, LookupDimension, VersionedDimension
-from starwright.operators import members, scd2
-from starwright.operators.facts import latest_lines, screened_facts, with_dimension_keys
+from starwright.model import CUSTOMER, GEOGRAPHY, PRODUCT, SHIPPING, LookupDimension, VersionedDimension
+from starwright.operators import scd2
+from starwright.operators.facts import latest_lines, screened_facts, version_periods, with_dimension_keys
 from starwright.operators.joins import lookup
 from starwright.operators.rows import union_all
-from starwright.plans.loading.dimensions import extend_dimension, last_issued_key, last_merged_load, write_dimension
+from starwright.plans.loading.dimensions import extend_dimension, extended_calendar, last_issued_key, write_dimension
+from starwright.plans.loading.facts import without_lines
 from starwright.plans.loading.marts import write_marts
 from starwright.session import concurrently
-from starwright.sources.scratch import materialize
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
+from starwright.sources.scratch import freed_afterwards, materialize
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import Location, Warehouse
 
 LOAD_AUDIT: schemas.Columns = {
     "load_date": "date",
@@ -49,7 +51,8 @@ def incremental_warehouse_run(spark: SparkSession, location: Location, loads_per
     pending = _pending_load_dates(updates, warehouse.read("load_audit"))
     for first in range(0, len(pending), loads_per_pass):
         days = pending[first : first + loads_per_pass]
-        _apply(warehouse, updates.where(f"load_date BETWEEN DATE'{days[0]}' AND DATE'{days[-1]}'"), days)
+        with freed_afterwards(spark):
+            _apply(warehouse, updates.where(f"load_date BETWEEN DATE'{days[0]}' AND DATE'{days[-1]}'"), days)
     return warehouse.read("load_audit")
 
 
@@ -79,11 +82,11 @@ def _apply(warehouse: Warehouse, lines: DataFrame, days: Sequence[date]) -> None
         partial(_merged, warehouse, PRODUCT, lines, days),
     )
     logs = {CUSTOMER: customer_log, PRODUCT: product_log}
+    histories = {dimension: _history_per_load(log, lines, dimension) for dimension, log in logs.items()}
     keyed = with_dimension_keys(
         lines,
-        histories={dimension: _history_per_load(log, lines, dimension) for dimension, log in logs.items()},
+        periods=version_periods(histories, per=["load_date"]),
         members={SHIPPING: warehouse.read(shipping), GEOGRAPHY: warehouse.read(geography)},
-        per=["load_date"],
     )
     accepted, rejected = warehouse.write_screened(
         "accepted_load_lines", "rejected_load_lines", screened_facts(keyed, per=["load_date"])
@@ -91,35 +94,27 @@ def _apply(warehouse: Warehouse, lines: DataFrame, days: Sequence[date]) -> None
 
     stored, upserts = warehouse.read("fact_orders"), warehouse.read(accepted)
     audit = _audit(stored, upserts, warehouse.read(rejected), logs)
-    star = [geography, shipping, customers, products, *_extended_calendar(warehouse, lines)]
-    tables, audit_rows = concurrently(
+    tables, calendar, audit_rows = concurrently(
         spark,
-        lambda: _with_facts_and_marts(warehouse, star, _upserted(stored, upserts)),
+        lambda: _with_facts_and_marts(warehouse, [geography, shipping, customers, products], upserts),
+        lambda: extended_calendar(warehouse, accepted),
         lambda: warehouse.write("load_audit", audit),
     )
-    warehouse.publish(*tables, rejected.appended(), audit_rows.appended())
+    warehouse.publish(*tables, *calendar, rejected.appended(), audit_rows.appended())
 
 
 def _extended(warehouse: Warehouse, dimension: LookupDimension, lines: DataFrame) -> Snapshot:
     return extend_dimension(warehouse, dimension, lines, last_issued_key(warehouse, dimension))
 
 
-def _extended_calendar(warehouse: Warehouse, lines: DataFrame) -> list[Snapshot]:
-    if not warehouse.has(CALENDAR.table):
-        return []
-    days = members.order_days(lines).union(warehouse.read(CALENDAR.table).select("full_date")).distinct()
-    return [write_dimension(warehouse, CALENDAR, members.calendar(days))]
-
-
 def _merged(
     warehouse: Warehouse, dimension: VersionedDimension, lines: DataFrame, days: Sequence[date]
 ) -> tuple[Snapshot, DataFrame]:
     stored, last_key = warehouse.snapshot(dimension.table), last_issued_key(warehouse, dimension)
-    if days[0] <= last_merged_load(stored):
-        raise ConflictError(f"{dimension.table} already holds the loads up to {last_merged_load(stored)}")
+    stored.require_open_for(days[0])
     log = materialize(scd2.merge_log(warehouse.read(stored), scd2.runs_of_loads(lines, dimension), dimension, last_key))
     history = write_dimension(warehouse, dimension, scd2.settled(log, dimension), last_key)
-    return history.noting(load_date=str(days[-1])), log
+    return history.holding(stored.applied.plus(days)), log
 
 
 def _history_per_load(log: DataFrame, lines: DataFrame, dimension: VersionedDimension) -> DataFrame:
@@ -127,13 +122,14 @@ def _history_per_load(log: DataFrame, lines: DataFrame, dimension: VersionedDime
     return scd2.history_after_each_load(log, loads, dimension)
 
 
-def _upserted(stored: DataFrame, upserts: DataFrame) -> DataFrame:
-    newest = latest_lines(upserts.select(*stored.columns, "load_date")).drop("load_date")
-    return lookup(stored, upserts.select("order_item_id"), "order_item_id", "left_anti").union(newest)
-
-
-def _with_facts_and_marts(warehouse: Warehouse, dimensions: Sequence[Snapshot], facts: DataFrame) -> list[Snapshot]:
-    star = [*dimensions, warehouse.write("fact_orders", facts)]
+def _with_facts_and_marts(warehouse: Warehouse, dimensions: Sequence[Snapshot], upserts: DataFrame) -> list[Snapshot]:
+    newest = latest_lines(upserts.select(*schemas.FACT_ORDERS, "load_date")).drop("load_date")
+    kept, added = concurrently(
+        warehouse.spark,
+        lambda: without_lines(warehouse, upserts.select("order_item_id")),
+        lambda: warehouse.write("fact_orders", newest),
+    )
+    star = [*dimensions, kept.plus(added)]
     return [*star, *write_marts(warehouse, *star)]
 
 

@@ -1,47 +1,61 @@
-"""Writing and refreshing the three marts."""
+"""Writing and refreshing the three marts.
 
+Beside each mart lie its sums per order month, and both note the folders that they were computed from. A refresh
+sums only the months whose folders have changed, and a report can tell that a mart is out of date.
+"""
+
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
+from starwright.model import GEOGRAPHY, PRODUCT, SHIPPING, Dimension
 from starwright.operators import marts
 from starwright.operators.facts import latest_lines, measures
 from starwright.operators.joins import lookup, star_join
 from starwright.session import concurrently
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
+from starwright.sources.scratch import materialize
+from starwright.sources.snapshot import Snapshot, part_of
+from starwright.sources.warehouse import Location, Warehouse
+
+Star = Mapping[str, Snapshot]
+
+
+@dataclass(frozen=True)
+class Mart:
+    """``sums`` takes the facts and the dimensions ``summed_by``; ``finish`` takes those sums and ``finished_by``."""
+
+    sums: Callable[..., DataFrame]
+    summed_by: tuple[Dimension, ...]
+    finish: Callable[..., DataFrame]
+    finished_by: tuple[Dimension, ...] = ()
+
 
-# Each mart's operator and the tables that it takes.
 MARTS = {
-    "mart_delivery_performance": (marts.delivery_performance, ("fact_orders", "dim_geography", "dim_shipping")),
-    "mart_product_profitability": (marts.product_profitability, ("fact_orders", "dim_product")),
-    "mart_monthly_revenue": (marts.monthly_revenue, ("fact_orders", "dim_geography")),
+    "mart_delivery_performance": Mart(marts.delivery_sums, (GEOGRAPHY, SHIPPING), marts.delivery_performance),
+    "mart_product_profitability": Mart(marts.product_sums, (), marts.product_profitability, (PRODUCT,)),
+    "mart_monthly_revenue": Mart(marts.revenue_sums, (GEOGRAPHY,), marts.monthly_revenue),
 }
 
 _RESTATED_MEASURES = ("sales", "profit", "profit_ratio", "late_delivery_risk")
 _MONTH_AND_MARKET = ("year", "month", "market")
 
 
-def compute_mart(warehouse: Warehouse, mart: str, *pending: Snapshot) -> DataFrame:
-    """A mart's rows from the star, as it will be once the ``pending`` tables are published."""
-    operator, tables = MARTS[mart]
-    overrides = {snapshot.table: snapshot for snapshot in pending}
-    return operator(*(warehouse.read(overrides.get(table, table)) for table in tables))
-
-
-def read_mart(warehouse: Warehouse, mart: str) -> DataFrame:
-    """The published mart or, where there is none, the same rows computed from the star."""
-    return warehouse.read(mart) if warehouse.has(mart) else compute_mart(warehouse, mart)
+def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    """The published mart if it reflects the star as it is now, and otherwise the same rows computed from the star."""
+    star = _star(warehouse, name)
+    return warehouse.read(name) if _is_current(warehouse, name, star) else _computed(warehouse, MARTS[name], star)
 
 
 def write_marts(warehouse: Warehouse, *pending: Snapshot) -> list[Snapshot]:
-    """Write all marts, to be published together with the ``pending`` tables that they reflect."""
-
-    def write(mart: str) -> Snapshot:
-        return warehouse.write(mart, compute_mart(warehouse, mart, *pending))
-
-    return concurrently(warehouse.spark, *(partial(write, mart) for mart in MARTS))
+    """Write what brings the marts up to date, to be published together with the ``pending`` tables."""
+    stars = {name: _star(warehouse, name, *pending) for name in MARTS}
+    outdated = [name for name, star in stars.items() if not _is_current(warehouse, name, star)]
+    written = concurrently(warehouse.spark, *(partial(_refreshed, warehouse, name, stars[name]) for name in outdated))
+    return [snapshot for snapshots in written for snapshot in snapshots]
 
 
 def mart_delivery_performance(spark: SparkSession, location: Location) -> DataFrame:
@@ -59,24 +73,33 @@ def mart_monthly_revenue(spark: SparkSession, location: Location) -> DataFrame:
     return _replace_mart(Warehouse.open(spark, location), "mart_monthly_revenue")
 
 
+def mart_customer_retention(spark: SparkSession, location: Location) -> DataFrame:
+    """Replace the retention mart: how many customers of each first month and segment order in each later month.
+
+    A customer's cohort is the month of the first fact row and the segment of that row's version. An early line
+    can move a customer to another cohort, so this mart is always built whole, and only by this job.
+    """
+    warehouse = Warehouse.open(spark, location)
+    cohorts = marts.customer_retention(warehouse.read("fact_orders"), warehouse.read("dim_customer"))
+    return warehouse.replace("mart_customer_retention", cohorts)
+
+
 def refresh_marts(spark: SparkSession, location: Location) -> DataFrame:
-    """Restate stored facts from ``stg_order_updates``, refresh all marts, and show how monthly revenue moved.
+    """Restate stored facts from ``stg_order_updates``, refresh the marts, and show how monthly revenue moved.
 
     Only sales, profit, profit ratio and the late flag are restated; no row is added and no key changes.
-    The marts are first brought level with the stored star, so the movement is the restatement's alone.
-    They stay readable until the restated facts and the refreshed marts are published together.
+    Only the months with restated rows are rewritten and summed again. Outdated marts are first brought level
+    with the stored star, so the movement is the restatement's alone. They stay readable until the restated
+    facts and the refreshed marts are published together.
     """
     warehouse = Warehouse.open(spark, location)
-    restated = _restated(warehouse.read("fact_orders"), warehouse.read("stg_order_updates"))
-    level_marts, flagged = concurrently(
-        spark, lambda: write_marts(warehouse), lambda: warehouse.write("fact_orders", restated)
-    )
+    level_marts, (flagged, untouched) = concurrently(spark, lambda: write_marts(warehouse), lambda: _restate(warehouse))
     warehouse.publish(*level_marts)
     before = warehouse.read("mart_monthly_revenue").selectExpr(
         *_MONTH_AND_MARKET, "total_revenue AS revenue_before", "total_profit AS profit_before"
     )
 
-    facts = flagged.only(schemas.FACT_ORDERS)
+    facts = untouched.plus(flagged.only(schemas.FACT_ORDERS))
     warehouse.publish(facts, *write_marts(warehouse, facts))
     after = warehouse.read("mart_monthly_revenue").select(*_MONTH_AND_MARKET, "total_revenue", "total_profit")
     markets = warehouse.read("dim_geography").select("geography_id", "market")
@@ -89,19 +112,84 @@ def refresh_marts(spark: SparkSession, location: Location) -> DataFrame:
     return lookup(moved, counts, _MONTH_AND_MARKET, "left", null_safe=True, profile=before).fillna(0, "restated_rows")
 
 
-def _replace_mart(warehouse: Warehouse, mart: str) -> DataFrame:
-    return warehouse.replace(mart, compute_mart(warehouse, mart))
+def _star(warehouse: Warehouse, name: str, *pending: Snapshot) -> Star:
+    """A mart's input tables, as they will be once the ``pending`` ones are published."""
+    tables = ("fact_orders", *(dimension.table for dimension in (*MARTS[name].summed_by, *MARTS[name].finished_by)))
+    overrides = {snapshot.table: snapshot for snapshot in pending}
+    return {table: overrides.get(table) or warehouse.snapshot(table) for table in tables}
+
+
+def _folders(star: Star) -> dict[str, list[str]]:
+    return {table: snapshot.folders for table, snapshot in star.items()}
+
+
+def _is_current(warehouse: Warehouse, name: str, star: Star) -> bool:
+    return warehouse.has(name) and warehouse.snapshot(name).notes.get("inputs") == _folders(star)
+
+
+def _dimensions(warehouse: Warehouse, star: Star, dimensions: tuple[Dimension, ...]) -> list[DataFrame]:
+    return [warehouse.read(star[dimension.table]) for dimension in dimensions]
+
+
+def _computed(warehouse: Warehouse, mart: Mart, star: Star) -> DataFrame:
+    sums = mart.sums(warehouse.read(star["fact_orders"]), *_dimensions(warehouse, star, mart.summed_by))
+    return mart.finish(sums, *_dimensions(warehouse, star, mart.finished_by))
+
+
+def _replace_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    warehouse.publish(*_written(warehouse, name, _star(warehouse, name), months=None))
+    return warehouse.read(name)
+
+
+def _refreshed(warehouse: Warehouse, name: str, star: Star) -> list[Snapshot]:
+    return _written(warehouse, name, star, _outdated_months(warehouse, name, star))
+
+
+def _written(warehouse: Warehouse, name: str, star: Star, months: set[int] | None) -> list[Snapshot]:
+    """Write a mart from new sums of these ``months``, or of all, and the stored sums of the others."""
+    mart, facts = MARTS[name], star["fact_orders"]
+    if None in facts.parts:
+        return [warehouse.write(name, _computed(warehouse, mart, star)).noting(inputs=_folders(star))]
+
+    summed = warehouse.read(facts if months is None else facts.split(months)[0])
+    dimensions = _dimensions(warehouse, star, mart.summed_by)
+    sums = mart.sums(summed.withColumn("order_month", F.expr(schemas.ORDER_MONTH)), *dimensions, per=["order_month"])
+    if months is not None:
+        sums = sums.union(warehouse.read(f"{name}_sums").where(~F.col("order_month").isin(sorted(months))))
+    stored = warehouse.write(f"{name}_sums", sums)
+    finished = mart.finish(warehouse.read(stored), *_dimensions(warehouse, star, mart.finished_by))
+    return [snapshot.noting(inputs=_folders(star)) for snapshot in (stored, warehouse.write(name, finished))]
+
+
+def _outdated_months(warehouse: Warehouse, name: str, star: Star) -> set[int] | None:
+    """The months whose stored sums no longer hold, or None for all."""
+    if not warehouse.has(f"{name}_sums") or None in star["fact_orders"].parts:
+        return None
+    facts, summed = star["fact_orders"], warehouse.snapshot(f"{name}_sums").notes["inputs"]
+    months = set(map(part_of, set(summed["fact_orders"]) ^ set(facts.folders)))
+    for dimension in MARTS[name].summed_by:
+        members, key = star[dimension.table], dimension.surrogate_key
+        if not set(summed[dimension.table]) <= set(members.folders):
+            return None
+        # A new member also changes the months in which its key has led nowhere so far.
+        if added := sorted(set(members.folders) - set(summed[dimension.table])):
+            keys = warehouse.read(Snapshot(members.table, members.columns, added)).select(key)
+            months |= warehouse.parts_of(facts.table, lookup(warehouse.read(facts.split(months)[1]), keys, key))
+    return months
 
 
-def _restated(facts: DataFrame, loads: DataFrame) -> DataFrame:
+def _restate(warehouse: Warehouse) -> tuple[Snapshot, Snapshot]:
+    """The rewritten months with each row's ``is_restated``, and the untouched months."""
     staged = (schemas.FACT_SOURCES[name] for name in _RESTATED_MEASURES)
-    restatements = (
-        latest_lines(loads.select("order_item_id", "load_date", *staged))
+    restatements = materialize(
+        latest_lines(warehouse.read("stg_order_updates").select("order_item_id", "load_date", *staged))
         .withColumns(measures(_RESTATED_MEASURES))
         .select("order_item_id", F.struct(*_RESTATED_MEASURES).alias("restated"))
     )
-    return (
-        lookup(facts, restatements, "order_item_id", "left")
+    touched, untouched = warehouse.split_by_keys("fact_orders", restatements.select("order_item_id"))
+    restated = (
+        lookup(warehouse.read(touched), restatements, "order_item_id", "left")
         .withColumns({name: F.expr(f"if(restated IS NULL, {name}, restated.{name})") for name in _RESTATED_MEASURES})
-        .selectExpr(*facts.columns, "restated IS NOT NULL AS is_restated")
+        .selectExpr(*touched.columns, "restated IS NOT NULL AS is_restated")
     )
+    return warehouse.write("fact_orders", restated), untouched

@@ -59,5 +59,5 @@ SELECT wholes['order_item_id'] AS order_item_id, wholes['order_id'] AS order_id,
        numbers['order_item_total'] AS order_item_total, numbers['sales'] AS sales,
        numbers['benefit_per_order'] AS benefit_per_order, numbers['order_profit_per_order'] AS order_profit_per_order,
        numbers['order_item_profit_ratio'] AS order_item_profit_ratio,
-       texts['order_status'] AS order_status, texts['type'] AS type
+       texts['order_status'] AS order_status, texts['type'] AS type, texts['gift_wrap_yn'] AS gift_wrap_yn
 FROM typed

@@ -4,34 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright import schemas
 from starwright.errors import IntegrityError, WarehouseError
+from starwright.session import concurrently
 from starwright.sources import files, scratch
-from starwright.sources.extract import REJECTED_RECORD_COLUMNS, find_extract
-from starwright.sources.landing import land_extract
+from starwright.sources.extract import REJECTED_RECORD_COLUMNS, Extract, find_extract
+from starwright.sources.landing import Landing, land_extract
+from starwright.sources.snapshot import Snapshot
 from starwright.sources.warehouse import Location, Warehouse
 
 
 def load_staging(spark: SparkSession, location: Location, source: str | None = None) -> DataFrame:
-    """Replace ``stg_orders`` with the typed records of a Latin-1 CSV extract.
+    """Replace ``stg_orders`` with the typed records of a Latin-1 CSV extract, and return its known columns.
 
     ``source`` is a CSV file, folder or glob. It may also be a plain folder, by default the location itself,
     whose tables ``extract_files`` and ``extract_records`` are then landed as files first. Columns are
     matched by cleaned name, unreadable values become null, and malformed records go to ``rejected_records``.
+    The product's description and image are dropped. Any unknown column is staged as text, for use in SQL.
     """
     warehouse = Warehouse.open(spark, location)
     warehouse.create_layers()
-    if source and not files.exists(spark, f"{source}/extract_files.parquet"):
-        extract = find_extract(spark, source)
-        if not extract.layouts:
-            raise WarehouseError(f"there is no CSV file at {source}")
-    else:
-        delivery, folder = Warehouse.open(spark, source or warehouse), f"{scratch.new_folder(spark)}/landing"
-        extract = land_extract(delivery.read("extract_files"), delivery.read("extract_records"), folder)
-
-    staged, rejected = warehouse.write_screened("stg_orders", "rejected_records", extract.read(spark))
-    staged = staged.only(schemas.STG_ORDERS)
-    lines = warehouse.read(staged)
-    records = staged.rows + rejected.rows if extract.records is None else extract.records
-    if (written := lines.count()) + rejected.rows != records:
-        raise IntegrityError(f"of {records} records, {written} were staged and {rejected.rows} rejected")
-    warehouse.publish(staged, rejected.only(REJECTED_RECORD_COLUMNS))
-    return lines
+    with scratch.freed_afterwards(spark):
+        if source and not files.exists(spark, f"{source}/extract_files.parquet"):
+            extract, held_back = find_extract(spark, source), []
+            if not extract.files:
+                raise WarehouseError(f"there is no CSV file at {source}")
+        else:
+            extract, held_back = _landed(warehouse, Warehouse.open(spark, source or warehouse))
+        warehouse.publish(*write_extract(warehouse, extract), *held_back)
+    known_columns = [*schemas.STG_ORDERS, *schemas.OPTIONAL_STAGED_COLUMNS]
+    return warehouse.read(warehouse.snapshot("stg_orders").only(known_columns))
+
+
+def write_extract(warehouse: Warehouse, extract: Extract) -> tuple[Snapshot, Snapshot]:
+    """Write the staged and the rejected records without publishing them, and verify that none is missing."""
+    staged, rejected = warehouse.write_screened("stg_orders", "rejected_records", extract.rows)
+    if (written := warehouse.read(staged).count()) + rejected.rows != extract.records:
+        raise IntegrityError(f"of {extract.records} records, {written} were staged and {rejected.rows} rejected")
+    return staged.only(schemas.STG_ORDERS, extract.extras), rejected.only(REJECTED_RECORD_COLUMNS)
+
+
+def write_held_back(warehouse: Warehouse, landing: Landing) -> list[Snapshot]:
+    """Write the records that could not be landed, if any, to be added to the rejected ones."""
+    return [] if landing.held_back is None else [warehouse.write("rejected_records", landing.held_back).appended()]
+
+
+def _landed(warehouse: Warehouse, delivery: Warehouse) -> tuple[Extract, list[Snapshot]]:
+    spark = warehouse.spark
+    folder = f"{scratch.new_folder(spark)}/landing"
+    landing = land_extract(delivery.read("extract_files"), delivery.read("extract_records"), folder)
+    extract, held_back = concurrently(
+        spark, lambda: find_extract(spark, landing.folder), lambda: write_held_back(warehouse, landing)
+    )
+    if extract.records != landing.records:
+        raise IntegrityError(f"of {landing.records} landed records, {extract.records} were read")
+    return extract, held_back

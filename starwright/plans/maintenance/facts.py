@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.functions.dates import day_of_key
 from starwright.model import CUSTOMER, PRODUCT, VersionedDimension
-from starwright.operators.joins import ORIGIN, lookup, star_join, with_origin
+from starwright.operators.joins import ORIGIN, KeyProfile, lookup, with_origin
 from starwright.operators.timeline import as_of_join, timeline
 from starwright.session import concurrently
 from starwright.sources.scratch import materialize
@@ -19,21 +19,24 @@ def rekey_facts(spark: SparkSession, location: Location) -> DataFrame:
     """Point each fact row to the customer and product versions that were valid on its order day.
 
     Run it after backdated changes to a history. A key stays if it is unknown or if no version covers
-    the day. Returns the old and new keys of the rows that changed.
+    the day. Only the months with a wrong key are rewritten. Returns the old and new keys of the rows that changed.
     """
     warehouse = Warehouse.open(spark, location)
     stored = warehouse.read("fact_orders")
     corrections = concurrently(spark, *(partial(_wrong_keys, warehouse, stored, each) for each in (CUSTOMER, PRODUCT)))
-    facts = with_origin(stored)
+    wrong = [wrong_keys.drop("valid_key") for wrong_keys in corrections]
+    touched, untouched = warehouse.split_by_keys("fact_orders", *wrong)
+    profile = KeyProfile(warehouse.read(touched), (keys.columns for keys in wrong))
+    facts = with_origin(profile.rows)
     for wrong_keys in corrections:
         key = wrong_keys.columns[0]
         facts = (
-            lookup(facts, wrong_keys, [key, "date_id"], "left", profile=stored)
+            lookup(facts, wrong_keys, [key, "date_id"], "left", profile=profile)
             .withColumns({f"old_{key}": F.col(key), key: F.coalesce("valid_key", key)})
             .drop("valid_key")
         )
     rekeyed = warehouse.write("fact_orders", facts.drop(ORIGIN))
-    warehouse.publish(rekeyed.only(schemas.FACT_ORDERS))
+    warehouse.publish(untouched.plus(rekeyed.only(schemas.FACT_ORDERS)))
     return (
         warehouse.read(rekeyed)
         .where("customer_sk != old_customer_sk OR product_sk != old_product_sk")
@@ -51,10 +54,11 @@ def rekey_facts(spark: SparkSession, location: Location) -> DataFrame:
 def _wrong_keys(warehouse: Warehouse, facts: DataFrame, dimension: VersionedDimension) -> DataFrame:
     """Each key and ``date_id`` of the facts that should be ``valid_key``. Only those two columns are moved for it."""
     key, natural_key, history = dimension.surrogate_key, dimension.natural_key, warehouse.read(dimension.table)
-    owned = star_join(facts.select(key, "date_id", day_of_key().alias("order_day")), history.select(key, natural_key))
+    uses = facts.select(key, "date_id").distinct().withColumn("order_day", day_of_key()).where("order_day IS NOT NULL")
+    owned = materialize(uses.join(history.select(key, natural_key), key))
     periods = timeline(history, [natural_key], key).withColumnRenamed(key, "valid_key")
     judged = as_of_join(owned, "order_day", {(natural_key,): periods}, profile=owned)
-    return materialize(judged.where(f"valid_key != {key}").select(key, "date_id", "valid_key").distinct())
+    return materialize(judged.where(f"valid_key != {key}").select(key, "date_id", "valid_key"))
 
 
 def restore_fact_grain(spark: SparkSession, location: Location) -> DataFrame:
@@ -88,12 +92,14 @@ def restore_fact_grain(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def compact_fact_orders(spark: SparkSession, location: Location) -> DataFrame:
-    """Rewrite ``fact_orders`` as evenly sized files in the order of day and customer, and return it.
+    """Rewrite each month of ``fact_orders`` in the order of day and customer, and return the table.
 
-    This takes the place of an index: Parquet keeps each block's lowest and highest values, so a filter on
-    ``date_id`` then skips all other blocks. It also gathers the folders that upserts have left.
+    This gathers the folders that loads have added to a month. Parquet keeps each block's lowest and highest
+    values, so a filter on ``date_id`` then also skips the other days of its months.
     """
     warehouse = Warehouse.open(spark, location)
     # The input partition comes last, so that even the copies of one line can be spread over several files.
-    ordered = with_origin(warehouse.read("fact_orders")).orderBy("date_id", "customer_sk", "order_item_id", ORIGIN)
-    return warehouse.replace("fact_orders", ordered.drop(ORIGIN))
+    order = ("date_id", "customer_sk", "order_item_id", ORIGIN)
+    compacted = warehouse.write("fact_orders", with_origin(warehouse.read("fact_orders")), order=order)
+    warehouse.publish(compacted.only(schemas.FACT_ORDERS))
+    return warehouse.read("fact_orders")

@@ -50,8 +50,9 @@ def merge_geography_spellings(spark: SparkSession, location: Location) -> DataFr
 
     merged = warehouse.read(merges)
     remaining = members.join(merged, "geography_id", "left_anti")
+    touched, untouched = warehouse.split_by_keys("fact_orders", merged.select("geography_id"))
     moved = (
-        lookup(facts, merged.drop("fact_rows"), "geography_id", "left")
+        lookup(warehouse.read(touched), merged.drop("fact_rows"), "geography_id", "left")
         .withColumn("geography_id", F.coalesce("survivor_id", "geography_id"))
         .drop("survivor_id")
     )
@@ -60,7 +61,7 @@ def merge_geography_spellings(spark: SparkSession, location: Location) -> DataFr
         *concurrently(
             spark,
             lambda: write_dimension(warehouse, GEOGRAPHY, remaining, last_issued_key(warehouse, GEOGRAPHY)),
-            lambda: warehouse.write("fact_orders", moved),
+            lambda: untouched.plus(warehouse.write("fact_orders", moved)),
         ),
     )
     return merged

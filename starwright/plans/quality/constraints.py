@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
-from starwright.functions.dates import day_of_key
+from starwright.functions.numbers import overflows
 from starwright.model import KEYED_DIMENSIONS
-from starwright.operators.constraints import key_usage
+from starwright.operators.constraints import dangling_keys, key_usage
 from starwright.operators.members import order_days
 from starwright.operators.rows import union_all
 from starwright.operators.summaries import summarize
@@ -43,6 +43,15 @@ _REQUIRED_COLUMNS = {
     "fact_orders": schemas.FACT_KEYS,
 }
 
+_WHOLE_NUMBER_KEYS = {
+    "stg_orders": ("order_item_id", "order_id", "customer_id", "product_card_id"),
+    "dim_customer": ("customer_sk", "customer_id"),
+    "dim_product": ("product_sk", "product_id"),
+    "dim_geography": ("geography_id",),
+    "dim_shipping": ("shipping_id",),
+    "fact_orders": ("order_item_id", "order_id"),
+}
+
 
 def validate_warehouse(spark: SparkSession, location: Location) -> DataFrame:
     """Count the rows of staging, the dimensions and the facts, and the facts without a customer or product key.
@@ -130,15 +139,15 @@ def check_required_values(spark: SparkSession, location: Location) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, location: Location) -> DataFrame:
     """Count the fact rows whose keys match, are null or lead nowhere, and list the last in ``dangling_keys``.
 
-    A ``date_id`` leads nowhere if it is not a real date.
+    A ``date_id`` leads nowhere if the calendar lacks it or, where none is stored, if it is not a real date.
     """
     warehouse = Warehouse.open(spark, location)
     facts = warehouse.read("fact_orders")
     stored = {dimension.surrogate_key: warehouse.read(dimension.table) for dimension in KEYED_DIMENSIONS}
-    is_real_date = (F.col("key_column") == "date_id") & day_of_key("key_value").isNotNull()
-    unknown = key_usage(facts, {**stored, "date_id": None}).where("key_value IS NOT NULL AND NOT is_stored")
+    calendar = warehouse.read("dim_date") if warehouse.has("dim_date") else None
+    unknown = dangling_keys(key_usage(facts, {**stored, "date_id": calendar}), has_calendar=calendar is not None)
     dangling = (
-        warehouse.replace("dangling_keys", unknown.where(~is_real_date).drop("is_stored"))
+        warehouse.replace("dangling_keys", unknown)
         .groupBy("key_column")
         .agg(F.sum("fact_rows").alias("dangling_rows"), F.count("*").alias("dangling_keys"))
     )
@@ -161,3 +170,35 @@ def check_foreign_keys(spark: SparkSession, location: Location) -> DataFrame:
             "dangling_rows = 0 AS passed",
         )
     )
+
+
+def check_key_capacity(spark: SparkSession, location: Location) -> DataFrame:
+    """Check that ids and keys fit the 32-bit columns of a downstream database, and show how many are left."""
+    warehouse = Warehouse.open(spark, location)
+    columns = [(table, name) for table, names in _WHOLE_NUMBER_KEYS.items() for name in names]
+    values = union_all(
+        warehouse.read(table)
+        .selectExpr(f"posexplode(array({', '.join(names)})) AS (position, value)")
+        .withColumn("position", F.col("position") + columns.index((table, names[0])))
+        for table, names in _WHOLE_NUMBER_KEYS.items()
+    )
+    # All values that fit form one group, so only the others are shuffled one by one.
+    groups = values.groupBy("position", F.expr(f"if({overflows('value', 'int')}, value, NULL) AS outside")).agg(
+        F.min("value").alias("least"), F.max("value").alias("greatest"), F.count("*").alias("copies")
+    )
+    labels = spark.tvf.posexplode(F.lit([list(column) for column in columns])).toDF("position", "label")
+    return (
+        groups.unionByName(labels, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(
+            F.expr("max(label)[0] AS table_name"),
+            F.expr("max(label)[1] AS column_name"),
+            F.expr("min(least) AS min_value"),
+            F.expr("max(greatest) AS max_value"),
+            F.expr("sum(nvl2(outside, copies, 0)) AS rows_outside"),
+            F.expr("count(outside) AS values_outside"),
+            F.expr(f"greatest({2**31 - 1} - greatest(max(greatest), 0), 0) AS headroom"),
+            F.expr("count(outside) = 0 AS passed"),
+        )
+        .drop("position")
+    )

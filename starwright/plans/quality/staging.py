@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.errors import IntegrityError
 from starwright.functions.dates import order_day
-from starwright.functions.numbers import has_excess_places, overflows, percent
+from starwright.functions.numbers import has_excess_places, overflows, percent, plain_number
 from starwright.functions.text import all_labels, customer_name, first_label
 from starwright.model import HISTORY_START
 from starwright.operators.rows import distinct_lines, one_row_per_line, union_all
@@ -44,17 +44,19 @@ def staging_null_profile(spark: SparkSession, location: Location) -> DataFrame:
 
 def check_text_lengths(spark: SparkSession, location: Location) -> DataFrame:
     """Find the staged texts that are longer than their warehouse column allows."""
-    lines = Warehouse.open(spark, location).read("stg_orders").withColumn("customer_name", customer_name())
-    is_over = {name: f"length({name}) > {limit}" for name, limit in schemas.TEXT_LIMITS.items()}
+    texts = {"customer_name": customer_name(), "customer_zipcode": plain_number("customer_zipcode")}
+    lines = Warehouse.open(spark, location).read("stg_orders").withColumns(texts)
+    limits = {**schemas.TEXT_LIMITS, "customer_zipcode": schemas.ZIPCODE_LIMIT}
+    is_over = {name: f"length({name}) > {limit}" for name, limit in limits.items()}
     longest = summarize(
         lines,
         (
             {"column_name": f"'{name}'", "max_allowed": str(limit), "max_length": f"max(length({name}))"}
-            for name, limit in schemas.TEXT_LIMITS.items()
+            for name, limit in limits.items()
         ),
     )
     offenders = (
-        lines.where(" OR ".join(f"octet_length({name}) > {limit}" for name, limit in schemas.TEXT_LIMITS.items()))
+        lines.where(" OR ".join(f"octet_length({name}) > {limit}" for name, limit in limits.items()))
         .selectExpr(*(f"if({condition}, {name}, NULL) AS {name}" for name, condition in is_over.items()))
         .unpivot([], None, "column_name", "text")
         .dropna()

@@ -50,8 +50,13 @@ STG_ORDERS: Columns = {
     "type": "string",
 }
 
+# Text columns that only some extracts have. Staging always holds them, and no other job needs them.
+OPTIONAL_STAGED_COLUMNS = ("gift_wrap_yn",)
+
 STG_ORDER_UPDATES: Columns = {**STG_ORDERS, "load_date": "date"}
 
+REJECTED_LINES: Columns = {**STG_ORDER_UPDATES, "reason": "string"}
+
 EXTRACT_FILES: Columns = {"file_id": "bigint", "file_name": "string", "header": "binary"}
 
 EXTRACT_RECORDS: Columns = {"record_id": "bigint", "file_id": "bigint", "record": "binary"}
@@ -156,6 +161,9 @@ TEXT_LIMITS: Mapping[str, int] = {
     "type": 50,
 }
 
+# The width allowed for a zipcode once the staged number is written as text.
+ZIPCODE_LIMIT = 20
+
 # The tables that a plain folder may hold, each as <name>.parquet.
 FOLDER_TABLES: Mapping[str, Columns] = {
     "extract_files": EXTRACT_FILES,
@@ -168,9 +176,35 @@ FOLDER_TABLES: Mapping[str, Columns] = {
     "dim_geography": DIM_GEOGRAPHY,
     "dim_shipping": DIM_SHIPPING,
     "fact_orders": FACT_ORDERS,
+    "rejected_lines": REJECTED_LINES,
+}
+
+# SQL for a fact row's month as YYYYMM, or 0 if its ``date_id`` is null or names no month.
+ORDER_MONTH = "if(date_id BETWEEN 10000101 AND 99991231 AND date_id div 100 % 100 BETWEEN 1 AND 12, date_id div 100, 0)"
+
+_KEY_PARTS = 32
+
+
+def key_part(key: str) -> str:
+    """SQL for the part that a row belongs to by the hash of a key."""
+    return f"pmod(xxhash64({key}), {_KEY_PARTS})"
+
+
+# The tables that are always stored in parts, so that a change rewrites only those that it touches.
+PARTS: Mapping[str, str] = {
+    "fact_orders": ORDER_MONTH,
+    "mart_order_lines": ORDER_MONTH,
+    "flagged_lines": key_part("order_id"),
+    "mart_fraud_watchlist": key_part("order_id"),
+    "product_load_lines": key_part("product_card_id"),
 }
 
 
+def quoted(name: str) -> str:
+    """Any column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for ``DataFrameReader.schema``."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())

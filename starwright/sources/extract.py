@@ -1,8 +1,10 @@
 """Reading a CSV extract whose files need not agree on the order, spelling or number of their columns.
 
-Files with the same cleaned header share a *layout* and are read together under its declared schema.
+One plan reads any number of files and headers. The staging columns are declared, and where each file has them is
+joined to its records as data.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,138 +12,84 @@ from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.functions import csv
-from starwright.operators.rows import union_all
-from starwright.sources import files
+from starwright.operators.joins import lookup
+from starwright.sources.records import TEXT_OPTIONS, file_lines, file_records, numbered
+from starwright.sources.scratch import materialize_counting
 
 REJECTED_RECORD_COLUMNS = ("source_file", "record", "reject_reason")
 
-# The CSV reader fails on a record with more fields than this.
-MOST_FIELDS = 20_480
-
-
-@dataclass(frozen=True)
-class Layout:
-    """CSV files, or folders of them, whose headers clean to the same ``columns``.
-
-    Without ``quoted_line_breaks`` Spark can split a large file among many tasks, and skips lines of only spaces.
-    Without a ``line_end`` it is guessed from each file's first line break.
-    """
-
-    columns: tuple[str, ...]
-    paths: tuple[str, ...]
-    quoted_line_breaks: bool = True
-    line_end: str | None = None
-
-    @property
-    def schema(self) -> str:
-        """Every field as text, and ``_record`` for the raw text of records with another number of fields."""
-        names = (
-            name if name in schemas.STG_ORDERS and self.columns.index(name) == position else f"_unused_{position}"
-            for position, name in enumerate(self.columns)
-        )
-        return schemas.ddl(dict.fromkeys([*names, "_record"], "string"))
-
-    @property
-    def options(self) -> dict[str, str | int]:
-        """Reader options for RFC 4180 in Latin-1."""
-        return {
-            "header": True,
-            "encoding": csv.ENCODING,
-            "multiLine": self.quoted_line_breaks,
-            "escape": '"',
-            # Latin-1 cannot hold this character; left unset, the reader drops NUL bytes from quoted fields.
-            "charToEscapeQuoteEscaping": "\uffff",
-            "columnNameOfCorruptRecord": "_record",
-            "maxColumns": MOST_FIELDS,
-            "columnPruning": False,
-            "recursiveFileLookup": True,
-            **({"lineSep": self.line_end} if self.line_end else {}),
-        }
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The records as ``staged`` rows."""
-        reader = spark.read.schema(self.schema).options(**self.options)
-        return self.staged(reader.csv([files.literal(path) for path in self.paths]))
-
-    def staged(self, fields: DataFrame) -> DataFrame:
-        """Type the fields read from such files as staging columns, and add the ``REJECTED_RECORD_COLUMNS``.
-
-        A record with more fields than its header is rejected, as its values may have slipped into
-        the wrong columns. A shorter one is only cut off and is kept, unless its quoting is to blame.
-        """
-        names_by_type: dict[str, list[str]] = {}
-        for name, data_type in schemas.STG_ORDERS.items():
-            names_by_type.setdefault(data_type, []).append(name)
-        arrays = (
-            csv.parsed([name if name in self.columns else "string(NULL)" for name in names], kind).alias(f"{kind}s")
-            for kind, names in names_by_type.items()
-        )
-        record = F.btrim("_record", F.lit("\r\n"))
-        reason = F.when(~csv.is_well_quoted(record), "badly_quoted").when(
-            csv.field_count(record) > len(self.columns), "too_many_fields"
-        )
-        return fields.select(*arrays, "_metadata.file_path", "_record", reason.alias("reject_reason")).selectExpr(
-            *(f"{kind}s[{names_by_type[kind].index(name)}] AS {name}" for name, kind in schemas.STG_ORDERS.items()),
-            "file_path AS source_file",
-            "nvl2(reject_reason, _record, NULL) AS record",
-            "reject_reason",
-        )
+# A column with one of these names is staged like a repeated one, as the load needs the name itself.
+_TAKEN_NAMES = ("", "outcome", *REJECTED_RECORD_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Extract:
-    """The layouts of an extract and, where known, its number of ``records``.
+    """Every record of some ``files`` as a staged row, followed by the ``REJECTED_RECORD_COLUMNS``.
 
-    ``unreadable`` holds any records that were counted but could not be put in a file.
+    ``records`` is how many there must be, as counted before parsing. ``extras`` are the undeclared columns.
     """
 
-    layouts: tuple[Layout, ...]
-    records: int | None = None
-    unreadable: DataFrame | None = None
+    rows: DataFrame
+    files: int
+    records: int
+    extras: list[str]
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every record as a staged row, with a ``reject_reason`` where it must be set aside."""
-        parts = [layout.read(spark) for layout in self.layouts] or [no_staged_rows(spark)]
-        rows = union_all(parts)
-        return rows if self.unreadable is None else rows.unionByName(self.unreadable, allowMissingColumns=True)
 
+def find_extract(spark: SparkSession, path: str) -> Extract:
+    """The extract in the CSV files at a path or glob."""
+    return read_extract(numbered(file_lines(spark.read.options(**TEXT_OPTIONS).text(path))))
 
-def no_staged_rows(spark: SparkSession) -> DataFrame:
-    """What an extract without files reads as."""
-    columns = {**schemas.STG_ORDERS, **dict.fromkeys(REJECTED_RECORD_COLUMNS, "string")}
-    return spark.createDataFrame([], schemas.ddl(columns))
 
+def read_extract(raw_lines: DataFrame) -> Extract:
+    """The extract in the ``numbered`` lines of whole files.
 
-def plain_path(file_uri: str) -> Column:
-    """A file's URI from ``_metadata`` without its escapes, as readers take it."""
-    return F.expr(f"url_decode(replace({file_uri}, '+', '%2B'))")
-
-
-def find_extract(spark: SparkSession, path: str | list[str]) -> Extract:
-    """Group the CSV files at a path or glob by layout, in one distributed pass over their lines.
-
-    A file in which every line has an even number of quotes has no quoted line breaks, so can be split.
+    A record with more fields than its header is rejected, as its values may have slipped into the wrong columns.
+    A shorter one is only cut off and is kept. If a header is badly quoted, all of its file is rejected.
+    A repeated column name is staged with its position, as in ``market(7)``.
     """
-    lines = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-            F.col("value").cast("binary").alias("raw"),
-        )
-        .withColumn("line", csv.decoded("raw"))
-        .where(~F.col("line").isin("", "\r"))
+    records, count = file_records(raw_lines)
+    headers, files, sound_headers = materialize_counting(_headers(records), "true", "names IS NOT NULL")
+    named = headers.select(F.explode("names").alias("name")).distinct()
+    undeclared = named.where(~F.col("name").isin(*schemas.STG_ORDERS, *csv.IGNORED_COLUMNS)).collect()
+    extras = sorted({*schemas.OPTIONAL_STAGED_COLUMNS, *(row.name for row in undeclared)})
+
+    columns = {**schemas.STG_ORDERS, **dict.fromkeys(extras, "string")}
+    by_type = {kind: [name for name in columns if columns[name] == kind] for kind in dict.fromkeys(columns.values())}
+    places = (_places(names).alias(f"{kind}_places") for kind, names in by_type.items())
+    layouts = headers.select("source_file", "header_position", F.array_size("names").alias("width"), *places)
+    body = lookup(records, layouts, "source_file").where("position != header_position OR width IS NULL")
+
+    reason = """CASE WHEN width IS NULL THEN 'badly_quoted_header' WHEN fields IS NULL THEN 'badly_quoted'
+                     WHEN size(fields) > width THEN 'too_many_fields' END AS reject_reason"""
+    typed = body.withColumn("fields", csv.fields(F.col("record"))).select(
+        *(csv.parsed(f"transform({kind}_places, at -> get(fields, at))", kind).alias(f"{kind}s") for kind in by_type),
+        "source_file",
+        "record",
+        F.expr(reason),
     )
-    # With ``collect_set`` among the aggregates Spark keeps a task's few files in a map; with ``max`` it would sort.
-    has_odd_quotes = F.expr("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
-    per_file = lines.groupBy("path").agg(
-        F.min_by("line", "position").alias("header"),
-        F.array_contains(F.collect_set(has_odd_quotes), True).alias("quoted_line_breaks"),
+    rows = typed.selectExpr(
+        *(f"{kind}s[{by_type[kind].index(name)}] AS {schemas.quoted(name)}" for name, kind in columns.items()),
+        "source_file",
+        "nvl2(reject_reason, record, NULL) AS record",
+        "reject_reason",
     )
-    # Told the line end, the reader leaves the line breaks within quotes as they are.
-    line_end = F.when(F.col("quoted_line_breaks"), F.when(F.col("header").endswith("\r"), "\r\n").otherwise("\n"))
-    names = csv.header_names(F.substring_index("header", "\r", 1))
-    layouts = per_file.groupBy(names, "quoted_line_breaks", line_end).agg(F.collect_list(plain_path("path")))
-    return Extract(
-        tuple(Layout(tuple(columns), tuple(sorted(paths)), *breaks) for columns, *breaks, paths in layouts.collect())
+    return Extract(rows, files, count - sound_headers, extras)
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """Each file's first record, as distinct column ``names`` or null."""
+    first = records.groupBy("source_file").agg(F.expr("min(struct(block, position, record)) AS header"))
+    header = F.col("header.record")
+    cleaned = first.withColumn("names", F.when(csv.is_well_quoted(header), csv.header_names(header)))
+    is_taken = f"(array_position(names, name) <= at OR name IN {_TAKEN_NAMES}) AND name NOT IN {csv.IGNORED_COLUMNS}"
+    return cleaned.selectExpr(
+        "source_file",
+        "header.position AS header_position",
+        f"transform(names, (name, at) -> if({is_taken}, concat(name, '(', at + 1, ')'), name)) AS names",
     )
+
+
+def _places(wanted: list[str]) -> Column:
+    """Where a file has each of the wanted columns, from 0, or -1."""
+    listed = F.from_json(F.lit(json.dumps(wanted)), "array<string>")
+    return F.transform(listed, lambda name: F.array_position("names", name).cast("int") - 1)

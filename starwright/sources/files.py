@@ -1,6 +1,9 @@
 """The few file operations that DataFrames lack, on whichever Hadoop file system holds a path."""
 
+import os
 import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -39,11 +42,30 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new random name, and remove it at the end of the block."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system, hadoop_path = _locate(spark, path)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)
+
+
 def literal(path: str) -> str:
     """The glob pattern that matches just this path, since readers take every path for a pattern."""
     return re.sub(r"([\\{},*?\[\]])", r"\\\1", path)
 
 
+def any_of(paths: Sequence[str]) -> str:
+    """One glob for several files or folders, for where Spark takes a single path."""
+    parent = os.path.commonprefix(list(paths)).rpartition("/")[0]
+    names = (literal(path[len(parent) + 1 :]) for path in paths)
+    return f"{parent}/{{{','.join(names)}}}"
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, hadoop_path = _locate(spark, pattern)

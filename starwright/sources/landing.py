@@ -1,35 +1,33 @@
 """Landing an extract that was delivered as tables of raw headers and records as CSV files."""
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starwright.functions import csv
 from starwright.operators.joins import lookup
-from starwright.session import concurrently
-from starwright.sources.extract import MOST_FIELDS, Extract, Layout
+from starwright.sources.files import make_folder
 
-# Quoted line breaks tie a CSV file to one task, so files are landed in parts: enough for all cores, within these sizes.
+# One task writes a file, so files are landed in parts: enough for all cores, within these sizes.
 _FEWEST_RECORDS_PER_PART = 2_500
 _MOST_RECORDS_PER_PART = 250_000
 
-_UNREADABLE = "unreadable"
+CSV_FOLDER = "is_readable=true"
 
 
-def with_header_names(files: DataFrame) -> DataFrame:
-    """Add ``names``, the cleaned column names of each file's raw ``header``."""
-    return files.withColumn("names", csv.header_names(csv.decoded("header")))
-
+@dataclass(frozen=True)
+class Landing:
+    """A ``folder`` of CSV files that hold so many ``records``, and any records that were ``held_back`` as rejects."""
 
-def with_layout(files: DataFrame) -> DataFrame:
-    """As ``with_header_names``, and add ``layout``, which names the subfolder that the file is landed in."""
-    return with_header_names(files).withColumn("layout", F.expr("md5(to_json(names))"))
+    folder: str
+    records: int
+    held_back: DataFrame | None
 
 
-def landed_layout(names: Iterable[str], folders: Iterable[str]) -> Layout:
-    """The layout of the files that were landed in these folders under these header names."""
-    return Layout(tuple(names), tuple(folders), line_end="\n")
+def with_header_names(files: DataFrame) -> DataFrame:
+    """Add ``names``, the cleaned column names of each file's raw ``header``."""
+    return files.withColumn("names", csv.header_names(csv.decoded("header")))
 
 
 def landed_file_id(path: str) -> Column:
@@ -37,34 +35,35 @@ def landed_file_id(path: str) -> Column:
     return F.regexp_extract(path, r"file_id=(-?[0-9]+)-[0-9]+/[^/]+\z", 1).try_cast("bigint")
 
 
-def land_extract(files: DataFrame, records: DataFrame, folder: str, records_per_part: int | None = None) -> Extract:
-    """Write the files byte for byte under ``folder``, in one subfolder per layout.
+def land_extract(files: DataFrame, records: DataFrame, folder: str, records_per_part: int | None = None) -> Landing:
+    """Write the files byte for byte to the ``CSV_FOLDER`` under ``folder``.
 
-    Empty records and those of unknown files are skipped. A badly quoted record would swallow its
-    neighbours once in a file, and one with absurdly many fields would stop the reader. Those go to a
-    subfolder of their own, in hexadecimal, and are returned as unreadable.
+    Empty records and those of unknown files are skipped. Once in a file, a badly quoted record could pass for
+    several or for a part of another. Those go to a subfolder of their own, in hexadecimal, as do the records under
+    a badly quoted header.
     """
-    spark, files, observation = files.sparkSession, with_layout(files), Observation()
+    spark, observation = files.sparkSession, Observation()
+    counts = F.expr("count(record_id) AS records"), F.expr("count_if(NOT is_readable) AS held_back")
     lines = (
         _in_parts(files, records, records_per_part or _part_size(records))
-        .repartition("layout", "file_id")
-        .withColumn("is_readable", F.isnull("record_id") | _is_readable("record"))
-        .observe(observation, F.expr("count(record_id) AS records"), F.expr("count_if(NOT is_readable) AS unreadable"))
-        .withColumn("layout", F.expr(f"if(is_readable, layout, '{_UNREADABLE}')"))
-        .sortWithinPartitions("layout", "file_id", "record_id")
-        .selectExpr("layout", "file_id", "if(is_readable, string(record), hex(record)) AS value")
-    )
-    _, layouts = concurrently(
-        spark,
-        lambda: lines.write.partitionBy("layout", "file_id").text(folder),
-        files.select("layout", "names").distinct().collect,
-    )
-    counts = observation.get
-    return Extract(
-        tuple(landed_layout(names, [f"{folder}/layout={layout}"]) for layout, names in sorted(layouts)),
-        counts["records"],
-        _unreadable(spark, f"{folder}/layout={_UNREADABLE}") if counts["unreadable"] else None,
+        .repartition("file_id")
+        .withColumn("is_readable", F.col("has_sound_header") & csv.is_well_quoted(csv.decoded("record")))
+        .observe(observation, *counts)
+        .sortWithinPartitions("is_readable", "file_id", "record_id")
+        .selectExpr("is_readable", "file_id", "if(is_readable, string(record), hex(record)) AS value")
     )
+    lines.write.partitionBy("is_readable", "file_id").text(folder)
+    make_folder(spark, f"{folder}/{CSV_FOLDER}")
+
+    counted, held_back = observation.get, None
+    if counted["held_back"]:
+        record = csv.decoded("unhex(value)")
+        held_back = spark.read.text(f"{folder}/is_readable=false", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("source_file"),
+            record.alias("record"),
+            F.when(csv.is_well_quoted(record), "badly_quoted_header").otherwise("badly_quoted").alias("reject_reason"),
+        )
+    return Landing(f"{folder}/{CSV_FOLDER}", counted["records"] - counted["held_back"], held_back)
 
 
 def _part_size(records: DataFrame) -> int:
@@ -75,11 +74,14 @@ def _part_size(records: DataFrame) -> int:
 def _in_parts(files: DataFrame, records: DataFrame, records_per_part: int) -> DataFrame:
     """All lines of all parts. ``file_id`` gains the part's number, and a header has no ``record_id``."""
     sizes = records.groupBy("file_id").count()
-    parted = files.join(sizes, "file_id", "left").selectExpr(
-        "file_id", "layout", "header", f"coalesce(ceil(count / {records_per_part}), 1) AS parts"
+    parted = files.join(sizes, "file_id", "left").select(
+        "file_id",
+        "header",
+        csv.is_well_quoted(csv.decoded("header")).eqNullSafe(True).alias("has_sound_header"),
+        F.expr(f"coalesce(ceil(count / {records_per_part}), 1) AS parts"),
     )
-    headers = parted.selectExpr(
-        "layout",
+    headers = parted.where("has_sound_header").selectExpr(
+        "has_sound_header",
         "file_id",
         "explode(sequence(0L, parts - 1)) AS part",
         "bigint(NULL) AS record_id",
@@ -87,20 +89,6 @@ def _in_parts(files: DataFrame, records: DataFrame, records_per_part: int) -> Da
         """if(length(header) = 0, binary('""'), header) AS record""",
     )
     bodies = lookup(records.where("length(record) > 0"), parted.drop("header"), "file_id", profile=records).selectExpr(
-        "layout", "file_id", "pmod(xxhash64(record_id), parts) AS part", "record_id", "record"
-    )
-    return headers.union(bodies).selectExpr("layout", "concat(file_id, '-', part) AS file_id", "record_id", "record")
-
-
-def _is_readable(raw: str) -> Column:
-    record = csv.decoded(raw)
-    return csv.is_well_quoted(record) & ((F.length(raw) < MOST_FIELDS) | (csv.field_count(record) <= MOST_FIELDS))
-
-
-def _unreadable(spark: SparkSession, folder: str) -> DataFrame:
-    record = csv.decoded("unhex(value)")
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        record.alias("record"),
-        F.when(csv.is_well_quoted(record), "too_many_fields").otherwise("badly_quoted").alias("reject_reason"),
+        "has_sound_header", "file_id", "pmod(xxhash64(record_id), parts) AS part", "record_id", "record"
     )
+    return headers.union(bodies).withColumn("file_id", F.concat_ws("-", "file_id", "part")).drop("part")

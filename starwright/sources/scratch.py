@@ -1,6 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,27 +12,43 @@ from pyspark.sql import functions as F
 from starwright.session import is_local
 from starwright.sources import files
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return shared or tempfile.gettempdir()
+
 
 def new_folder(spark: SparkSession) -> str:
     """An empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared)
+    return files.make_temporary_folder(spark, _shared_folder(spark))
+
+
+@contextmanager
+def freed_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what was materialized within it, rather than at the end of the application."""
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows once and read them back, which cuts their lineage and makes their size known."""
     spark = rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
+    path = f"{_short_lived_folder.get() or new_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """As ``materialize``, and count in the same pass the rows that meet a SQL condition."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS matches")))
-    return written, observation.get["matches"]
+def materialize_counting(rows: DataFrame, *conditions: str) -> tuple:
+    """As ``materialize``, followed by the number of rows, or of those that meet each SQL condition."""
+    observation, conditions = Observation(), conditions or ("true",)
+    counts = (F.expr(f"count_if({condition}) AS count_{number}") for number, condition in enumerate(conditions))
+    written = materialize(rows.observe(observation, *counts))
+    return written, *(observation.get[f"count_{number}"] for number in range(len(conditions)))

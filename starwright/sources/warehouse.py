@@ -3,16 +3,18 @@
 Every write goes to a new folder. A small JSON manifest names the folders that make up each table,
 and publishing adds the next manifest. Readers therefore never see half a table, or a fact table
 without the dimension rows it points to, and a failed job leaves the warehouse as it was.
-Nothing is overwritten or deleted.
+Nothing is overwritten or deleted. Large tables are partitioned, and a change replaces only the parts that it touches.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
@@ -22,7 +24,9 @@ from pyspark.sql import functions as F
 
 from starwright import schemas
 from starwright.errors import ConflictError, NotBuiltError
+from starwright.operators.joins import lookup
 from starwright.sources import files, scratch
+from starwright.sources.snapshot import PART, AppliedLoads, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -50,49 +54,6 @@ def full_name(table: str) -> str:
     return f"{layer_of(table)}.{table}"
 
 
-@dataclass(frozen=True)
-class Snapshot:
-    """Written rows of a table. Once published they replace it or, with ``append``, add to it."""
-
-    table: str
-    columns: dict[str, str]
-    folders: list[str]
-    rows: int | None = None
-    append: bool = False
-    notes: dict[str, Any] = field(default_factory=dict)
-    base_folders: list[str] | None = None
-
-    @property
-    def base(self) -> Snapshot | None:
-        """The state of the table that these rows were ``based_on``, if any."""
-        return None if self.base_folders is None else Snapshot(self.table, self.columns, self.base_folders)
-
-    def based_on(self, earlier: Snapshot) -> Snapshot:
-        """The same rows, keeping hold of the state that they were merged into so that the merge can be redone."""
-        return replace(self, base_folders=earlier.folders)
-
-    def only(self, columns: Iterable[str]) -> Snapshot:
-        """The same rows without working columns that the table's readers should not see."""
-        return replace(self, columns={name: self.columns[name] for name in columns})
-
-    def named(self, table: str) -> Snapshot:
-        """The same rows as another table, without copying them."""
-        return replace(self, table=table)
-
-    def appended(self) -> Snapshot:
-        """The same rows, to be added to the table."""
-        return replace(self, append=True)
-
-    def noting(self, **notes: Any) -> Snapshot:
-        """The same rows with notes for later jobs, which lapse when the table changes."""
-        return replace(self, notes={**self.notes, **notes})
-
-    def plus(self, more: Snapshot) -> Snapshot:
-        """This table with further rows, without copying either."""
-        rows = None if self.rows is None or more.rows is None else self.rows + more.rows
-        return Snapshot(self.table, {**self.columns, **more.columns}, self.folders + more.folders, rows)
-
-
 @dataclass(frozen=True)
 class _Manifest:
     number: int = 0
@@ -105,7 +66,7 @@ class _Manifest:
         if path is None:
             return cls()
         stored = json.loads(files.read_text(spark, path))
-        tables = {table: Snapshot(**snapshot) for table, snapshot in stored["tables"].items()}
+        tables = {table: Snapshot.from_json(snapshot) for table, snapshot in stored["tables"].items()}
         return cls(stored["number"], tables, stored["progress"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -118,8 +79,23 @@ def _folder_tables(spark: SparkSession, folder: str) -> dict[str, Snapshot]:
     return {table: Snapshot(table, dict(schemas.FOLDER_TABLES[table]), [path]) for table, path in found.items()}
 
 
+def _in_parts(rows: DataFrame, part: str | None, order: Sequence[str] = ()) -> DataFrame:
+    """Bring each part's rows together, so that it gets few files. Adaptive execution splits a large part."""
+    if not part:
+        return rows
+    numbered = rows.withColumn(PART, F.expr(part))
+    return numbered.orderBy(PART, *order) if order else numbered.hint("rebalance", PART)
+
+
+def _write_of(folder: str) -> str:
+    return re.sub(rf"(/outcome=\w+)?(/{PART}=\d+)?$", "", folder)
+
+
 class Warehouse:
-    """The tables as they were when the warehouse was opened, plus what this handle has published."""
+    """The tables as they were when the warehouse was opened, plus what this handle has published.
+
+    It ``is_live`` unless it is a trial run or a draft.
+    """
 
     def __init__(
         self,
@@ -129,6 +105,7 @@ class Warehouse:
         manifests: str = _MANIFESTS,
     ) -> None:
         self.spark = spark
+        self.is_live = root is not None and manifests == _MANIFESTS
         self._root = root
         self._inherited = dict(inherited or {})
         self._manifests = manifests
@@ -162,7 +139,13 @@ class Warehouse:
 
     def adopt(self, folder: str) -> None:
         """Publish the ``<table>.parquet`` tables of a plain folder where they lie."""
-        self.publish(*_folder_tables(self.spark, str(folder)).values())
+        tables = _folder_tables(self.spark, str(folder)).values()
+        self.publish(*(self.as_new_history(table) if "effective_from" in table.columns else table for table in tables))
+
+    def as_new_history(self, history: Snapshot) -> Snapshot:
+        """The versions as a history that holds no loads yet, and takes none from before its newest version."""
+        (newest,) = self.read(history).agg(F.max("effective_from")).first()
+        return history.holding(AppliedLoads().reaching(newest))
 
     def draft(self, run_id: str) -> Warehouse:
         """A durable working copy whose changes stay unseen here until its ``published`` tables are."""
@@ -204,10 +187,28 @@ class Warehouse:
         """The rows of a table, or of a snapshot whether published or not."""
         snapshot = self.snapshot(table) if isinstance(table, str) else table
         if not snapshot.folders:
-            nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in snapshot.columns.items())
+            nulls = (f"CAST(NULL AS {kind}) AS {schemas.quoted(name)}" for name, kind in snapshot.columns.items())
             return self.spark.range(0).selectExpr(*nulls)
         return self.spark.read.schema(schemas.ddl(snapshot.columns)).parquet(*snapshot.folders)
 
+    def read_days(self, table: str, first: date, last: date) -> DataFrame:
+        """The rows of some days from a table that is stored by month, without opening the other months."""
+        first_key, last_key = (day.year * 10000 + day.month * 100 + day.day for day in (first, last))
+        months, _ = self.snapshot(table).split(range(first_key // 100, last_key // 100 + 1))
+        return self.read(months).where(F.col("date_id").between(first_key, last_key))
+
+    def parts_of(self, table: str, rows: DataFrame) -> set[int]:
+        """The parts of a table that these rows belong to."""
+        return {part for (part,) in rows.selectExpr(schemas.PARTS[table]).distinct().collect()}
+
+    def split_by_keys(self, table: str, *key_sets: DataFrame) -> tuple[Snapshot, Snapshot]:
+        """The parts of a table that hold any of the keys, found by scanning only those columns, and the others."""
+        snapshot, touched = self.snapshot(table), set()
+        if snapshot.parts - {None}:
+            for keys in key_sets:
+                touched |= self.parts_of(table, lookup(self.read(snapshot), keys, keys.columns, "left_semi"))
+        return snapshot.split(touched)
+
     def new_folder(self, table: str) -> str:
         """An unused path for the next write of a table."""
         return f"{self.root}/{layer_of(table)}/{table}/{uuid4().hex}"
@@ -216,28 +217,35 @@ class Warehouse:
         """An unused path for files that are not a table, such as landed extracts or trained models."""
         return f"{self.root}/_{kind}/{uuid4().hex}"
 
-    def write(self, table: str, rows: DataFrame) -> Snapshot:
-        """Write rows for a table without publishing them."""
-        folder = self.new_folder(table)
-        observation = Observation()
-        rows.observe(observation, F.expr("count(*) AS written")).write.parquet(folder)
-        return Snapshot(table, dict(rows.dtypes), [folder], observation.get["written"])
+    def write(self, table: str, rows: DataFrame, part: str | None = None, order: Sequence[str] = ()) -> Snapshot:
+        """Write rows for a table without publishing them.
+
+        ``part`` is SQL for each row's part, by default the table's declared one, and ``order`` sorts the parts.
+        """
+        folder, observation, part = self.new_folder(table), Observation(), part or schemas.PARTS.get(table)
+        arranged = _in_parts(rows, part, order).observe(observation, F.expr("count(*) AS written"))
+        arranged.write.parquet(folder, partitionBy=PART if part else None)
+        return Snapshot(table, dict(rows.dtypes), self._folders_in(folder, part), observation.get["written"])
 
     def write_screened(self, table: str, rejects_table: str, rows: DataFrame) -> tuple[Snapshot, Snapshot]:
         """Write in one pass, without publishing, the rows that have no ``reject_reason`` and those that do."""
-        folder = self.new_folder(table)
-        observation = Observation()
-        routed = rows.selectExpr("*", f"if({REJECT_REASON} IS NULL, 'kept', 'rejected') AS outcome").observe(
+        folder, observation, part = self.new_folder(table), Observation(), schemas.PARTS.get(table)
+        arranged = _in_parts(rows, part and f"if({REJECT_REASON} IS NULL, {part}, 0)")
+        routed = arranged.selectExpr("*", f"if({REJECT_REASON} IS NULL, 'kept', 'rejected') AS outcome").observe(
             observation, F.expr("count_if(outcome = 'kept') AS kept"), F.expr(f"count({REJECT_REASON}) AS rejected")
         )
-        routed.write.partitionBy("outcome").parquet(folder)
+        routed.write.parquet(folder, partitionBy=["outcome", PART] if part else "outcome")
         counts = observation.get
+        folders = {side: self._folders_in(f"{folder}/outcome={side}", part) if counts[side] else [] for side in counts}
         kept, rejected = (
-            Snapshot(name, dict(rows.dtypes), [f"{folder}/outcome={side}"] if counts[side] else [], counts[side])
+            Snapshot(name, dict(rows.dtypes), folders[side], counts[side])
             for name, side in ((table, "kept"), (rejects_table, "rejected"))
         )
         return kept.only(name for name in rows.columns if name != REJECT_REASON), rejected
 
+    def _folders_in(self, written: str, part: str | None) -> list[str]:
+        return files.matches(self.spark, f"{written}/{PART}=*") if part else [written]
+
     def publish(self, *snapshots: Snapshot, progress: Mapping[str, Any] | None = None) -> None:
         """Make the snapshots and the progress visible together.
 
@@ -251,8 +259,9 @@ class Warehouse:
                 table = snapshot.table
                 if latest.tables.get(table) != self._manifest.tables.get(table):
                     raise ConflictError(f"{full_name(table)} was changed by another job; run this one again")
-                before = {**self.tables, **changed}.get(table) if snapshot.append else None
-                changed[table] = before.plus(snapshot) if before else replace(snapshot, append=False)
+                before = {**self.tables, **changed}.get(table)
+                after = before.plus(snapshot) if before and snapshot.append else snapshot
+                changed[table] = replace(after, append=False, loads=snapshot.loads or (before and before.loads))
             recorded = {**latest.progress, **(progress or {})}
             _Manifest(latest.number + 1, {**latest.tables, **changed}, recorded).save(self.spark, folder)
             self._manifest = _Manifest(latest.number + 1, {**self._manifest.tables, **changed}, recorded)
@@ -269,17 +278,15 @@ class Warehouse:
         """Let a table that has not been written yet read as empty."""
         self._inherited.setdefault(table, Snapshot(table, dict(columns), [], rows=0))
 
-    def register_views(self) -> None:
-        """Let Spark SQL in this session query the tables by name."""
-        for table in self.tables:
-            self.read(table).createOrReplaceTempView(table)
-
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, which may go once no running job or draft needs them."""
-        held = (folder for table in self.published for folder in table.folders + (table.base_folders or []))
-        used = {folder.partition("/outcome=")[0] for folder in held}
-        written = files.matches(self.spark, f"{self.root}/{{{','.join(LAYERS)}}}/*/*")
-        return [folder for folder in written if folder not in used]
+        """Folders of replaced or failed writes and of replaced parts, which may go once no job or draft needs them."""
+        held = {folder for table in self.published for folder in table.folders + (table.base_folders or [])}
+        used, writes = set(map(_write_of, held)), f"{self.root}/{{{','.join(LAYERS)}}}/*/*"
+        parts = (folder for depth in ("", "/*") for folder in files.matches(self.spark, f"{writes}{depth}/{PART}=*"))
+        return [
+            *(folder for folder in files.matches(self.spark, writes) if folder not in used),
+            *(folder for folder in parts if _write_of(folder) in used and folder not in held),
+        ]
 
 
 Location = str | Warehouse

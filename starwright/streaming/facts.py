@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starwright import schemas
 from starwright.functions.dates import date_key
 from starwright.model import CUSTOMER, PRODUCT
-from starwright.operators.facts import measures, reject_reason, with_dimension_keys
+from starwright.operators.facts import measures, reject_reason, version_periods, with_dimension_keys
+from starwright.operators.timeline import joinable_periods
 from starwright.sources.scratch import materialize
-from starwright.sources.warehouse import REJECT_REASON, Location, Snapshot, Warehouse
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import REJECT_REASON, Location, Warehouse
 from starwright.streaming.changes import first_arrivals
 from starwright.streaming.runner import FILES_PER_BATCH, Stream, arriving, drain
 
@@ -25,16 +27,18 @@ def stream_append_fact_orders(
     """Append each line of ``stg_orders`` once to ``fact_live_orders``, keyed to the versions of its order day.
 
     Lines that no customer or product version covers go to ``rejected_live_lines`` with the reason.
+    The histories are cut into periods once, as they are when the job starts.
     """
     warehouse = Warehouse.open(spark, location)
     warehouse.declare("fact_live_orders", _LIVE_FACTS)
     histories = {dimension: warehouse.read(dimension.table) for dimension in (CUSTOMER, PRODUCT)}
     staged = (*_LINE_COLUMNS, *(schemas.FACT_SOURCES[name] for name in _MEASURES))
     lines = arriving(warehouse, "stg_orders", source, files_per_batch).select(*staged)
+    periods = joinable_periods(lines, "order_day", version_periods(histories))
 
     def write(batch: DataFrame) -> list[Snapshot]:
         # Reading a micro-batch twice would update the stream's state twice, and the lookups may read ahead.
-        keyed = with_dimension_keys(materialize(batch), histories, members={})
+        keyed = with_dimension_keys(materialize(batch), periods, members={})
         facts = keyed.withColumns({"date_id": date_key("order_day"), **measures(_MEASURES)})
         screened = facts.select(*_LIVE_FACTS, reject_reason().alias(REJECT_REASON))
         accepted, rejected = warehouse.write_screened("fact_live_orders", "rejected_live_lines", screened)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.model import IS_SUSPECTED
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
+from starwright.sources.scratch import materialize
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import Location, Warehouse
 from starwright.streaming.runner import FILES_PER_BATCH, Stream, arriving, drain
 
 
@@ -14,7 +16,8 @@ def stream_fraud_watchlist(
     """Keep ``mart_fraud_watchlist`` current: every order ever flagged, and whether later loads cleared it.
 
     The stream remembers three dates per line, as a flag may arrive after the load that cleared it.
-    Only lines that were ever flagged leave it, and are kept in ``flagged_lines``.
+    Only lines that were ever flagged leave it, and are kept in ``flagged_lines``. Both tables are stored
+    in parts by order, and a micro-batch rewrites only the parts that it touches.
     """
     warehouse = Warehouse.open(spark, location)
     flagged_on = f"CASE WHEN {IS_SUSPECTED} THEN load_date END"
@@ -33,8 +36,13 @@ def stream_fraud_watchlist(
     warehouse.declare("mart_fraud_watchlist", dict(_watchlist(sightings).dtypes))
 
     def write(batch: DataFrame) -> list[Snapshot]:
-        lines = warehouse.write("flagged_lines", _per_line(warehouse.read("flagged_lines").unionByName(batch)))
-        return [lines, warehouse.write("mart_fraud_watchlist", _watchlist(warehouse.read(lines)))]
+        changes = materialize(batch)
+        parts = warehouse.parts_of("flagged_lines", changes)
+        touched, other_lines = warehouse.snapshot("flagged_lines").split(parts)
+        _, other_orders = warehouse.snapshot("mart_fraud_watchlist").split(parts)
+        lines = warehouse.write("flagged_lines", _per_line(warehouse.read(touched).unionByName(changes)))
+        orders = warehouse.write("mart_fraud_watchlist", _watchlist(warehouse.read(lines)))
+        return [other_lines.plus(lines), other_orders.plus(orders)]
 
     drain(warehouse, Stream("fraud_watchlist", _per_line(sightings).where("last_flagged_on IS NOT NULL"), write))
     return warehouse.read("mart_fraud_watchlist")

@@ -4,12 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright import schemas
 from starwright.model import PRODUCT
 from starwright.operators import scd2
 from starwright.operators.rows import last_per_key
-from starwright.plans.loading.dimensions import last_issued_key, write_dimension
+from starwright.plans.loading.dimensions import last_issued_key, verified_dimension
 from starwright.session import concurrently
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import REJECT_REASON, Location, Warehouse
 from starwright.streaming.runner import FILES_PER_BATCH, Stream, arriving, drain
 
 
@@ -20,7 +22,9 @@ def stream_upsert_dim_product(
 
     A late line can change a load that is already merged. So each product's latest line per load is kept,
     and the products in a micro-batch are merged afresh into the history as the stream first found it.
-    Lines without a product go to ``live_lines_without_product_id``.
+    Both are stored in parts by product, and only the parts that a micro-batch touches are read and rewritten.
+    Lines without a product go to ``live_lines_without_product_id``, and those of loads that the history had
+    passed before the stream began to ``late_product_lines``.
     """
     warehouse = Warehouse.open(spark, location)
     lines = arriving(warehouse, "stg_order_updates", source, files_per_batch).select(
@@ -31,25 +35,42 @@ def stream_upsert_dim_product(
 
 
 def _write_batch(warehouse: Warehouse, batch: DataFrame) -> list[Snapshot]:
+    # The note lapses if another job changes the history, and the stream then starts anew from that job's result.
+    present = warehouse.snapshot("dim_product")
+    horizon = present.notes.get("streamed_after", present.applied.horizon)
     latest = last_per_key(batch.where("product_card_id IS NOT NULL"), ["product_card_id", "load_date"], scd2.LINE_ORDER)
-    arrived, keyless, last_key = concurrently(
+    screened = latest.selectExpr("*", f"if(load_date > DATE'{horizon}', NULL, 'load_too_old') AS {REJECT_REASON}")
+    (arrived, late), keyless, last_key = concurrently(
         warehouse.spark,
-        lambda: warehouse.write("product_load_lines", latest),
+        lambda: warehouse.write_screened("product_load_lines", "late_product_lines", screened),
         lambda: warehouse.write("live_lines_without_product_id", scd2.keyless_lines(batch, PRODUCT)),
         lambda: last_issued_key(warehouse, PRODUCT),
     )
+    set_aside = [late.appended(), keyless.appended()]
+    if not arrived.rows:
+        return set_aside
 
-    # The note lapses if another job changes the history, and the stream then starts anew from that job's result.
-    present = warehouse.snapshot("dim_product")
-    if present.notes.get("is_streamed"):
+    (history, known), days = concurrently(
+        warehouse.spark,
+        lambda: _merged(warehouse, present, arrived, last_key),
+        lambda: scd2.load_dates(warehouse.read(arrived)),
+    )
+    return [history.noting(streamed_after=horizon).holding(present.applied.plus(days)), known, *set_aside]
+
+
+def _merged(warehouse: Warehouse, present: Snapshot, arrived: Snapshot, last_key: int) -> tuple[Snapshot, Snapshot]:
+    """The history with the arrived lines merged in, and all lines that the stream has merged into it."""
+    touched, untouched = present.split(arrived.parts)
+    if "streamed_after" in present.notes:
         original, known = present.base, warehouse.snapshot("product_load_lines").plus(arrived)
-        touched = warehouse.read(known).join(warehouse.read(arrived), "product_card_id", "left_semi")
-        runs = scd2.runs_of_loads(touched, PRODUCT)
-        merged = scd2.merge_again(warehouse.read(original), warehouse.read(present), runs, PRODUCT, last_key)
+        lines = warehouse.read(known.split(arrived.parts)[0])
+        runs = scd2.runs_of_loads(lines.join(warehouse.read(arrived), "product_card_id", "left_semi"), PRODUCT)
+        merged = scd2.merge_again(warehouse.read(original), warehouse.read(touched), runs, PRODUCT, last_key)
     else:
         original, known = present, arrived
         runs = scd2.runs_of_loads(warehouse.read(arrived), PRODUCT)
-        merged = scd2.merge(warehouse.read(present), runs, PRODUCT, last_key)
+        merged = scd2.merge(warehouse.read(touched), runs, PRODUCT, last_key)
 
-    history = write_dimension(warehouse, PRODUCT, merged, last_key)
-    return [history.based_on(original).noting(is_streamed=True), known, keyless.appended()]
+    written = warehouse.write(PRODUCT.table, merged, part=schemas.key_part("product_id"))
+    rewritten = verified_dimension(warehouse, PRODUCT, written, last_key)
+    return untouched.plus(rewritten).noting(**rewritten.notes).based_on(original), known

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starwright import schemas
 from starwright.functions.dates import delay_days, order_day
 from starwright.functions.numbers import TOTAL, percent, ratio, to_money, to_type
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import Location, Warehouse
 from starwright.streaming.changes import added_up, first_arrivals, restatements
 from starwright.streaming.runner import FILES_PER_BATCH, Stream, arriving, drain
 

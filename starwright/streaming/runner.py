@@ -1,8 +1,7 @@
 """Running streams so that every micro-batch changes the warehouse exactly once."""
 
-import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +12,8 @@ from starwright import schemas
 from starwright.errors import ConflictError
 from starwright.session import is_local
 from starwright.sources import files, scratch
-from starwright.sources.warehouse import Snapshot, Warehouse
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 10_000
 
@@ -41,32 +41,24 @@ def file_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataS
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def any_of(paths: Sequence[str]) -> str:
-    """One glob for several files or folders, as a stream takes a single path."""
-    parent = os.path.commonprefix(list(paths)).rpartition("/")[0]
-    names = (files.literal(path[len(parent) + 1 :]) for path in paths)
-    return f"{parent}/{{{','.join(names)}}}"
-
-
 def arriving(warehouse: Warehouse, table: str, source: str | None, files_per_batch: int) -> DataFrame:
     """The rows of Parquet files with a staging table's columns, from ``source`` or else the table itself."""
-    path = source or any_of(warehouse.snapshot(table).folders or [scratch.new_folder(warehouse.spark)])
+    path = source or files.any_of(warehouse.snapshot(table).folders or [scratch.new_folder(warehouse.spark)])
     return file_reader(warehouse.spark, schemas.ddl(schemas.FOLDER_TABLES[table]), files_per_batch).parquet(path)
 
 
-def drain(warehouse: Warehouse, *streams: Stream) -> None:
-    """Run the streams side by side until they have worked off all that has arrived.
+def drain(warehouse: Warehouse, stream: Stream) -> None:
+    """Run the stream until it has worked off all that has arrived.
 
     A batch's number is published together with its tables. If a run stops between that and Spark's own
-    commit, the batch comes again and is known by its number.
+    commit, the batch comes again and is known by its number. A batch's scratch space is freed when it ends.
     """
-    with ExitStack() as running, _state_settings(warehouse.spark):
-        queries = []
-        for stream in streams:
-            queries.append(_start(warehouse, stream))
-            running.callback(queries[-1].stop)
-        for query in queries:
+    with _state_settings(warehouse.spark):
+        query = _start(warehouse, stream)
+        try:
             query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _start(warehouse: Warehouse, stream: Stream) -> StreamingQuery:
@@ -85,7 +77,8 @@ def _start(warehouse: Warehouse, stream: Stream) -> StreamingQuery:
 def _apply_batch(warehouse: Warehouse, stream: Stream, batch: DataFrame, number: int) -> None:
     key = f"stream:{stream.name}"
     if number > warehouse.progress.get(key, -1):
-        warehouse.publish(*stream.write(batch), progress={key: number})
+        with scratch.freed_afterwards(warehouse.spark):
+            warehouse.publish(*stream.write(batch), progress={key: number})
     else:
         # The tables have this batch, but the stream's state only takes it in if it is computed.
         batch.write.format("noop").mode("overwrite").save()

@@ -1,94 +1,77 @@
-"""Staging CSV files as they land. Each layout is a stream of its own, with that layout's declared schema."""
+"""Staging CSV files as they land. One stream of lines serves all files, whatever their headers and line ends."""
 
-import hashlib
-from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
-from starwright.session import concurrently
-from starwright.sources import files
-from starwright.sources.extract import REJECTED_RECORD_COLUMNS, Layout, find_extract, plain_path
-from starwright.sources.landing import land_extract, landed_file_id, landed_layout, with_layout
-from starwright.sources.warehouse import Location, Snapshot, Warehouse
-from starwright.streaming.runner import FILES_PER_BATCH, Stream, any_of, drain, file_reader
+from starwright.operators.joins import lookup
+from starwright.plans.loading.staging import write_extract, write_held_back
+from starwright.sources.extract import read_extract
+from starwright.sources.landing import CSV_FOLDER, land_extract, landed_file_id
+from starwright.sources.records import TEXT_OPTIONS, file_lines, numbered
+from starwright.sources.snapshot import Snapshot
+from starwright.sources.warehouse import Location, Warehouse
+from starwright.streaming.runner import FILES_PER_BATCH, Stream, drain, file_reader
 
-_LANDED_FILES: schemas.Columns = {"file_id": "bigint", "names": "array<string>", "folder": "string"}
-_LINE_SOURCES: schemas.Columns = {"source_file": "string", "order_date_dateorders": "timestamp_ntz"}
+_LANDED_FILES: schemas.Columns = {"file_id": "bigint", "landing": "string"}
+_LINE_SOURCES = {"source_file": "string", "order_date_dateorders": "timestamp_ntz"}
 
 
 def stream_load_staging(
     spark: SparkSession, location: Location, source: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Append each arriving CSV file exactly once to ``stg_orders``, typed and screened as by ``load_staging``.
+    """Append each arriving CSV file exactly once to ``stg_orders``, typed, screened and counted as by ``load_staging``.
 
     Without a ``source``, the new files of ``extract_files`` and ``extract_records`` are landed first.
     Returns what each file has brought so far; one from ``source`` goes by a hash of its path.
     """
     warehouse = Warehouse.open(spark, location)
     warehouse.declare("staged_line_sources", _LINE_SOURCES)
-    layouts = _unstaged_layouts(warehouse, source) if source else _landed_layouts(warehouse)
-    drain(warehouse, *(_stream(warehouse, layout, files_per_batch) for layout in layouts))
-
-    per_path = (
-        warehouse.read("staged_line_sources")
-        .groupBy("source_file")
-        .agg(
-            F.expr("count(*) AS staged_rows"),
-            F.expr("count_if(order_date_dateorders IS NULL) AS undated_rows"),
-            F.expr("min(order_date_dateorders) AS first_order_at"),
-            F.expr("max(order_date_dateorders) AS last_order_at"),
-        )
-    )
-    # A large file is landed in several parts.
-    return per_path.groupBy(F.coalesce(landed_file_id("source_file"), F.xxhash64("source_file")).alias("file_id")).agg(
-        F.sum("staged_rows").alias("staged_rows"),
-        F.sum("undated_rows").alias("undated_rows"),
-        F.min("first_order_at").alias("first_order_at"),
-        F.max("last_order_at").alias("last_order_at"),
-    )
+    reader = file_reader(spark, "value string", files_per_batch).options(**TEXT_OPTIONS)
+    arriving_lines = file_lines(reader.text(source or _land_new_files(warehouse)))
 
+    def write(batch: DataFrame) -> list[Snapshot]:
+        lines = numbered(batch) if source else _of_finished_landings(warehouse, numbered(batch))
+        staged, rejected = write_extract(warehouse, read_extract(lines))
+        sources = replace(staged, table="staged_line_sources", columns=_LINE_SOURCES, extras={})
+        return [staged.appended(), sources.appended(), rejected.appended()]
 
-def _stream(warehouse: Warehouse, layout: Layout, files_per_batch: int) -> Stream:
-    digest = hashlib.sha256(repr((layout.columns, layout.quoted_line_breaks)).encode()).hexdigest()
-    reader = file_reader(warehouse.spark, layout.schema, files_per_batch).options(**layout.options)
-    rows = layout.staged(reader.csv(any_of(layout.paths)))
-    return Stream(f"staging-{digest[:16]}", rows, partial(_write_batch, warehouse))
+    drain(warehouse, Stream("staging" if source else "landed_staging", arriving_lines, write))
+    return _per_file(warehouse.read("staged_line_sources"))
 
 
-def _write_batch(warehouse: Warehouse, batch: DataFrame) -> list[Snapshot]:
-    staged, rejected = warehouse.write_screened("stg_orders", "rejected_records", batch)
-    return [
-        staged.only(schemas.STG_ORDERS).appended(),
-        staged.only(_LINE_SOURCES).named("staged_line_sources").appended(),
-        rejected.only(REJECTED_RECORD_COLUMNS).appended(),
-    ]
+def _land_new_files(warehouse: Warehouse) -> str:
+    """Land the delivered files that are new, and give the glob of all that were ever landed."""
+    warehouse.declare("landed_files", _LANDED_FILES)
+    new_files = warehouse.read("extract_files").join(warehouse.read("landed_files"), "file_id", "left_anti")
+    folder = warehouse.new_side_folder("landing")
+    name = PurePosixPath(folder).name
+    landing = land_extract(new_files, warehouse.read("extract_records"), folder)
+    landed = warehouse.write("landed_files", new_files.select("file_id", F.lit(name).alias("landing")))
+    warehouse.publish(landed.appended(), *write_held_back(warehouse, landing))
+    return f"{folder.removesuffix(name)}*/{CSV_FOLDER}"
 
 
-def _unstaged_layouts(warehouse: Warehouse, source: str) -> Sequence[Layout]:
-    """The layouts of the files at ``source``, without opening those that have already brought lines."""
-    listed = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    staged = warehouse.read("staged_line_sources").select("source_file").distinct()
-    unstaged = listed.selectExpr("_metadata.file_path AS source_file").join(staged, "source_file", "left_anti")
-    paths = [files.literal(path) for (path,) in unstaged.select(plain_path("source_file")).collect()]
-    return find_extract(warehouse.spark, paths).layouts if paths else ()
+def _of_finished_landings(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Leave out what a run landed before it stopped without recording it, since those files were landed again."""
+    located = lines.withColumn("landing", F.element_at(F.split("source_file", "/"), -4))
+    return lookup(located, warehouse.read("landed_files").select("landing").distinct(), "landing", "left_semi")
 
 
-def _landed_layouts(warehouse: Warehouse) -> Sequence[Layout]:
-    """Land the delivered files that are new, and give the layouts of all that were ever landed."""
-    warehouse.declare("landed_files", _LANDED_FILES)
-    new_files = warehouse.read("extract_files").join(warehouse.read("landed_files"), "file_id", "left_anti")
-    folder = warehouse.new_side_folder("landing")
-    register = with_layout(new_files).select("file_id", "names", F.concat(F.lit(f"{folder}/layout="), "layout"))
-    extract, landed = concurrently(
-        warehouse.spark,
-        lambda: land_extract(new_files, warehouse.read("extract_records"), folder),
-        lambda: warehouse.write("landed_files", register.toDF(*_LANDED_FILES)),
+def _per_file(line_sources: DataFrame) -> DataFrame:
+    per_path = line_sources.groupBy("source_file").agg(
+        F.expr("count(*) AS staged_rows"),
+        F.expr("count_if(order_date_dateorders IS NULL) AS undated_rows"),
+        F.expr("min(order_date_dateorders) AS first_order_at"),
+        F.expr("max(order_date_dateorders) AS last_order_at"),
+    )
+    # A large file is landed in several parts.
+    return per_path.groupBy(F.coalesce(landed_file_id("source_file"), F.xxhash64("source_file")).alias("file_id")).agg(
+        F.sum("staged_rows").alias("staged_rows"),
+        F.sum("undated_rows").alias("undated_rows"),
+        F.min("first_order_at").alias("first_order_at"),
+        F.max("last_order_at").alias("last_order_at"),
     )
-    held_back = [] if extract.unreadable is None else [warehouse.write("rejected_records", extract.unreadable)]
-    warehouse.publish(*(snapshot.appended() for snapshot in (landed, *held_back)))
-
-    layouts = warehouse.read("landed_files").groupBy("names").agg(F.sort_array(F.collect_set("folder")))
-    return [landed_layout(names, folders) for names, folders in layouts.collect()]

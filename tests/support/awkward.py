@@ -216,4 +216,11 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
             for key in range(5)
         ],
         "extract_records": [make.record(key) for key in range(400)],
+        "rejected_lines": make.with_copies(
+            [
+                {**make.line(order_item_id), "load_date": load_date, "reason": make.pick("customer not found", None)}
+                for load_date in _LOAD_DATES[:2]
+                for order_item_id in make.random.sample(range(520, 640), 80)
+            ]
+        ),
     }

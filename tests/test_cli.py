@@ -30,3 +30,9 @@ def test_a_missing_table_or_a_failed_check_ends_with_a_message(spark, tmp_path,
         main(["late_risk_share", str(tmp_path / "nowhere")])
     with pytest.raises(SystemExit, match="1 of the checks failed"):
         main(["validate_warehouse", awkward])
+
+
+def test_a_merge_needs_its_load_date(capsys):
+    with pytest.raises(SystemExit):
+        main(["upsert_dim_customer", "anywhere"])
+    assert "required: --load-date" in capsys.readouterr().err

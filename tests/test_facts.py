@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from starwright import jobs
+from starwright.operators.marts import dated
 from starwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, rows_of, values
 from tests.support.tables import PLACE, customer, fact, line, product, read_table
@@ -29,7 +30,7 @@ def test_lines_take_the_version_of_their_day_or_are_set_aside(spark, warehouse_o
 
     assert values(facts, "order_item_id", "customer_sk", "geography_id") == {(1, 1, 2): 1, (2, 2, 2): 1}
     assert values(warehouse.read("unfit_numbers"), "order_item_id", "column_name") == {(2, "sales"): 1}
-    assert values(warehouse.read("rejected_lines"), "order_item_id", "reject_reason") == {
+    assert values(warehouse.read("rejected_lines"), "order_item_id", "reason") == {
         (3, "no_customer_version"): 1,
         (4, "no_order_date"): 1,
         (5, "no_product_version"): 1,
@@ -77,6 +78,8 @@ def test_key_checks_list_the_offending_values(spark, warehouse_of):
 
 def test_compacted_files_hold_separate_ranges_of_days(spark, sample, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    files = jobs.compact_fact_orders(spark, sample).selectExpr("_metadata.file_name", "date_id").groupBy("file_name")
-    bounds = [day for row in sorted(files.agg(F.min("date_id"), F.max("date_id")).collect()) for day in row[1:]]
-    assert len(bounds) == 16 and bounds == sorted(bounds)
+    facts = dated(jobs.compact_fact_orders(spark, sample).selectExpr("_metadata.file_path", "date_id"))
+    files = facts.groupBy("file_path").agg(F.min("date_id"), F.max("date_id")).collect()
+    bounds = [day for row in sorted(files) for day in row[1:]]
+    assert bounds == sorted(bounds) and len(files) > len(values(facts, "year", "month"))
+    assert all(first // 100 == last // 100 for _, first, last in files)

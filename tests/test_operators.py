@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,21 @@ def test_as_of_joins_match_brute_force(spark, tangled_history, nothing_is_small)
     assert values(joined, "id", "day", "sk", "versions") == expected
 
 
+def test_a_timeline_of_50_000_nested_versions_of_one_key(spark):
+    days = "date_from_unix_date(int(id)) AS effective_from", "date_from_unix_date(int(99998 - id)) AS effective_to"
+    periods = timeline(spark.range(50_000).selectExpr("id AS sk", "0 AS id", *days), ["id"], "sk")
+    innermost = "least(unix_date(valid_from), 99998 - unix_date(valid_from))"
+    judged = periods.selectExpr(f"sk = {innermost} AS is_right", "datediff(valid_until, valid_from) AS days")
+    assert judged.groupBy("is_right", "days").count().collect() == [(True, 1, 99_999)]
+
+
+def test_the_hot_keys_of_a_whole_star_come_from_one_query(skewed, names, nothing_is_small):
+    facts = skewed.selectExpr("key AS a", "key + 1 AS b", "key + 2 AS c")
+    with mock.patch.object(type(facts), "collect", autospec=True, side_effect=type(facts).collect) as collect:
+        joined = star_join(facts, *(names.toDF(key, f"{key}_name") for key in facts.columns))
+    assert collect.call_count == 1 and plan_of(joined).count("explode(sequence") == 3
+
+
 def test_previous_versions_match_brute_force(spark, tangled_history):
     ordered = sorted((natural_id, start, key) for key, natural_id, start, _ in tangled_history)
     pairs = zip(ordered, [(None, None, None), *ordered])

@@ -44,7 +44,7 @@ def test_a_full_run_equals_the_chain_of_statements(spark, sample, tmp_path):
 
 def test_a_crashed_build_shows_nothing_and_resumes_with_its_dimensions(spark, awkward, warehouse_of):
     def crash(_, draft):
-        draft.write("fact_orders", draft.read("stg_orders").limit(1))
+        draft.write("fact_orders", draft.read("stg_orders").selectExpr("order_item_id", "1 AS date_id").limit(1))
         raise OSError("the cluster went away")
 
     root = warehouse_of(stg_orders=read_table(awkward, "stg_orders")).root

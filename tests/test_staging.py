@@ -1,16 +1,25 @@
 """Loading CSV files. The records, damaged ones included, are made up for these tests."""
 
+import random
+import re
+from collections import Counter
+from dataclasses import replace
 from datetime import datetime
+from itertools import islice, permutations
 
 import pytest
 
 from starwright import jobs
-from starwright.errors import WarehouseError
+from starwright.cli import sql
+from starwright.errors import IntegrityError, WarehouseError
+from starwright.plans.loading.staging import write_extract
+from starwright.schemas import OPTIONAL_STAGED_COLUMNS, STG_ORDERS
 from starwright.sources.extract import find_extract
 from starwright.sources.landing import land_extract
+from starwright.sources.records import TEXT_OPTIONS, file_lines, file_records, numbered
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Warehouse
-from tests.support.compare import assert_as_stated, values
+from tests.support.compare import assert_as_stated, plan_of, values
 from tests.support.tables import line
 
 
@@ -44,21 +53,69 @@ def test_a_source_without_files_leaves_staging_as_it_was(spark, warehouse_of, tm
     assert warehouse.read("stg_orders").count() == 1
 
 
-def test_a_large_file_without_quoted_line_breaks_is_split_among_tasks(spark, tmp_path, configure):
-    (tmp_path / "large.csv").write_text("Order Item Id,Market\n" + "".join(f'{n},"a,b"\n' for n in range(5_000)))
-    configure("spark.sql.files.maxPartitionBytes", "10000")
-    rows = find_extract(spark, str(tmp_path)).read(spark).selectExpr("*", "spark_partition_id() AS task")
-    assert values(rows, "order_item_id") == dict.fromkeys(range(5_000), 1)
-    assert len(values(rows, "task")) > 4
+@pytest.mark.parametrize("market", ["a,b", "a\nb", "\n"])
+def test_a_large_file_is_split_among_tasks(spark, tmp_path, configure, market):
+    (tmp_path / "large.csv").write_text("Order Item Id,Market\n" + "".join(f'{n},"{market}"\n' for n in range(5_000)))
+    configure("spark.sql.files.maxPartitionBytes", "8000")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = find_extract(spark, str(tmp_path)).rows.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.order_item_id, row.market) for row in rows) == [(n, market) for n in range(5_000)]
+    assert len({row.task for row in rows}) > 4
+
+
+def records_line_by_line(text):
+    lines, records = text.split("\n"), []
+    while lines:
+        odd = [number for number, line in enumerate(lines) if line.count('"') % 2]
+        end = odd[1] + 1 if len(odd) > 1 and odd[0] == 0 else 1
+        if not re.fullmatch(r'(("([^"]|"")*"|[^",\r\n]*),)*', "\n".join(lines[:end]).removesuffix("\r") + ","):
+            end = 1
+        records.append("\n".join(lines[:end]).removesuffix("\r"))
+        del lines[:end]
+    return [record for record in records if record]
+
+
+def test_records_are_found_alike_wherever_the_blocks_end(spark, tmp_path, configure, nothing_is_small):
+    pieces = ['1,"a', 'b",2', '",3', '4,"', '"', 'x","y', '5,"c"', 'in"side', '""', "6,d", "7,e", "8," + "f" * 300, ""]
+    generator, expected = random.Random(0), Counter()
+    for name, line_end in (("unix.csv", "\n"), ("windows.csv", "\r\n")):
+        text = line_end.join(generator.choices(pieces, k=400))
+        (tmp_path / name).write_bytes(text.encode())
+        expected.update(records_line_by_line(text))
+    configure("spark.sql.files.maxPartitionBytes", "250")
+    records, count = file_records(numbered(file_lines(spark.read.options(**TEXT_OPTIONS).text(str(tmp_path)))))
+    assert values(records, "record") == expected and count == expected.total()
+
+
+def test_any_number_of_header_orders_is_read_by_one_plan(spark, tmp_path):
+    names = ["Order Item Id", "Order Id", "Customer Id", "Product Card Id", "Sales", "Latitude"]
+    for number, header in enumerate(islice(permutations(names), 200)):
+        fields = (str(number + names.index(name)) for name in header)
+        (tmp_path / f"{number:03}.csv").write_text(f"{','.join(header)}\n{','.join(fields)}\n")
+    few, many = (find_extract(spark, f"{tmp_path}/{pattern}.csv").rows for pattern in ("00[0-4]", "*"))
+    assert plan_of(many).count("Scan") == plan_of(few).count("Scan")
+    assert values(many, "order_item_id", "customer_id", "sales") == {(n, n + 2, n + 4): 1 for n in range(200)}
+
+
+def test_unknown_and_repeated_columns_are_staged_as_text(spark, tmp_path):
+    header = "Market,Gift Wrap (Y/N),Market,Net.`Worth`,,Record,Product Image"
+    (tmp_path / "orders.csv").write_text(f"{header}\nCoast,Y,Hills,007,x,NA,u\n")
+    root = str(tmp_path / "warehouse")
+    assert values(jobs.load_staging(spark, root, str(tmp_path / "orders.csv")), "gift_wrap_yn") == {"Y": 1}
+    staged = sql(spark, root, "SELECT * FROM staging.stg_orders").drop(*STG_ORDERS).first().asDict()
+    assert staged == {"gift_wrap_yn": "Y", "market(3)": "Hills", "net.`worth`": "007", "(5)": "x", "record(6)": None}
 
 
 def test_landing_in_small_parts_changes_no_row(spark, awkward, tmp_path):
     delivery = Warehouse.open(spark, awkward)
     files, records = delivery.read("extract_files"), delivery.read("extract_records")
-    rows = materialize(land_extract(files, records, str(tmp_path / "landing"), records_per_part=25).read(spark))
+    landing = land_extract(files, records, str(tmp_path / "landing"), records_per_part=25)
+    rows = materialize(find_extract(spark, landing.folder).rows)
     assert len(list(tmp_path.glob("landing/*/file_id=0-*"))) > 4
-    assert set(values(rows, "reject_reason")) == {None, "badly_quoted", "too_many_fields"}
-    assert_as_stated("load_staging", rows.where("reject_reason IS NULL").select(rows.columns[:-3]), awkward)
+    assert set(values(landing.held_back, "reject_reason")) == {"badly_quoted"}
+    assert set(values(rows, "reject_reason")) == {None, "too_many_fields"}
+    staged = rows.where("reject_reason IS NULL").select(*STG_ORDERS, *OPTIONAL_STAGED_COLUMNS)
+    assert_as_stated("load_staging", staged, awkward)
 
 
 def test_quarantine_keeps_each_line_whole_on_one_side(spark, warehouse_of):
@@ -73,12 +130,31 @@ def test_quarantine_keeps_each_line_whole_on_one_side(spark, warehouse_of):
     }
 
 
-def test_lines_that_an_unclosed_quote_swallows_are_kept_among_the_rejects(spark, tmp_path):
-    (tmp_path / "orders.csv").write_text('Order Item Id,Market,Sales\n\n1,Coast\n2,"Hills,5\n3,Coast,7\n')
+def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path):
+    records = [f'{n},"Hills,5' if n == 1 else f"{n},Coast,7" for n in range(1_000)]
+    (tmp_path / "orders.csv").write_text("\n".join(["Order Item Id,Market,Sales", "", *records]))
     warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
-    assert values(jobs.load_staging(spark, warehouse, str(tmp_path / "orders.csv")), "order_item_id") == {1: 1}
-    rejected = values(warehouse.read("rejected_records"), "record", "reject_reason")
-    assert rejected == {('2,"Hills,5\n3,Coast,7', "badly_quoted"): 1}
+    staged = jobs.load_staging(spark, warehouse, str(tmp_path / "orders.csv"))
+    assert values(staged, "order_item_id") == Counter(set(range(1_000)) - {1})
+    assert values(warehouse.read("rejected_records"), "record", "reject_reason") == {(records[1], "badly_quoted"): 1}
+
+
+def test_damaged_records_and_headers_are_rejected_without_stopping_the_load(spark, tmp_path):
+    damaged = {'1,"Co"ast,1': "badly_quoted", '2,Hi"l"ls,5': "badly_quoted", "3" + "," * 30_000: "too_many_fields"}
+    (tmp_path / "a.csv").write_text("\n".join(["Order Item Id,Market,Sales", *damaged, '4,"two\nlines",1']))
+    (tmp_path / "b.csv").write_text('Order "Item Id\n5\n')
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    assert values(jobs.load_staging(spark, warehouse, f"{tmp_path}/*.csv"), "order_item_id") == {4: 1}
+    rejects = [*damaged.items(), ('Order "Item Id', "badly_quoted_header"), ("5", "badly_quoted_header")]
+    assert values(warehouse.read("rejected_records"), "record", "reject_reason") == Counter(rejects)
+
+
+def test_the_count_check_notices_a_lost_record(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("Order Item Id\n1\n2\n")
+    extract = find_extract(spark, str(tmp_path / "orders.csv"))
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(IntegrityError, match="of 2 records, 1 were staged"):
+        write_extract(warehouse, replace(extract, rows=extract.rows.limit(1)))
 
 
 def test_records_of_several_megabytes_are_staged_whole(spark, warehouse_of):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from starwright import jobs
 from starwright.errors import ConflictError
+from starwright.schemas import OPTIONAL_STAGED_COLUMNS, STG_ORDERS
 from starwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_stated, values
 from tests.support.tables import line, product, read_table, write_file
@@ -38,9 +39,12 @@ def crash(after_publishing):
 
 
 @pytest.mark.parametrize("name, table", STREAMED_TABLES.items())
-def test_shuffled_files_and_crashes_change_nothing(spark, awkward, warehouse_of, tmp_path, configure, name, table):
+def test_shuffled_files_and_crashes_change_nothing(spark, awkward, tmp_path_factory, configure, name, table):
     configure("spark.sql.shuffle.partitions", "2")
-    root = warehouse_of(**{history: read_table(awkward, history) for history in ("dim_customer", "dim_product")}).root
+    # These histories have versions that start after the loads, which adopting them would hold against the loads.
+    warehouse = Warehouse.create(spark, str(tmp_path_factory.mktemp("warehouse")))
+    warehouse.publish(*map(Warehouse.open(spark, awkward).snapshot, ("dim_customer", "dim_product")))
+    root, tmp_path = warehouse.root, tmp_path_factory.mktemp("arrivals")
     rows = read_table(awkward, table)
 
     def run():
@@ -87,7 +91,8 @@ def test_delivered_files_are_staged_once_across_restarts(spark, awkward, warehou
     assert_as_stated("stream_load_staging", jobs.stream_load_staging(spark, root), awkward)
 
     streamed = Warehouse.open(spark, root)
-    assert_as_stated("load_staging", streamed.read("stg_orders"), awkward)
+    known_columns = streamed.snapshot("stg_orders").only([*STG_ORDERS, *OPTIONAL_STAGED_COLUMNS])
+    assert_as_stated("load_staging", streamed.read(known_columns), awkward)
     jobs.load_staging(spark, delivery)
     rejects = (values(side.read("rejected_records"), "record", "reject_reason") for side in (streamed, delivery))
     assert next(rejects) == next(rejects)
@@ -106,6 +111,30 @@ def test_csv_files_are_staged_as_they_land_even_with_a_new_header(spark, tmp_pat
     assert values(Warehouse.open(spark, root).read("stg_orders"), "market") == {"Coast": 1, "Hills": 2, "Plains": 1}
 
 
+def test_files_with_either_line_end_are_staged_in_one_run(spark, tmp_path):
+    (tmp_path / "windows.csv").write_bytes(b'Order Item Id,Market\r\n1,"a\r\nb"\r\n')
+    (tmp_path / "unix.csv").write_bytes(b'Order Item Id,Market\n2,"a\nb"\n')
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    jobs.stream_load_staging(spark, warehouse, f"{tmp_path}/*.csv")
+    assert values(warehouse.read("stg_orders"), "order_item_id", "market") == {(1, "a\r\nb"): 1, (2, "a\nb"): 1}
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [(jobs.stream_upsert_dim_product, "dim_product"), (jobs.stream_fraud_watchlist, "mart_fraud_watchlist")],
+)
+def test_a_micro_batch_rewrites_only_the_part_that_it_touches(spark, warehouse_of, tmp_path, configure, job, table):
+    configure("spark.sql.shuffle.partitions", "2")
+    warehouse, folders = warehouse_of(), []
+    for day, keys in ((1, range(20)), (2, [7])):
+        changes = {"load_date": date(2018, 7, day), "product_name": f"Lamp {day}", "order_status": "SUSPECTED_FRAUD"}
+        lines = [line(key, product_card_id=key, **changes) for key in keys]
+        write_file(tmp_path / f"{day}.parquet", "stg_order_updates", lines)
+        job(spark, warehouse, str(tmp_path))
+        folders.append(set(warehouse.snapshot(table).folders))
+    assert len(folders[0] - folders[1]) == len(folders[1] - folders[0]) == 1 < len(folders[0])
+
+
 def test_a_stream_without_its_checkpoint_refuses_to_start(spark, warehouse_of):
     warehouse = warehouse_of()
     warehouse.publish(progress={"stream:daily_revenue": 3})

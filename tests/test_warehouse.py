@@ -9,7 +9,8 @@ from starwright import jobs
 from starwright.errors import ConflictError, IntegrityError
 from starwright.model import CUSTOMER
 from starwright.plans.loading.dimensions import replace_dimension
-from starwright.sources import scratch
+from starwright.session import concurrently
+from starwright.sources import files, scratch
 from starwright.sources.warehouse import Warehouse
 from tests.support.compare import values
 from tests.support.tables import customer, line, write_tables
@@ -56,6 +57,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch.new_folder(spark).startswith(shared)
 
 
+def test_short_lived_scratch_is_freed_and_other_scratch_stays(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.freed_afterwards(spark):
+        (passing,) = concurrently(spark, lambda: scratch.materialize(spark.range(3)))
+        assert passing.count() == 3
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_scratch_space():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"
