@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright import schemas
+from starwright.functions.hashes import fingerprint
 from starwright.model import CUSTOMER, GEOGRAPHY, KEYED_DIMENSIONS, PRODUCT, SHIPPING, Dimension
 from starwright.operators.constraints import require_foreign_keys
 from starwright.operators.facts import screened_facts, unfit_numbers, version_periods, with_dimension_keys
@@ -48,10 +49,10 @@ def build_fact_orders(spark: SparkSession, location: Location) -> DataFrame:
         spark,
         lambda: verify_fact_keys(warehouse, warehouse.read(facts), KEYED_DIMENSIONS),
         lambda: extended_calendar(warehouse, facts),
-        lambda: _set_aside(warehouse, lines.selectExpr("*", "date(NULL) AS load_date"), _reasons(warehouse, rejected)),
+        lambda: _set_aside(warehouse, lines.selectExpr("*", "date(NULL) AS load_date"), rejected),
         lambda: warehouse.write("unfit_numbers", unfit_numbers(warehouse.read(accepted.plus(rejected)))),
     )
-    warehouse.publish(facts, *calendar, waiting.appended(), unfit)
+    warehouse.publish(facts, *calendar, waiting, unfit)
     return warehouse.read(facts)
 
 
@@ -70,9 +71,9 @@ def merge_fact_updates(spark: SparkSession, location: Location) -> DataFrame:
         spark,
         lambda: without_lines(warehouse, updated_ids),
         lambda: extended_calendar(warehouse, accepted),
-        lambda: _set_aside(warehouse, lines, _reasons(warehouse, rejected)),
+        lambda: _set_aside(warehouse, lines, rejected),
     )
-    warehouse.publish(kept.plus(accepted.only(schemas.FACT_ORDERS)), *calendar, waiting.appended())
+    warehouse.publish(kept.plus(accepted.only(schemas.FACT_ORDERS)), *calendar, waiting)
 
     replaced = lookup(stored.select("order_item_id"), updated_ids, "order_item_id", "left_semi").distinct()
     applied = updates.join(replaced.withColumn("was_stored", F.lit(True)), "order_item_id", "left")
@@ -97,10 +98,13 @@ def retry_rejected_lines(spark: SparkSession, location: Location) -> DataFrame:
     reasons = _reasons(warehouse, rejected).replace(
         {"no_customer_id": "no_customer_version", "no_product_id": "no_product_version"}
     )
-    calendar, waiting = concurrently(
-        spark, lambda: extended_calendar(warehouse, accepted), lambda: _set_aside(warehouse, lines, reasons)
+    stored, calendar, waiting = concurrently(
+        spark,
+        lambda: _by_month(warehouse),
+        lambda: extended_calendar(warehouse, accepted),
+        lambda: warehouse.write("rejected_lines", _with_reasons(lines, reasons)),
     )
-    warehouse.publish(accepted.only(schemas.FACT_ORDERS).appended(), *calendar, waiting)
+    warehouse.publish(stored.plus(accepted.only(schemas.FACT_ORDERS)), *calendar, waiting)
 
     loaded = warehouse.read(accepted).selectExpr(
         "order_item_id", "'loaded' AS outcome", *schemas.FACT_KEYS, "sales", "profit"
@@ -122,6 +126,21 @@ def _reasons(warehouse: Warehouse, rejected: Snapshot) -> DataFrame:
     return warehouse.read(rejected).selectExpr("order_item_id", "reject_reason AS reason").distinct()
 
 
-def _set_aside(warehouse: Warehouse, lines: DataFrame, reasons: DataFrame) -> Snapshot:
-    whole = lookup(lines, reasons, "order_item_id", null_safe=True)
-    return warehouse.write("rejected_lines", whole.select(*schemas.REJECTED_LINES))
+def _with_reasons(lines: DataFrame, reasons: DataFrame) -> DataFrame:
+    return lookup(lines, reasons, "order_item_id", null_safe=True).select(*schemas.REJECTED_LINES)
+
+
+def _set_aside(warehouse: Warehouse, lines: DataFrame, rejected: Snapshot) -> Snapshot:
+    """Write the whole lines behind the rejected facts, to be added to ``rejected_lines`` unless they wait there."""
+    new = _with_reasons(lines, _reasons(warehouse, rejected))
+    if warehouse.has("rejected_lines"):
+        identity = F.expr(f"struct(order_item_id, {fingerprint(schemas.STG_ORDER_UPDATES)}) AS identity")
+        waiting = warehouse.read("rejected_lines").select(identity).distinct()
+        new = lookup(new.select("*", identity), waiting, "identity", "left_anti").drop("identity")
+    return warehouse.write("rejected_lines", new).appended()
+
+
+def _by_month(warehouse: Warehouse) -> Snapshot:
+    """The stored facts, with any that were adopted in one piece now partitioned too."""
+    adopted, monthly = warehouse.snapshot("fact_orders").split(())
+    return monthly.plus(warehouse.write("fact_orders", warehouse.read(adopted)))

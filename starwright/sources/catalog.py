@@ -15,14 +15,16 @@ def register_tables(warehouse: Warehouse) -> None:
     The qualified names are external tables over the published folders, so nothing is copied. They replace earlier
     registrations, but never a table that someone else made.
     """
-    spark, nothing = warehouse.spark, scratch.new_folder(warehouse.spark)
+    spark = warehouse.spark
     for layer in LAYERS:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{folder}}", folder=f"{warehouse.root}/{layer}")
+        # Whoever drops a database loses its folder, so that is not the one with the tables.
+        folder = f"{warehouse.root}/_catalog/{layer}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{folder}}", folder=folder)
     for table, snapshot in warehouse.tables.items():
         rows = warehouse.read(snapshot.only([*snapshot.columns, *snapshot.extras]))
         rows.createOrReplaceTempView(table)
         _unregister(spark, full_name(table))
-        path = files.any_of(snapshot.folders or [nothing])
+        path = files.any_of(snapshot.folders or [scratch.new_folder(spark)])
         spark.catalog.createTable(full_name(table), path, "parquet", rows.schema, _DESCRIPTION)
 
 
