@@ -17,12 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import as_binaries, as_bytes, offsets_of, portions, ranges
-from starwright.llm.corpus import doc_key
+from starwright.llm.corpus import doc_key, whole_text
 from starwright.llm.queues import Source, source_sizes, with_positions, with_queue_numbers
-from starwright.llm.tokenizing import Encoder, id_type
+from starwright.llm.tokenizing import Encoder
 from starwright.sources.scratch import materialize
 
-_TOKENIZED = "doc_key struct<doc_id: long, content: long>, source string, size long, ids binary"
 _PIECES = (
     "doc_id long, source string, position long, doc_tokens long, "
     "start long, length long, sequence_id long, offset long, ids binary"
@@ -92,9 +91,9 @@ def pack_documents(
     if min(window, windows_per_round) < 1 or end_id < 0:
         raise ValueError("window and windows_per_round must be positive, and end_id not negative.")
     with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-    stored_type = np.promote_types(id_type(definition), np.min_scalar_type(end_id))
-    tokenized = materialize(_tokenized(docs, definition, end_id, stored_type))
+        encoder = Encoder(file.read())
+    stored_type = np.min_scalar_type(max(encoder.highest_id, end_id))
+    tokenized = materialize(_tokenized(docs, encoder, end_id, stored_type))
 
     sizes = source_sizes(tokenized)
     shares = [(sizes if weights is None else weights).get(source, 0) for source in sizes]
@@ -120,19 +119,15 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return sequences.select("sequence_id", "length", padded.alias("ids"), F.col("parts.offset").alias("piece_offsets"))
 
 
-def _tokenized(docs: DataFrame, definition: str, end_id: int, stored_type: np.dtype) -> DataFrame:
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        for batch in batches:
-            for portion in portions(as_bytes(batch["text"])[1], _PORTION_BYTES):
-                rows = batch[portion]
-                ids, offsets = encoder.encode(rows["text"])
-                ids = np.insert(ids.astype(stored_type), offsets[1:], end_id)
-                offsets += np.arange(len(offsets))
-                labels = {name: rows[name] for name in ("doc_key", "source")}
-                yield pa.record_batch({**labels, "size": np.diff(offsets), "ids": as_binaries(ids, offsets)})
-
-    return docs.select(doc_key(), F.col("source").cast("string"), "text").mapInArrow(tokenize, _TOKENIZED)
+def _tokenized(docs: DataFrame, encoder: Encoder, end_id: int, stored_type: np.dtype) -> DataFrame:
+    def tokenize(texts: pa.Array) -> pa.Array:
+        end = stored_type.type(end_id).tobytes()
+        ids = (encoder.encode(text.as_py()).astype(stored_type).tobytes() + end for text in texts)
+        return pa.array(ids, pa.binary(), size=len(texts))
+
+    ids = F.arrow_udf(tokenize, "binary")(whole_text()).alias("ids")
+    tokenized = docs.select(doc_key(), F.col("source").cast("string"), ids)
+    return tokenized.withColumn("size", F.expr(f"length(ids) div {stored_type.itemsize}"))
 
 
 def _pieces(docs: pa.RecordBatch, stored_type: np.dtype, schedule: RoundRobin, window: int) -> pa.RecordBatch:

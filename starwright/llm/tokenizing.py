@@ -1,97 +1,75 @@
-"""Token ids for batches of texts, from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids for texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import json
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from starwright.llm.arrays import as_binaries, as_bytes, offsets_of, portions, ranges
-
-_PORTION_BYTES = 2**20
-_WORDS_PER_CALL = 256
-_MOST_REMEMBERED = 2**19
-
-
-def id_type(definition: str) -> np.dtype:
-    """The narrowest little-endian type that holds every id of a vocabulary."""
-    return np.dtype("<u2" if max(Tokenizer.from_str(definition).get_vocab().values()) < 2**16 else "<u4")
+# The pattern by which byte-level BPE splits a text, and the bytes that its vocabulary files write as themselves.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens, truncation or padding.
 
-    A byte-level BPE never joins tokens across the space before a word. With such a vocabulary the ids of each word
-    are remembered, which is several times faster than encoding running text.
+    A plain byte-level BPE is run by ``tiktoken``, which finds the same ids four times as fast. The engines are made
+    on first use, so that an encoder can be sent to tasks.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._remembered: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts end to end, and the offsets that bound each text's. Null counts as empty."""
-        encode = self._encode_words if self._by_word else self._encode_texts
-        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for portion in portions(as_bytes(texts)[1], _PORTION_BYTES):
-            portion_ids, portion_sizes = encode(texts[portion])
-            ids.append(portion_ids)
-            sizes.append(portion_sizes)
-        return np.concatenate(ids), offsets_of(np.concatenate(sizes))
-
-    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = [np.array(encode(text or "", add_special_tokens=False).ids, np.uint32) for text in texts.to_pylist()]
-        return np.concatenate(ids), np.array([len(own) for own in ids])
-
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = as_bytes(texts)
-        visible = (data > 0x20) & (data < 0x7F)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-        cuts[offsets] = True
-        word_offsets = np.flatnonzero(cuts)
-        words = as_binaries(data, word_offsets).dictionary_encode()
-
-        known, bounds = self._ids_of(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        word_of = words.indices.to_numpy()
-        sizes = np.diff(bounds)[word_of]
-        return known[ranges(bounds[word_of], sizes)], np.diff(offsets_of(sizes)[np.searchsorted(word_offsets, offsets)])
-
-    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._remembered) > _MOST_REMEMBERED:
-            self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        data, offsets = as_bytes(pa.array(list(map(self._remembered.get, words)), pa.large_binary()))
-        return data.view(np.uint32), offsets // 4
-
-    def _learn(self, words: list[str]) -> None:
-        ids = np.array(self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids, np.uint32)
-        word_offsets = offsets_of(np.array([len(word.encode()) for word in words]))
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-        self._remembered.update(zip(words, as_binaries(ids, bounds).to_numpy(zero_copy_only=False)))
-
-
-def _splits_before_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    plain_additions = all(
-        token["content"].isascii() and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
-        for token in definition["added_tokens"]
-    )
-    return (
+        self._definition = definition
+        parsed = json.loads(definition)
+        self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self._ranks = _ranks(parsed["model"]["vocab"], self._added) if _is_plain_byte_level(parsed) else None
+        self.highest_id = max(Tokenizer.from_str(definition).get_vocab().values())
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        if self._ranks:
+            try:
+                return self._fast_engine.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                # Its pattern matcher gives up on white space of about a million characters.
+                pass
+        return np.array(self._general_engine.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _fast_engine(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens=self._added)
+
+    @cached_property
+    def _general_engine(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether nothing but the standard split and the merges decides the ids, and ids rise with the merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_plain = (
         definition["normalizer"] is None
-        and definition["model"].get("type") == "BPE"
-        and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and splitter.get("type") == "ByteLevel"
+        and (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and plain_additions
+        and all(
+            token["special"] and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+            for token in definition["added_tokens"]
+        )
     )
+    if not is_plain:
+        return False
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    ordinary = model["vocab"].keys() - {token["content"] for token in definition["added_tokens"]}
+    return merged == sorted(set(merged)) and len(ordinary) == 256 + len(merged)
+
+
+def _ranks(vocabulary: dict[str, int], added: dict[str, int]) -> dict[bytes, int]:
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    as_byte = dict(enumerate(hidden, 256))
+    return {token.translate(as_byte).encode("latin-1"): vocabulary[token] for token in vocabulary.keys() - added}

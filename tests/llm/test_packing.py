@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,12 +54,17 @@ def assert_round_trip(pieces, docs, tokenizer, window):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
-def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder_and_tokenizer, texts):
+@given(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join))
+def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder_and_tokenizer, text):
     encoder, tokenizer = encoder_and_tokenizer
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == expected
+    assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("unit", [" ", "a"])
+def test_an_endless_run_is_encoded_whole(tokenizer, unit):
+    text = unit * 1_100_000 + "end"
+    ids = Encoder(VOCABULARY.read_text("utf-8")).encode(text)
+    assert np.array_equal(ids, tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 @settings(database=None, deadline=None)
