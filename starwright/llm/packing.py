@@ -85,7 +85,7 @@ def pack_documents(
     ``windows_per_round`` the pieces are longer, and the proportions hold over that many windows.
 
     Null is a source like any other. A null or empty text is just ``end_id``, and a long one spans sequences. Rows
-    with a null id and repeated rows are all packed, and told apart by ``source`` and ``position``.
+    with a null id and repeated rows are all packed, each at its own pseudorandom ``position``.
     ``tokenizer_file`` is read where the application starts.
     """
     if min(window, windows_per_round) < 1 or end_id < 0:
@@ -106,7 +106,7 @@ def pack_documents(
             for portion in portions(as_bytes(batch["ids"])[1], _PORTION_BYTES):
                 yield _pieces(batch[portion], stored_type, schedule, window)
 
-    queued = with_positions(with_queue_numbers(tokenized, list(sizes)), "queue", "size", seed)
+    queued = with_positions(with_queue_numbers(_with_repeats_apart(tokenized), list(sizes)), "queue", "size", seed)
     return queued.select("doc_key.doc_id", "source", "queue", "position", "size", "ids").mapInArrow(cut, _PIECES)
 
 
@@ -130,6 +130,17 @@ def _tokenized(docs: DataFrame, encoder: Encoder, end_id: int, stored_type: np.d
     return tokenized.withColumn("size", F.expr(f"length(ids) div {stored_type.itemsize}"))
 
 
+def _with_repeats_apart(tokenized: DataFrame) -> DataFrame:
+    """Give each repeat of a row a key of its own, so that an upsampled document does not follow itself."""
+    documents = tokenized.groupBy("doc_key", "source")
+    if documents.count().where("count > 1").isEmpty():
+        return tokenized
+    counted = documents.agg(F.count("*").alias("copies"), F.max("size").alias("size"), F.first("ids").alias("ids"))
+    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    own_key = F.col("doc_key").withField("content", F.expr("doc_key.content ^ copy"))
+    return copies.withColumn("doc_key", own_key).select(tokenized.columns)
+
+
 def _pieces(docs: pa.RecordBatch, stored_type: np.dtype, schedule: RoundRobin, window: int) -> pa.RecordBatch:
     queues, positions, sizes = (docs[name].to_numpy() for name in ("queue", "position", "size"))
     doc_offsets = offsets_of(sizes)

@@ -108,6 +108,11 @@ def test_odd_rows(spark, tokenizer, nothing_is_small):
     assert_round_trip(pack(frame(spark, odd_documents())).collect(), odd_documents(), tokenizer, 2048)
 
 
+def test_an_upsampled_document_does_not_follow_itself(spark):
+    queue = [row.doc_id for row in pack(frame(spark, DOCS * 2)).where("start = 0").sort("source", "position").collect()]
+    assert len(queue) == 800 and sum(first == second for first, second in zip(queue, queue[1:])) < 10
+
+
 def test_sequences_are_padded(spark):
     sequences = assemble_sequences(pack(frame(spark, [Doc(1, "Hello world")]), window=2), window=2, pad_id=7)
     ids = [np.array(own, "<u4").tobytes() for own in ([15496, 995], [1, 7])]
