@@ -45,6 +45,7 @@ class EliasFano:
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first element that is at least each value, and whether it equals the value."""
+        values, value_of = np.unique(values, return_inverse=True)
         highs, lows = values >> self.low_bits, values & ((1 << self.low_bits) - 1)
         places, ends = self._count_below(highs), self._count_below(highs + 1)
         limits = ends.copy()
@@ -55,7 +56,8 @@ class EliasFano:
             places[unsettled[too_low]] = middles[too_low] + 1
             limits[unsettled[~too_low]] = middles[~too_low]
             unsettled = unsettled[places[unsettled] < limits[unsettled]]
-        return places, (places < ends) & (self._low(places) == lows)
+        exact = (places < ends) & (self._low(places) == lows)
+        return places[value_of], exact[value_of]
 
     @cached_property
     def _ones_before(self) -> np.ndarray:

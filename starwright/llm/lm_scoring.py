@@ -11,6 +11,7 @@ only their own count, their context's count and the shorter n-gram's probability
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starwright.llm.arrays import offsets_of, runs, scramble
 from starwright.llm.ngram_trie import TrieLevel
-from starwright.llm.parcels import Groups, about, deliver, group_count, post, posting_order, receive, records_of, unwrap
+from starwright.llm.parcels import Groups, Inbox, Mail, posting_order, records_of
 from starwright.sources import files, scratch
 
 # A stored log10 probability is a multiple of this step. The code 0 says that an n-gram was not seen.
@@ -86,7 +87,7 @@ def train_ngram_model(
     if files.exists(spark, f"{folder}/model.json"):
         raise FileExistsError(f"{folder} holds a model already.")
     files.make_folder(spark, folder)
-    groups = Groups.of(docs, group_count(docs, group_bytes))
+    groups = Groups(docs, group_bytes)
     model = NgramModel(folder, order, groups.count, prior, background)
 
     # A level's shuffles are of no use once its files are written, and would otherwise stay until garbage collection.
@@ -116,34 +117,32 @@ def score_documents(docs: DataFrame, model: NgramModel, group_bytes: int = _GROU
     of the words taken singly, ``score`` as that under the whole model, and ``perplexity``. A null or blank text is
     one end token. A model that was trained on no rows gives every text the score 0.
     """
-    groups = Groups.of(docs, group_count(docs, group_bytes))
-    scores = groups.visit(partial(_sum_scores, model), _answers(groups, model, model.order), _SCORES)
+    groups = Groups(docs, group_bytes, model.shards)
+    scores = groups.results(partial(_sum_scores, model), _answers(groups, model, model.order), _SCORES)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
 def _answers(groups: Groups, model: NgramModel, levels: int) -> DataFrame | None:
-    """What the first ``levels`` of the trie know of each group's n-grams, delivered to the groups."""
-    inbox = None
+    """The parcels that tell each group what the first ``levels`` of the trie know of its n-grams."""
+    known = None
     for level in range(1, levels + 1):
-        questions = groups.visit(partial(_ask, model, level), inbox)
-        answers = receive(questions, model.shards, partial(_answer, model, level))
-        inbox = deliver(answers if inbox is None else inbox.union(answers), groups.count)
-    return inbox
+        questions = groups.send(partial(_ask, model, level), known)
+        answers = groups.answer(partial(_answer, model, level), questions)
+        known = answers if known is None else groups.delivered(known).union(answers)
+    return known
 
 
 def _write_level(groups: Groups, model: NgramModel, level: int) -> tuple[int, int]:
     """Write all shards of a level, and return how many distinct n-grams and how many in all they hold."""
-    sightings = groups.visit(partial(_report, model, level), _answers(groups, model, level - 1))
-    # An empty parcel makes a shard write its file even if no n-gram falls to it.
-    roll_call = groups.texts.sparkSession.range(model.shards).selectExpr("int(id)", "0", "0", "0", "binary('')")
-    built = receive(sightings.union(roll_call), model.shards, partial(_build, model, level), "grams long, seen long")
+    sightings = groups.send(partial(_report, model, level), _answers(groups, model, level - 1))
+    built = groups.receiver_results(partial(_build, model, level), sightings, "grams long, seen long")
     return tuple(built.agg(F.sum("grams"), F.sum("seen")).collect()[0])
 
 
 class _Walk:
-    """A group's tokens on their way down the trie, as far as the answers in ``parcels`` lead."""
+    """A group's tokens on their way down the trie, as far as the ``answered`` levels lead."""
 
-    def __init__(self, model: NgramModel, texts: pa.Table, parcels: pa.Table, answered: int) -> None:
+    def __init__(self, model: NgramModel, texts: pa.Table, inbox: Inbox, answered: int) -> None:
         self._model = model
         self._words, hashes, self.bounds = _tokens(texts["text"])
 
@@ -155,7 +154,7 @@ class _Walk:
 
         for level in range(1, answered + 1):
             answers = np.empty(len(self.symbols), _ANSWER)
-            answers.put(posting_order(self.shards), unwrap(about(parcels, level), _ANSWER)[1])
+            answers.put(posting_order(self.shards), inbox.read(_ANSWER, level)[1])
             if level == 1:
                 self._word_nodes = answers["node"]
                 self.scores = self.word_scores = model.word_scores(answers["count"])[self._words]
@@ -211,14 +210,14 @@ def _decoded(codes: np.ndarray) -> np.ndarray:
     return (1.0 - codes) * STEP
 
 
-def _ask(model: NgramModel, level: int, group: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
-    walk = _Walk(model, texts, parcels, level - 1)
+def _ask(model: NgramModel, level: int, texts: pa.Table, inbox: Inbox) -> Iterator[Mail]:
+    walk = _Walk(model, texts, inbox, level - 1)
     questions = records_of(_QUESTION, len(walk.symbols), context=walk.contexts, symbol=walk.symbols)
-    return post(group, walk.shards, questions, level)
+    yield Mail(walk.shards, questions)
 
 
-def _answer(model: NgramModel, level: int, shard: int, parcels: pa.Table) -> pa.Table:
-    groups, questions = unwrap(parcels, _QUESTION)
+def _answer(model: NgramModel, level: int, shard: int, inbox: Inbox) -> Iterator[Mail]:
+    groups, questions = inbox.read(_QUESTION)
     trie = TrieLevel.open(model.file(level, shard))
     places = trie.find(questions["context"], questions["symbol"])
     found = places >= 0
@@ -228,24 +227,24 @@ def _answer(model: NgramModel, level: int, shard: int, parcels: pa.Table) -> pa.
     if _has_counts(model, level):
         answers["node"][found] = 1 + places[found] * model.shards + shard
         answers["count"][found] = trie.counts(places[found])
-    return post(shard, groups, answers, level)
+    yield Mail(groups, answers, level)
 
 
 def _has_counts(model: NgramModel, level: int) -> bool:
     return level == 1 or level < model.order
 
 
-def _report(model: NgramModel, level: int, group: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
-    walk = _Walk(model, texts, parcels, level - 1)
+def _report(model: NgramModel, level: int, texts: pa.Table, inbox: Inbox) -> Iterator[Mail]:
+    walk = _Walk(model, texts, inbox, level - 1)
     present = walk.gram_of >= 0
     sightings = records_of(_SIGHTING, len(walk.symbols), context=walk.contexts, symbol=walk.symbols)
     sightings["count"], sightings["context_count"] = np.bincount(walk.gram_of[present]), walk.context_counts
     sightings["shorter_code"][walk.gram_of[present]] = _encoded(walk.scores[present])
-    return post(group, walk.shards, sightings, level)
+    yield Mail(walk.shards, sightings)
 
 
-def _build(model: NgramModel, level: int, shard: int, parcels: pa.Table) -> pa.Table:
-    _, sightings = unwrap(about(parcels, level), _SIGHTING)
+def _build(model: NgramModel, level: int, shard: int, inbox: Inbox) -> pa.Table:
+    _, sightings = inbox.read(_SIGHTING)
     order = np.lexsort((sightings["symbol"], sightings["context"]))
     firsts, _ = runs(sightings["context"][order], sightings["symbol"][order])
     counts = np.add.reduceat(sightings["count"][order], firsts, dtype=np.int64)
@@ -260,8 +259,8 @@ def _build(model: NgramModel, level: int, shard: int, parcels: pa.Table) -> pa.T
     return pa.table({"grams": [len(counts)], "seen": [int(counts.sum())]})
 
 
-def _sum_scores(model: NgramModel, _: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
-    walk = _Walk(model, texts, parcels, model.order)
+def _sum_scores(model: NgramModel, texts: pa.Table, inbox: Inbox) -> pa.Table:
+    walk = _Walk(model, texts, inbox, model.order)
     starts = walk.bounds[:-1]
     return pa.table(
         {

@@ -2,12 +2,18 @@
 
 A Spark row per word would be several times larger than the corpus. Instead the documents are hashed into numbered
 groups of bounded size, and all records that a group has for one receiver travel as one compressed row, a parcel.
-Groups and parcels are sorted on arrival, so a retried task sends the very same records again.
+Groups and records are sorted on arrival, so a retried task sends the very same records again.
+
+With very many receivers a parcel would hold a single record. The records then travel in two or three hops, each of
+which settles one digit of the receiver's number, so parcels stay as full as they are for a small corpus.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,107 +24,162 @@ from pyspark.sql import functions as F
 from starwright.llm.arrays import offsets_of, runs
 from starwright.llm.corpus import doc_id, shuffle_partitions, whole_text
 
-PARCELS = "receiver int, sender int, topic int, records int, content binary"
-
-_SCHEMA = pa.schema(
-    [*((name, pa.int32()) for name in ("receiver", "sender", "topic", "records")), ("content", pa.binary())]
-)
-_SMALLEST_GROUP_BYTES = 2**17
-
+# No sender makes more parcels per hop than this.
+MOST_PARCELS = 1024
 
-def group_count(docs: DataFrame, group_bytes: int) -> int:
-    """Enough groups to give each at most about ``group_bytes`` of text, and to fill the shuffle partitions."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(math.ceil(total / group_bytes), min(shuffle_partitions(docs), total // _SMALLEST_GROUP_BYTES), 1)
-
-
-@dataclass(frozen=True)
-class Groups:
-    """Documents dealt into ``count`` groups. Within a query, all visits to them read one shuffle."""
+_PARCELS = "node int, topic int, records int, number_bytes int, text_bytes int, content binary"
+_SCHEMA = pa.schema((name, "int32" if kind == "int" else kind) for name, kind in map(str.split, _PARCELS.split(",")))
+_ADDRESS_BYTES = 8
 
-    texts: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, docs: DataFrame, count: int) -> "Groups":
-        """Deal out the documents by id and text, which spreads copies and null ids alike."""
-        group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        texts = docs.select(doc_id(), whole_text()).withColumn("group", group)
-        return cls(texts.repartitionById(count, "group"), count)
-
-    def visit(
-        self, step: Callable[[int, pa.Table, pa.Table], pa.Table], inbox: DataFrame | None, schema: str = PARCELS
-    ) -> DataFrame:
-        """Call ``step`` with each group's number, its documents by id with null last, and its delivered parcels."""
-
-        def with_parcels(key: tuple[pa.Scalar, ...], texts: pa.Table, parcels: pa.Table) -> pa.Table:
-            return step(key[0].as_py(), texts.sort_by([("doc_id", "ascending"), ("text", "ascending")]), parcels)
-
-        def alone(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-            return with_parcels(key, texts, _SCHEMA.empty_table())
+_SMALLEST_GROUP_BYTES = 2**17
+_MOST_GROUPS_PER_PARTITION = 32
 
-        groups = self.texts.groupBy("group")
-        if inbox is None:
-            return groups.applyInArrow(alone, schema)
-        return groups.cogroup(inbox.groupBy("receiver")).applyInArrow(with_parcels, schema)
 
+class Mail(NamedTuple):
+    """Records of a structured type, and the receiver of each."""
 
-def deliver(parcels: DataFrame, receivers: int) -> DataFrame:
-    """Shuffle parcels to one partition per receiver."""
-    return parcels.repartitionById(receivers, "receiver")
+    receivers: np.ndarray
+    records: np.ndarray
+    topic: int = 0
 
 
-def receive(
-    parcels: DataFrame, receivers: int, step: Callable[[int, pa.Table], pa.Table], schema: str = PARCELS
-) -> DataFrame:
-    """Deliver parcels, and call ``step`` with each receiver's number and parcels."""
+@dataclass(frozen=True)
+class Inbox:
+    """The parcels that have reached one receiver."""
 
-    def call(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
-        return step(key[0].as_py(), arrived)
+    parcels: pa.Table
 
-    return deliver(parcels, receivers).groupBy("receiver").applyInArrow(call, schema)
+    def read(self, layout: np.dtype, topic: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The sender of each record of a topic, and the records, by sender and then as they were posted."""
+        rows = _unwrapped(self.parcels, topic, _ADDRESS_BYTES + layout.itemsize)
+        senders, _ = _addresses(rows)
+        order = posting_order(senders)
+        return senders[order], rows[:, _ADDRESS_BYTES:].take(order, axis=0).reshape(-1).view(layout)
 
 
-def records_of(layout: np.dtype, count: int, /, **fields: np.ndarray | int) -> np.ndarray:
+def records_of(layout: np.dtype, size: int, /, **fields: np.ndarray | int) -> np.ndarray:
     """Records of a structured type. Fields that are not given are zero, and take next to no room in a parcel."""
-    records = np.zeros(count, layout)
+    records = np.zeros(size, layout)
     for name, values in fields.items():
         records[name] = values
     return records
 
 
 def posting_order(receivers: np.ndarray) -> np.ndarray:
-    """The order in which records are posted, and so in which one answer to each comes back."""
+    """The order in which one answer to each record comes back."""
     return np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
 
 
-def post(sender: int, receivers: np.ndarray, records: np.ndarray, topic: int = 0) -> pa.Table:
-    """Wrap the records in one parcel per receiver. Like bytes of all records lie together, which compresses well."""
-    order = posting_order(receivers)
-    firsts, sizes = runs(receivers[order])
-    rows = records.view(np.uint8).reshape(len(records), records.itemsize)
-    codec = pa.Codec("zstd", 1)
-    contents = [
-        codec.compress(rows.take(order[first : first + size], axis=0).T.tobytes(), asbytes=True)
-        for first, size in zip(firsts, sizes)
-    ]
-    labels = [receivers[order[firsts]], np.full(len(sizes), sender), np.full(len(sizes), topic), sizes]
-    return pa.table([*labels, contents], schema=_SCHEMA)
-
-
-def about(parcels: pa.Table, topic: int) -> pa.Table:
-    """The parcels of one topic."""
-    return parcels.filter(pc.equal(parcels["topic"], topic))
-
-
-def unwrap(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The sender of each record in the parcels, and the records, by sender and then as they were posted."""
-    parcels = parcels.sort_by("sender")
-    sizes = parcels["records"].to_numpy()
-    offsets = offsets_of(sizes)
-    rows = np.empty((offsets[-1], layout.itemsize), np.uint8)
-    codec = pa.Codec("zstd")
-    for first, size, content in zip(offsets.tolist(), sizes.tolist(), parcels["content"]):
-        planes = codec.decompress(content.as_buffer(), size * layout.itemsize)
-        rows[first : first + size] = np.frombuffer(planes, np.uint8).reshape(layout.itemsize, size).T
-    return np.repeat(parcels["sender"].to_numpy(), sizes), rows.reshape(-1).view(layout)
+class Groups:
+    """Documents in ``count`` groups of at most about ``group_bytes``, which exchange mail with numbered receivers.
+
+    There may be as many receivers as groups, or ``receivers`` if that is more. A step is given a group's documents,
+    by id with null last, or a receiver's number, and then its inbox. Within a query, the texts are shuffled once.
+    """
+
+    def __init__(self, docs: DataFrame, group_bytes: int, receivers: int = 1) -> None:
+        total, partitions = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shuffle_partitions(docs)
+        self.count = max(math.ceil(total / group_bytes), min(partitions, total // _SMALLEST_GROUP_BYTES), 1)
+        nodes = max(self.count, receivers)
+        self._partitions = min(nodes, max(partitions, nodes // _MOST_GROUPS_PER_PARTITION))
+        self._hops = next(hops for hops in count(1) if MOST_PARCELS**hops >= nodes)
+        self._base = next(base for base in count(1) if base**self._hops >= nodes)
+
+        # Hashing both id and text spreads copies and null ids alike.
+        group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
+        self._texts = self.delivered(docs.select(doc_id(), whole_text()).withColumn("node", group))
+
+    def send(self, step: Callable[[pa.Table, Inbox], Iterable[Mail]], parcels: DataFrame | None = None) -> DataFrame:
+        """The parcels of what each group sends, given the parcels for it."""
+        base = self._base
+        return self._relayed(self._at_groups(lambda group, *given: _posted(group, step(*given), base), parcels))
+
+    def answer(self, step: Callable[[int, Inbox], Iterable[Mail]], parcels: DataFrame) -> DataFrame:
+        """The parcels of what each receiver of these parcels sends to the groups."""
+        base = self._base
+        return self._relayed(self._at_nodes(lambda node, inbox: _posted(node, step(node, inbox), base), parcels))
+
+    def results(self, step: Callable[[pa.Table, Inbox], pa.Table], parcels: DataFrame, schema: str) -> DataFrame:
+        """The rows that each group makes of the parcels for it."""
+        return self._at_groups(lambda _, *given: step(*given), parcels, schema)
+
+    def receiver_results(self, step: Callable[[int, Inbox], pa.Table], parcels: DataFrame, schema: str) -> DataFrame:
+        """The rows that each of the first ``count`` receivers makes of its parcels, even if it gets none."""
+        roll_call = parcels.sparkSession.range(self.count).selectExpr("int(id)", "-1", "0", "0", "0", "binary('')")
+        return self._at_nodes(step, parcels.union(roll_call), schema)
+
+    def delivered(self, rows: DataFrame) -> DataFrame:
+        """The rows in the partitions of their nodes. Reading them again there repeats no work."""
+        return rows.repartitionById(self._partitions, "node")
+
+    def _at_groups(self, step: Callable[..., pa.Table], parcels: DataFrame | None, schema: str = _PARCELS) -> DataFrame:
+        def call(key: tuple[pa.Scalar, ...], texts: pa.Table, arrived: pa.Table) -> pa.Table:
+            return step(key[0].as_py(), texts.sort_by([("doc_id", "ascending"), ("text", "ascending")]), Inbox(arrived))
+
+        def call_without_parcels(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+            return call(key, texts, _SCHEMA.empty_table())
+
+        groups = self._texts.groupBy("node")
+        if parcels is None:
+            return groups.applyInArrow(call_without_parcels, schema)
+        return groups.cogroup(self.delivered(parcels).groupBy("node")).applyInArrow(call, schema)
+
+    def _at_nodes(self, step: Callable[..., pa.Table], parcels: DataFrame, schema: str = _PARCELS) -> DataFrame:
+        def call(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
+            return step(key[0].as_py(), Inbox(arrived))
+
+        return self.delivered(parcels).groupBy("node").applyInArrow(call, schema)
+
+    def _relayed(self, parcels: DataFrame) -> DataFrame:
+        for hop in range(2, self._hops + 1):
+            parcels = self._at_nodes(partial(_forwarded, self._base**hop), parcels)
+        return parcels
+
+
+def _posted(sender: int, mail: Iterable[Mail], settled: int) -> pa.Table:
+    parcels = [_SCHEMA.empty_table()]
+    for receivers, records, topic in mail:
+        addresses = np.column_stack([np.full(len(records), sender), receivers]).astype(np.int32).view(np.uint8)
+        rows = np.hstack([addresses, records.view(np.uint8).reshape(len(records), records.itemsize)])
+        text_bytes = sum(kind.itemsize for kind, _ in records.dtype.fields.values() if kind.shape)
+        parcels.append(_wrapped(sender, rows, topic, text_bytes, settled))
+    return pa.concat_tables(parcels)
+
+
+def _forwarded(settled: int, node: int, inbox: Inbox) -> pa.Table:
+    kinds = inbox.parcels.group_by(["topic", "number_bytes", "text_bytes"]).aggregate([])
+    return pa.concat_tables(
+        _wrapped(node, _unwrapped(inbox.parcels, topic, number_bytes + text_bytes), topic, text_bytes, settled)
+        for topic, number_bytes, text_bytes in zip(*kinds.to_pydict().values())
+    )
+
+
+def _addresses(rows: np.ndarray) -> np.ndarray:
+    """The senders and the receivers of records that are given as rows of bytes."""
+    return rows[:, :_ADDRESS_BYTES].view(np.int32).T
+
+
+def _wrapped(node: int, rows: np.ndarray, topic: int, text_bytes: int, settled: int) -> pa.Table:
+    """Parcels to the nodes that have the receivers' digits below ``settled``, and this node's others.
+
+    Numbers compress best with like bytes together, and the text that may end a record as it is.
+    """
+    targets = _addresses(rows)[1] % settled + node // settled * settled
+    order = posting_order(targets)
+    firsts, sizes = runs(targets[order])
+    codec, numbers = pa.Codec("zstd", 1), rows.shape[1] - text_bytes
+    parcels = (rows.take(order[first : first + size], axis=0) for first, size in zip(firsts, sizes))
+    contents = [codec.compress(np.append(own[:, :numbers].T, own[:, numbers:]), asbytes=True) for own in parcels]
+    topics, *widths = (np.full(len(sizes), constant) for constant in (topic, numbers, text_bytes))
+    return pa.table([targets[order[firsts]], topics, sizes, *widths, contents], schema=_SCHEMA)
+
+
+def _unwrapped(parcels: pa.Table, topic: int, width: int) -> np.ndarray:
+    parcels = parcels.filter(pc.equal(parcels["topic"], topic))
+    sizes, number_bytes = parcels["records"].to_pylist(), parcels["number_bytes"].to_pylist()
+    rows, codec = np.empty((sum(sizes), width), np.uint8), pa.Codec("zstd")
+    for first, size, numbers, content in zip(offsets_of(sizes), sizes, number_bytes, parcels["content"]):
+        unpacked = np.frombuffer(codec.decompress(content.as_buffer(), size * width), np.uint8)
+        rows[first : first + size, :numbers] = unpacked[: numbers * size].reshape(numbers, size).T
+        rows[first : first + size, numbers:] = unpacked[numbers * size :].reshape(size, -1)
+    return rows

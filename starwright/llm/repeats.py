@@ -13,6 +13,8 @@ anchors. Neighbouring windows mostly share their anchor and travel together as o
 Hashes only decide where a window goes. Every match is a comparison of bytes.
 """
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from starwright.llm.arrays import as_binaries, as_bytes, eight_bytes, offsets_of, portions, ranges, runs, scramble
-from starwright.llm.parcels import Groups, about, deliver, group_count, post, receive, records_of, unwrap
+from starwright.llm.parcels import Groups, Inbox, Mail, records_of
 from starwright.llm.suffixes import longest_previous_factors
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
@@ -81,33 +83,31 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, group_bytes: int = 2**
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1.")
-    groups = Groups.of(docs, group_count(docs, group_bytes))
+    groups = Groups(docs, group_bytes)
     search = _Search(min_length, groups.count, frequent)
 
-    tallies = groups.visit(partial(_tally_anchors, search), None)
-    shared = receive(tallies, search.buckets, _shared_anchors)
-    stretches = groups.visit(partial(_send_stretches, search), deliver(shared, groups.count))
-    verdicts = receive(stretches, search.buckets, partial(_judge_bucket, search))
-    return groups.visit(partial(_cut_out, search), deliver(verdicts, groups.count), _RESULT)
+    tallies = groups.send(partial(_tally_anchors, search))
+    shared = groups.answer(_shared_anchors, tallies)
+    stretches = groups.send(partial(_send_stretches, search), shared)
+    verdicts = groups.answer(partial(_judge_bucket, search), stretches)
+    return groups.results(partial(_cut_out, search), verdicts, _RESULT)
 
 
-def _tally_anchors(search: _Search, group: int, texts: pa.Table, _: pa.Table) -> pa.Table:
+def _tally_anchors(search: _Search, texts: pa.Table, _: Inbox) -> Iterator[Mail]:
     keys, counts = np.unique(_stretches(search, texts)["key"], return_counts=True)
-    return post(group, keys >> 32, records_of(_TALLY, len(keys), tag=keys, count=counts))
+    yield Mail(keys >> 32, records_of(_TALLY, len(keys), tag=keys, count=counts))
 
 
-def _shared_anchors(bucket: int, parcels: pa.Table) -> pa.Table:
-    groups, tallies = unwrap(parcels, _TALLY)
-    _, anchor_of = np.unique(tallies["tag"], return_inverse=True)
+def _shared_anchors(_: int, inbox: Inbox) -> Iterator[Mail]:
+    groups, tallies = inbox.read(_TALLY)
+    anchor_of = np.unique(tallies["tag"], return_inverse=True)[1]
     tallies["count"] = np.bincount(anchor_of, tallies["count"]).clip(max=2**32 - 1)[anchor_of]
     shared = tallies["count"] > 1
-    return post(bucket, groups[shared], tallies[shared])
+    yield Mail(groups[shared], tallies[shared])
 
 
-def _send_stretches(search: _Search, group: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
-    if not parcels.num_rows:
-        return parcels
-    buckets, tallies = unwrap(parcels, _TALLY)
+def _send_stretches(search: _Search, texts: pa.Table, inbox: Inbox) -> Iterator[Mail]:
+    buckets, tallies = inbox.read(_TALLY)
     shared_keys = buckets.astype(np.int64) << 32 | tallies["tag"]
     data = np.pad(as_bytes(texts["text"])[0], (0, search.stretch_bytes))
 
@@ -119,16 +119,15 @@ def _send_stretches(search: _Search, group: int, texts: pa.Table, parcels: pa.Ta
     sent = np.concatenate([stretches[~frequent], singles])
     labels = {name: sent[name] for name in ("start", "windows", "doc_id")}
     records = records_of(search.layout, len(sent), lane=sent["key"], text=_text_of(search, data, sent), **labels)
-    # What the group knows already goes by way of the bucket with its number, which passes it on.
+    yield Mail(sent["key"] >> 32, records, _STRETCHES)
+    # What the group knows already must reach its last step too, so it takes a round trip through some bucket.
     known = np.concatenate([twins, single_twins])
-    return pa.concat_tables(
-        [post(group, sent["key"] >> 32, records, _STRETCHES), post(group, np.full(len(known), group), known, _VERDICTS)]
-    )
+    yield Mail(np.full(len(known), zlib.crc32(data) % search.buckets), known, _VERDICTS)
 
 
-def _judge_bucket(search: _Search, bucket: int, parcels: pa.Table) -> pa.Table:
-    groups, arrived = unwrap(about(parcels, _STRETCHES), search.layout)
-    receivers, verdicts = [groups[:0]], [np.zeros(0, _VERDICT)]
+def _judge_bucket(search: _Search, _: int, inbox: Inbox) -> Iterator[Mail]:
+    groups, arrived = inbox.read(search.layout, _STRETCHES)
+    receivers, verdicts = ([known] for known in inbox.read(_VERDICT, _VERDICTS))
     for lanes in portions(offsets_of(np.bincount(arrived["lane"], arrived["windows"])), _WINDOWS_AT_ONCE):
         chosen = np.flatnonzero((arrived["lane"] >= lanes.start) & (arrived["lane"] < lanes.stop))
         owners, shifts = np.repeat(chosen, arrived["windows"][chosen]), ranges(0, arrived["windows"][chosen])
@@ -139,13 +138,12 @@ def _judge_bucket(search: _Search, bucket: int, parcels: pa.Table) -> pa.Table:
         starts = arrived["start"][owners[firsts]] + shifts[firsts]
         receivers.append(groups[owners[firsts]])
         verdicts.append(records_of(_VERDICT, len(firsts), start=starts, windows=windows, like=_THROUGHOUT))
-    found = post(bucket, np.concatenate(receivers), np.concatenate(verdicts), _VERDICTS)
-    return pa.concat_tables([found, about(parcels, _VERDICTS).cast(found.schema)])
+    yield Mail(np.concatenate(receivers), np.concatenate(verdicts))
 
 
-def _cut_out(search: _Search, _: int, texts: pa.Table, parcels: pa.Table) -> pa.Table:
+def _cut_out(search: _Search, texts: pa.Table, inbox: Inbox) -> pa.Table:
     data, offsets = as_bytes(texts["text"])
-    windows = _repeated_windows(len(data), unwrap(parcels, _VERDICT)[1])
+    windows = _repeated_windows(len(data), inbox.read(_VERDICT)[1])
     rows = np.searchsorted(offsets, windows, "right") - 1
     firsts, counts = runs(rows, np.cumsum(np.diff(windows, prepend=0) > search.min_length))
     rows, starts = rows[firsts], windows[firsts]

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starwright.llm import parcels
 from starwright.llm.corpus import read_documents
 from starwright.llm.repeats import remove_repeats
 from starwright.llm.suffixes import longest_previous_factors, next_smaller, previous_smaller
@@ -70,8 +71,9 @@ def test_odd_rows_and_planted_passages(spark, frequent):
     assert results_of(cleaned) == brute_force(docs, 50)
 
 
-@pytest.mark.parametrize(("length", "frequent"), [(1, 1024), (9, 20), (17, 2)])
-def test_dense_chance_matches(spark, length, frequent):
+@pytest.mark.parametrize(("length", "frequent", "most_parcels"), [(1, 1024, 1024), (9, 20, 2), (17, 2, 1024)])
+def test_dense_chance_matches(spark, monkeypatch, length, frequent, most_parcels):
+    monkeypatch.setattr(parcels, "MOST_PARCELS", most_parcels)
     rng = random.Random(length)
     docs = [Doc(rng.randrange(150), "".join(rng.choices("a\x00", k=rng.randrange(90)))) for _ in range(200)]
     cleaned = remove_repeats(frame(spark, docs), length, group_bytes=2000, frequent=frequent)
