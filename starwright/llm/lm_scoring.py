@@ -70,8 +70,8 @@ def train_ngram_model(
     order: int = 2,
     *,
     folder: str | None = None,
-    prior: float = 10.0,
-    background: float = 0.3,
+    prior: float = 100.0,
+    background: float = 0.5,
     group_bytes: int = _GROUP_BYTES,
 ) -> NgramModel:
     """Count every n-gram of up to ``order`` tokens in every row, repeated rows included, and write the trie.
