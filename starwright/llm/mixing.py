@@ -99,7 +99,8 @@ def mix_sources(
     )
     quotas = np.array([round(target) for target in targets.values()], np.int64)
     draws = _Draws(np.array(list(sizes.values()), np.int64), quotas, block_words, shard_blocks, seed)
-    slots = docs.sparkSession.range(draws.shards).mapInArrow(draws.slots, _SLOTS)
+    # Unwritten, the slots would pass for as small as the list of shards, and be broadcast at any size.
+    slots = materialize(docs.sparkSession.range(draws.shards).mapInArrow(draws.slots, _SLOTS))
     return Mixture(docs, members, _pieces(members, slots, block_words))
 
 
