@@ -65,7 +65,7 @@ def assign_shards(
 
     # A node is known by its first shard and its number of leaves.
     point = F.array(*(_coordinate(axis, *bounds[axis]) for axis in axes))
-    placed = measured.withColumns({"point": point, "shard": F.lit(0), "leaves": F.lit(shards)})
+    placed = materialize(measured.withColumns({"point": point, "shard": F.lit(0), "leaves": F.lit(shards)}))
     for _ in range((shards - 1).bit_length()):
         cuts = _median_cuts(placed.where("leaves > 1"), axes, copy_slack * total / shards)
         placed = materialize(_descend(placed, cuts))
