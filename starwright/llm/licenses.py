@@ -104,7 +104,7 @@ def _unit_weight(*keys: str) -> Column:
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """For each term of the templates, its inverse document frequency, ``rarity``, and its weight in each."""
     licenses, wordings = (constant_array(column, "string") for column in zip(*templates))
-    listed = spark.range(1).select(F.posexplode(wordings).alias("template", "passage"))
+    listed = spark.range(1, numPartitions=1).select(F.posexplode(wordings).alias("template", "passage"))
     passages = listed.withColumns({"license": licenses[F.col("template")], "passage": F.lower("passage")})
     rarity = 1 + F.log((1 + len(templates)) / (1 + F.count("*").over(Window.partitionBy("term"))))
     terms = _term_frequencies(passages, "template", "license").withColumn("rarity", rarity)
@@ -113,7 +113,7 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 
 def _best_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    index = materialize(_template_index(wordings.sparkSession, templates).coalesce(1))
+    index = materialize(_template_index(wordings.sparkSession, templates))
     passages = wordings.select("wording", F.posexplode("passages").alias("number", "passage"))
     terms = lookup(materialize(_term_frequencies(passages, "wording", "number")), index, "term", "left")
     vectors = terms.fillna({"rarity": 1 + math.log(1 + len(templates))})
