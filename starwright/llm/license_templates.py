@@ -2,7 +2,7 @@
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-# The names by which notices and the titles of licence files call each licence.
+# The names by which notices call each licence.
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "Apache-2.0": ["Apache License, Version 2.0"],
@@ -21,6 +21,19 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
 }
 
+# The titles by which the long licence texts are known. Older versions are listed so as not to pass for newer ones.
+_TITLES = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "MPL-1.1": "MOZILLA PUBLIC LICENSE Version 1.1",
+}
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU {name} as published by
 the Free Software Foundation, either version {version} of the License, or
@@ -121,6 +134,7 @@ HEADERS = {
 
 TEMPLATES: list[tuple[str, str]] = [
     *HEADERS.items(),
+    *_TITLES.items(),
     *((spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in _NAMES),
     *(
         (spdx_id, wording.format(name))

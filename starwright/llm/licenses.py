@@ -25,7 +25,7 @@ _CUES = (
     "software", "liab", "damages", "conditions", "merchantab",
 )
 
-_LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]+|[-.]\d+)*(\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = r"(?i)(^|/)(un)?(licen[cs]e|copying)([-_][^/.]+|[-.]\d+)*(\.(txt|md|rst|lesser|lib|apache|bsd|mit))?$"
 _HOLDER = r"(?m)copyright[ \t]+(\(c\)|©|\d{4}).*?(?=all rights reserved|licen[cs]ed under|released under|$)"
 _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 

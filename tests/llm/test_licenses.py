@@ -63,6 +63,13 @@ def test_files_inherit_from_the_nearest_licence_file(spark, nothing_is_small):
     assert values(scanned, "doc_id", "path", "license", "evidence", "license_path") == expected
 
 
+def test_a_long_licence_file_is_known_by_its_title(spark):
+    title = "      GNU LESSER GENERAL PUBLIC LICENSE\n         Version 3, 29 June 2007"
+    terms = f"This adds permissions to version 3 of the GNU General Public License. {prose(3, 900)}"
+    scanned = scan_licenses(files_of(spark, [(1, "COPYING.LESSER", f"{title}\n\n{terms}"), (2, "src/a.c", "code")]))
+    assert values(scanned, "license", "evidence") == {("LGPL-3.0", "license_file"): 1, ("LGPL-3.0", "inherited"): 1}
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     templates = [("One", "license to copy and to share"), ("Two", "license to sell")]
     text = "license to share and to share widely"
