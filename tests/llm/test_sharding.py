@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.llm.sharding import assign_shards, write_shards
-from tests.llm.support import Doc, frame, odd_documents, prose
+from tests.llm.support import Doc, frame, odd_documents
 
 
 def brute_force(points, first, leaves, spans):
