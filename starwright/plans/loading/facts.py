@@ -49,7 +49,7 @@ def build_fact_orders(spark: SparkSession, location: Location) -> DataFrame:
         spark,
         lambda: verify_fact_keys(warehouse, warehouse.read(facts), KEYED_DIMENSIONS),
         lambda: extended_calendar(warehouse, facts),
-        lambda: _set_aside(warehouse, lines.selectExpr("*", "date(NULL) AS load_date"), rejected),
+        lambda: _set_aside(warehouse, lines, rejected),
         lambda: warehouse.write("unfit_numbers", unfit_numbers(warehouse.read(accepted.plus(rejected)))),
     )
     warehouse.publish(facts, *calendar, waiting, unfit)
@@ -131,11 +131,17 @@ def _with_reasons(lines: DataFrame, reasons: DataFrame) -> DataFrame:
 
 
 def _set_aside(warehouse: Warehouse, lines: DataFrame, rejected: Snapshot) -> Snapshot:
-    """Write the whole lines behind the rejected facts, to be added to ``rejected_lines`` unless they wait there."""
-    new = _with_reasons(lines, _reasons(warehouse, rejected))
+    """Write the whole lines behind the rejected facts, to be added to ``rejected_lines`` unless they wait there.
+
+    Lines from ``stg_orders`` have no ``load_date``, and so count as older than those of any load.
+    """
+    is_dated = "load_date" in lines.columns
+    dated = lines if is_dated else lines.selectExpr("*", "date(NULL) AS load_date")
+    new = _with_reasons(dated, _reasons(warehouse, rejected))
     if warehouse.has("rejected_lines"):
         identity = F.expr(f"struct(order_item_id, {fingerprint(schemas.STG_ORDER_UPDATES)}) AS identity")
-        waiting = warehouse.read("rejected_lines").select(identity).distinct()
+        alike = warehouse.read("rejected_lines").where("load_date IS NOT NULL" if is_dated else "load_date IS NULL")
+        waiting = alike.select(identity).distinct()
         new = lookup(new.select("*", identity), waiting, "identity", "left_anti").drop("identity")
     return warehouse.write("rejected_lines", new).appended()
 
