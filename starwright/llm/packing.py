@@ -20,6 +20,7 @@ from starwright.llm.arrays import as_binaries, as_bytes, offsets_of, portions, r
 from starwright.llm.corpus import doc_key, whole_text
 from starwright.llm.queues import Source, source_sizes, with_positions, with_queue_numbers
 from starwright.llm.tokenizing import Encoder
+from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize
 
 _PIECES = (
@@ -106,8 +107,10 @@ def pack_documents(
             for portion in portions(as_bytes(batch["ids"])[1], _PORTION_BYTES):
                 yield _pieces(batch[portion], stored_type, schedule, window)
 
-    queued = with_positions(with_queue_numbers(_with_repeats_apart(tokenized), list(sizes)), "queue", "size", seed)
-    return queued.select("doc_key.doc_id", "source", "queue", "position", "size", "ids").mapInArrow(cut, _PIECES)
+    queued = with_positions(with_queue_numbers(_each_copy(tokenized), list(sizes)), "queue", "size", seed)
+    ids = tokenized.selectExpr("doc_key AS original", "ids").dropDuplicates(["original"])
+    placed = lookup(queued, ids, "original", profile=tokenized.selectExpr("doc_key AS original"))
+    return placed.select("doc_key.doc_id", "source", "queue", "position", "size", "ids").mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -130,15 +133,11 @@ def _tokenized(docs: DataFrame, encoder: Encoder, end_id: int, stored_type: np.d
     return tokenized.withColumn("size", F.expr(f"length(ids) div {stored_type.itemsize}"))
 
 
-def _with_repeats_apart(tokenized: DataFrame) -> DataFrame:
-    """Give each repeat of a row a key of its own, so that an upsampled document does not follow itself."""
-    documents = tokenized.groupBy("doc_key", "source")
-    if documents.count().where("count > 1").isEmpty():
-        return tokenized
-    counted = documents.agg(F.count("*").alias("copies"), F.max("size").alias("size"), F.first("ids").alias("ids"))
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    own_key = F.col("doc_key").withField("content", F.expr("doc_key.content ^ copy"))
-    return copies.withColumn("doc_key", own_key).select(tokenized.columns)
+def _each_copy(tokenized: DataFrame) -> DataFrame:
+    """The rows without their ids. Each repeat gets a key of its own, so that it does not follow its ``original``."""
+    counted = tokenized.groupBy(F.col("doc_key").alias("original"), "source", "size").count()
+    copies = counted.selectExpr("original", "source", "size", "explode(sequence(0L, count - 1)) AS copy")
+    return copies.withColumn("doc_key", F.col("original").withField("copy", F.col("copy")))
 
 
 def _pieces(docs: pa.RecordBatch, stored_type: np.dtype, schedule: RoundRobin, window: int) -> pa.RecordBatch:
