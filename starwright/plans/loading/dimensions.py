@@ -74,15 +74,16 @@ def whole_calendar(warehouse: Warehouse) -> DataFrame:
 
 def replace_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """Write, verify and publish a dimension whose keys start afresh, and return it as written."""
-    if _has_live_facts(warehouse):
+    pointing = (name for name, table in warehouse.tables.items() if dimension.surrogate_key in table.columns)
+    if any(name.startswith("fact_") and _has_live_rows(warehouse, name) for name in pointing):
         raise ConflictError(f"new keys for {dimension.table} would change what the stored facts point to")
     written = write_dimension(warehouse, dimension, rows)
     warehouse.publish(warehouse.as_new_history(written) if isinstance(dimension, VersionedDimension) else written)
     return warehouse.read(dimension.table)
 
 
-def _has_live_facts(warehouse: Warehouse) -> bool:
-    return warehouse.is_live and warehouse.has("fact_orders") and not warehouse.read("fact_orders").isEmpty()
+def _has_live_rows(warehouse: Warehouse, table: str) -> bool:
+    return warehouse.is_live and warehouse.has(table) and not warehouse.read(table).isEmpty()
 
 
 def build_dim_date(spark: SparkSession, location: Location) -> DataFrame:
@@ -91,7 +92,7 @@ def build_dim_date(spark: SparkSession, location: Location) -> DataFrame:
     In a warehouse that holds facts, their days are included, so that none of them is left without its row.
     """
     warehouse = Warehouse.open(spark, location)
-    if _has_live_facts(warehouse):
+    if _has_live_rows(warehouse, "fact_orders"):
         days = whole_calendar(warehouse)
     else:
         days = members.calendar(members.order_days(warehouse.read("stg_orders")))

@@ -103,6 +103,21 @@ def test_a_first_load_is_refused_under_stored_facts(spark, warehouse_of, job):
         job(spark, warehouse_of(stg_orders=[line(1)], fact_orders=[fact(2)]))
 
 
+def test_streamed_facts_protect_their_dimensions_too(spark, warehouse_of):
+    warehouse = warehouse_of(stg_orders=[line(1)], dim_customer=[customer(1)], dim_product=[product(1)])
+    jobs.stream_append_fact_orders(spark, warehouse)
+    assert jobs.build_dim_geography(spark, warehouse).count() == 1
+    with pytest.raises(ConflictError):
+        jobs.build_dim_customer(spark, warehouse)
+
+
+def test_a_line_is_set_aside_only_once(spark, warehouse_of):
+    warehouse = warehouse_of(stg_orders=[line(1)], stg_order_updates=[line(2, load_date=LOAD_DATE)])
+    for job in (jobs.build_fact_orders, jobs.merge_fact_updates) * 2:
+        job(spark, warehouse)
+    assert values(warehouse.read("rejected_lines"), "order_item_id", "load_date") == {(1, None): 1, (2, LOAD_DATE): 1}
+
+
 def test_a_set_aside_line_is_loaded_once_its_customer_exists(spark, warehouse_of):
     lines = [line(1), line(2, customer_id=2), line(3, customer_id=2, product_card_id=None)]
     warehouse = warehouse_of(dim_customer=[customer(1)], dim_product=[product(1)], stg_orders=lines)
