@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starwright.llm import parcels
 from starwright.llm.elias_fano import EliasFano
 from starwright.llm.lm_scoring import STEP, load_ngram_model, score_documents, train_ngram_model
 from starwright.llm.ngram_trie import TrieLevel
@@ -77,8 +78,9 @@ def test_a_level_is_compact_and_searched_in_its_mapped_file(tmp_path):
     assert np.array_equal(level.codes[places[keys]], keys.astype(np.uint8))
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_equal_those_from_dictionaries(spark, order):
+@pytest.mark.parametrize(("order", "most_parcels"), [(1, 1024), (2, 1024), (3, 3), (4, 1024)])
+def test_scores_equal_those_from_dictionaries(spark, monkeypatch, order, most_parcels):
+    monkeypatch.setattr(parcels, "MOST_PARCELS", most_parcels)
     model = train_ngram_model(frame(spark, TRAINING), order, group_bytes=200_000)
     scores = score_documents(frame(spark, SCORED), model, group_bytes=120_000).drop("perplexity").collect()
     actual, expected = (sorted(rows, key=lambda row: (str(row[0]), row[3])) for rows in (scores, brute_force(model)))
