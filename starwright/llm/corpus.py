@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+COPIES_PER_SLICE = 2**14
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table ``documents.parquet`` of a folder."""
@@ -42,6 +44,17 @@ def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows_by_key(docs).join(chosen.select("doc_key").distinct(), "doc_key", "left_semi").select("row.*")
 
 
+def with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Number equal rows from 0 as ``copy``, so that a hash can spread them, and does so alike in a retried task.
+
+    They are counted within each task and then made anew in slices, so no task sees all repeats of a frequent row.
+    """
+    firsts = F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_SLICE}L))")
+    slices = rows.groupBy(rows.columns).agg(F.count("*").alias("copies")).withColumn("first_copy", firsts)
+    numbers = F.expr(f"explode(sequence(first_copy, least(first_copy + {COPIES_PER_SLICE}, copies) - 1))")
+    return slices.repartition(*slices.columns).select(*rows.columns, numbers.alias("copy"))
+
+
 def constant_array(values: Iterable[object], element_type: str) -> Column:
     """The values as a single literal, which keeps a plan small however many they are."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

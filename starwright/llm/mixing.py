@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import ranges, scramble
-from starwright.llm.corpus import WORD, constant_array, doc_key, rows_by_key, whole_text
+from starwright.llm.corpus import WORD, constant_array, doc_key, rows_by_key, whole_text, with_copy_numbers
 from starwright.llm.queues import Source, source_sizes, with_positions, with_queue_numbers
+from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize
 
 _SLOTS = "shard long, slot long, queue int, epoch long, block long, block_words long"
@@ -39,9 +40,9 @@ class Mixture:
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
-        place = ["queue", "position", "size"]
-        taken = self.pieces.groupBy(*place).agg(F.sum("length").alias("taken"))
-        return self.members.join(taken, place, "left").selectExpr(
+        member = ["queue", "doc_key", "copy"]
+        taken = self.pieces.groupBy(*member).agg(F.sum("length").alias("taken"))
+        return self.members.join(taken, member, "left").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
@@ -49,8 +50,8 @@ class Mixture:
         """The mix itself: ``shard``, ``slot``, ``source`` and the block's ``words``."""
         cuts = F.collect_list(F.struct("shard", "slot", "offset", "start", "length")).alias("cuts")
         wanted = self.pieces.groupBy("doc_key", "source", "position").agg(cuts)
-        texts = rows_by_key(self.docs.select("doc_id", "text", "source"), "source")
-        split = wanted.join(texts, "doc_key").withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), 0))
+        texts = self._with_rows(wanted, self.docs.select("doc_id", "text", "source"))
+        split = texts.withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), 0))
         parts = split.selectExpr("source", "words", "inline(cuts)").selectExpr(
             "shard", "slot", "source", "struct(offset, slice(words, int(start) + 1, int(length)) AS words) AS part"
         )
@@ -60,7 +61,10 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix rounded to whole input rows: each as often as its middle word was drawn, with all its columns."""
         middles = self.pieces.where("size div 2 BETWEEN start AND start + length - 1").select("doc_key")
-        return rows_by_key(self.docs, "source").join(middles, "doc_key").select("row.*")
+        return self._with_rows(middles, self.docs).select("row.*")
+
+    def _with_rows(self, wanted: DataFrame, docs: DataFrame) -> DataFrame:
+        return lookup(wanted, rows_by_key(docs, "source"), "doc_key", profile=self.members)
 
 
 def mix_sources(
@@ -85,7 +89,7 @@ def mix_sources(
     if min(block_words, shard_blocks) < 1 or min(share, max_epochs, seed, *weights.values()) < 0:
         raise ValueError("Block and shard sizes must be positive, and the other numbers not negative.")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    sized = materialize(docs.select(doc_key("source"), F.col("source").cast("string"), size))
+    sized = materialize(with_copy_numbers(docs.select(doc_key("source"), F.col("source").cast("string"), size)))
     sizes = source_sizes(sized)
     targets = share_out(sizes, weights, share * sum(sizes.values()), max_epochs)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import as_binaries, as_bytes, offsets_of, portions, ranges
-from starwright.llm.corpus import doc_key, whole_text
+from starwright.llm.corpus import doc_key, whole_text, with_copy_numbers
 from starwright.llm.queues import Source, source_sizes, with_positions, with_queue_numbers
 from starwright.llm.tokenizing import Encoder
 from starwright.operators.joins import lookup
@@ -107,9 +107,9 @@ def pack_documents(
             for portion in portions(as_bytes(batch["ids"])[1], _PORTION_BYTES):
                 yield _pieces(batch[portion], stored_type, schedule, window)
 
-    queued = with_positions(with_queue_numbers(_each_copy(tokenized), list(sizes)), "queue", "size", seed)
-    ids = tokenized.selectExpr("doc_key AS original", "ids").dropDuplicates(["original"])
-    placed = lookup(queued, ids, "original", profile=tokenized.selectExpr("doc_key AS original"))
+    queued = with_queue_numbers(with_copy_numbers(tokenized.drop("ids")), list(sizes))
+    ids = tokenized.select("doc_key", "ids").dropDuplicates(["doc_key"])
+    placed = lookup(with_positions(queued, "queue", "size", seed), ids, "doc_key", profile=tokenized.select("doc_key"))
     return placed.select("doc_key.doc_id", "source", "queue", "position", "size", "ids").mapInArrow(cut, _PIECES)
 
 
@@ -133,13 +133,6 @@ def _tokenized(docs: DataFrame, encoder: Encoder, end_id: int, stored_type: np.d
     return tokenized.withColumn("size", F.expr(f"length(ids) div {stored_type.itemsize}"))
 
 
-def _each_copy(tokenized: DataFrame) -> DataFrame:
-    """The rows without their ids. Each repeat gets a key of its own, so that it does not follow its ``original``."""
-    counted = tokenized.groupBy(F.col("doc_key").alias("original"), "source", "size").count()
-    copies = counted.selectExpr("original", "source", "size", "explode(sequence(0L, count - 1)) AS copy")
-    return copies.withColumn("doc_key", F.col("original").withField("copy", F.col("copy")))
-
-
 def _pieces(docs: pa.RecordBatch, stored_type: np.dtype, schedule: RoundRobin, window: int) -> pa.RecordBatch:
     queues, positions, sizes = (docs[name].to_numpy() for name in ("queue", "position", "size"))
     doc_offsets = offsets_of(sizes)

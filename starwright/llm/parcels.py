@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import offsets_of, runs
-from starwright.llm.corpus import doc_id, shuffle_partitions, whole_text
+from starwright.llm.corpus import doc_id, shuffle_partitions, whole_text, with_copy_numbers
+from starwright.operators.joins import lookup
+from starwright.sources.scratch import materialize
 
 # No sender makes more parcels per hop than this.
 MOST_PARCELS = 1024
@@ -78,16 +80,14 @@ class Groups:
     """
 
     def __init__(self, docs: DataFrame, group_bytes: int, receivers: int = 1) -> None:
-        total, partitions = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shuffle_partitions(docs)
+        texts, total = _drawn(docs, group_bytes)
+        partitions = shuffle_partitions(docs)
         self.count = max(math.ceil(total / group_bytes), min(partitions, total // _SMALLEST_GROUP_BYTES), 1)
         nodes = max(self.count, receivers)
         self._partitions = min(nodes, max(partitions, nodes // _MOST_GROUPS_PER_PARTITION))
         self._hops = next(hops for hops in count(1) if MOST_PARCELS**hops >= nodes)
         self._base = next(base for base in count(1) if base**self._hops >= nodes)
-
-        # Hashing both id and text spreads copies and null ids alike.
-        group = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
-        self._texts = self.delivered(docs.select(doc_id(), whole_text()).withColumn("node", group))
+        self._texts = self.delivered(texts.selectExpr("doc_id", "text", f"int(pmod(draw, {self.count})) AS node"))
 
     def send(self, step: Callable[[pa.Table, Inbox], Iterable[Mail]], parcels: DataFrame | None = None) -> DataFrame:
         """The parcels of what each group sends, given the parcels for it."""
@@ -136,6 +136,23 @@ class Groups:
         return parcels
 
 
+def _drawn(docs: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
+    """Each id and text with the hash, ``draw``, that chooses its group, and their bytes, at least one for each.
+
+    Hashing both id and text spreads copies and null ids alike. Repeats of a row that would overfill a group draw again.
+    """
+    texts = docs.select(doc_id(), whole_text()).withColumn("draw", F.xxhash64("doc_id", "text"))
+    sized = texts.selectExpr("draw", "greatest(octet_length(text), 1) AS size").groupBy("draw", "size").count()
+    overfills = f"count > 1 AND count * size > {group_bytes}"
+    total, is_crowded = sized.selectExpr("coalesce(sum(count * size), 0)", f"any({overfills})").first()
+    if is_crowded:
+        crowded = materialize(sized.where(overfills).select("draw"))
+        repeats = with_copy_numbers(lookup(texts, crowded, "draw", "left_semi"))
+        redrawn = repeats.selectExpr("doc_id", "text", "xxhash64(draw, copy) AS draw")
+        texts = lookup(texts, crowded, "draw", "left_anti").unionByName(redrawn)
+    return texts, total
+
+
 def _posted(sender: int, mail: Iterable[Mail], settled: int) -> pa.Table:
     parcels = [_SCHEMA.empty_table()]
     for receivers, records, topic in mail:

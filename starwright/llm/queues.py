@@ -33,17 +33,17 @@ def with_queue_numbers(rows: DataFrame, sources: list[Source]) -> DataFrame:
 
 
 def with_positions(rows: DataFrame, queue: str, size: str, seed: int = 0) -> DataFrame:
-    """Shuffle each queue by a hash of ``doc_key``, and add as ``position`` the total size ahead of each row.
+    """Shuffle each queue by a hash of ``doc_key`` and ``copy``, and add as ``position`` the size ahead of each row.
 
     The hashes are cut into lanes. Running totals are taken within each lane and over the lanes' totals, so a long
     queue is shared among all tasks, and the positions do not depend on the partitioning. The rows are read twice.
     """
     lane_bits = (_LANES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
-    draw = F.xxhash64(F.lit(seed), "doc_key")
+    draw = F.xxhash64(F.lit(seed), "doc_key", "copy")
     laned = rows.withColumns({"draw": draw, "lane": F.shiftright(draw, 64 - lane_bits)})
     lanes = laned.groupBy(queue, "lane").agg(F.sum(size).alias("lane_size"))
     lane_start = F.sum("lane_size").over(Window.partitionBy(queue).orderBy("lane")) - F.col("lane_size")
     placed = laned.join(lanes.select(queue, "lane", lane_start.alias("lane_start")), [queue, "lane"])
-    so_far = Window.partitionBy(queue, "lane").orderBy("draw", "doc_key").rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("lane_start") + F.sum(size).over(so_far) - F.col(size)
+    in_lane = Window.partitionBy(queue, "lane").orderBy("draw", "doc_key", "copy")
+    position = F.col("lane_start") + F.sum(size).over(in_lane.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size)
     return placed.select(*rows.columns, position.alias("position"))

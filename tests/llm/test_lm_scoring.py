@@ -100,6 +100,14 @@ def test_a_saved_model_prefers_unseen_sentences_in_the_right_order(spark, tmp_pa
         train_ngram_model(held_out, folder=str(tmp_path))
 
 
+def test_a_row_that_fills_many_groups_counts_every_time(spark):
+    docs = frame(spark, [*[Doc(None, "a b")] * 500, Doc(1, "a c")])
+    model = train_ngram_model(docs, group_bytes=300)
+    assert (model.tokens, model.vocabulary) == (1503, 4)
+    scores = values(score_documents(docs, model, group_bytes=300), "doc_id", "n_known", "score")
+    assert {key[:2]: rows for key, rows in scores.items()} == {(None, 3): 500, (1, 3): 1}
+
+
 def test_an_empty_table(spark):
     untrained = train_ngram_model(frame(spark, []))
     assert score_documents(frame(spark, []), untrained).collect() == []

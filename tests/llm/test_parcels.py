@@ -33,3 +33,11 @@ def test_every_question_gets_its_own_answer(spark, monkeypatch, most_parcels, se
     sent = groups.send(lambda texts, _: [questions(texts)])
     assert sent.count() == sent_parcels
     assert values(groups.results(compare, groups.answer(add_own_number, sent), "agree boolean"), "agree") == {True: 20}
+
+
+@pytest.mark.parametrize("hot", [Doc(7, "x"), Doc(None, None)])
+def test_the_repeats_of_one_row_are_shared_among_all_groups(spark, nothing_is_small, hot):
+    groups = Groups(frame(spark, [*(Doc(number, "y") for number in range(1000)), *[hot] * 1000]), group_bytes=200)
+    sizes = groups.results(lambda texts, _: pa.table({"rows": [len(texts)]}), groups.send(lambda *_: []), "rows long")
+    rows = [group.rows for group in sizes.collect()]
+    assert sum(rows) == 2000 and max(rows) < 300

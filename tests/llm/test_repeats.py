@@ -80,6 +80,11 @@ def test_dense_chance_matches(spark, monkeypatch, length, frequent, most_parcels
     assert results_of(cleaned) == brute_force(docs, length)
 
 
+def test_a_row_that_fills_many_groups_takes_nothing_from_its_own_repeats(spark):
+    docs = [Doc(1, prose(1, 20)), *[Doc(2, prose(1, 20) + prose(2, 20))] * 300, Doc(3, prose(2, 20))]
+    assert results_of(remove_repeats(frame(spark, docs), group_bytes=5000)) == brute_force(docs, 50)
+
+
 def test_the_sample_corpus(spark, data_dir):
     docs = read_documents(spark, str(data_dir / "sf0.001"))
     assert results_of(remove_repeats(docs)) == brute_force(docs.collect(), 50)

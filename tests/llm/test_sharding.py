@@ -54,6 +54,12 @@ def test_a_hot_text_is_split_and_small_groups_stay_together(spark, nothing_is_sm
     assert [checksum for checksum, shards in shards_per_text.items() if shards > 1] == [crc32(b"hot " * 5)]
 
 
+def test_the_repeats_of_one_row_do_not_unbalance_the_shards(spark, tmp_path, nothing_is_small):
+    docs = frame(spark, [*[Doc(None, "same")] * 1500, *(Doc(number, f"{number:04}") for number in range(500))])
+    write_shards(docs, assign_shards(docs, shards=4), str(tmp_path / "shards"))
+    assert [len(pq.read_table(tmp_path / f"shards/shard_={shard}")) for shard in range(4)] == [500] * 4
+
+
 def test_odd_rows_are_all_written_in_slot_order(spark, tmp_path):
     docs = frame(spark, odd_documents())
     dimensions = [F.length("text"), F.col("doc_id"), F.lit(None), F.lit(float("nan"))]
