@@ -6,8 +6,7 @@ Files that name no licence themselves inherit that of the licence file in their
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from starwright.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"
 
-# A line that holds one of these may belong to a header.
+# Stems of legal wording. A line that holds one may belong to a header.
 _CUES = (
     "licen", "copyright", "rights reserved", "released under", "creative commons", "warrant", "distribut", "permi",
     "software", "liab", "damages", "conditions", "merchantab",
@@ -39,9 +38,9 @@ def scan_licenses(
     ``evidence``: ``header``, ``license_file``, ``inherited`` or, with a null licence, ``none``. Paths are separated by
     slashes and begin with their repository.
 
-    A header is any run of lines with legal wording, wherever it stands in a text of any length. A licence file is
-    also matched whole and by paragraph. If nothing in it reaches ``min_similarity`` it is ``NOASSERTION``, and still
-    hides the licences above it. Of several matches in a file or directory, a grant beats a bare reservation of
+    A header is any run of lines with legal wording or that of a template, anywhere in a text of any length. A licence
+    file is also matched whole and by paragraph. If nothing in it reaches ``min_similarity`` it is ``NOASSERTION``, and
+    still hides the licences above it. Of several matches in a file or directory, a grant beats a bare reservation of
     rights, then the most similar wins, then the first by name. A null or empty text names no licence, and a null
     path neither inherits nor passes one on. Rows with a null id and repeated rows each get their result.
     """
@@ -49,7 +48,7 @@ def scan_licenses(
         raise ValueError("At least one template is needed.")
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file")
     lowered = files.select(doc_id(), "path", is_license_file, F.lower(whole_text()).alias("text"))
-    scanned = materialize(lowered.withColumn("passages", _passages(F.col("text"))).drop("text"))
+    scanned = materialize(lowered.withColumn("passages", _passages(F.col("text"), _cues(templates))).drop("text"))
     # Licence texts repeat a great deal, so each wording is scored once.
     worded = scanned.withColumn("wording", F.unhex(F.md5(F.to_json("passages"))))
     matches = materialize(_best_matches(worded.select("wording", "passages").distinct(), templates, min_similarity))
@@ -74,14 +73,23 @@ def scan_licenses(
     return resolved.withColumn("finding", finding).select("doc_id", "path", "finding.*", evidence.alias("evidence"))
 
 
-def _has_cue(text: Column) -> Column:
-    return reduce(or_, (text.contains(cue) for cue in _CUES))
+def _cues(templates: Sequence[tuple[str, str]]) -> Column:
+    """The legal stems, and the longest word pair of each template line that would be passed over without it."""
+    cues = list(_CUES)
+    for line in (line.strip() for _, wording in templates for line in wording.lower().splitlines()):
+        if line and not any(cue in line for cue in cues):
+            cues.append(max(map(" ".join, pairwise(line.split(" "))), key=len, default=line))
+    return constant_array(cues, "string")
 
 
-def _passages(text: Column) -> Column:
+def _passages(text: Column, cues: Column) -> Column:
     """The parts of a file that are matched. A header ends after three lines without a cue."""
-    legal_lines = F.transform(F.split(text, "\n"), lambda line: F.when(_has_cue(line), line).otherwise(""))
-    headers = F.when(_has_cue(text), F.split(F.array_join(legal_lines, "\n"), "\n{4,}")).otherwise(F.array())
+
+    def has_cue(part: Column) -> Column:
+        return F.exists(cues, lambda cue: part.contains(cue))
+
+    legal_lines = F.transform(F.split(text, "\n"), lambda line: F.when(has_cue(line), line).otherwise(""))
+    headers = F.when(has_cue(text), F.split(F.array_join(legal_lines, "\n"), "\n{4,}")).otherwise(F.array())
     whole = F.when(F.col("is_license_file"), F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
     trimmed = F.transform(F.concat(headers, whole), lambda passage: F.btrim(passage, F.lit("\n")))
     return F.array_distinct(F.array_remove(trimmed, ""))

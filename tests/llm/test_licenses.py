@@ -31,6 +31,8 @@ def test_rewrapped_headers_and_short_notices_are_recognised_anywhere_in_a_text(s
         ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\r\nint x;"),
         ("GPL-2.0", "Copyright 2001 Nobody, licenced under the GNU General Public Licence, version 2"),
         ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+        ("CC-BY-SA-4.0", f"{prose(4, 50)}\nCC BY-SA 4.0"),
+        (None, "The river rose by 4.0 metres within a week."),
         (RIGHTS_RESERVED, "Copyright © Nobody. All rights reserved."),
         ("ISC", "All rights reserved.\n\n\n\n\n\nDistributed under the ISC license."),
         (None, "The licence of the village pub was renewed under the usual conditions."),
@@ -70,6 +72,13 @@ def test_a_long_licence_file_is_known_by_its_title(spark):
     assert values(scanned, "license", "evidence") == {("LGPL-3.0", "license_file"): 1, ("LGPL-3.0", "inherited"): 1}
 
 
+def test_every_line_of_a_template_counts_even_without_legal_words(spark):
+    # The last licence is made up for the test.
+    templates = [*HEADERS.items(), ("Postcard", "Take this and do as you please.\nIf we ever meet,\nbring a postcard.")]
+    files = files_of(spark, [(None, "a.py", f"{wording}\n\nimport this") for _, wording in templates])
+    assert values(scan_licenses(files, templates), "license", "similarity") == {(name, 1): 1 for name, _ in templates}
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     templates = [("One", "license to copy and to share"), ("Two", "license to sell")]
     text = "license to share and to share widely"
