@@ -5,6 +5,7 @@ the pointers to each context's range are monotone. Symbols are stored relative t
 makes them monotone too, and an entry is found by a successor search from there.
 """
 
+import re
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -77,4 +78,5 @@ class TrieLevel:
 def _locate(location: str) -> tuple[FileSystem, str]:
     if location.startswith(("file:", "/")):
         return LocalFileSystem(use_mmap=True), location.removeprefix("file:")
-    return FileSystem.from_uri(location)
+    # Hadoop has several names for the scheme that Arrow knows only as s3.
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))

@@ -3,14 +3,16 @@
 import math
 from bisect import bisect_left
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
-from starwright.llm import parcels
+from starwright.llm import ngram_trie, parcels
 from starwright.llm.elias_fano import EliasFano
 from starwright.llm.lm_scoring import STEP, load_ngram_model, score_documents, train_ngram_model
 from starwright.llm.ngram_trie import TrieLevel
@@ -78,6 +80,15 @@ def test_a_level_is_compact_and_searched_in_its_mapped_file(tmp_path):
     assert np.array_equal(level.codes[places[keys]], keys.astype(np.uint8))
 
 
+def test_a_hadoop_address_on_s3_reaches_arrow_under_its_own_scheme(tmp_path, monkeypatch):
+    # The bucket is made up; a local file stands in for it.
+    from_uri = Mock(return_value=(LocalFileSystem(), str(tmp_path / "level.arrow")))
+    monkeypatch.setattr(ngram_trie, "FileSystem", Mock(from_uri=from_uri))
+    TrieLevel.of(*np.array([[1], [2], [3]]), np.zeros(1, np.uint8)).save("s3a://made-up/level.arrow")
+    assert TrieLevel.open("s3a://made-up/level.arrow").counts(np.array([0])).tolist() == [3]
+    from_uri.assert_called_with("s3://made-up/level.arrow")
+
+
 @pytest.mark.parametrize(("order", "most_parcels"), [(1, 1024), (2, 1024), (3, 3), (4, 1024)])
 def test_scores_equal_those_from_dictionaries(spark, monkeypatch, order, most_parcels):
     monkeypatch.setattr(parcels, "MOST_PARCELS", most_parcels)
