@@ -70,7 +70,14 @@ class _Search:
         return (scramble(hashes) % (self.buckets << 32)).astype(np.int64)
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 50, group_bytes: int = 2**22, frequent: int = 1024) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    min_length: int = 50,
+    *,
+    whole_characters: bool = False,
+    group_bytes: int = 2**22,
+    frequent: int = 1024,
+) -> DataFrame:
     """Remove every byte under a string of ``min_length`` bytes that also starts in a document with a smaller id.
 
     Returns for every row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes. Texts of any
@@ -78,6 +85,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, group_bytes: int = 2**
     input and never cross documents. Rows that share an id, repeated rows among them, take nothing from each other,
     nor does a document from itself. Null ids come last.
 
+    With ``whole_characters``, a character that is only partly covered stays, so ``kept`` can be cast to a string.
     ``group_bytes`` is the text that a task holds at once, and ``frequent`` the count above which an anchor's windows
     are spread over all buckets. Neither changes the result.
     """
@@ -90,7 +98,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, group_bytes: int = 2**
     shared = groups.answer(_shared_anchors, tallies)
     stretches = groups.send(partial(_send_stretches, search), shared)
     verdicts = groups.answer(partial(_judge_bucket, search), stretches)
-    return groups.results(partial(_cut_out, search), verdicts, _RESULT)
+    return groups.results(partial(_cut_out, search, whole_characters), verdicts, _RESULT)
 
 
 def _tally_anchors(search: _Search, texts: pa.Table, _: Inbox) -> Iterator[Mail]:
@@ -141,13 +149,15 @@ def _judge_bucket(search: _Search, _: int, inbox: Inbox) -> Iterator[Mail]:
     yield Mail(np.concatenate(receivers), np.concatenate(verdicts))
 
 
-def _cut_out(search: _Search, texts: pa.Table, inbox: Inbox) -> pa.Table:
+def _cut_out(search: _Search, whole_characters: bool, texts: pa.Table, inbox: Inbox) -> pa.Table:
     data, offsets = as_bytes(texts["text"])
     windows = _repeated_windows(len(data), inbox.read(_VERDICT)[1])
     rows = np.searchsorted(offsets, windows, "right") - 1
     firsts, counts = runs(rows, np.cumsum(np.diff(windows, prepend=0) > search.min_length))
-    rows, starts = rows[firsts], windows[firsts]
-    lengths = windows[firsts + counts - 1] + search.min_length - starts
+    rows, starts, ends = rows[firsts], windows[firsts], windows[firsts + counts - 1] + search.min_length
+    if whole_characters:
+        starts, ends = _within_characters(data, starts, ends)
+    rows, starts, lengths = (column[ends > starts] for column in (rows, starts, ends - starts))
 
     span_offsets = np.searchsorted(rows, np.arange(len(offsets)))
     spans = pa.StructArray.from_arrays([pa.array(starts - offsets[rows]), pa.array(lengths)], ["start", "length"])
@@ -161,6 +171,12 @@ def _cut_out(search: _Search, texts: pa.Table, inbox: Inbox) -> pa.Table:
     )
 
 
+def _within_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shrink the spans to bounds that are not followed by a UTF-8 continuation byte."""
+    bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    return bounds[np.searchsorted(bounds, starts)], np.append(0, bounds)[np.searchsorted(bounds, ends, "right")]
+
+
 def _repeated_windows(size: int, verdicts: np.ndarray) -> np.ndarray:
     repeated = np.zeros(size, bool)
     certain, twins = verdicts[verdicts["like"] == _THROUGHOUT], verdicts[verdicts["like"] != _THROUGHOUT]

@@ -85,6 +85,13 @@ def test_a_row_that_fills_many_groups_takes_nothing_from_its_own_repeats(spark):
     assert results_of(remove_repeats(frame(spark, docs), group_bytes=5000)) == brute_force(docs, 50)
 
 
+def test_partly_covered_characters_can_be_kept_whole(spark):
+    # In UTF-8, é ends like ĩ and starts like è, and the two faces differ in their last byte only.
+    docs = frame(spark, [Doc(1, "é-ß-é 🙂"), Doc(2, "ĩ-ß-è"), Doc(3, "🙃"), Doc(4, "🙂"), Doc(5, None)])
+    cleaned = remove_repeats(docs, 3, whole_characters=True).orderBy("doc_id").selectExpr("string(kept)", "size(spans)")
+    assert cleaned.collect() == [("é-ß-é 🙂", 0), ("ĩè", 1), ("🙃", 0), ("", 1), ("", 0)]
+
+
 def test_the_sample_corpus(spark, data_dir):
     docs = read_documents(spark, str(data_dir / "sf0.001"))
     assert results_of(remove_repeats(docs)) == brute_force(docs.collect(), 50)
