@@ -3,14 +3,17 @@
 Each stage takes what the stage before it kept, and all but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.llm.corpus import read_documents
 from starwright.llm.exact_dedup import drop_copies
 from starwright.llm.language import keep_languages, learn_languages
 from starwright.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, production_mixture, production_pieces
 from starwright.llm.simhash import drop_near_copies
-from starwright.sources.scratch import materialize
+from starwright.llm.stages import run_stages
+from starwright.session import build_session
+from starwright.sources import scratch
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +55,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared scratch folder and reread."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return spark.read.parquet(run_stages(spark, STAGES, sf_dir, scratch.new_folder(spark))[-1].wrote)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the stages into a folder that lasts, and print the rows and the place of each result."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the results; give it again to go on after a stop")
+    given = parser.parse_args(arguments)
+    for stage in run_stages(build_session(), STAGES, given.corpus, given.output):
+        print(f"{stage.name}: {stage.rows} rows in {stage.wrote}")
+
+
+if __name__ == "__main__":
+    main()

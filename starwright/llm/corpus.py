@@ -11,9 +11,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 COPIES_PER_SLICE = 2**14
 
 
+def documents_path(folder: str) -> str:
+    """Where a folder keeps its documents."""
+    return f"{folder}/documents.parquet"
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``documents.parquet`` of a folder."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    """The documents of a folder."""
+    return spark.read.parquet(documents_path(folder))
 
 
 def doc_id() -> Column:
