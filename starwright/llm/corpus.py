@@ -10,6 +10,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 COPIES_PER_SLICE = 2**14
 
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timeZone": "UTC", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
+
 
 def documents_path(folder: str) -> str:
     """Where a folder keeps its documents."""
@@ -31,22 +34,36 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
-def doc_key(*also: str) -> Column:
-    """A join key that tells documents apart even where ids are null or shared.
+def metadata() -> Column:
+    """All columns of a row as a struct, in which the text is emptied unless it is null."""
+    return F.struct("*").withField("text", F.when(F.isnotnull("text"), ""))
 
-    Rows that agree in id, text and the columns named in ``also`` are repeats of one document.
-    """
-    return F.struct(doc_id(), F.xxhash64(whole_text(), *also).alias("content")).alias("doc_key")
+
+def metadata_hash() -> Column:
+    """A hash of a row's ``metadata``, whatever the types of its columns."""
+    return F.xxhash64(F.to_json(metadata(), _EXACT_JSON))
+
+
+def doc_key() -> Column:
+    """A join key of id and text, which tells documents apart even where ids are null or shared."""
+    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("content")).alias("doc_key")
+
+
+def whole_row_key() -> Column:
+    """A ``doc_key`` that rows only share if they agree in every column."""
+    return doc_key().withField("metadata", metadata_hash()).alias("doc_key")
 
 
-def rows_by_key(docs: DataFrame, *also: str) -> DataFrame:
-    """One row per ``doc_key``, with all its columns in the struct ``row``, where their names cannot clash."""
-    return docs.select(doc_key(*also), F.struct("*").alias("row")).dropDuplicates(["doc_key"])
+def rows_by_key(docs: DataFrame) -> DataFrame:
+    """One row per ``whole_row_key``, with all its columns in the struct ``row``, where their names cannot clash."""
+    return docs.select(whole_row_key(), F.struct("*").alias("row")).dropDuplicates(["doc_key"])
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``doc_key`` is among the chosen, each once and with all its columns."""
-    return rows_by_key(docs).join(chosen.select("doc_key").distinct(), "doc_key", "left_semi").select("row.*")
+    """One whole row for each chosen ``doc_key``: of several, that with the lowest ``metadata_hash``."""
+    keyed = docs.select(doc_key(), metadata_hash().alias("rank"), F.struct("*").alias("row"))
+    rows = keyed.groupBy("doc_key").agg(F.min_by("row", "rank").alias("row"))
+    return rows.join(chosen.select("doc_key").distinct(), "doc_key", "left_semi").select("row.*")
 
 
 def with_copy_numbers(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.arrays import ranges, scramble
-from starwright.llm.corpus import WORD, constant_array, doc_key, rows_by_key, whole_text, with_copy_numbers
+from starwright.llm.corpus import WORD, constant_array, rows_by_key, whole_row_key, whole_text, with_copy_numbers
 from starwright.llm.queues import Source, source_sizes, with_positions, with_queue_numbers
 from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize
@@ -50,8 +50,7 @@ class Mixture:
         """The mix itself: ``shard``, ``slot``, ``source`` and the block's ``words``."""
         cuts = F.collect_list(F.struct("shard", "slot", "offset", "start", "length")).alias("cuts")
         wanted = self.pieces.groupBy("doc_key", "source", "position").agg(cuts)
-        texts = self._with_rows(wanted, self.docs.select("doc_id", "text", "source"))
-        split = texts.withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), 0))
+        split = self._with_rows(wanted).withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), 0))
         parts = split.selectExpr("source", "words", "inline(cuts)").selectExpr(
             "shard", "slot", "source", "struct(offset, slice(words, int(start) + 1, int(length)) AS words) AS part"
         )
@@ -61,10 +60,10 @@ class Mixture:
     def documents(self) -> DataFrame:
         """The mix rounded to whole input rows: each as often as its middle word was drawn, with all its columns."""
         middles = self.pieces.where("size div 2 BETWEEN start AND start + length - 1").select("doc_key")
-        return self._with_rows(middles, self.docs).select("row.*")
+        return self._with_rows(middles).select("row.*")
 
-    def _with_rows(self, wanted: DataFrame, docs: DataFrame) -> DataFrame:
-        return lookup(wanted, rows_by_key(docs, "source"), "doc_key", profile=self.members)
+    def _with_rows(self, wanted: DataFrame) -> DataFrame:
+        return lookup(wanted, rows_by_key(self.docs), "doc_key", profile=self.members)
 
 
 def mix_sources(
@@ -84,12 +83,13 @@ def mix_sources(
     The result depends only on the rows and the ``seed``.
 
     Null is a source like any other, and one without a weight gives nothing. A null or blank text has no words and
-    is never drawn; a long one spans blocks. Rows with a null id and repeated rows are documents of their own.
+    is never drawn; a long one spans blocks. Rows with a null or shared id and repeated rows are documents of their
+    own, and each keeps its own columns. All columns are read for that, so leave out any that the mix does not need.
     """
     if min(block_words, shard_blocks) < 1 or min(share, max_epochs, seed, *weights.values()) < 0:
         raise ValueError("Block and shard sizes must be positive, and the other numbers not negative.")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    sized = materialize(with_copy_numbers(docs.select(doc_key("source"), F.col("source").cast("string"), size)))
+    sized = materialize(with_copy_numbers(docs.select(whole_row_key(), F.col("source").cast("string"), size)))
     sizes = source_sizes(sized)
     targets = share_out(sizes, weights, share * sum(sizes.values()), max_epochs)
 

@@ -47,7 +47,7 @@ def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its words, its source's words and target, and how many of its words the mix takes."""
-    return production_mixture(read_documents(spark, folder)).usage()
+    return production_mixture(read_documents(spark, folder).select("doc_id", "text", "source")).usage()
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +82,7 @@ def kd_sharding(spark: SparkSession, folder: str) -> DataFrame:
 
     Shards that are balanced by bytes are drawn anew when one is added, so ``grown_shard`` is null.
     """
-    return assign_shards(read_documents(spark, folder), shards=24, row_overhead=8).selectExpr(
+    return assign_shards(read_documents(spark, folder).select("doc_id", "text"), shards=24, row_overhead=8).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import doc_key, rows_by_key, whole_text, with_copy_numbers
+from starwright.llm.corpus import rows_by_key, whole_row_key, whole_text, with_copy_numbers
 from starwright.llm.queues import with_positions
 from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize, materialize_counting
 
-# Along each axis, a row's coordinate is its scaled value, then a hash of its text, then one of its id and copy number.
+# Along each axis, a row's coordinate is its scaled value, then a hash of its text, then one of its key and copy number.
 _VALUE_BITS, _TEXT_BITS, _ID_BITS = 22, 20, 20
 _BINS = 4096
 
@@ -45,13 +45,14 @@ def assign_shards(
     and a null or infinite value counts as the lowest. Ties are split by text and then row by row, so that any number of
     equal values can be halved. Equal texts with equal metadata, repeated rows among them, stay together unless they
     exceed ``copy_slack`` of a shard. A null text counts as empty. A text is never cut, so a very long one makes its
-    shard larger, and with few rows some shards stay empty.
+    shard larger, and with few rows some shards stay empty. Rows with a null or shared id are told apart by all their
+    columns, so give ``write_shards`` the same ones.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("Give either target_bytes or shards, as a positive number.")
     values = [dimension.cast("double") for dimension in dimensions or text_dimensions()]
     described = docs.select(
-        doc_key(),
+        whole_row_key(),
         (F.octet_length(whole_text()).cast("long") + row_overhead).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
         F.transform(F.array(*values), lambda value: F.when(F.abs(value) < math.inf, value)).alias("point"),
@@ -77,11 +78,14 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write the documents as Parquet to a new folder, one file per ``assign_shards`` shard, in slot order.
 
     The folders are named ``shard=N``, with underscores after ``shard`` if the documents have such a column.
+    The write fails if an assigned row is not among the documents.
     """
     name = "shard"
     while name in {column.lower() for column in docs.columns}:
         name += "_"
-    rows = lookup(assignment.select("doc_key", F.col("shard").alias(name), "slot"), rows_by_key(docs), "doc_key")
+    places = assignment.select("doc_key", F.col("shard").alias(name), "slot")
+    found = F.coalesce("row", F.raise_error("The shards were assigned to other rows or columns than these."))
+    rows = lookup(places, rows_by_key(docs), "doc_key", "left").withColumn("row", found)
     ordered = rows.repartition(name).sortWithinPartitions(name, "slot")
     ordered.select(name, "row.*").write.partitionBy(name).parquet(path)
 
@@ -90,7 +94,7 @@ def _coordinate(axis: int, lowest: float | None, highest: float | None) -> Colum
     share = F.try_divide(F.col("point")[axis] - F.lit(lowest), F.lit(highest).cast("double") - F.lit(lowest))
     value = F.coalesce(share * (2**_VALUE_BITS - 1), F.lit(0)).cast("long")
     text = F.pmod(F.xxhash64("doc_key.content", F.lit(axis)), F.lit(2**_TEXT_BITS))
-    row = F.pmod(F.xxhash64("doc_key.doc_id", "copy", F.lit(axis)), F.lit(2**_ID_BITS))
+    row = F.pmod(F.xxhash64("doc_key", "copy", F.lit(axis)), F.lit(2**_ID_BITS))
     return (value * 2**_TEXT_BITS + text) * 2**_ID_BITS + row
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for their own results and working columns.
 CLASHING = (
     "row", "doc_key", "size", "position", "queue", "shard", "slot", "group", "digest", "kept", "fingerprint", "found",
-    "draw", "lane", "ids", "license", "score", "_salt",
+    "draw", "lane", "ids", "license", "score", "_salt", "rank", "metadata",
 )
 
 
@@ -61,6 +61,19 @@ def odd_documents() -> list[Doc]:
     ]
 
 
+def look_alikes() -> list[Doc]:
+    """Rows that agree in id and text, taking null for empty, and yet are not repeats."""
+    return [
+        Doc(1, "the same words", "web", "en"),
+        Doc(1, "the same words", "web", "de"),
+        Doc(1, "the same words", "books", "en"),
+        Doc(None, "no id", None, "en"),
+        Doc(None, "no id", "en", None),
+        Doc(2, None),
+        Doc(2, ""),
+    ]
+
+
 def assert_rows_unchanged(result: DataFrame, docs: DataFrame) -> None:
     """Fail unless the result has the input's columns, and only rows of the input."""
     assert result.dtypes == docs.dtypes

@@ -1,14 +1,26 @@
-"""Repeated rows are numbered without bringing them into one task."""
+"""How rows are told apart, chosen among and numbered."""
 
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from starwright.llm import corpus
-from tests.llm.support import Doc, frame
+from tests.llm.support import Doc, frame, look_alikes
 from tests.support.compare import values
 
 
+def test_a_column_of_any_type_tells_rows_apart(spark):
+    extras = ["map('a', id % 2) AS `a.b`", "timestamp_micros(id % 3) AS seen", "array(binary(string(id % 5))) AS raw"]
+    docs = spark.range(60).selectExpr("1 AS doc_id", "'same' AS text", *extras)
+    assert list(values(docs.select(corpus.whole_row_key()), "doc_key").values()) == [2] * 30
+
+
+def test_which_row_of_a_document_is_kept_does_not_depend_on_their_order(spark):
+    orders = (frame(spark, rows, 1) for rows in (look_alikes(), look_alikes()[::-1]))
+    first, second = (values(corpus.keep_rows(docs, docs.select(corpus.doc_key())), *Doc._fields) for docs in orders)
+    assert first == second and first.total() == 3
+
+
 def test_equal_rows_are_numbered_from_zero_by_several_tasks(spark, monkeypatch, configure):
     monkeypatch.setattr(corpus, "COPIES_PER_SLICE", 10)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starwright.llm.mixing import mix_sources, permute, share_out
-from tests.llm.support import Doc, assert_rows_unchanged, frame, odd_documents, words_of
+from tests.llm.support import Doc, assert_rows_unchanged, frame, look_alikes, odd_documents, words_of
 from tests.support.compare import values
 
 # Every word names its document and its place there.
@@ -82,6 +82,11 @@ def test_odd_rows(spark, nothing_is_small):
     assert values(doubled.documents(), "doc_id") == Counter(drawn * 2)
 
 
+def test_rows_that_share_id_and_text_keep_their_own_columns(spark):
+    once = mix_sources(frame(spark, look_alikes()), {doc.source: 1 for doc in look_alikes()}, max_epochs=1)
+    assert values(once.documents(), *Doc._fields) == Counter(doc for doc in look_alikes() if doc.text)
+
+
 def test_an_empty_table(spark):
     nothing = mix_sources(frame(spark, []), WEIGHTS)
     assert nothing.usage().collect() == nothing.blocks().collect() == nothing.documents().collect() == []

@@ -7,10 +7,11 @@ from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starwright.llm.sharding import assign_shards, write_shards
-from tests.llm.support import Doc, frame, odd_documents
+from tests.llm.support import Doc, frame, look_alikes, odd_documents
 
 
 def brute_force(points, first, leaves, spans):
@@ -75,6 +76,15 @@ def test_odd_rows_are_all_written_in_slot_order(spark, tmp_path):
     assert Counter(tuple(row.values()) for rows in written.values() for row in rows) == Counter(docs.collect())
 
 
+def test_rows_that_share_id_and_text_keep_their_own_columns(spark, tmp_path):
+    docs = frame(spark, look_alikes())
+    assignment = assign_shards(docs, shards=1)
+    write_shards(docs, assignment, str(tmp_path / "shards"))
+    assert Counter(spark.read.parquet(str(tmp_path / "shards/shard_=0")).collect()) == Counter(docs.collect())
+    with pytest.raises(SparkRuntimeException, match="other rows or columns"):
+        write_shards(docs.drop("lang"), assignment, str(tmp_path / "others"))
+
+
 def test_an_empty_table(spark):
     assert assign_shards(frame(spark, []), shards=2).collect() == []
     with pytest.raises(ValueError):
