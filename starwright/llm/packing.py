@@ -73,6 +73,7 @@ def pack_documents(
     window: int = 2048,
     weights: Mapping[Source, float] | None = None,
     windows_per_round: int = 1,
+    specials_as_text: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Tokenize every row, end it with ``end_id``, and deal all ids into sequences of ``window`` tokens.
@@ -87,12 +88,14 @@ def pack_documents(
 
     Null is a source like any other. A null or empty text is just ``end_id``, and a long one spans sequences. Rows
     with a null id and repeated rows are all packed, each at its own pseudorandom ``position``.
-    ``tokenizer_file`` is read where the application starts.
+
+    ``tokenizer_file`` is read where the application starts. If ``end_id`` is one of its special tokens, set
+    ``specials_as_text``, so that a text which spells that token out does not seem to end there.
     """
     if min(window, windows_per_round) < 1 or end_id < 0:
         raise ValueError("window and windows_per_round must be positive, and end_id not negative.")
     with open(tokenizer_file, encoding="utf-8") as file:
-        encoder = Encoder(file.read())
+        encoder = Encoder(file.read(), specials_as_text)
     stored_type = np.min_scalar_type(max(encoder.highest_id, end_id))
     tokenized = materialize(_tokenized(docs, encoder, end_id, stored_type))
 

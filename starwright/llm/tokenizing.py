@@ -17,10 +17,12 @@ class Encoder:
 
     A plain byte-level BPE is run by ``tiktoken``, which finds the same ids four times as fast. The engines are made
     on first use, so that an encoder can be sent to tasks.
+
+    A text that spells out a special token gets that token, or with ``specials_as_text`` the ids of its letters.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._definition = definition
+    def __init__(self, definition: str, specials_as_text: bool = False) -> None:
+        self._definition, self._specials_as_text = definition, specials_as_text
         parsed = json.loads(definition)
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         self._ranks = _ranks(parsed["model"]["vocab"], self._added) if _is_plain_byte_level(parsed) else None
@@ -29,8 +31,9 @@ class Encoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         if self._ranks:
+            specials = set() if self._specials_as_text else "all"
             try:
-                return self._fast_engine.encode_to_numpy(text, allowed_special="all")
+                return self._fast_engine.encode_to_numpy(text, allowed_special=specials, disallowed_special=())
             except ValueError:
                 # Its pattern matcher gives up on white space of about a million characters.
                 pass
@@ -45,6 +48,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._specials_as_text
         return tokenizer
 
 

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -25,10 +26,13 @@ def tokenizer():
     return Tokenizer.from_file(str(VOCABULARY))
 
 
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.fixture(scope="module", params=list(product(["byte_bpe_50k.json", "word_bpe_49k.json"], [False, True])))
 def encoder_and_tokenizer(request):
-    definition = VOCABULARY.with_name(request.param).read_text("utf-8")
-    return Encoder(definition), Tokenizer.from_str(definition)
+    name, specials_as_text = request.param
+    definition = VOCABULARY.with_name(name).read_text("utf-8")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = specials_as_text
+    return Encoder(definition, specials_as_text), tokenizer
 
 
 def pack(docs, **options):
@@ -113,6 +117,13 @@ def test_an_upsampled_document_does_not_follow_itself(spark):
     assert len(queue) == 800 and sum(first == second for first, second in zip(queue, queue[1:])) < 10
 
 
+def test_a_text_cannot_forge_the_end_of_its_document(spark, tokenizer):
+    text, end_id = "before <|endoftext|> after", tokenizer.token_to_id("<|endoftext|>")
+    piece = pack_documents(frame(spark, [Doc(1, text)]), str(VOCABULARY), end_id=end_id, specials_as_text=True).first()
+    *ids, last = np.frombuffer(piece.ids, "<u4").tolist()
+    assert last == end_id and end_id not in ids and tokenizer.decode(ids) == text
+
+
 def test_sequences_are_padded(spark):
     sequences = assemble_sequences(pack(frame(spark, [Doc(1, "Hello world")]), window=2), window=2, pad_id=7)
     ids = [np.array(own, "<u4").tobytes() for own in ([15496, 995], [1, 7])]
