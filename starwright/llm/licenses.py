@@ -34,15 +34,18 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licence of every row of ``doc_id``, ``path`` and ``text``; ``templates`` pair a licence with a wording.
 
-    Returns ``doc_id``, ``path``, ``license``, ``similarity``, the ``license_path`` of the file that names it, and the
-    ``evidence``: ``header``, ``license_file``, ``inherited`` or, with a null licence, ``none``. Paths are separated by
-    slashes and begin with their repository.
+    Returns ``doc_id``, ``path``, ``license``, ``similarity``, the ``license_path`` of the file that names it,
+    ``all_licenses``, and the ``evidence``: ``header``, ``license_file``, ``inherited`` or, with null licences,
+    ``none``. Paths are separated by slashes and begin with their repository.
 
     A header is any run of lines with legal wording or that of a template, anywhere in a text of any length. A licence
     file is also matched whole and by paragraph. If nothing in it reaches ``min_similarity`` it is ``NOASSERTION``, and
     still hides the licences above it. Of several matches in a file or directory, a grant beats a bare reservation of
     rights, then the most similar wins, then the first by name. A null or empty text names no licence, and a null
     path neither inherits nor passes one on. Rows with a null id and repeated rows each get their result.
+
+    Filter on ``all_licenses`` to rule a licence out. It adds to ``license`` what each of the file's other headers
+    grants, or what all licence files list in the directory that the file inherits from.
     """
     if not templates:
         raise ValueError("At least one template is needed.")
@@ -53,12 +56,15 @@ def scan_licenses(
     worded = scanned.withColumn("wording", F.unhex(F.md5(F.to_json("passages"))))
     matches = materialize(_best_matches(worded.select("wording", "passages").distinct(), templates, min_similarity))
 
+    named = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
+    listed = F.sort_array(F.array_union(F.array(named), F.coalesce("grants", F.array())))
     own = lookup(worded.drop("passages"), matches, "wording", "left").select(
         "doc_id",
         "path",
         "is_license_file",
-        F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED)).alias("license"),
+        named.alias("license"),
         "similarity",
+        F.when(named.isNotNull(), listed).alias("all_licenses"),
         F.expr("left(path, length(path) - length(substring_index(path, '/', -1))) AS directory"),
     )
     own = materialize(own)
@@ -83,16 +89,19 @@ def _cues(templates: Sequence[tuple[str, str]]) -> Column:
 
 
 def _passages(text: Column, cues: Column) -> Column:
-    """The parts of a file that are matched. A header ends after three lines without a cue."""
+    """Each ``passage`` to match, and whether it ``is_header``. A header ends after three lines without a cue."""
 
     def has_cue(part: Column) -> Column:
         return F.exists(cues, lambda cue: part.contains(cue))
 
+    def marked(parts: Column, is_header: bool) -> Column:
+        trimmed = F.array_distinct(F.array_remove(F.transform(parts, lambda part: F.btrim(part, F.lit("\n"))), ""))
+        return F.transform(trimmed, lambda part: F.struct(part.alias("passage"), F.lit(is_header).alias("is_header")))
+
     legal_lines = F.transform(F.split(text, "\n"), lambda line: F.when(has_cue(line), line).otherwise(""))
     headers = F.when(has_cue(text), F.split(F.array_join(legal_lines, "\n"), "\n{4,}")).otherwise(F.array())
     whole = F.when(F.col("is_license_file"), F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
-    trimmed = F.transform(F.concat(headers, whole), lambda passage: F.btrim(passage, F.lit("\n")))
-    return F.array_distinct(F.array_remove(trimmed, ""))
+    return F.concat(marked(headers, True), marked(whole, False))
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
@@ -122,14 +131,17 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
 
 def _best_matches(wordings: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     index = materialize(_template_index(wordings.sparkSession, templates))
-    passages = wordings.select("wording", F.posexplode("passages").alias("number", "passage"))
-    terms = lookup(materialize(_term_frequencies(passages, "wording", "number")), index, "term", "left")
+    keys = ("wording", "number", "is_header")
+    passages = wordings.select("wording", F.posexplode("passages").alias("number", "part")).select("*", "part.*")
+    terms = lookup(materialize(_term_frequencies(passages, *keys)), index, "term", "left")
     vectors = terms.fillna({"rarity": 1 + math.log(1 + len(templates))})
-    products = vectors.withColumn("weight", _unit_weight("wording", "number")).select("*", F.inline("postings"))
+    products = vectors.withColumn("weight", _unit_weight(*keys)).select("*", F.inline("postings"))
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("similarity")
-    scores = products.groupBy("wording", "number", "template", "license").agg(cosine)
+    scores = products.groupBy(*keys, "template", "license").agg(cosine)
     best = F.min_by(F.struct("license", "similarity"), _preference()).alias("best")
-    return scores.where(F.col("similarity") >= min_similarity).groupBy("wording").agg(best).select("wording", "best.*")
+    matched = scores.where(F.col("similarity") >= min_similarity).groupBy(*keys).agg(best).select(*keys, "best.*")
+    grants = F.collect_set(F.when(F.col("is_header") & (F.col("license") != RIGHTS_RESERVED), F.col("license")))
+    return matched.groupBy("wording").agg(best, grants.alias("grants")).select("wording", "best.*", "grants")
 
 
 def _preference() -> Column:
@@ -138,13 +150,15 @@ def _preference() -> Column:
 
 
 def _finding() -> Column:
-    return F.struct("license", "similarity", F.col("path").alias("license_path"))
+    return F.struct("license", "similarity", F.col("path").alias("license_path"), "all_licenses")
 
 
 def _inherited_licenses(own: DataFrame) -> DataFrame:
     """For each directory, the finding of the nearest licence file at or above it. Directories end in a slash."""
-    granted = F.min_by(_finding(), F.struct(_preference(), "path")).alias("granted")
-    licensed = own.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(granted)
+    preferred = F.min_by(_finding(), F.struct(_preference(), "path"))
+    granted = preferred.withField("all_licenses", F.sort_array(F.collect_set("listed"))).alias("granted")
+    license_files = own.where("is_license_file").withColumn("listed", F.explode("all_licenses"))
+    licensed = license_files.groupBy(F.col("directory").alias("ancestor")).agg(granted)
     directories = own.where("directory IS NOT NULL").select("directory").distinct()
     prefixes = "transform(split(directory, '/'), (_, up) -> if(up = 0, '', substring_index(directory, '/', up) || '/'))"
     ancestors = materialize(directories.selectExpr("directory", f"explode({prefixes}) AS ancestor"))

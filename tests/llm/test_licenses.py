@@ -65,6 +65,23 @@ def test_files_inherit_from_the_nearest_licence_file(spark, nothing_is_small):
     assert values(scanned, "doc_id", "path", "license", "evidence", "license_path") == expected
 
 
+def test_every_licence_of_a_file_or_its_directory_is_listed(spark):
+    vendored = f"{commented(HEADERS['MIT'], 80)}\n\n\n\n{commented(HEADERS['GPL-3.0'], 80)}"
+    cases = {
+        "a/vendored.py": (vendored, ["GPL-3.0", "MIT"]),
+        "a/granted.py": ("All rights reserved.\n\n\n\n\nDistributed under the ISC license.", ["ISC"]),
+        "a/reserved.py": ("All rights reserved.", [RIGHTS_RESERVED]),
+        "a/plain.py": ("code", None),
+        "b/LICENSE-MIT": (HEADERS["MIT"], ["MIT"]),
+        "b/LICENSE-APACHE": (HEADERS["Apache-2.0"], ["Apache-2.0"]),
+        "b/LICENSE-OTHER": ("Ask us first.", [UNRECOGNISED]),
+        "b/src/dual.py": ("code", ["Apache-2.0", "MIT", UNRECOGNISED]),
+        **{f"{name}/LICENSE": (header, [name]) for name, header in HEADERS.items()},
+    }
+    scanned = scan_licenses(files_of(spark, [(None, path, text) for path, (text, _) in cases.items()]))
+    assert dict(scanned.select("path", "all_licenses").collect()) == {path: names for path, (_, names) in cases.items()}
+
+
 def test_a_long_licence_file_is_known_by_its_title(spark):
     title = "      GNU LESSER GENERAL PUBLIC LICENSE\n         Version 3, 29 June 2007"
     terms = f"This adds permissions to version 3 of the GNU General Public License. {prose(3, 900)}"
