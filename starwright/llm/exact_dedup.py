@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.llm.corpus import doc_id, doc_key, keep_rows, whole_text
+from starwright.llm.corpus import doc_id, doc_key, metadata, metadata_hash, whole_text
 from starwright.operators.joins import lookup
 from starwright.sources.scratch import materialize, materialize_counting
 
@@ -51,6 +51,16 @@ def mark_copies(
     return marked.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256", "doc_key")
 
 
-def drop_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
-    """One row per text, as ``mark_copies`` chooses it, with all its columns. Of repeated rows one stays."""
-    return keep_rows(docs, mark_copies(docs, keep).where("kept"))
+def drop_copies(
+    docs: DataFrame, keep: Keep = "smallest", content_hash: Callable[[Column], Column] = hash128
+) -> DataFrame:
+    """One row per text, as ``mark_copies`` chooses it, with all its columns.
+
+    Of rows that also share their id one stays, and always the same. The rows are read and shuffled once: they are
+    sorted by hash, so that bytes are compared only within a group, and each task passes on one row per text.
+    """
+    preferred = {"smallest": doc_id(), "largest": F.bitwise_not(doc_id())}[keep]
+    rank = F.struct(doc_id().isNull(), preferred, metadata_hash()).alias("rank")
+    hashed = docs.select(content_hash(whole_text()).alias("digest"), whole_text(), rank, metadata().alias("row"))
+    chosen = hashed.groupBy("digest", "text").agg(F.min_by("row", "rank").alias("row"))
+    return chosen.select(F.col("row").withField("text", F.concat("row.text", "text")).alias("row")).select("row.*")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starwright.llm import queries
 from starwright.llm.exact_dedup import drop_copies, hash128, mark_copies
-from tests.llm.support import Doc, assert_rows_unchanged, frame, odd_documents
-from tests.support.compare import assert_same_rows, rows_of, values
+from tests.llm.support import Doc, assert_rows_unchanged, frame, look_alikes, odd_documents
+from tests.support.compare import assert_same_rows, plan_of, rows_of, values
 
 DOCS = [
     *odd_documents(),
@@ -27,11 +27,14 @@ def brute_force(docs, choose):
     return verdicts
 
 
-@pytest.mark.parametrize(
+each_choice = pytest.mark.parametrize(
     ("keep", "choose", "content_hash"),
     [("smallest", min, hash128), ("largest", max, hash128), ("smallest", min, F.octet_length)],
     ids=["smallest", "largest", "colliding hashes"],
 )
+
+
+@each_choice
 def test_every_row_gets_the_verdict_of_its_text(spark, nothing_is_small, keep, choose, content_hash):
     marked = mark_copies(frame(spark, DOCS), keep, content_hash)
     assert values(marked, "doc_id", "keep_id", "group_size", "kept") == brute_force(DOCS, choose)
@@ -45,6 +48,23 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     assert kept.where("text = 'the hot text'").first().doc_id == 100
 
 
+@each_choice
+def test_dropping_keeps_the_rows_that_are_marked_as_kept(spark, keep, choose, content_hash):
+    expected = Counter(key for key, _, _, kept in brute_force(DOCS, choose) if kept)
+    assert values(drop_copies(frame(spark, DOCS), keep, content_hash), "doc_id") == expected
+
+
+def test_dropping_does_not_depend_on_the_order_of_rows(spark):
+    first, second = (drop_copies(frame(spark, rows, 1)) for rows in (look_alikes(), look_alikes()[::-1]))
+    assert values(first, *Doc._fields) == values(second, *Doc._fields)
+    assert values(drop_copies(frame(spark, [Doc(2, ""), Doc(1, None)])), "doc_id", "text") == {(1, None): 1}
+
+
+def test_dropping_reads_and_shuffles_once(spark, sample):
+    plan = plan_of(drop_copies(spark.read.parquet(f"{sample}/documents.parquet")))
+    assert plan.count(") Scan parquet") == plan.count(") Exchange") == 1 and "partial_min_by" in plan
+
+
 def test_an_empty_table(spark):
     assert drop_copies(frame(spark, [])).collect() == []
 
