@@ -1,6 +1,6 @@
 """An n-gram language model of a whole corpus, in a sharded Elias-Fano trie, and the scores that it gives to texts.
 
-Nothing is pruned and nothing is broadcast: the trie has more shards the larger the corpus. Groups of documents walk
+The trie is neither pruned nor broadcast: it has more shards the larger the corpus. Groups of documents walk
 down it one level at a time. A group sends each of its distinct n-grams to the shard of its context, and gets back
 the node, which is the context on the next level. The successors of a frequent context are split over several shards.
 
@@ -56,6 +56,10 @@ class NgramModel:
         """The file of one shard of the n-grams that have ``level`` tokens."""
         return f"{self.folder}/level-{level}-shard-{shard:08d}.arrow"
 
+    def nodes(self, shard: int, places: np.ndarray) -> np.ndarray:
+        """The numbers, from 1 and unique within a level, of the entries at these places of a shard."""
+        return 1 + places * self.shards + shard
+
     def word_scores(self, counts: np.ndarray) -> np.ndarray:
         """The log10 probabilities of words with these counts."""
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
@@ -94,10 +98,10 @@ def train_ngram_model(
     freed_before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        vocabulary, tokens = _write_level(groups, model, 1)
-        model = replace(model, tokens=tokens, vocabulary=vocabulary)
-        for level in range(2, order + 1):
-            _write_level(groups, model, level)
+        model = _write_words_and_pairs(groups, model)
+        for level in range(3, order + 1):
+            sightings = groups.send(partial(_report, model, level), _answers(groups, model, level - 1))
+            _write_level(groups, model, level, sightings).collect()
     finally:
         spark.conf.set(_FREE_SHUFFLES, freed_before)
     files.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
@@ -132,11 +136,26 @@ def _answers(groups: Groups, model: NgramModel, levels: int) -> DataFrame | None
     return known
 
 
-def _write_level(groups: Groups, model: NgramModel, level: int) -> tuple[int, int]:
-    """Write all shards of a level, and return how many distinct n-grams and how many in all they hold."""
-    sightings = groups.send(partial(_report, model, level), _answers(groups, model, level - 1))
+def _write_words_and_pairs(groups: Groups, model: NgramModel) -> NgramModel:
+    """Write the model's levels up to the second, and return it with its totals.
+
+    One query writes both, so they share the shuffle of the texts. The words that a group reports are also those that
+    it needs nodes for, so the shards answer from that shuffle and are not asked again.
+    """
+    words = groups.send(partial(_report, model, 1))
+    written = totals = _write_level(groups, model, 1, words).toDF("vocabulary", "tokens")
+    if model.order > 1:
+        answers = groups.answer(partial(_answer_reported_words, model), groups.with_roll_call(words))
+        pairs = groups.send(partial(_report_pairs, model), answers.crossJoin(F.broadcast(totals)))
+        written = _write_level(groups, model, 2, pairs).crossJoin(F.broadcast(totals))
+    (counted,) = written.collect()
+    return replace(model, tokens=counted.tokens, vocabulary=counted.vocabulary)
+
+
+def _write_level(groups: Groups, model: NgramModel, level: int, sightings: DataFrame) -> DataFrame:
+    """A query that writes all shards of a level. Its row tells how many distinct n-grams, and in all, they hold."""
     built = groups.receiver_results(partial(_build, model, level), sightings, "grams long, seen long")
-    return tuple(built.agg(F.sum("grams"), F.sum("seen")).collect()[0])
+    return built.agg(F.sum("grams"), F.sum("seen"))
 
 
 class _Walk:
@@ -225,11 +244,19 @@ def _answer(model: NgramModel, level: int, shard: int, inbox: Inbox) -> Iterator
     if level > 1:
         answers["code"][found] = trie.codes[places[found]]
     if _has_counts(model, level):
-        answers["node"][found] = 1 + places[found] * model.shards + shard
+        answers["node"][found] = model.nodes(shard, places[found])
         answers["count"][found] = trie.counts(places[found])
     yield Mail(groups, answers, level)
 
 
+def _answer_reported_words(model: NgramModel, shard: int, inbox: Inbox) -> Iterator[Mail]:
+    """What ``_answer`` will say once the shard is built from these sightings, with its words in order."""
+    groups, sightings = inbox.read(_SIGHTING)
+    _, places = np.unique(sightings["symbol"], return_inverse=True)
+    counts = np.bincount(places, weights=sightings["count"])
+    yield Mail(groups, records_of(_ANSWER, len(places), node=model.nodes(shard, places), count=counts[places]), 1)
+
+
 def _has_counts(model: NgramModel, level: int) -> bool:
     return level == 1 or level < model.order
 
@@ -243,6 +270,12 @@ def _report(model: NgramModel, level: int, texts: pa.Table, inbox: Inbox) -> Ite
     yield Mail(walk.shards, sightings)
 
 
+def _report_pairs(model: NgramModel, texts: pa.Table, inbox: Inbox) -> Iterator[Mail]:
+    """``_report`` on the second level, for a model whose totals come as columns of each parcel."""
+    totals = {name: inbox.parcels[name][0].as_py() for name in ("vocabulary", "tokens")}
+    return _report(replace(model, **totals), 2, texts, inbox)
+
+
 def _build(model: NgramModel, level: int, shard: int, inbox: Inbox) -> pa.Table:
     _, sightings = inbox.read(_SIGHTING)
     order = np.lexsort((sightings["symbol"], sightings["context"]))

@@ -105,8 +105,12 @@ class Groups:
 
     def receiver_results(self, step: Callable[[int, Inbox], pa.Table], parcels: DataFrame, schema: str) -> DataFrame:
         """The rows that each of the first ``count`` receivers makes of its parcels, even if it gets none."""
+        return self._at_nodes(step, self.with_roll_call(parcels), schema)
+
+    def with_roll_call(self, parcels: DataFrame) -> DataFrame:
+        """Add an empty parcel for each of the first ``count`` receivers."""
         roll_call = parcels.sparkSession.range(self.count).selectExpr("int(id)", "-1", "0", "0", "0", "binary('')")
-        return self._at_nodes(step, parcels.union(roll_call), schema)
+        return parcels.union(roll_call)
 
     def delivered(self, rows: DataFrame) -> DataFrame:
         """The rows in the partitions of their nodes. Reading them again there repeats no work."""

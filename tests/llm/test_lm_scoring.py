@@ -18,6 +18,7 @@ from starwright.llm.lm_scoring import STEP, load_ngram_model, score_documents, t
 from starwright.llm.ngram_trie import TrieLevel
 from tests.llm.support import Doc, frame, odd_documents, prose
 from tests.support.compare import values
+from tests.support.stages import stages_of
 
 NUMBERS = st.lists(st.integers(0, 300)) | st.lists(st.integers(0, 2**62))
 TRAINING = [*odd_documents(), *(Doc(number, prose(number, 300).replace(" ", " THE ")) for number in range(30))]
@@ -119,6 +120,24 @@ def test_a_row_that_fills_many_groups_counts_every_time(spark):
     assert {key[:2]: rows for key, rows in scores.items()} == {(None, 3): 500, (1, 3): 1}
 
 
+def test_training_on_pairs_shuffles_the_texts_and_their_words_once(spark):
+    # Every row comes twice, which tells the shuffle of the texts from that of their distinct hashes.
+    docs = frame(spark, [Doc(number, prose(number, 50)) for number in range(100)] * 2, partitions=1).localCheckpoint()
+    models = []
+    stages = stages_of(spark, lambda: models.append(train_ngram_model(docs, group_bytes=10_000)))
+    shuffles = Counter(stage.rows_shuffled for stage in stages)
+    assert shuffles[200] == 1
+    # Each group has a parcel for each shard: of its words, of their answers, and of its pairs.
+    assert shuffles[models[0].shards ** 2] + shuffles[models[0].shards * (models[0].shards + 1)] == 3
+
+
+def test_a_corpus_of_null_and_blank_texts_leaves_most_shards_empty(spark):
+    docs = frame(spark, [Doc(None, None), Doc(1, ""), Doc(1, " ")] * 10)
+    model = train_ngram_model(docs, group_bytes=10)
+    assert (model.shards, model.tokens, model.vocabulary) == (3, 30, 1)
+    assert values(score_documents(docs, model), "doc_id", "n_known", "score") == {(None, 1, 0): 10, (1, 1, 0): 20}
+
+
 def test_an_empty_table(spark):
     untrained = train_ngram_model(frame(spark, []))
     assert score_documents(frame(spark, []), untrained).collect() == []
