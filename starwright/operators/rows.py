quarantine_staged_lines: shuffle only the lines that have copies

Symptom: Splitting 0.05 GB of staged lines wrote and read 270 MB of shuffle.
Evidence: 266 MB of it was one exchange that moved all 43 columns of every line to merge copies, though only 8,000 of 800,000 ids repeat.
Fix: Count the ids first and merge only the rows whose id repeats or is null; the others go straight to the writer. The repeated ids are broadcast only up to a million, beyond which all rows are shuffled once as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 565 -> 480 s, shuffle 2.87 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.08 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 503 -> 493 MB; at 6 GB of input CPU 1810 -> 1519 s, shuffle 17.24 -> 0.74 GB, spill 0.32 -> 0.00 GB, read 3.26 -> 6.48 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 906 -> 938 MB; with hot keys, at 1 GB of input CPU 447 -> 473 s, shuffle 2.86 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.08 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 503 -> 493 MB.

@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.sources.scratch import materialize_counting
+
+# The ids of repeated lines are never broadcast beyond this many, which is 8 MB of keys.
+_MOST_BROADCAST_IDS = 1_000_000
+
 # Versions of one key and day are ordered in blocks of this many consecutive surrogate keys.
 _KEYS_PER_BLOCK = 65_536
 
@@ -21,7 +26,23 @@ def distinct_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def one_row_per_line(lines: DataFrame) -> DataFrame:
-    """One whole row of each order line, with its number of ``copies``. Lines without an id go by their content."""
+    """One whole row of each order line, with its number of ``copies``. Lines without an id go by their content.
+
+    The ids are counted first, so that only the rows of repeated ids and those without one are shuffled.
+    If too many ids repeat for a broadcast, all rows are shuffled once.
+    """
+    counts = lines.groupBy("order_item_id").count()
+    repeated, repeated_ids = materialize_counting(counts.where("count > 1").select("order_item_id"))
+    if repeated_ids > _MOST_BROADCAST_IDS:
+        return _merged_copies(lines)
+
+    marked = lines.join(F.broadcast(repeated.withColumn("_repeats", F.lit(True))), "order_item_id", "left")
+    is_single = F.isnotnull("order_item_id") & F.isnull("_repeats")
+    singles, others = (marked.where(side).select(lines.columns) for side in (is_single, ~is_single))
+    return singles.selectExpr("*", "1L AS copies").unionByName(_merged_copies(others))
+
+
+def _merged_copies(lines: DataFrame) -> DataFrame:
     anonymous_line = F.expr("CASE WHEN order_item_id IS NULL THEN to_json(_line) END")
     grouped = lines.withColumn("_line", F.struct("*")).groupBy("order_item_id", anonymous_line)
     return grouped.agg(F.max("_line").alias("_line"), F.count("*").alias("copies")).select("_line.*", "copies")

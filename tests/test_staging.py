@@ -12,6 +12,7 @@ import pytest
 from starwright import jobs
 from starwright.cli import sql
 from starwright.errors import IntegrityError, WarehouseError
+from starwright.operators.rows import one_row_per_line
 from starwright.plans.loading.staging import write_extract
 from starwright.schemas import OPTIONAL_STAGED_COLUMNS, STG_ORDERS
 from starwright.sources.extract import find_extract
@@ -20,6 +21,7 @@ from starwright.sources.records import TEXT_OPTIONS, file_lines, file_records, n
 from starwright.sources.scratch import materialize
 from starwright.sources.warehouse import Warehouse
 from tests.support.compare import assert_as_stated, plan_of, values
+from tests.support.stages import stages_of
 from tests.support.tables import line
 
 
@@ -130,6 +132,24 @@ def test_quarantine_keeps_each_line_whole_on_one_side(spark, warehouse_of):
     }
 
 
+def test_only_repeated_lines_and_those_without_an_id_are_shuffled_whole(spark, warehouse_of):
+    warehouse = warehouse_of(stg_orders=[*map(line, range(100)), line(7), line(None)])
+    lines = one_row_per_line(warehouse.read("stg_orders"))
+    assert sum(stage.rows_shuffled for stage in stages_of(spark, lines.collect)) == 2
+
+
+@pytest.mark.parametrize(("most_ids", "is_broadcast"), [(3, True), (2, False)])
+def test_copies_are_merged_alike_however_many_ids_repeat(spark, monkeypatch, most_ids, is_broadcast):
+    monkeypatch.setattr("starwright.operators.rows._MOST_BROADCAST_IDS", most_ids)
+    staged = [("a", 1), *[("a", 2)] * 3, ("a", 3), ("b", 3), (None, 4), *[("a", None)] * 2, (None, None)]
+    lines = one_row_per_line(spark.createDataFrame(staged, "market string, order_item_id bigint"))
+
+    assert ("Broadcast" in plan_of(lines)) == is_broadcast
+    assert lines.dtypes == [("market", "string"), ("order_item_id", "bigint"), ("copies", "bigint")]
+    merged = [("a", 1, 1), ("a", 2, 3), ("b", 3, 2), (None, 4, 1), ("a", None, 2), (None, None, 1)]
+    assert values(lines, *lines.columns) == dict.fromkeys(merged, 1)
+
+
 def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path):
     records = [f'{n},"Hills,5' if n == 1 else f"{n},Coast,7" for n in range(1_000)]
     (tmp_path / "orders.csv").write_text("\n".join(["Order Item Id,Market,Sales", "", *records]))
