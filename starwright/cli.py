@@ -42,6 +42,9 @@ def unused_folders(spark: SparkSession, location: Location) -> DataFrame:
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., DataFrame]) -> None:
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            # These take objects such as DataFrames, which only callers in Python have.
+            continue
         if parameter.default is parameter.empty:
             parser.add_argument(name)
         elif name == "load_date":

@@ -44,6 +44,22 @@ def keyless_lines(lines: DataFrame, dimension: VersionedDimension) -> DataFrame:
     return lines.where(f"{dimension.staged_key} IS NULL").select(*(name for name in lines.columns if name in wanted))
 
 
+def deciding_lines(lines: DataFrame, dimension: VersionedDimension) -> DataFrame:
+    """The few of one load's freshly read lines that give the same ``latest_states`` and ``keyless_lines`` as all.
+
+    These are each key's latest line with an order time and its latest without, and every line that lacks the key.
+    """
+    key = dimension.staged_key
+    columns = [key, *LINE_ORDER, *dimension.staged_columns, "order_id"]
+    candidates = lines.selectExpr(
+        *columns,
+        "order_date_dateorders IS NULL AS is_undated",
+        f"if({key} IS NULL, monotonically_increasing_id(), NULL) AS keyless_row",
+    )
+    deciding = last_per_key(candidates, [key, "is_undated", "keyless_row"], LINE_ORDER)
+    return deciding.select(*(name for name in lines.columns if name in columns))
+
+
 def load_dates(lines: DataFrame) -> list[date]:
     """The distinct days on which the lines were loaded, in order."""
     return sorted(day for (day,) in lines.select("load_date").dropna().distinct().collect())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starwright.model import CUSTOMER, DEFAULT_LOAD_DATE, HISTORY_START, PRODUCT, VersionedDimension
 from starwright.operators import scd2
 from starwright.operators.joins import lookup
-from starwright.plans.loading.dimensions import last_issued_key, replace_dimension, write_dimension
+from starwright.plans.loading.dimensions import last_issued_key, replace_dimension, staged_lines, write_dimension
 from starwright.session import concurrently
 from starwright.sources.snapshot import Snapshot
 from starwright.sources.warehouse import Location, Warehouse
@@ -48,23 +48,29 @@ def merge_load(warehouse: Warehouse, dimension: VersionedDimension, lines: DataF
     return warehouse.read(history)
 
 
-def upsert_dim_customer(spark: SparkSession, location: Location, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+def upsert_dim_customer(
+    spark: SparkSession, location: Location, load_date: date = DEFAULT_LOAD_DATE, *, lines: DataFrame | None = None
+) -> DataFrame:
     """Merge each customer's latest staged state into ``dim_customer``.
 
     A change of segment, city, state, country or zipcode closes the current version the day before
     ``load_date`` and opens a new one. A change of name alone does not, and absent customers stay current.
+    ``lines`` stand in for ``stg_orders``.
     """
     warehouse = Warehouse.open(spark, location)
-    return merge_load(warehouse, CUSTOMER, warehouse.read("stg_orders"), load_date)
+    return merge_load(warehouse, CUSTOMER, staged_lines(warehouse, lines), load_date)
 
 
-def upsert_dim_product(spark: SparkSession, location: Location, load_date: date = DEFAULT_LOAD_DATE) -> DataFrame:
+def upsert_dim_product(
+    spark: SparkSession, location: Location, load_date: date = DEFAULT_LOAD_DATE, *, lines: DataFrame | None = None
+) -> DataFrame:
     """Merge each product's latest staged state into ``dim_product``.
 
     Name, category, department and price are tracked. Prices compare in cents, so float noise makes no version.
+    ``lines`` stand in for ``stg_orders``.
     """
     warehouse = Warehouse.open(spark, location)
-    return merge_load(warehouse, PRODUCT, warehouse.read("stg_orders"), load_date)
+    return merge_load(warehouse, PRODUCT, staged_lines(warehouse, lines), load_date)
 
 
 def rerun_same_day_load(spark: SparkSession, location: Location, load_date: date = date(2018, 7, 15)) -> DataFrame:

@@ -27,6 +27,11 @@ from starwright.sources.snapshot import Snapshot
 from starwright.sources.warehouse import Location, Warehouse
 
 
+def staged_lines(warehouse: Warehouse, given: DataFrame | None) -> DataFrame:
+    """The lines that a job was given, or else those of ``stg_orders``."""
+    return warehouse.read("stg_orders") if given is None else given
+
+
 def last_issued_key(warehouse: Warehouse, dimension: Dimension) -> int:
     """The highest surrogate key that the dimension has ever held, so that none is issued twice."""
     noted = warehouse.snapshot(dimension.table).notes.get("last_key")
@@ -112,18 +117,25 @@ def build_dim_shipping(spark: SparkSession, location: Location) -> DataFrame:
     return replace_dimension(warehouse, SHIPPING, members.first_members(warehouse.read("stg_orders"), SHIPPING))
 
 
-def build_dim_customer(spark: SparkSession, location: Location, start: date = HISTORY_START) -> DataFrame:
+def build_dim_customer(
+    spark: SparkSession, location: Location, start: date = HISTORY_START, *, lines: DataFrame | None = None
+) -> DataFrame:
     """Replace ``dim_customer`` with one open version per customer, from the customer's latest line.
 
-    In this first load a line without an order time counts as the latest of all.
+    In this first load a line without an order time counts as the latest of all. ``lines`` stand in for ``stg_orders``.
     """
     warehouse = Warehouse.open(spark, location)
-    states = scd2.latest_states(warehouse.read("stg_orders"), CUSTOMER, undated_is_latest=True)
+    states = scd2.latest_states(staged_lines(warehouse, lines), CUSTOMER, undated_is_latest=True)
     return replace_dimension(warehouse, CUSTOMER, scd2.first_versions(states, CUSTOMER, start))
 
 
-def build_dim_product(spark: SparkSession, location: Location, start: date = HISTORY_START) -> DataFrame:
-    """Replace ``dim_product`` with one open version per product, from the product's latest line."""
+def build_dim_product(
+    spark: SparkSession, location: Location, start: date = HISTORY_START, *, lines: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``dim_product`` with one open version per product, from the product's latest line.
+
+    ``lines`` stand in for ``stg_orders``.
+    """
     warehouse = Warehouse.open(spark, location)
-    states = scd2.latest_states(warehouse.read("stg_orders"), PRODUCT)
+    states = scd2.latest_states(staged_lines(warehouse, lines), PRODUCT)
     return replace_dimension(warehouse, PRODUCT, scd2.first_versions(states, PRODUCT, start))

@@ -7,14 +7,15 @@ are published together at the end, so readers never see new dimensions beside th
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starwright.errors import ConflictError
 from starwright.functions.numbers import TOTAL
-from starwright.model import CALENDAR, DEFAULT_LOAD_DATE, DIMENSIONS
+from starwright.model import CALENDAR, CUSTOMER, DEFAULT_LOAD_DATE, DIMENSIONS, PRODUCT, VersionedDimension
+from starwright.operators import scd2
 from starwright.operators.rows import union_all
 from starwright.plans.history.merges import upsert_dim_customer, upsert_dim_product
 from starwright.plans.loading import dimensions, marts
@@ -27,7 +28,8 @@ from starwright.sources.warehouse import Location, Warehouse, full_name
 
 log = logging.getLogger(__name__)
 
-Stages = Mapping[str, Sequence[Callable[[SparkSession, Warehouse], object]]]
+Job = Callable[[SparkSession, Warehouse], object]
+Stages = Mapping[str, Sequence[Job]]
 
 _REVENUE_COLUMNS = {
     "fact_orders": "sales",
@@ -45,14 +47,10 @@ def _verify_calendar_keys(_: SparkSession, draft: Warehouse) -> None:
     verify_fact_keys(draft, draft.read("fact_orders"), [CALENDAR])
 
 
+_UNVERSIONED_BUILDS = (dimensions.build_dim_date, dimensions.build_dim_geography, dimensions.build_dim_shipping)
+
 STAR_STAGES: Stages = {
-    "dimensions": (
-        dimensions.build_dim_date,
-        dimensions.build_dim_geography,
-        dimensions.build_dim_shipping,
-        dimensions.build_dim_customer,
-        dimensions.build_dim_product,
-    ),
+    "dimensions": (*_UNVERSIONED_BUILDS, dimensions.build_dim_customer, dimensions.build_dim_product),
     "facts": (_build_facts,),
     "marts": (
         marts.mart_delivery_performance,
@@ -86,6 +84,19 @@ def run_stages(warehouse: Warehouse, stages: Stages, run_id: str | None = None,
     warehouse.publish(*draft.published, progress={f"run:{run_id}": "finished"})
 
 
+def _sharing_lines(dimension: VersionedDimension, *jobs: Callable[..., DataFrame]) -> list[Job]:
+    """The jobs of one run, all given the dimension's deciding lines. The first to start takes those from staging."""
+
+    @cache
+    def lines(draft: Warehouse) -> DataFrame:
+        return scratch.materialize(scd2.deciding_lines(draft.read("stg_orders"), dimension))
+
+    def run(job: Callable[..., DataFrame], spark: SparkSession, draft: Warehouse) -> DataFrame:
+        return job(spark, draft, lines=lines(draft))
+
+    return [partial(run, job) for job in jobs]
+
+
 def warehouse_full_run(
     spark: SparkSession,
     source: str,
@@ -99,14 +110,21 @@ def warehouse_full_run(
     marts. Returns each written table's row count and revenue. See ``load_staging`` for ``source``.
     """
     warehouse = Warehouse.open(spark, target or scratch.new_folder(spark))
+    build_customers, merge_customers = _sharing_lines(
+        CUSTOMER, dimensions.build_dim_customer, partial(upsert_dim_customer, load_date=load_date)
+    )
+    build_products, merge_products = _sharing_lines(
+        PRODUCT, dimensions.build_dim_product, partial(upsert_dim_product, load_date=load_date)
+    )
     stages = {
         "staging": (partial(load_staging, source=source),),
-        "dimensions": STAR_STAGES["dimensions"],
-        "history": tuple(partial(upsert, load_date=load_date) for upsert in (upsert_dim_customer, upsert_dim_product)),
+        "dimensions": (*_UNVERSIONED_BUILDS, build_customers, build_products),
+        "history": (merge_customers, merge_products),
         "facts": STAR_STAGES["facts"],
         "marts": STAR_STAGES["marts"],
     }
-    run_stages(warehouse, stages, run_id)
+    with scratch.freed_afterwards(spark):
+        run_stages(warehouse, stages, run_id)
     return union_all(
         warehouse.read(table).selectExpr(
             f"'{full_name(table)}' AS table_name",

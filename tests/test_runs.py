@@ -2,16 +2,22 @@
 
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from math import isfinite
+from unittest import mock
 
 import pytest
 
 from starwright import jobs
 from starwright.errors import ConflictError
+from starwright.model import CUSTOMER, PRODUCT
+from starwright.operators import scd2
 from starwright.plans.loading.runs import STAR_STAGES, run_stages
+from starwright.session import concurrently
 from starwright.sources.warehouse import Warehouse, full_name
 from starwright.statements import ISSUED_KEYS, statements
 from tests.support.compare import assert_as_stated, assert_same_rows, query, rows_of, values
+from tests.support.stages import stages_of
 from tests.support.tables import line, read_table, write_file, write_tables
 
 FULL_RUN = {
@@ -42,6 +48,42 @@ def test_a_full_run_equals_the_chain_of_statements(spark, sample, tmp_path):
         assert_same_rows(rows_of(summary), expected.values())
 
 
+@pytest.fixture(scope="module")
+def passes(spark, tmp_path_factory):
+    """How often each stage of a full run reads all lines of a made-up extract with one customer, product and day."""
+    records = [f"{number},1,1,5/6/2018 9:05" for number in range(1_000)]
+    extract = tmp_path_factory.mktemp("extract") / "orders.csv"
+    extract.write_text("\n".join(["Order Item Id,Customer Id,Product Card Id,order date (DateOrders)", *records]))
+    counts = []
+
+    def counting(*arguments):
+        stages = stages_of(spark, partial(concurrently, *arguments))
+        counts.append(sum(stage.rows_read for stage in stages) // len(records))
+
+    with mock.patch("starwright.plans.loading.runs.concurrently", counting):
+        jobs.warehouse_full_run(spark, str(extract))
+    return dict(zip(("staging", "dimensions", "history", "facts", "marts"), counts, strict=True))
+
+
+def test_a_full_run_reads_staging_once_per_dimension(passes):
+    assert (passes["dimensions"], passes["history"]) == (5, 0)
+
+
+@pytest.mark.parametrize("dimension", [CUSTOMER, PRODUCT], ids=lambda dimension: dimension.table)
+def test_the_deciding_lines_stand_for_all(awkward, warehouse_of, dimension):
+    keyless = line(None, customer_id=None, product_card_id=None)
+    undated = line(-1, order_date_dateorders=None, customer_city="Oakford", product_name="Desk")
+    tied = [line(None, customer_id=-7, product_card_id=-7, customer_city=name, product_name=name) for name in "ba"]
+    staged = [*read_table(awkward, "stg_orders"), keyless, keyless, line(-2), line(-2), undated, *tied]
+    lines = warehouse_of(stg_orders=staged).read("stg_orders")
+    deciding = scd2.deciding_lines(lines, dimension)
+
+    assert deciding.count() < len(staged)
+    for step in (scd2.keyless_lines, scd2.latest_states, partial(scd2.latest_states, undated_is_latest=True)):
+        assert step(deciding, dimension).dtypes == step(lines, dimension).dtypes
+        assert_same_rows(rows_of(step(deciding, dimension)), rows_of(step(lines, dimension)))
+
+
 def test_a_crashed_build_shows_nothing_and_resumes_with_its_dimensions(spark, awkward, warehouse_of):
     def crash(_, draft):
         draft.write("fact_orders", draft.read("stg_orders").selectExpr("order_item_id", "1 AS date_id").limit(1))
