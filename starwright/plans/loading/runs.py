@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starwright.errors import ConflictError
 from starwright.functions.numbers import TOTAL
-from starwright.model import CALENDAR, CUSTOMER, DEFAULT_LOAD_DATE, DIMENSIONS, PRODUCT, VersionedDimension
+from starwright.model import CUSTOMER, DEFAULT_LOAD_DATE, DIMENSIONS, PRODUCT, VersionedDimension
 from starwright.operators import scd2
 from starwright.operators.rows import union_all
 from starwright.plans.history.merges import upsert_dim_customer, upsert_dim_product
 from starwright.plans.loading import dimensions, marts
-from starwright.plans.loading.facts import build_fact_orders, verify_fact_keys
+from starwright.plans.loading.facts import build_fact_orders
 from starwright.plans.loading.incremental import forget_applied_loads
 from starwright.plans.loading.staging import load_staging
 from starwright.session import concurrently
@@ -39,25 +39,17 @@ _REVENUE_COLUMNS = {
 
 
 def _build_facts(spark: SparkSession, draft: Warehouse) -> None:
-    build_fact_orders(spark, draft)
+    # The calendar comes from the same lines, so the scan that verifies the other keys can verify the days too.
+    build_fact_orders(spark, draft, verified=DIMENSIONS)
     forget_applied_loads(draft)
 
 
-def _verify_calendar_keys(_: SparkSession, draft: Warehouse) -> None:
-    verify_fact_keys(draft, draft.read("fact_orders"), [CALENDAR])
-
-
 _UNVERSIONED_BUILDS = (dimensions.build_dim_date, dimensions.build_dim_geography, dimensions.build_dim_shipping)
 
 STAR_STAGES: Stages = {
     "dimensions": (*_UNVERSIONED_BUILDS, dimensions.build_dim_customer, dimensions.build_dim_product),
     "facts": (_build_facts,),
-    "marts": (
-        marts.mart_delivery_performance,
-        marts.mart_product_profitability,
-        marts.mart_monthly_revenue,
-        _verify_calendar_keys,
-    ),
+    "marts": (marts.mart_delivery_performance, marts.mart_product_profitability, marts.mart_monthly_revenue),
 }
 
 

@@ -9,7 +9,7 @@ from unittest import mock
 import pytest
 
 from starwright import jobs
-from starwright.errors import ConflictError
+from starwright.errors import ConflictError, IntegrityError
 from starwright.model import CUSTOMER, PRODUCT
 from starwright.operators import scd2
 from starwright.plans.loading.runs import STAR_STAGES, run_stages
@@ -69,6 +69,19 @@ def test_a_full_run_reads_staging_once_per_dimension(passes):
     assert (passes["dimensions"], passes["history"]) == (5, 0)
 
 
+def test_the_last_stage_reads_the_facts_once_per_mart(passes):
+    assert passes["marts"] == 3
+
+
+def test_a_build_fails_if_its_calendar_lacks_an_order_day(warehouse_of):
+    def lose_the_days(_, draft):
+        draft.replace("dim_date", draft.read("dim_date").where("date_id < 0"))
+
+    stages = {"dimensions": STAR_STAGES["dimensions"], "damage": (lose_the_days,), "facts": STAR_STAGES["facts"]}
+    with pytest.raises(IntegrityError, match="date_id 20180506"):
+        run_stages(warehouse_of(stg_orders=[line(1)]), stages)
+
+
 @pytest.mark.parametrize("dimension", [CUSTOMER, PRODUCT], ids=lambda dimension: dimension.table)
 def test_the_deciding_lines_stand_for_all(awkward, warehouse_of, dimension):
     keyless = line(None, customer_id=None, product_card_id=None)
